@@ -60,13 +60,16 @@ def ablation(
         for name in ["none", *(term.name for term in TERMS)]
     }
     fits = CandidateFits(train, variants.values(), catalog)
-    errors = ", ".join(f"'{name}', {fits.error_sql(each)}" for name, each in variants.items())
-    return (
-        fits.with_tables(test)
-        .selectExpr(f"stack({len(variants)}, {errors}) AS (left_out, error)")
-        .groupBy("left_out")
-        .agg(root_mean_square("error").alias("rmse"), F.avg(F.abs("error")).alias("mae"))
+    errors = {name: F.expr(fits.error_sql(variant)) for name, variant in variants.items()}
+    scores = (
+        F.struct(
+            F.lit(name).alias("left_out"),
+            root_mean_square(error).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"),
+        )
+        for name, error in errors.items()
     )
+    return fits.with_tables(test).agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
 def errors_by_support(

@@ -113,8 +113,10 @@ def heavy_hitters(ratings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(movie_id, {tracked}) AS sketch"),
         F.count("*").alias("n_total"),
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_total) AS n_total"
+    # Spark cannot combine zero sketches. Grouping by a constant never asks it to.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("n_total").alias("n_total"),
     )
     listed = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most_listed})) AS (movie_id, n_ratings)", "n_total"

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starweigh.models.blend import BlendedModel, fit_blend
 from starweigh.models.cold_start import fit_cold_start
 from starweigh.models.effects import MOVIE, USER, EffectsModel, fit_effects
-from starweigh.models.factors import FactorModel, fit_factors, pair_residuals
+from starweigh.models.factors import FactorModel, fit_residual_factors
 from starweigh.models.joint import fit_jointly
 from starweigh.models.tastes import segment_users
 from starweigh.operators.profile import rating_totals
 from starweigh.plans.output import output_folder
 from starweigh.sources.tables import Site
 from starweigh.storage.scratch import materialize
-from starweigh.storage.versions import Version, VersionedFolder
 
 
 def joint_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,21 +24,13 @@ def joint_effects(spark: SparkSession, data_dir: str, output: str | None = None)
     return EffectsModel.load(saved).effect_rows()
 
 
-def save_with_factors(
-    effects: EffectsModel, ratings: DataFrame, catalog: DataFrame | None, folder: VersionedFolder
-) -> Version:
-    """Learn taste vectors from what the effects leave unexplained, and save the two together."""
-    factors = fit_factors(materialize(pair_residuals(ratings, effects, catalog)), "residual")
-    return effects.save(folder, factors.tables(), factors=asdict(factors.settings))
-
-
 def latent_factor_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Probe ratings predicted by movie and user effects, without and with the taste vectors."""
     site = Site(spark, data_dir)
     effects, probe = fit_effects(site.ratings(), terms=(MOVIE, USER)), site.probe()
-    saved = save_with_factors(effects, site.ratings(), None, output_folder(spark, output))
+    saved = fit_residual_factors(effects, site.ratings()).save_with(effects, output_folder(spark, output))
     return FactorModel.load(saved).with_taste(effects.predict(probe), like=probe).selectExpr(
         "probe_id", "rating", "prediction AS baseline", "prediction + taste AS prediction"
     )

@@ -23,7 +23,7 @@ BLOCKS = pa.schema(
         ("damage", pa.string()),
     ]
 )
-_BLOCK_CHARACTERS = 64 * 1024
+BLOCK_CHARACTERS = 64 * 1024
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
 
@@ -54,7 +54,7 @@ def _rows(source: BinaryIO, members: Sequence[str], damage: tuple) -> Iterator[d
                     if entry.filename in members and entry is archive.getinfo(entry.filename):
                         yield from _blocks(stream, entry.filename)
                     else:
-                        while stream.read(_BLOCK_CHARACTERS):
+                        while stream.read(BLOCK_CHARACTERS):
                             pass
     except damage as error:
         verdict["damage"] = f"{type(error).__name__}: {error}"
@@ -64,6 +64,6 @@ def _rows(source: BinaryIO, members: Sequence[str], damage: tuple) -> Iterator[d
 def _blocks(stream: BinaryIO, member: str) -> Iterator[dict]:
     first_line = 1
     with io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None) as text:
-        while block := text.read(_BLOCK_CHARACTERS) + text.readline():
+        while block := text.read(BLOCK_CHARACTERS) + text.readline():
             yield {"member": member, "first_line": first_line, "text": block.removesuffix("\n")}
             first_line += block.count("\n")

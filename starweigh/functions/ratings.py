@@ -20,7 +20,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 def is_complete() -> Column:
     """True for a row with a user, a movie, a time and a finite rating. Never null."""
-    filled = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL"
+    filled = " AND ".join(f"{name} IS NOT NULL" for name in ("user_id", "movie_id", "rating", "ts"))
     return F.expr(filled) & is_finite("rating")
 
 

@@ -18,7 +18,7 @@ from starweigh.functions.least_squares import normal_equations
 from starweigh.functions.ratings import clip_to_scale
 from starweigh.models.effects import MOVIE, USER, EffectsModel, fit_effects, sql_double
 from starweigh.models.tastes import genre_affinities
-from starweigh.operators.joins import lookup
+from starweigh.operators.joins import lookup, on_all_cores
 from starweigh.storage.scratch import materialize
 from starweigh.storage.versions import Version, VersionedFolder
 from starweigh.tasks.linear_algebra import symmetric
@@ -61,10 +61,11 @@ def fit_blend(ratings: DataFrame, movies: DataFrame) -> BlendedModel:
     effects = fit_effects(ratings, catalog)
     first_two = replace(effects, effects={term: effects.effects[term] for term in (MOVIE, USER)})
     entries = F.expr("collect_list(struct(genre, struct(n_ratings AS n, affinity)))")
-    by_user = genre_affinities(first_two, ratings, catalog).groupBy("user_id")
+    rows = on_all_cores(ratings, "user_id")
+    by_user = genre_affinities(first_two, rows, catalog).groupBy("user_id")
     tastes = materialize(by_user.agg(F.map_from_entries(entries).alias("tastes")))
 
-    featured, names = _with_features(ratings, movies, effects, tastes, leave_out=True)
+    featured, names = _with_features(rows, movies, effects, tastes, leave_out=True)
     sums = featured.agg(*normal_equations(names, f"(rating - {sql_double(effects.mu)})")).first()
     if not sums.n_rows:
         return BlendedModel(effects, tastes, {})
@@ -89,7 +90,9 @@ def _with_features(
         residual = " - ".join(["rating", sql_double(effects.mu), *earlier])
         return f"({mean} * ({n} + {penalty}) - ({residual})) / ({n} - 1 + {penalty})"
 
-    taste = without_own("tastes[label].affinity", "tastes[label].n", len((MOVIE, USER)))
+    taste = without_own("taste.affinity", "taste.n", len((MOVIE, USER)))
+    of_labels = "transform(labels, label -> tastes[label])"
+    all_tastes = f"aggregate({of_labels}, 0D, (total, taste) -> total + {taste})"
     features = {
         "constant": "1D",
         **{
@@ -100,8 +103,7 @@ def _with_features(
             f"{term.name}_familiarity": f"log1p(coalesce({term.support} - {own}, 0))"
             for term in (MOVIE, USER)
         },
-        "genre_taste": f"coalesce(try_divide(aggregate(labels, 0D, (total, label) -> total + {taste}),"
-        " array_size(labels)), 0D)",
+        "genre_taste": f"coalesce(try_divide({all_tastes}, array_size(labels)), 0D)",
         "decades_since_2000": "greatest(-10D, least(10D, (coalesce(year, 2000) - 2000) / 10))",
     }
     catalog = movies.select(

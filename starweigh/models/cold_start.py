@@ -68,7 +68,9 @@ def fit_cold_start(rated_movies: DataFrame) -> ColdStartModel:
 
 
 def _with_traits(movies: DataFrame) -> DataFrame:
-    labels = F.transform(F.sort_array(genre_labels("genres")), lambda x: F.concat(F.lit("genre:"), x))
+    labels = F.transform(
+        F.sort_array(genre_labels("genres")), lambda label: F.concat(F.lit("genre:"), label)
+    )
     decade = F.expr(f"coalesce('decade:' || (release_year div 10 * 10), '{_UNKNOWN_DECADE}')")
     dated = movies.withColumn("release_year", release_year("title"))
     return dated.withColumn("traits", F.array_append(labels, decade))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweigh.functions.dates import nearest_day
-from starweigh.operators.joins import lookup
+from starweigh.operators.joins import lookup, narrow
 from starweigh.session import small_frame
 from starweigh.storage.scratch import materialize
 from starweigh.storage.versions import Version, VersionedFolder
@@ -204,7 +204,7 @@ def with_day(rows: DataFrame) -> DataFrame:
 def training_columns(ratings: DataFrame, terms: Sequence[Term], *more: str) -> DataFrame:
     """Only the columns that a fit needs, so that nothing else is shuffled or stored."""
     rows = with_day(ratings) if DAY in terms else ratings
-    return rows.select(*(term.key for term in terms if term.key in rows.columns), "rating", *more)
+    return narrow(rows, *(term.key for term in terms if term.key in rows.columns), "rating", *more)
 
 
 def attach(

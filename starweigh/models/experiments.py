@@ -20,7 +20,6 @@ from starweigh.models.effects import (
     TERMS,
     USER,
     fit_effects,
-    sql_double,
 )
 from starweigh.models.tuning import best_setting, shared_penalty
 from starweigh.operators.joins import lookup
@@ -31,7 +30,8 @@ SEPARATE_PENALTIES = (0.0, 2.0, 4.0, 6.0, 8.0, 10.0)
 SUPPORT_BANDS = (0, 1, 10, 100, 1000)
 CALENDAR_GRAINS = ("week", "month", "year")
 _BACKTEST_SCHEMA = (
-    "quarter_start date, n_train bigint, n_test bigint, n_cold bigint, rmse double, rmse_mean double"
+    "quarter_start date, n_train bigint, n_test bigint, n_cold bigint, "
+    "rmse double, rmse_mean double"
 )
 
 
@@ -80,7 +80,7 @@ def errors_by_support(
     fits = CandidateFits(train, [plain, shrunk], catalog)
     bands = []
     for term in (USER, MOVIE):
-        reached = (f"IF({fits.support(plain, term)} >= {n}, {n}, 0)" for n in SUPPORT_BANDS)
+        reached = (f"IF({fits.support_sql(plain, term)} >= {n}, {n}, 0)" for n in SUPPORT_BANDS)
         bands.append(F.expr(f"greatest({', '.join(reached)})").alias(f"{term.name}_band"))
     return (
         fits.with_tables(test)
@@ -102,22 +102,16 @@ def backtest(ratings: DataFrame, catalog: DataFrame, penalty: float = DEFAULT_PE
         return small_frame(ratings.sparkSession, [], _BACKTEST_SCHEMA)
     fits = CandidateFits(rows, models.values(), catalog, condition_columns=["quarter"])
 
-    def outcome(model: Candidate) -> str:
-        known = " AND ".join(f"{fits.support(model, term)} > 0" for term in (MOVIE, USER))
-        return f"""named_struct(
-            'n_train', {fits.n_ratings(model)}L, 'is_cold', ({known}) IS NOT TRUE,
-            'error', {fits.error_sql(model)}, 'mean_error', rating - {sql_double(fits.mu(model))})"""
-
-    cases = " ".join(f"WHEN {quarter} THEN {outcome(model)}" for quarter, model in models.items())
+    own_model = F.array_position(F.lit(list(models)), F.col("quarter")).cast("int") - 1
+    later = rows.where(f"quarter > {quarters[0]}").withColumn("candidate", own_model)
     return (
-        fits.with_tables(rows.where(f"quarter > {quarters[0]}"))
-        .selectExpr("quarter", f"inline(array(CASE quarter {cases} END))")
+        fits.predict_each(later, "candidate")
         .groupBy(F.date_from_unix_date("quarter").alias("quarter_start"), "n_train")
         .agg(
             F.count("*").alias("n_test"),
-            F.count_if("is_cold").alias("n_cold"),
-            root_mean_square("error").alias("rmse"),
-            root_mean_square("mean_error").alias("rmse_mean"),
+            F.expr(f"count_if({MOVIE.support} = 0 OR {USER.support} = 0) AS n_cold"),
+            root_mean_square(F.expr("rating - prediction")).alias("rmse"),
+            root_mean_square(F.expr("rating - mu")).alias("rmse_mean"),
         )
     )
 
@@ -130,7 +124,8 @@ def compare_time_grains(
     The first three effects do not depend on the choice, so they are fitted once.
     """
     timeless = fit_effects(train, catalog, terms=(MOVIE, USER, GENRES), penalty=penalty)
-    grains = {"day": nearest_day("ts")} | {name: period_start("ts", name) for name in CALENDAR_GRAINS}
+    grains = {"day": nearest_day("ts")}
+    grains |= {name: period_start("ts", name) for name in CALENDAR_GRAINS}
     periods = [column for name, start in grains.items() for column in (F.lit(name), start)]
 
     def by_period(rows: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def fit_jointly(
             totals = _totals(rows, mu, blocks, term)
             blocks[term] = materialize(totals.selectExpr(term.key, "n_ratings", effect))
 
-        if earlier_users is None or _movement(earlier_users, blocks[USER]) > _SETTLED_GAPS * tolerance:
+        if iteration == 1 or _movement(earlier_users, blocks[USER]) > _SETTLED_GAPS * tolerance:
             continue
         tables = {**blocks, MOVIE: movies.drop("b_g"), GENRES: genres}
         model = EffectsModel(mu, n_ratings, penalty, {term: tables[term] for term in TERMS})

@@ -46,7 +46,7 @@ class ModelLineage:
         """The first version, which is fitted and saved unless it exists."""
         first = self.folder.find("start")
         if first is None:
-            rows = _key_columns(ratings.withColumn("event_id", F.lit(None).cast("bigint")))
+            rows = _key_columns(ratings, "rating_id", "bigint(NULL) AS event_id")
             model = fit_effects(rows, catalog, penalty=penalty)
             first = model.save(self.folder, {_TRAINING_ROWS: rows}, "start")
         return EffectsModel.load(first)
@@ -55,20 +55,21 @@ class ModelLineage:
         """Save a version that also covers these distinct events, if any of them is new."""
         known = self.folder.read_all(_TRAINING_ROWS)
         applied = known.where("event_id IS NOT NULL")
-        added = materialize(_key_columns(events.join(applied, "event_id", "left_anti")))
+        new_events = events.join(applied, "event_id", "left_anti")
+        added = materialize(_key_columns(new_events, "bigint(NULL) AS rating_id", "event_id"))
         if not added.isEmpty():
             model = fit_effects(known.unionByName(added), catalog, penalty=self.current().penalty)
             model.save(self.folder, {_TRAINING_ROWS: added})
         return self.current()
 
 
-def _key_columns(ratings: DataFrame) -> DataFrame:
-    return with_day(ratings).select("event_id", "user_id", "movie_id", "rated_day", "rating")
+def _key_columns(ratings: DataFrame, *ids: str) -> DataFrame:
+    return with_day(ratings).selectExpr(*ids, "user_id", "movie_id", "rated_day", "rating")
 
 
 def compare_models(new: EffectsModel, old: EffectsModel) -> DataFrame:
     """``describe`` of the new model, with the ``old_effect`` of each group that the old one had."""
-    before = old.describe().selectExpr("term AS old_term", "level AS old_level", "effect AS old_effect")
+    before = old.describe().drop("n_ratings").toDF("old_term", "old_level", "old_effect")
     same_group = F.expr("term = old_term AND level <=> old_level")
     return new.describe().join(before, same_group, "left").drop("old_term", "old_level")
 

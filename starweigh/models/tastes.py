@@ -13,7 +13,7 @@ from starweigh.functions.catalog import genre_labels
 from starweigh.functions.statistics import shrunken_mean
 from starweigh.models.effects import EffectsModel
 from starweigh.operators.genres import with_primary_genre
-from starweigh.operators.joins import lookup
+from starweigh.operators.joins import lookup, narrow
 from starweigh.storage.scratch import materialize
 
 SEGMENTS = 8
@@ -52,7 +52,7 @@ def segment_users(
     ratings: DataFrame, movies: DataFrame, segments: int = SEGMENTS, seed: int = 1
 ) -> Segmentation:
     """Cluster users by their profile: each first genre's share of their ratings."""
-    counts = with_primary_genre(ratings.select("user_id", "movie_id"), movies)
+    counts = with_primary_genre(narrow(ratings, "user_id", "movie_id"), movies)
     profiles = materialize(
         counts.groupBy("user_id", "genre")
         .count()
@@ -65,7 +65,7 @@ def segment_users(
     )
     assigned = materialize(_assign(profiles, segments, seed))
 
-    shares = assigned.selectExpr("user_id", "n_ratings", "segment", "explode(shares) AS (genre, share)")
+    shares = assigned.select("*", F.explode("shares").alias("genre", "share")).drop("shares")
     means = materialize(
         shares.groupBy("segment", "genre")
         .agg(F.sum("share").alias("total"))

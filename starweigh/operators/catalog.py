@@ -58,9 +58,8 @@ def genres_as_of(ratings: DataFrame, movies: DataFrame, updates: DataFrame) -> D
     """Add the ``genres`` that the movie had at ``ts``, and the ``update_id`` that set them."""
     dated = updates.where(APPLICABLE_UPDATE).withColumn("ts", seconds_ceil("changed_at"))
     changes = latest_per_key(dated, ["movie_id", "ts"], ["changed_at", "update_id"])
-    changed = as_of_lookup(
-        ratings, changes.selectExpr("movie_id", "ts", "update_id", "genres AS new_genres"), "movie_id"
-    )
+    new_genres = changes.selectExpr("movie_id", "ts", "update_id", "genres AS new_genres")
+    changed = as_of_lookup(ratings, new_genres, "movie_id")
     listed = lookup(changed, movies.select("movie_id", "genres"), on="movie_id", like=ratings)
     genres = F.expr("IF(update_id IS NULL, genres, new_genres)").alias("genres")
     return listed.select(*ratings.columns, "update_id", genres)

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweigh.operators.joins import lookup
+from starweigh.operators.joins import lookup, narrow
+from starweigh.session import small_frame
 from starweigh.storage.scratch import materialize
 
+# Once contraction leaves no more edges than this, more steps would be all overhead.
+LAST_EDGES = 2_000
+
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Every user and movie with its component, named by its smallest user, and that one's size.
 
     Each user is first folded into one of their movies, which leaves a graph of movies only.
     """
-    links = ratings.select("user_id", "movie_id")
+    links = narrow(ratings, "user_id", "movie_id")
     anchors = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("node")))
     roots = find_roots(lookup(links, anchors, on="user_id").select("node", "movie_id"))
 
@@ -43,7 +49,7 @@ def find_roots(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
+    while len(last_edges := edges.take(LAST_EDGES + 1)) > LAST_EDGES:
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         chosen = F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS root")
         merge = materialize(around.groupBy("node").agg(chosen))
@@ -52,13 +58,27 @@ def find_roots(edges: DataFrame) -> DataFrame:
         moved = lookup(moved, merge.toDF("b", "new_b"), on="b", like=edges)
         edges = _simplified(moved.select("new_a", "new_b"))
 
-    roots = merges.pop() if merges else edges.toDF("node", "root")
+    roots = small_frame(edges.sparkSession, _union_find(last_edges), "node bigint, root bigint")
     for merge in reversed(merges):
         followed = lookup(merge, roots.toDF("root", "later_root"), on="root")
         roots = materialize(followed.selectExpr("node", "coalesce(later_root, root) AS root"))
     return roots
 
 
+def _union_find(edges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for a, b in edges:
+        parents[root(a)] = root(b)
+    return [(node, root(node)) for node in parents]
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.toDF("x", "y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
     return materialize(ordered.where("a != b").distinct())

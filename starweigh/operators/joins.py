@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweigh.functions.columns import ColumnOrName
 from starweigh.storage.scratch import is_small, materialize, size_in_bytes
 
 # Hot keys are spotted on this share of the rows. The sample only steers where rows are sent.
@@ -25,6 +26,8 @@ _SLICES_PER_PARTITION = 4
 # A table this many times larger than the rows is first narrowed to the keys they ask for.
 _NARROWING_RATIO = 10
 _SALT = "_salt"
+_ROW_IDS = ("rating_id", "probe_id", "event_id")
+_EXACT_TYPES = ("bigint", "int", "boolean", "date", "timestamp", "string")
 
 
 def can_broadcast(frame: DataFrame) -> bool:
@@ -67,6 +70,14 @@ def lookup(
     return rows
 
 
+def narrow(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Select columns ahead of a lookup, and any row id: it lets salting part identical ratings.
+
+    Where no key is salted, Spark prunes the id again.
+    """
+    return rows.select(*columns, *(name for name in _ROW_IDS if name in rows.columns))
+
+
 def keep_keys(
     table: DataFrame, wanted: DataFrame, keys: Sequence[str], *, present: bool = True
 ) -> DataFrame:
@@ -95,6 +106,12 @@ def cluster(rows: DataFrame, key: str, *, like: DataFrame) -> DataFrame:
     return rows.repartition(key, _slice_of_row(rows, like, slices))
 
 
+def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal a small table, which Spark would scan in a task or two, out for costly per-row work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *columns) if is_small(rows) else rows
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
@@ -123,8 +140,8 @@ def _join_large(
 
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of slices of a row's key, or None if no key is hot."""
-    key_hash = F.xxhash64(*keys)
-    sample = rows.select(key_hash.alias("key_hash")).sample(_SAMPLED_SHARE, seed=0)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLED_SHARE, seed=0)
     counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
     sampled = dict(counts.limit(_MAX_HOT_KEYS + 1).collect())
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -132,11 +149,15 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     hot = {key: math.ceil(n / slice_size) for key, n in sampled.items() if n > slice_size}
     if not hot:
         return None
-    by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(list(hot)), by_hash[key_hash]).otherwise(1)
+    hashes = ", ".join(f"{key}L" for key in hot)
+    by_hash = ", ".join(f"{key}L, {slices}" for key, slices in hot.items())
+    return F.expr(f"IF({key_hash} IN ({hashes}), map({by_hash})[{key_hash}], 1)")
 
 
 def _slice_of_row(rows: DataFrame, like: DataFrame, slices: Column) -> Column:
-    """Picks the slice from the row's content, so a retried task sends it to the same place."""
-    content = [column for column in like.columns if column in rows.columns]
-    return F.pmod(F.xxhash64(*content), slices).cast("int")
+    """Picks the slice from the row's content, so a retried task sends it to the same place.
+
+    Floating-point columns are left out, since a recomputed sum may differ in its last digit.
+    """
+    content = [name for name, kind in like.dtypes if kind in _EXACT_TYPES and name in rows.columns]
+    return F.pmod(F.xxhash64(F.lit(0), *content), slices).cast("int")

@@ -111,7 +111,7 @@ def log_histogram(stats: DataFrame, name: str, bins: int = HISTOGRAM_BINS) -> Da
 
 
 def audit(log: DataFrame, movies: DataFrame) -> DataFrame:
-    """Count, by check, the rows of an uncleaned rating log that would distort a profile or a fit."""
+    """Count, by check, the rows of a raw rating log that would distort a profile or a fit."""
     row_checks = {
         "null_user": F.isnull("user_id"),
         "null_movie": F.isnull("movie_id"),
@@ -129,7 +129,8 @@ def audit(log: DataFrame, movies: DataFrame) -> DataFrame:
     )
     sums = (f"coalesce(sum({name}), 0) AS {name}" for name in [*counted, "unlisted_movie"])
 
-    distinct_rows = log.where(is_complete()).select("user_id", "movie_id", "rating", "ts").distinct()
+    complete = log.where(is_complete())
+    distinct_rows = complete.select("user_id", "movie_id", "rating", "ts").distinct()
     pairs = distinct_rows.groupBy("user_id", "movie_id").count()
     unique = pairs.selectExpr("named_struct('rows', coalesce(sum(count), 0), 'pairs', count(*))")
     repeats = {

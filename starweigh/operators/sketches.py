@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starweigh.functions.catalog import genre_labels
 from starweigh.functions.dates import period_start
-from starweigh.operators.joins import lookup
+from starweigh.operators.joins import lookup, narrow
 from starweigh.operators.profile import rating_stats
 from starweigh.operators.ranking import number_rows
 from starweigh.storage.scratch import materialize
@@ -83,7 +83,7 @@ def audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     labels = movies.select("movie_id", genre_labels("genres").alias("labels"))
     sketches = materialize(
-        lookup(ratings.select("user_id", "movie_id"), labels, on="movie_id")
+        lookup(narrow(ratings, "user_id", "movie_id"), labels, on="movie_id")
         .withColumn("genre", F.explode("labels"))
         .groupBy("genre")
         .agg(F.hll_sketch_agg("user_id", _LOG_REGISTERS).alias("users"))

@@ -94,7 +94,8 @@ class CurrentRatings:
     _RECENCY = ("ts", "from_feed", "source_id")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(VersionedFolder(spark, f"{folder}/current"), self._PAIR, self._RECENCY)
+        current = VersionedFolder(spark, f"{folder}/current")
+        self.table = KeyedTable(current, self._PAIR, self._RECENCY)
         self.quarantine = _by_id(spark, f"{folder}/quarantine", "event_id")
 
     def load(self, log: DataFrame) -> None:
@@ -108,7 +109,8 @@ class CurrentRatings:
         events = self._candidates(feed, "event_id", from_feed=True)
         incoming = materialize(latest_per_key(events, self._PAIR, self._RECENCY))
         recency = F.struct(*self._RECENCY)
-        stored = self.table.read(only=incoming).select(*self._PAIR, recency.alias("stored"), "outcome")
+        touched = self.table.read(only=incoming)
+        stored = touched.select(*self._PAIR, recency.alias("stored"), "outcome")
         winners = materialize(
             incoming.join(stored, list(self._PAIR), "left")
             .where(F.isnull("stored") | (recency > F.col("stored")))
@@ -135,7 +137,8 @@ class CurrentCatalog:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(VersionedFolder(spark, f"{folder}/current"), ["movie_id"], ["n_updates"])
+        current = VersionedFolder(spark, f"{folder}/current")
+        self.table = KeyedTable(current, ["movie_id"], ["n_updates"])
         self.history = _by_id(spark, f"{folder}/history", "update_id")
         self.quarantine = _by_id(spark, f"{folder}/quarantine", "update_id")
 
@@ -152,13 +155,15 @@ class CurrentCatalog:
 
         history = keep_keys(self.history.read(), applicable, ["movie_id"])
         counts = history.groupBy("movie_id").agg(F.count("*").alias("n_updates"))
-        stored = self.table.read(only=applicable).selectExpr("movie_id", "n_updates AS n_applied", "is_new")
+        touched = self.table.read(only=applicable)
+        stored = touched.selectExpr("movie_id", "n_updates AS n_applied", "is_new")
         changed = materialize(
             latest_per_key(history, ["movie_id"], ["changed_at", "update_id"])
             .join(counts, "movie_id")
             .join(stored, "movie_id", "left")
             .where("n_updates > coalesce(n_applied, 0)")
-            .selectExpr("movie_id", "title", "genres", "n_updates", "coalesce(is_new, true) AS is_new")
+            .fillna(True, "is_new")
+            .select("movie_id", "title", "genres", "n_updates", "is_new")
         )
         if not changed.isEmpty():
             self.table.merge(changed)

@@ -52,7 +52,8 @@ def model(
     for done, ((term, key), penalty) in enumerate(zip(_KEYS.items(), penalties, strict=True)):
         ctes.append(f"""{name}_{term} AS MATERIALIZED (
             SELECT x.variant, x.{key}, count(*) AS n_{term},
-                   sum({residual}) / (count(*) + {penalty.replace("variant", "x.variant")}) AS b_{term}
+                   sum({residual}) / (count(*) + {penalty.replace("variant", "x.variant")})
+                       AS b_{term}
             FROM {name}_rows x {_lookups(name, done)} GROUP BY x.variant, x.{key})""")
         residual += f" - b_{term}"
     return ",\n".join(ctes)

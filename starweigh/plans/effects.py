@@ -114,7 +114,9 @@ def score_requests(
     return publish(predictions, "predictions", output)
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """``train_model`` into ``<output>/model``, then ``score_requests`` from what it saved."""
     folder = output_folder(spark, output).path
     train_model(spark, data_dir, f"{folder}/model")

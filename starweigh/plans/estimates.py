@@ -9,7 +9,9 @@ from starweigh.plans.output import publish
 from starweigh.sources.tables import Site
 
 
-def approx_dataset_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_dataset_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store one small summary per month, and combine them into months, years and a total."""
     summaries = sketches.monthly_summaries(Site(spark, data_dir).ratings())
     return sketches.combine_periods(publish(summaries, "monthly_summaries", output))

@@ -11,6 +11,7 @@ from starweigh.models.effects import fit_effects
 from starweigh.operators.joins import lookup
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
+from starweigh.storage.scratch import materialize
 
 
 def _predicted_probe(site: Site) -> DataFrame:
@@ -50,8 +51,8 @@ def kfold_lambda_search(spark: SparkSession, data_dir: str, folds: int = 5) -> D
     means = {penalty: fmean(errors) if errors else None for penalty, errors in by_fold.items()}
     best = tuning.best_setting(means)
     rows = [
-        (penalty, means[penalty], min(errors, default=None), max(errors, default=None), penalty == best)
-        for penalty, errors in by_fold.items()
+        (lam, means[lam], min(errors, default=None), max(errors, default=None), lam == best)
+        for lam, errors in by_fold.items()
     ]
     schema = "lam double, mean_rmse double, min_rmse double, max_rmse double, is_best boolean"
     return small_frame(spark, rows, schema)
@@ -101,9 +102,10 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred probe ratings that the model misses most, with their titles."""
     site = Site(spark, data_dir)
-    worst = diagnostics.largest_misses(_predicted_probe(site), "probe_id")
+    worst = materialize(diagnostics.largest_misses(_predicted_probe(site), "probe_id"))
     titled = lookup(worst, site.movies().select("movie_id", "title"), on="movie_id")
-    return titled.select("probe_id", "place", "user_id", "movie_id", "title", "rating", "prediction")
+    columns = ("probe_id", "place", "user_id", "movie_id", "title", "rating", "prediction")
+    return titled.select(*columns)
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

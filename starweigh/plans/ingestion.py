@@ -9,23 +9,17 @@ from pyspark.sql import functions as F
 
 from starweigh.operators.catalog import key_conflicts, with_movies
 from starweigh.plans.output import publish
-from starweigh.session import run_together, small_frame
-from starweigh.sources.archives import (
-    DAMAGED,
-    LOADED,
-    MOVIES_MEMBER,
-    RATINGS_MEMBER,
-    list_archives,
-    open_archives,
-)
+from starweigh.sources.archives import DAMAGED, LOADED, MOVIES_MEMBER, RATINGS_MEMBER, open_archives
+from starweigh.sources.folders import Listing, fingerprint
 from starweigh.sources.lines import as_lines, parse_movies, parse_ratings
 from starweigh.sources.tables import Site
-from starweigh.storage.files import fingerprint
 from starweigh.storage.scratch import materialize
 from starweigh.storage.versions import Version, VersionedFolder
 
 
-def rejected_rating_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rejected_rating_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Quarantine every raw rating line that is not well formed, with its origin and the reason."""
     lines = Site(spark, data_dir).read("rating_lines")
     return publish(parse_ratings(lines).rejected, "rejected_rating_lines", output)
@@ -34,7 +28,8 @@ def rejected_rating_lines(spark: SparkSession, data_dir: str, output: str | None
 def catalog_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that a raw catalog lists more than once, and the rows they would add to a join."""
     site = Site(spark, data_dir)
-    ratings, movies = parse_ratings(site.read("rating_lines")), parse_movies(site.read("movie_lines"))
+    ratings = parse_ratings(site.read("rating_lines"))
+    movies = parse_movies(site.read("movie_lines"))
     return key_conflicts(ratings.rows, movies.rows)
 
 
@@ -44,7 +39,8 @@ def load_files(spark: SparkSession, rating_folder: str, movie_folder: str, outpu
     The version holds ``ratings``, ``rejected_rating_lines`` and ``rejected_movie_lines``. If the
     files have not changed since an earlier run, that run's version is returned.
     """
-    folder, label = VersionedFolder(spark, output), fingerprint(spark, rating_folder, movie_folder)
+    folder = VersionedFolder(spark, output)
+    label = fingerprint([Listing.of(spark, rating_folder), Listing.of(spark, movie_folder)])
     if done := folder.find(label):
         return done
     rating_lines = as_lines(spark.read.text(rating_folder))
@@ -64,11 +60,11 @@ def ingest_archives(
     Damaged archives are skipped and copies count once. The further table ``archives`` says what
     became of each, and ``damaged_archives`` what is wrong with the damaged ones.
     """
-    members = (ratings_member, movies_member)
-    folder, label = VersionedFolder(spark, output), fingerprint(spark, archive_folder, also=members)
+    listing, members = Listing.of(spark, archive_folder), (ratings_member, movies_member)
+    folder, label = VersionedFolder(spark, output), fingerprint([listing], *members)
     if done := folder.find(label):
         return done
-    archives = open_archives(spark, archive_folder, members)
+    archives = open_archives(listing, members)
     statuses = archives.statuses()
     loaded = statuses.where(F.col("status") == LOADED)
     tables = _joined_tables(*(archives.lines(member, loaded) for member in members))
@@ -84,25 +80,23 @@ def load_new_archives(
     ``ledger`` as one version. So an archive is in the ledger exactly if its lines are stored, and
     a stopped run is simply done again. ``VersionedFolder.read_all`` gives the whole tables.
     """
-    folder, arrivals, ledger = VersionedFolder(spark, output), list_archives(spark, archive_folder), None
-    if not folder.is_empty():
-        ledger = folder.read_all("ledger")
-        names = small_frame(spark, [(entry.name,) for entry in arrivals], "file_name string")
-        unknown = {name for (name,) in names.join(ledger, "file_name", "left_anti").collect()}
-        arrivals = [entry for entry in arrivals if entry.name in unknown]
-        if not arrivals:
+    folder, arrivals = VersionedFolder(spark, output), Listing.of(spark, archive_folder)
+    ledger = None if folder.is_empty() else folder.read_all("ledger")
+    if ledger is not None:
+        arrivals = arrivals.without(ledger)
+        if not arrivals.names:
             return ledger
 
-    archives = open_archives(spark, archive_folder, [member], None if ledger is None else arrivals)
+    archives = open_archives(arrivals, [member])
     statuses = archives.statuses(earlier=ledger)
     lines = archives.lines(member, statuses.where(F.col("status") == LOADED))
     parsed = parse_ratings(lines, keep=["file_name", "line_no"])
     with folder.draft() as draft:
-        tables = {"ratings": parsed.rows, "rejected_rating_lines": parsed.rejected, **_damaged(statuses)}
-        ratings, rejected, _ = run_together(spark, lambda item: draft.write(*item), tables.items())
+        tables = {"ratings": parsed.rows, "rejected_rating_lines": parsed.rejected}
+        stored = draft.write_all({**tables, **_damaged(statuses)})
         entries = statuses
-        for name, stored in (("n_loaded", ratings), ("n_rejected", rejected)):
-            counts = stored.groupBy("file_name").agg(F.count("*").alias(name))
+        for name, table in zip(("n_loaded", "n_rejected"), tables, strict=True):
+            counts = stored[table].groupBy("file_name").agg(F.count("*").alias(name))
             entries = entries.join(counts, "file_name", "left").fillna(0, name)
         draft.write("ledger", entries)
     return folder.read_all("ledger")
@@ -110,8 +104,9 @@ def load_new_archives(
 
 def _joined_tables(rating_lines: DataFrame, movie_lines: DataFrame) -> Mapping[str, DataFrame]:
     """The files give a rating no key, so ``rating_id`` is made up; it holds once it is written."""
-    ratings, movies = parse_ratings(rating_lines), parse_movies(movie_lines)
-    joined = with_movies(ratings.rows, materialize(movies.rows))
+    origin = rating_lines.drop("line").columns
+    ratings, movies = parse_ratings(rating_lines, keep=origin), parse_movies(movie_lines)
+    joined = with_movies(ratings.rows, materialize(movies.rows)).drop(*origin)
     return {
         "ratings": joined.select(F.monotonically_increasing_id().alias("rating_id"), "*"),
         "rejected_rating_lines": ratings.rejected,

@@ -30,13 +30,16 @@ def latent_factor_predictions(
     """Probe ratings predicted by movie and user effects, without and with the taste vectors."""
     site = Site(spark, data_dir)
     effects, probe = fit_effects(site.ratings(), terms=(MOVIE, USER)), site.probe()
-    saved = fit_residual_factors(effects, site.ratings()).save_with(effects, output_folder(spark, output))
+    factors = fit_residual_factors(effects, site.ratings())
+    saved = factors.save_with(effects, output_folder(spark, output))
     return FactorModel.load(saved).with_taste(effects.predict(probe), like=probe).selectExpr(
         "probe_id", "rating", "prediction AS baseline", "prediction + taste AS prediction"
     )
 
 
-def blended_rating_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def blended_rating_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Probe ratings predicted by the sum of effects, and by a regression that improves on it."""
     site = Site(spark, data_dir)
     saved = fit_blend(site.ratings(), site.movies()).save(output_folder(spark, output))
@@ -44,7 +47,9 @@ def blended_rating_model(spark: SparkSession, data_dir: str, output: str | None
     return predicted.select("probe_id", "rating", "baseline", "prediction")
 
 
-def cold_start_movie_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cold_start_movie_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every listed movie's expected rating from its genres and release year alone."""
     site = Site(spark, data_dir)
     totals = rating_totals(site.ratings(), "movie_id")

@@ -68,7 +68,8 @@ SELECT (n_effects + 1)::INTEGER AS step,
        ['just the average', 'adding movie effect', 'adding user effect', 'adding genre effect',
         'adding time effect'][n_effects + 1] AS method,
        0::DOUBLE AS lam, {RMSE} AS rmse
-FROM range(5) stages(n_effects) LEFT JOIN {staged(predicted(variants("test", "0")))} USING (n_effects)
+FROM range(5) stages(n_effects)
+LEFT JOIN {staged(predicted(variants("test", "0")))} USING (n_effects)
 GROUP BY n_effects
 UNION ALL SELECT 6, 'regularisation', lam, rmse FROM model_best"""
 

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starweigh.operators.joins import lookup
-from starweigh.session import small_frame
-from starweigh.storage.files import Entry, list_folder
+from starweigh.sources.folders import Listing
 from starweigh.storage.scratch import materialize
 from starweigh.tasks import unzip
 
@@ -35,22 +34,20 @@ LOADED, DUPLICATE, DAMAGED = "loaded", "duplicate", "damaged"
 class Archives:
     """Archives that have been read once, and whose wanted members are stored as text blocks."""
 
+    listing: Listing
     blocks: DataFrame
 
-    def verdicts(self) -> DataFrame:
-        """(file_name, digest, damage) per archive.
-
-        ``damage`` is null for a whole zip all of whose members pass their checksums.
-        """
+    def _verdicts(self) -> DataFrame:
         return self.blocks.where("member IS NULL").select("file_name", "digest", "damage")
 
     def statuses(self, earlier: DataFrame | None = None) -> DataFrame:
-        """The verdicts, stored with a ``status``: damaged, duplicate or loaded.
+        """(file_name, digest, damage, status), stored. The status is damaged, duplicate or loaded.
 
-        Of archives with the same bytes the first by name is loaded, unless the ``digest`` column
-        of ``earlier`` shows that those bytes came before.
+        ``damage`` is null for a whole zip all of whose members pass their checksums. Of archives
+        with the same bytes the first by name is loaded, unless the ``digest`` column of
+        ``earlier`` shows that those bytes came before.
         """
-        claims = self.verdicts().select("digest", "file_name")
+        claims = self._verdicts().select("digest", "file_name")
         if earlier is not None:
             claims = claims.union(earlier.select("digest", F.lit("")))
         firsts = materialize(claims.groupBy("digest").agg(F.min("file_name").alias("first_name")))
@@ -59,16 +56,20 @@ class Archives:
             .when(F.expr("file_name = first_name"), LOADED)
             .otherwise(DUPLICATE)
         )
-        judged = lookup(self.verdicts(), firsts, on="digest").withColumn("status", status)
-        return materialize(judged.drop("first_name"))
+        return materialize(
+            self.listing.name_table()
+            .join(lookup(self._verdicts(), firsts, on="digest"), "file_name", "left")
+            .withColumn("damage", F.expr("IF(digest IS NULL, 'The file is empty', damage)"))
+            .select("file_name", "digest", "damage", status.alias("status"))
+        )
 
     def lines(self, member: str, archives: DataFrame | None = None) -> DataFrame:
         """(file_name, line_no, line) of a member in the named archives, by default all sound ones.
 
         Members are UTF-8, with bad bytes read as U+FFFD. Lines end at LF, CRLF or CR.
         """
-        archives = self.verdicts().where("damage IS NULL") if archives is None else archives
-        blocks = self.blocks.where(F.col("member") == member).select("file_name", "first_line", "text")
+        archives = self._verdicts().where("damage IS NULL") if archives is None else archives
+        blocks = self.blocks.where(F.col("member") == member).drop("member", "digest", "damage")
         return (
             lookup(blocks, archives.selectExpr("file_name", "true AS wanted"), on="file_name")
             .where("wanted")
@@ -77,37 +78,17 @@ class Archives:
         )
 
 
-def list_archives(spark: SparkSession, folder: str) -> list[Entry]:
-    """The files directly in the folder, whatever their suffix, empty ones included."""
-    return [entry for entry in list_folder(spark, folder) if entry.is_file]
-
-
-def open_archives(
-    spark: SparkSession, folder: str, members: Sequence[str], only: Sequence[Entry] | None = None
-) -> Archives:
-    """Check every archive in the folder, or ``only`` some, and extract the named members."""
-    files = spark.read.format("binaryFile").load(folder)
-    file_name = F.url_decode(F.expr("replace(_metadata.file_name, '+', '%2B')"))
-    if only is not None:
-        files = files.where(file_name.isin([entry.name for entry in only]))
-    contents = files.where(F.col("length").between(1, MAX_BYTES_IN_MEMORY)).select(
-        file_name.alias("file_name"), "path", "content"
-    )
-    others = [
-        (entry.name, entry.path, None if entry.size else b"")
-        for entry in (list_archives(spark, folder) if only is None else only)
-        if not 0 < entry.size <= MAX_BYTES_IN_MEMORY
-    ]
-    if others:
-        n_large = sum(content is None for _, _, content in others)
-        listed = small_frame(spark, others, "file_name string, path string, content binary")
-        contents = contents.union(listed.repartitionByRange(max(n_large, 1), "file_name"))
-
+def open_archives(listing: Listing, members: Sequence[str]) -> Archives:
+    """Check every listed archive, and extract the named members."""
+    fits = F.col("length") <= MAX_BYTES_IN_MEMORY
+    loaded = listing.files.where(fits).select("file_name", "path", "content")
+    streamed = listing.files.where(~fits).selectExpr("file_name", "path", "binary(NULL)")
     unpack = partial(unzip.unpack, members=tuple(members))
-    blocks = contents.mapInArrow(unpack, from_arrow_schema(unzip.BLOCKS))
-    return Archives(materialize(blocks.repartition("file_name", "member", "first_line")))
+    blocks = loaded.union(streamed).mapInArrow(unpack, from_arrow_schema(unzip.BLOCKS))
+    spread = blocks.repartition("file_name", "member", "first_line")
+    return Archives(listing, materialize(spread))
 
 
 def read_member(spark: SparkSession, folder: str, member: str) -> DataFrame:
     """(file_name, line_no, line) of one member in every sound archive of the folder."""
-    return open_archives(spark, folder, [member]).lines(member)
+    return open_archives(Listing.of(spark, folder), [member]).lines(member)

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
-from dataclasses import dataclass
-
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True, order=True)
-class Entry:
-    """One file or folder in a listing."""
-
-    name: str
-    path: str
-    size: int
-    modified_at: int
-    is_file: bool
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,24 +21,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """The folder's entries by name, without those that Spark treats as hidden."""
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that a folder holds.
+
+    They leave the JVM as one text, ``{folder/a,folder/b}``, because a call per name would slow
+    down a stream that has committed thousands of batches.
+    """
     file_system, location = _locate(spark, folder)
-    entries = []
-    for status in file_system.listStatus(location):
-        path = status.getPath()
-        size, modified_at = status.getLen(), status.getModificationTime()
-        entries.append(Entry(path.getName(), path.toString(), size, modified_at, status.isFile()))
-    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
-
-
-def fingerprint(spark: SparkSession, *folders: str, also: Sequence[str] = ()) -> str:
-    """A short digest of the folders' file names, sizes and times, and ``also`` of some settings."""
-    listings = [
-        [(entry.name, entry.size, entry.modified_at) for entry in list_folder(spark, folder)]
-        for folder in folders
-    ]
-    return hashlib.sha256(repr([*listings, *also]).encode()).hexdigest()[:16]
+    statuses = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    if not paths:
+        return []
+    prefix = f"{paths[0].getParent().toString().rstrip('/')}/"
+    text = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return text[1:-1].removeprefix(prefix).split(f",{prefix}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -84,9 +84,10 @@ class Draft:
         self.schemas[table] = frame.schema.jsonValue()
         return self.spark.read.schema(frame.schema).parquet(path)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write independent tables side by side."""
-        run_together(self.spark, lambda table: self.write(table, tables[table]), tables)
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables side by side, and return them as read back."""
+        stored = run_together(self.spark, lambda table: self.write(table, tables[table]), tables)
+        return dict(zip(tables, stored, strict=True))
 
 
 @dataclass(frozen=True)
@@ -100,9 +101,9 @@ class VersionedFolder:
         if not files.exists(self.spark, self.path):
             return []
         attempts = [
-            Version(self.spark, entry.path, int(name[1]), name[2])
-            for entry in files.list_folder(self.spark, self.path)
-            if (name := _FOLDER_NAME.fullmatch(entry.name))
+            Version(self.spark, f"{self.path}/{name}", int(parts[1]), parts[2])
+            for name in files.list_folder(self.spark, self.path)
+            if (parts := _FOLDER_NAME.fullmatch(name))
         ]
         return sorted(attempts, key=lambda version: version.number, reverse=True)
 

@@ -71,8 +71,11 @@ class LatestRatings(StreamJob):
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume on a streaming feed."""
         events = feed.where(is_complete()).select("user_id", "movie_id", "rating", "ts", "event_id")
-        table = self._table()
-        return self._each_batch(events, lambda batch, number: table.merge(batch, batch_label(number)))
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self._table().merge(batch, batch_label(batch_id))
+
+        return self._each_batch(events, store)
 
     def read(self) -> DataFrame:
         """(user_id, movie_id, rating, ts, event_id)."""

@@ -25,7 +25,9 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, batch_bytes: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
     """(file_name, line) of the text files that land in a folder."""
     return as_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder))
 

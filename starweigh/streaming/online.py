@@ -36,7 +36,8 @@ class OnlineLearner(StreamJob):
     ) -> StreamingQuery:
         """Start from the given fitted models or, with the same ones, resume."""
         state = self._state()
-        state.merge(_as_state(effects, factors, _BEFORE_FIRST_BATCH), "start")
+        if state.folder.is_empty():
+            state.merge(_as_state(effects, factors, _BEFORE_FIRST_BATCH))
 
         def learn(batch: DataFrame, batch_id: int) -> None:
             label = batch_label(batch_id)
@@ -46,8 +47,12 @@ class OnlineLearner(StreamJob):
             touched = materialize(state.read(only=_state_keys(events, effects, factors)))
             old_effects, old_factors = _from_state(touched, effects, factors)
 
-            predictions = old_factors.with_taste(old_effects.predict(events), like=events).selectExpr(
-                "event_id", f"{batch_id}L AS batch_id", "user_id", "movie_id", "rating", "prediction + taste AS prediction"
+            predicted = old_factors.with_taste(old_effects.predict(events), like=events)
+            predictions = predicted.selectExpr(
+                "event_id",
+                f"{batch_id}L AS batch_id",
+                *("user_id", "movie_id", "rating"),
+                "prediction + taste AS prediction",
             )
             self._folder().commit({"predictions": predictions}, label)
 
@@ -62,7 +67,9 @@ class OnlineLearner(StreamJob):
         """(event_id, batch_id, user_id, movie_id, rating, prediction) for every event so far."""
         return self._folder().read_all("predictions")
 
-    def learned(self, effects: EffectsModel, factors: FactorModel) -> tuple[EffectsModel, FactorModel]:
+    def learned(
+        self, effects: EffectsModel, factors: FactorModel
+    ) -> tuple[EffectsModel, FactorModel]:
         """What has become of the models that the stream was started from."""
         return _from_state(materialize(self._state().read()), effects, factors)
 
@@ -76,14 +83,19 @@ def _parts(effects: EffectsModel, factors: FactorModel) -> list[tuple[str, Term,
 
 
 def _state_keys(events: DataFrame, effects: EffectsModel, factors: FactorModel) -> DataFrame:
-    keys = [f"'{kind}', '{term.name}', string({term.key})" for kind, term, _ in _parts(effects, factors)]
+    parts = _parts(effects, factors)
+    keys = [f"'{kind}', '{term.name}', string({term.key})" for kind, term, _ in parts]
     return events.selectExpr(f"stack({len(keys)}, {', '.join(keys)}) AS ({', '.join(_STATE_KEY)})")
 
 
 def _as_state(effects: EffectsModel, factors: FactorModel, batch_id: int) -> DataFrame:
     stacked = (
         table.selectExpr(
-            f"'{kind}' AS kind", f"'{term.name}' AS term", f"string({term.key}) AS level", f"{batch_id}L AS batch_id", "*"
+            f"'{kind}' AS kind",
+            f"'{term.name}' AS term",
+            f"string({term.key}) AS level",
+            f"{batch_id}L AS batch_id",
+            "*",
         ).drop(term.key)
         for kind, term, table in _parts(effects, factors)
     )

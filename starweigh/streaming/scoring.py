@@ -56,7 +56,10 @@ class ErrorMonitor(StreamJob):
     def read(self, pass_mark: float = PASS_MARK) -> DataFrame:
         """(received_day, n_ratings, bias, rmse, alert), alerting where the pass mark is missed."""
         days = self._folder().latest().read("days").selectExpr(
-            "received_day", "n_ratings", "errors / n_ratings AS bias", "sqrt(squares / n_ratings) AS rmse"
+            "received_day",
+            "n_ratings",
+            "errors / n_ratings AS bias",
+            "sqrt(squares / n_ratings) AS rmse",
         )
         return days.withColumn("alert", F.col("rmse") >= pass_mark)
 
@@ -72,7 +75,11 @@ class RequestOutcomes(StreamJob):
         """
         week = f"floor(ts / {OUTCOME_WINDOW_SECONDS})"
         asked = requests.dropna().dropDuplicates(["request_id"]).selectExpr(
-            "request_id", "user_id", "movie_id", "ts AS asked_at", f"explode(array({week}, {week} + 1)) AS week"
+            "request_id",
+            "user_id",
+            "movie_id",
+            "ts AS asked_at",
+            f"explode(array({week}, {week} + 1)) AS week",
         )
         rated = first_deliveries(feed).drop("received_at").withColumn("week", F.expr(week))
         outcomes = (

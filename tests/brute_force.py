@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Hashable, Iterable
+from collections.abc import Hashable, Iterable, Mapping
 
 import numpy as np
 import pandas as pd
@@ -58,6 +58,20 @@ def joined_lines(rating_lines: Iterable[str], movie_lines: Iterable[str]) -> lis
     return [row + text for row in ratings for text in listings.get(row[1], [(None, None)])]
 
 
+def expected_ledger(archives: Mapping[Hashable, bytes | None], member: str) -> list[tuple]:
+    """(name, status, good lines, bad lines) for archives in their order of arrival."""
+    ledger, seen = [], set()
+    for name, content in archives.items():
+        lines = member_lines(content, member)
+        if lines is None or content in seen:
+            ledger.append((name, "damaged" if lines is None else "duplicate", 0, 0))
+        else:
+            n_good = sum(parse_rating(line) is not None for line in lines)
+            ledger.append((name, "loaded", n_good, len(lines) - n_good))
+        seen.add(content)
+    return ledger
+
+
 def components(edges: Iterable[tuple[Hashable, Hashable]]) -> list[set]:
     """The sets of nodes that the edges connect."""
     of_node: dict[Hashable, set] = {}

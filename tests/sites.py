@@ -86,9 +86,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
     days = [NEW_YEAR_2021 + rng.randrange(-200, 200) * DAY for _ in range(45)] + [0, NEW_YEAR_2021]
     quality = {movie: rng.gauss(3.3, 0.7) for movie in movies}
 
-    def rating(hot_share: float = 1 / 3, newcomers: int = 0) -> tuple:
-        user = HOT_USER if rng.random() < hot_share else rng.choice(users) + rng.randint(0, newcomers)
-        movie = HOT_MOVIE if rng.random() < hot_share else movies[int(rng.random() ** 2 * len(movies))]
+    def rating(newcomers: int = 0) -> tuple:
+        user = HOT_USER if rng.random() < 1 / 3 else rng.choice(users) + rng.randint(0, newcomers)
+        movie = HOT_MOVIE if rng.random() < 1 / 3 else movies[int(rng.random() ** 2 * len(movies))]
         stars = min(5.0, max(0.5, round(2 * rng.gauss(quality[movie] + user % 3 / 3, 0.8)) / 2))
         ts = rng.choice(days) + rng.choice([-43_201, -43_200, -1, 0, 43_199, 43_200, 5_000])
         row = [user, movie + rng.randint(0, newcomers // 4), stars, ts]
@@ -105,7 +105,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     events = [rating(newcomers=12) for _ in range(300)] + log[:40]
     delays = [-5, 0, DAY, DAY + 0.000001, 400 * DAY]
-    feed = [(n - 9, *row, instant((row[3] or 0) + rng.choice(delays))) for n, row in enumerate(events)]
+    feed = [
+        (event_id, *row, instant((row[3] or 0) + rng.choice(delays)))
+        for event_id, row in enumerate(events, start=-9)
+    ]
     waits = [-1, 0, 1, 7 * DAY, 7 * DAY + 1]
     requests = [
         (n, user, movie, None if ts is None else ts - rng.choice(waits))
@@ -122,10 +125,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     rating_lines = ["::".join(map(str, row)) for row in log] + _ODD_RATING_LINES * 2
     movie_lines = ["::".join(map(str, row)) for row in catalog] + _ODD_MOVIE_LINES
+    probe = [rating(newcomers=12) for _ in range(400)] + [(1, 777, 4.0, 9 * DAY)]
     return {
         "ratings": [(n - 20, *row) for n, row in enumerate(log)],
         "movies": catalog,
-        "probe_ratings": [(n, *rating(newcomers=12)) for n in range(400)] + [(400, 1, 777, 4.0, 9 * DAY)],
+        "probe_ratings": [(n, *row) for n, row in enumerate(probe)],
         "rating_feed": feed + feed[::7] + feed[:1] * 100,
         "score_requests": requests + requests[::5],
         "movie_updates": updates + updates[::4],
@@ -136,9 +140,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 
 def _awkward_archives(rating_lines: list[str], movie_lines: list[str]) -> list[tuple]:
-    first = zip_bytes(
-        {RATINGS_MEMBER: "\n".join(rating_lines[:900]) + "\n", "export/old/ratings.dat": "1::1::1::1"}
-    )
+    decoy = {"export/old/ratings.dat": "1::1::1::1"}
+    first = zip_bytes({RATINGS_MEMBER: "\n".join(rating_lines[:900]) + "\n", **decoy})
     second = zip_bytes(
         {
             RATINGS_MEMBER: "\r\n".join(rating_lines[900:]),
@@ -148,5 +151,6 @@ def _awkward_archives(rating_lines: list[str], movie_lines: list[str]) -> list[t
     # Archives that are damaged on purpose: a wrong checksum, cut off, no zip, empty and missing.
     stored = zip_bytes({RATINGS_MEMBER: "1::2::3::4", "notes": "abc"}, zipfile.ZIP_STORED)
     damaged = [stored.replace(b"abc", b"abd"), first[:-30], b"not a zip", b"", None]
-    contents = [first, *damaged, second, first, zip_bytes({}), zip_bytes({RATINGS_MEMBER: ""}), second]
+    without_lines = [zip_bytes({}), zip_bytes({RATINGS_MEMBER: ""})]
+    contents = [first, *damaged, second, first, *without_lines, second]
     return [(n - 2, "same name.zip", content) for n, content in enumerate(contents)]

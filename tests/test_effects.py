@@ -86,7 +86,8 @@ def test_tuning_finds_the_best_penalty_and_all_six_errors(tiny):
 
 def test_unseen_groups_add_nothing_unless_strict_and_nothing_is_clipped(spark, tiny):
     model = fit_effects(tiny.ratings(), tiny.genres(), penalty=0.0)
-    rows = small_frame(spark, [(3, 30, 0), (None, 99, None)], "user_id long, movie_id long, ts long")
+    requests = [(3, 30, 0), (None, 99, None)]
+    rows = small_frame(spark, requests, "user_id long, movie_id long, ts long")
     found = model.predict(rows, tiny.genres()).select("prediction", model.prediction(strict=True))
     assert_same_rows(found, [(3.5 + 5 / 4 + 1 / 4 + 1 / 24, None), (3.5 + 1 / 4, None)])
 
@@ -183,7 +184,7 @@ def test_scoring_needs_only_the_saved_model_and_a_rerun_adds_no_rows(spark, awkw
     assert_same_rows(effects.score_requests(spark, without_log, *folders), first)
 
 
-def test_refreshing_in_steps_equals_one_fit_and_repeats_change_nothing(spark, awkward_site, tmp_path):
+def test_refreshing_in_overlapping_steps_equals_one_fit(spark, awkward_site, tmp_path):
     site, lineage = Site(spark, awkward_site), ModelLineage(VersionedFolder(spark, str(tmp_path)))
     events, catalog = site.events(), site.genres()
     original = rows_of(lineage.start(site.ratings(), catalog).describe())

@@ -36,7 +36,8 @@ def results(request: pytest.FixtureRequest):
     def run(job, session, site):
         return job(session, site).toArrow()
 
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = (item.callspec.params for item in own_tests)
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["setting"]): pool.submit(

@@ -34,7 +34,8 @@ def scored_probe(site: str) -> pd.DataFrame:
 @pytest.mark.parametrize("unrated_weight", [0.0, 0.1])
 def test_movie_vectors_solve_their_ridge_regressions(any_spark, awkward_site, unrated_weight):
     ratings = Site(any_spark, awkward_site).ratings()
-    pairs = materialize(ratings.groupBy("user_id", "movie_id").avg("rating").toDF("user_id", "movie_id", "y"))
+    means = ratings.groupBy("user_id", "movie_id").avg("rating")
+    pairs = materialize(means.toDF("user_id", "movie_id", "y"))
     settings = FactorSettings(rank=3, iterations=1, unrated_weight=unrated_weight)
     model = fit_factors(pairs, "y", settings)
     users, movies = vectors_of(model, USER), vectors_of(model, MOVIE)
@@ -95,7 +96,9 @@ def test_personal_lists_equal_scoring_every_movie(any_spark, awkward_site):
 
 def test_personal_lists_hold_movies_that_users_go_on_to_like(spark, medium_site):
     lists = recommendation.latent_factor_recommendations(spark, medium_site).toPandas()
-    liked = sql_frame(f"SELECT DISTINCT user_id, movie_id FROM {PROBE} WHERE rating >= 4", medium_site)
+    liked = sql_frame(
+        f"SELECT DISTINCT user_id, movie_id FROM {PROBE} WHERE rating >= 4", medium_site
+    )
     most_rated = sql_frame(
         f"""WITH rated AS {RATED}
         SELECT user_id, movie_id FROM (SELECT DISTINCT user_id FROM rated)
@@ -134,7 +137,8 @@ def test_the_cold_start_model_beats_the_mean_and_can_be_loaded(spark, medium_sit
 
     model = ColdStartModel.load(VersionedFolder(spark, str(tmp_path)).latest())
     unreleased = [(1, "A (1999)", "Spy|Drama"), (2, "B (1999) ", "Drama||Spy|Spy"), (3, None, None)]
-    first, second, blank = sorted(model.predict(small_frame(spark, unreleased, SCHEMAS["movies"])).collect())
+    predicted = model.predict(small_frame(spark, unreleased, SCHEMAS["movies"]))
+    first, second, blank = sorted(predicted.collect())
     assert first.prediction == second.prediction
     assert 0.5 <= blank.prediction <= 5
 
@@ -144,7 +148,7 @@ def test_segments_are_tight_and_their_distances_exact(any_spark, site, request,
     site = request.getfixturevalue(site)
     found = learning.user_taste_clusters(any_spark, site, str(tmp_path)).toPandas()
     found = found.set_index("user_id").sort_index()
-    rated = sql_frame(f"SELECT user_id, {FIRST_GENRE} AS genre FROM {RATED} WHERE genre <> ''", site)
+    rated = sql_frame(f"SELECT *, {FIRST_GENRE} AS genre FROM {RATED} WHERE genre <> ''", site)
     profiles = pd.crosstab(rated.user_id, rated.genre, normalize="index")
     squares = ((profiles - profiles.groupby(found.segment).transform("mean")) ** 2).sum(axis=1)
     assert found.n_ratings.to_dict() == rated.user_id.value_counts().to_dict()

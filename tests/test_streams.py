@@ -115,19 +115,23 @@ def test_a_late_event_never_replaces_a_newer_one(replay):
 
 
 def test_daily_means_count_late_events_and_no_copies(replay):
-    expected = [(date(1969, 12, 31), 1, 1.0), (date(1970, 1, 1), 2, 4.5), (date(1970, 1, 2), 2, 2.5)]
+    expected = [
+        (date(1969, 12, 31), 1, 1.0),
+        (date(1970, 1, 1), 2, 4.5),
+        (date(1970, 1, 2), 2, 2.5),
+    ]
     assert_same_rows(replay(streams.stream_daily_mean), expected)
 
 
 def test_movie_effects_use_the_final_mean(replay):
-    assert_same_rows(replay(streams.stream_movie_effects), [(10, 4, 2.5, -2 / 9), (99, 1, 5.0, 2 / 6)])
+    expected = [(10, 4, 2.5, -2 / 9), (99, 1, 5.0, 2 / 6)]
+    assert_same_rows(replay(streams.stream_movie_effects), expected)
 
 
 def test_each_request_is_answered_once(replay, site, model_folder):
     deliveries = ([(1, 1, 10, 0), (1, 1, 10, 0)], [(1, 1, 10, 0), (2, None, None, None)])
-    answers = replay(
-        streams.stream_score_requests, site, model_folder, table="score_requests", deliveries=deliveries
-    )
+    job = streams.stream_score_requests
+    answers = replay(job, site, model_folder, table="score_requests", deliveries=deliveries)
     assert_same_rows(answers, [(1, 1.0, 0.0, 0.0, 0.0, 4.0), (2, 0.0, 0.0, 0.0, 0.0, 3.0)])
 
 
@@ -141,7 +145,10 @@ def test_errors_are_tracked_by_day_of_arrival(replay, site, model_folder):
 
 def test_requests_meet_their_ratings_whichever_comes_first(spark, tmp_path):
     def run(requests, events):
-        inboxes = land(tmp_path / "a", "score_requests", requests), land(tmp_path / "b", "rating_feed", events)
+        inboxes = (
+            land(tmp_path / "requests", "score_requests", requests),
+            land(tmp_path / "feed", "rating_feed", events),
+        )
         return streams.stream_request_outcomes(spark, *inboxes, str(tmp_path / "out"))
 
     run([(1, 2, 10, NOON - WEEK), (2, 2, 10, NOON - WEEK - 1), (3, None, 10, 0)], EARLY_EVENTS)
@@ -154,7 +161,8 @@ def test_requests_meet_their_ratings_whichever_comes_first(spark, tmp_path):
 def test_the_online_model_predicts_first_and_learns_once(spark, awkward_site, tmp_path):
     site, job = Site(spark, awkward_site), OnlineLearner(spark, str(tmp_path / "out"))
     effects = fit_effects(site.ratings(), site.genres())
-    factors = fit_residual_factors(effects, site.ratings(), site.genres(), FactorSettings(iterations=1))
+    settings = FactorSettings(iterations=1)
+    factors = fit_residual_factors(effects, site.ratings(), site.genres(), settings)
     new_movie, ts = 5000, 9000 * DAY
     acclaim = [(user, user, new_movie, 5.0, ts, instant(ts)) for user in range(1, 41)]
     known_pair = (0, 1, 1, 2.0, ts, instant(ts))
@@ -163,7 +171,8 @@ def test_the_online_model_predicts_first_and_learns_once(spark, awkward_site, tm
         feed = stream_table(spark, str(tmp_path / "in"), "rating_feed")
         job.start(feed, effects, factors, site.genres()).awaitTermination()
 
-    first_batch = spark.read.parquet(land(tmp_path / "in", "rating_feed", [known_pair, *acclaim[:20]]))
+    inbox = land(tmp_path / "in", "rating_feed", [known_pair, *acclaim[:20]])
+    first_batch = spark.read.parquet(inbox)
     frozen = factors.with_taste(effects.predict(first_batch, site.genres()))
     expected = rows_of(frozen.selectExpr("event_id", "prediction + taste"))
     run()
@@ -183,6 +192,7 @@ def test_the_online_model_predicts_first_and_learns_once(spark, awkward_site, tm
     assert_same_rows(movie, [(new_movie, 40, 40 * (5 - effects.mu) / 45)])
     for table in learned.effects.values():
         assert table.groupBy().sum("n_ratings").first()[0] == effects.n_ratings + 41
-    before, after = (model.factors[USER].where("user_id = 1").first() for model in (factors, learned_factors))
+    before = factors.factors[USER].where("user_id = 1").first()
+    after = learned_factors.factors[USER].where("user_id = 1").first()
     assert after.n_rows == before.n_rows + 1
     assert after.vector != before.vector

@@ -33,7 +33,8 @@ def test_histogram_bins_are_centred_on_multiples_of_their_width(spark):
     counts = small_frame(spark, zip([1, 1, 2, 20, 100]), "n_ratings bigint")
     histogram = log_histogram(counts, "n")
     assert histogram.count() == 50
-    assert_same_rows(histogram.where("n > 0").select("bin", "n"), [(0, 2), (7, 1), (32, 1), (49, 1)])
+    occupied = histogram.where("n > 0").select("bin", "n")
+    assert_same_rows(occupied, [(0, 2), (7, 1), (32, 1), (49, 1)])
 
 
 def test_equal_counts_make_one_bin(spark):

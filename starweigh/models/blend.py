@@ -61,7 +61,7 @@ def fit_blend(ratings: DataFrame, movies: DataFrame) -> BlendedModel:
     effects = fit_effects(ratings, catalog)
     first_two = replace(effects, effects={term: effects.effects[term] for term in (MOVIE, USER)})
     entries = F.expr("collect_list(struct(genre, struct(n_ratings AS n, affinity)))")
-    rows = on_all_cores(ratings, "user_id")
+    rows = on_all_cores(ratings)
     by_user = genre_affinities(first_two, rows, catalog).groupBy("user_id")
     tastes = materialize(by_user.agg(F.map_from_entries(entries).alias("tastes")))
 

@@ -71,16 +71,16 @@ def segment_users(
         .agg(F.sum("share").alias("total"))
         .join(assigned.groupBy("segment").agg(F.count("*").alias("n_users")), "segment")
         .selectExpr("segment", "n_users", "genre", "total / n_users AS mean_share")
+        .withColumn("mean_norm", F.expr("sum(pow(mean_share, 2)) OVER (PARTITION BY segment)"))
     )
-    norms = means.groupBy("segment").agg(F.expr("sum(mean_share * mean_share) AS mean_norm"))
     # |p - m|^2 = |m|^2 + sum(p * (p - 2m)), and that sum needs only the genres the user has rated.
     squared = "max(mean_norm) + sum(share * (share - 2 * mean_share))"
     users = (
-        lookup(shares, means.join(norms, "segment"), on=["segment", "genre"])
+        lookup(shares, means, on=["segment", "genre"])
         .groupBy("user_id", "n_ratings", "segment")
         .agg(F.expr(f"sqrt(greatest({squared}, 0D)) AS distance"))
     )
-    return Segmentation(users, means)
+    return Segmentation(users, means.drop("mean_norm"))
 
 
 def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:

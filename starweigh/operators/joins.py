@@ -106,10 +106,10 @@ def cluster(rows: DataFrame, key: str, *, like: DataFrame) -> DataFrame:
     return rows.repartition(key, _slice_of_row(rows, like, slices))
 
 
-def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small table, which Spark would scan in a task or two, out for costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *columns) if is_small(rows) else rows
+    return rows.repartition(cores, *rows.columns) if is_small(rows) else rows
 
 
 def _join(

@@ -61,7 +61,8 @@ class OrderStatistics:
     def __init__(self, rows: DataFrame) -> None:
         order = rows.columns
         counts = rows.groupBy(*order).agg(F.count("*").alias("n_rows"))
-        self._values = counts.orderBy(*order).limit(MAX_VALUES_IN_MEMORY + 1).collect()
+        # Limiting before ordering keeps every partition of a long table from sending its head.
+        self._values = counts.limit(MAX_VALUES_IN_MEMORY + 1).orderBy(*order).collect()
         self._last_ranks = list(accumulate(value.n_rows for value in self._values))
         self._table = None
         self.n_rows: int = max(self._last_ranks, default=0)

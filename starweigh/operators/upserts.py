@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starweigh.functions.ratings import is_complete
 from starweigh.operators.catalog import APPLICABLE_UPDATE
-from starweigh.operators.joins import can_broadcast, keep_keys
+from starweigh.operators.joins import can_broadcast, keep_keys, lookup
 from starweigh.operators.ranking import latest_per_key
 from starweigh.storage.scratch import materialize
 from starweigh.storage.versions import Version, VersionedFolder, read_together
@@ -153,7 +153,8 @@ class CurrentCatalog:
         applicable = updates.where(APPLICABLE_UPDATE)
         self.history.insert_new(applicable)
 
-        history = keep_keys(self.history.read(), applicable, ["movie_id"])
+        movies = materialize(applicable.selectExpr("movie_id", "true AS touched").distinct())
+        history = lookup(self.history.read(), movies, on="movie_id").where("touched")
         counts = history.groupBy("movie_id").agg(F.count("*").alias("n_updates"))
         touched = self.table.read(only=applicable)
         stored = touched.selectExpr("movie_id", "n_updates AS n_applied", "is_new")

@@ -118,3 +118,17 @@ def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     model = fit_effects(site.ratings(), site.genres())
     return diagnostics.bootstrap_intervals(model, site.probe(), site.genres(), "probe_id")
+
+
+def effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each effect's gain on the probe ratings is real, by a paired comparison."""
+    site = Site(spark, data_dir)
+    model = fit_effects(site.ratings(), site.genres())
+    return diagnostics.paired_gains(model, site.probe(), site.genres())
+
+
+def estimated_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A penalty for each effect from the log's variances, without a sweep or a hold-out."""
+    site = Site(spark, data_dir)
+    model = fit_effects(site.ratings(), site.genres())
+    return diagnostics.variance_components(model, site.ratings(), site.genres())

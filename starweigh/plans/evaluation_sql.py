@@ -154,3 +154,37 @@ SELECT user_id, n_probe, count(*) AS n_liked, count(*) FILTER (place <= 5) AS hi
        sum(if(place <= 5, 1 / log2(place + 1), 0))
            / sum(if(best_place <= 5, 1 / log2(best_place + 1), 0)) AS ndcg
 FROM liked GROUP BY ALL"""
+
+_BY_TERM = f"""unnest({list(_TERMS)}) AS term,
+    unnest([movie_id::VARCHAR, user_id::VARCHAR, genres, rated_day::VARCHAR]) AS level,
+    coalesce(unnest([b_i, b_u, b_g, b_t]), 0) AS effect,
+    rating - mu - list_sum(unnest([[0], [0, b_i], [0, b_i, b_u], [0, b_i, b_u, b_g]]))
+        AS left_over"""
+
+EFFECT_SIGNIFICANCE = f"""
+WITH {SHRUNK_MODEL},
+gains AS (
+    SELECT term, user_id, left_over ** 2 - (left_over - effect) ** 2 AS gain,
+           count(*) OVER (PARTITION BY term) AS n_probe,
+           avg(gain) OVER (PARTITION BY term) AS mse_gain
+    FROM (SELECT user_id, {_BY_TERM} FROM {SHRUNK_PROBE}))
+SELECT term, n_probe, mse_gain, sqrt(sum(surplus ** 2)) / n_probe AS standard_error,
+       mse_gain > 1.96 * standard_error AS is_significant
+FROM (SELECT term, n_probe, mse_gain, user_id, sum(gain - mse_gain) AS surplus
+      FROM gains GROUP BY ALL)
+GROUP BY term, n_probe, mse_gain"""
+
+ESTIMATED_PENALTIES = f"""
+WITH {SHRUNK_MODEL},
+deviations AS (
+    SELECT term, level, count(*) OVER of_group AS size,
+           left_over - avg(left_over) OVER of_group AS from_group,
+           avg(left_over) OVER of_group - avg(left_over) OVER (PARTITION BY term) AS from_mean
+    FROM (SELECT {_BY_TERM} FROM {SHRUNK_RATED})
+    WINDOW of_group AS (PARTITION BY term, level))
+SELECT term, count(DISTINCT [level]) FILTER (size > 0) AS n_groups,
+       sum(from_group ** 2) / (count(*) - n_groups) AS noise_variance,
+       (sum(from_mean ** 2) - (n_groups - 1) * noise_variance) / (count(*) - avg(size))
+           AS effect_variance,
+       if(effect_variance > 0, noise_variance / effect_variance, NULL) AS lam
+FROM (SELECT unnest({list(_TERMS)}) AS term) LEFT JOIN deviations USING (term) GROUP BY term"""

@@ -24,6 +24,7 @@ from starweigh.plans import (
     streams,
     study,
 )
+from starweigh.plans.output import publish
 from starweigh.session import build_session
 from starweigh.storage.versions import Version
 
@@ -59,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="starweigh", description="Profile and predict ratings.")
     parser.add_argument("--show", type=int, default=50, metavar="N", help="result rows to print")
+    parser.add_argument("--save", metavar="FOLDER", help="also store the whole result there")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
@@ -81,11 +83,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and print the head of its result or the folder that it committed."""
     arguments = vars(build_parser().parse_args(argv))
-    job, n_rows = arguments.pop("job"), arguments.pop("show")
+    job, n_rows, folder = (arguments.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starweigh").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if isinstance(result, Version):
         print(result.path)
-    else:
-        result.show(n_rows, truncate=False)
+        return
+    if folder:
+        result = publish(result, "result", folder)
+    result.show(n_rows, truncate=False)

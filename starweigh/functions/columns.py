@@ -1,4 +1,11 @@
-"""Lets the helpers in this package take a column or its name, as Spark's own functions do."""
+"""Helpers for writing expressions.
+
+Wide expressions, such as one sum per penalty, are written as SQL text. Building them from Column
+operators would cost a call into the JVM for every node.
+"""
+
+import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +16,15 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column with that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def sql_double(value: float | None) -> str:
+    """A number as a SQL double, without loss."""
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def sql_array(items: Iterable[object]) -> str:
+    """A SQL array of the given SQL expressions or integers."""
+    return f"array({', '.join(map(str, items))})"

@@ -10,6 +10,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starweigh.functions.columns import sql_array
+
 
 def normal_equations(features: Sequence[str], target: str) -> list[Column]:
     """Aggregates ``n_rows``, ``gram`` (the upper triangle of X'X by rows) and ``moment`` (X'y).
@@ -20,6 +22,6 @@ def normal_equations(features: Sequence[str], target: str) -> list[Column]:
     moment = (f"sum({feature} * {target})" for feature in features)
     return [
         F.count("*").alias("n_rows"),
-        F.expr(f"array({', '.join(gram)})").alias("gram"),
-        F.expr(f"array({', '.join(moment)})").alias("moment"),
+        F.expr(sql_array(gram)).alias("gram"),
+        F.expr(sql_array(moment)).alias("moment"),
     ]

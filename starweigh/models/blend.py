@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweigh.functions.catalog import genre_labels, release_year
+from starweigh.functions.columns import sql_double
 from starweigh.functions.least_squares import normal_equations
 from starweigh.functions.ratings import clip_to_scale
-from starweigh.models.effects import MOVIE, USER, EffectsModel, fit_effects, sql_double
+from starweigh.models.effects import MOVIE, USER, EffectsModel, fit_effects
 from starweigh.models.tastes import genre_affinities
 from starweigh.operators.joins import lookup, on_all_cores
 from starweigh.storage.scratch import materialize

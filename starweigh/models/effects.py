@@ -7,7 +7,6 @@ ratings towards zero; at zero it is the group's plain mean residual.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -16,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweigh.functions.columns import sql_double
 from starweigh.functions.dates import nearest_day
 from starweigh.operators.joins import lookup, narrow
 from starweigh.session import small_frame
@@ -160,7 +160,7 @@ def fit_effects(
     """
     if penalty < 0:
         raise ValueError(f"The penalty must not be negative: {penalty}")
-    rows = training_columns(ratings, terms).withColumnRenamed("rating", "remainder")
+    source = rows = training_columns(ratings, terms).withColumnRenamed("rating", "remainder")
     effects: dict[Term, DataFrame] = {}
     n_ratings = 0
     for term in terms:
@@ -177,20 +177,13 @@ def fit_effects(
         if passes_left := len(terms) - len(effects):
             table = effects[term].drop("n_ratings")
             rows = (
-                attach(rows, term, table, catalog, reused=passes_left > 1)
+                attach(rows, term, table, catalog, source, reused=passes_left > 1)
                 .withColumn("remainder", F.expr(f"remainder - {term.effect}"))
                 .drop(term.key, term.effect)
             )
     return EffectsModel(mu, n_ratings, penalty, effects)
 
 
-def sql_double(value: float | None) -> str:
-    """A number as a SQL double, without loss."""
-    if value is None:
-        return "double(NULL)"
-    return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
-
-
 def effect_sql(total: str, count: str, mu: float | None, penalty: float) -> str:
     """A group's effect from the sum of its ratings less earlier effects, and from its size."""
     return f"try_divide({total} - {count} * {sql_double(mu)}, {count} + {sql_double(penalty)})"
@@ -212,12 +205,16 @@ def attach(
     term: Term,
     table: DataFrame,
     catalog: DataFrame | None,
+    source: DataFrame,
     *,
-    like: DataFrame | None = None,
     reused: bool = False,
 ) -> DataFrame:
-    """Look up one term's table. The catalog rides along with the movie term's, saving a join."""
+    """Look up one term's table for ``rows``, which are ``source`` after any earlier lookups.
+
+    The catalog rides along with the movie term's table, which saves the rows a join.
+    """
     tables = [table, catalog] if term == MOVIE and catalog is not None else [table]
+    like = source if term.key in source.columns else rows
     return lookup(
         rows, *tables, on=term.key, null_safe=term.null_is_group, like=like, reused=reused
     )
@@ -229,6 +226,5 @@ def attach_all(
     """Look up one table per term."""
     source = joined = with_day(rows) if DAY in tables else rows
     for term, table in tables.items():
-        like = source if term.key in source.columns else None
-        joined = attach(joined, term, table, catalog, like=like)
+        joined = attach(joined, term, table, catalog, source)
     return joined

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweigh.functions.columns import sql_double
 from starweigh.models.effects import (
     DAY,
     DEFAULT_PENALTY,
@@ -24,7 +25,6 @@ from starweigh.models.effects import (
     EffectsModel,
     Term,
     attach_all,
-    sql_double,
     training_columns,
 )
 from starweigh.operators.joins import lookup

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweigh.functions.columns import sql_array, sql_double
 from starweigh.functions.statistics import shrunken_mean
 from starweigh.models.effects import (
     DEFAULT_PENALTY,
@@ -14,7 +15,6 @@ from starweigh.models.effects import (
     EffectsModel,
     attach,
     fit_effects,
-    sql_double,
     training_columns,
     with_day,
 )
@@ -92,7 +92,7 @@ def absorb_effects(model: EffectsModel, ratings: DataFrame) -> EffectsModel:
     """
     penalty, effects = sql_double(model.penalty), {}
     centred = F.expr(f"rating - {sql_double(model.mu)}")
-    rows = training_columns(ratings, model.terms).withColumn("residual", centred)
+    source = rows = training_columns(ratings, model.terms).withColumn("residual", centred)
     for term, table in model.effects.items():
         summed = f"{term.effect} * (n_ratings + {penalty}) AS residual"
         both = table.selectExpr(term.key, "n_ratings", summed).unionByName(
@@ -102,7 +102,7 @@ def absorb_effects(model: EffectsModel, ratings: DataFrame) -> EffectsModel:
         effects[term] = materialize(
             both.groupBy(term.key).agg(F.sum("n_ratings").alias("n_ratings"), effect)
         )
-        rows = attach(rows, term, effects[term].drop("n_ratings"), None)
+        rows = attach(rows, term, effects[term].drop("n_ratings"), None, source)
         rows = rows.withColumn("residual", F.expr(f"residual - {term.effect}"))
     return replace(model, effects=effects)
 
@@ -112,7 +112,7 @@ def absorb_factors(model: FactorModel, pairs: DataFrame, target: str) -> FactorM
     rank, factors = model.settings.rank, dict(model.factors)
     lengths = {"gram": rank * (rank + 1) // 2, "moment": rank}
     sums = [
-        F.expr(f"array({', '.join(f'sum({name}[{i}])' for i in range(length))}) AS {name}")
+        F.expr(sql_array(f"sum({name}[{index}])" for index in range(length))).alias(name)
         for name, length in lengths.items()
     ]
     for side, other in SIDES.items():

@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweigh.functions.columns import ColumnOrName
-from starweigh.storage.scratch import is_small, materialize, size_in_bytes
+from starweigh.storage.scratch import is_small, materialize, size_in_bytes, small_table_bytes
 
+# About the least that a row with a unique key takes.
+_ROW_BYTES_ON_DISK = 4
+_ROW_BYTES_IN_MEMORY = 32
 # Hot keys are spotted on this share of the rows. The sample only steers where rows are sent.
 _SAMPLED_SHARE = 0.01
 # The most keys that are salted. Any lesser skew is left to adaptive execution.
@@ -31,9 +34,16 @@ _EXACT_TYPES = ("bigint", "int", "boolean", "date", "timestamp", "string")
 
 
 def can_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is small, and the session has not turned broadcasts off."""
-    threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return not threshold.startswith("-") and is_small(frame)
+    """Whether the frame is small on disk and in memory, and the session allows broadcasts.
+
+    Files can hold a great many rows in few bytes, so near the limit the rows are counted too.
+    """
+    spark = frame.sparkSession
+    size, limit = size_in_bytes(frame), small_table_bytes(spark)
+    if size >= limit or spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    max_rows = limit // _ROW_BYTES_IN_MEMORY
+    return size // _ROW_BYTES_ON_DISK <= max_rows or frame.count() <= max_rows
 
 
 def lookup(
@@ -50,7 +60,7 @@ def lookup(
     shuffled once, with their hot keys spread over many tasks.
 
     Args:
-        on: The key columns, of the same name and type on both sides.
+        on: The key columns, of the same name on both sides.
         null_safe: Match a null key to the null key of the table.
         like: A frame with the same keys as ``rows`` that is cheaper to scan for hot keys,
             typically ``rows`` before earlier lookups.
@@ -109,7 +119,7 @@ def cluster(rows: DataFrame, key: str, *, like: DataFrame) -> DataFrame:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small table, which Spark would scan in a task or two, out for costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *rows.columns) if is_small(rows) else rows
+    return rows.repartition(cores, _content_hash(rows, rows)) if is_small(rows) else rows
 
 
 def _join(
@@ -125,10 +135,7 @@ def _join(
 def _join_large(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: bool, like: DataFrame
 ) -> DataFrame:
-    for key in keys:
-        if rows.schema[key].dataType != table.schema[key].dataType:
-            raise TypeError(f"The key {key} must have the same type on both sides of a lookup")
-    if can_broadcast(like) and size_in_bytes(like) * _NARROWING_RATIO < size_in_bytes(table):
+    if size_in_bytes(like) * _NARROWING_RATIO < size_in_bytes(table) and can_broadcast(like):
         return _join(rows, keep_keys(table, like, keys), keys, "left", null_safe)
     slices = _slices_per_key(like, keys)
     if slices is None:
@@ -139,8 +146,13 @@ def _join_large(
 
 
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression for the number of slices of a row's key, or None if no key is hot."""
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    """An expression for the number of slices of a row's key, or None if no key is hot.
+
+    Keys are cast to their types in ``rows``, so it gives the same on the other side of a join.
+    """
+    types = dict(rows.dtypes)
+    typed_keys = (f"try_cast(`{key}` AS {types[key]})" for key in keys)
+    key_hash = f"xxhash64({', '.join(typed_keys)})"
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLED_SHARE, seed=0)
     counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
     sampled = dict(counts.limit(_MAX_HOT_KEYS + 1).collect())
@@ -155,9 +167,13 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _slice_of_row(rows: DataFrame, like: DataFrame, slices: Column) -> Column:
-    """Picks the slice from the row's content, so a retried task sends it to the same place.
+    return F.pmod(_content_hash(rows, like), slices).cast("int")
+
+
+def _content_hash(rows: DataFrame, like: DataFrame) -> Column:
+    """Stands in for a random number, so that a retried task sends a row to the same place.
 
     Floating-point columns are left out, since a recomputed sum may differ in its last digit.
     """
     content = [name for name, kind in like.dtypes if kind in _EXACT_TYPES and name in rows.columns]
-    return F.pmod(F.xxhash64(F.lit(0), *content), slices).cast("int")
+    return F.xxhash64(F.lit(0), *content)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from starweigh.functions.columns import ColumnOrName
+from starweigh.functions.columns import ColumnOrName, sql_array
 from starweigh.storage.scratch import is_small, materialize
 
 # A frequency table with at most this many rows is searched in memory.
@@ -32,7 +32,7 @@ def running_total(
         table = materialize(ranged)
         totals = dict(table.groupBy(_RANGE).agg(F.sum(weight)).collect())
         in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
-        starts = F.expr(f"array({', '.join(map(str, accumulate(in_order, initial=0)))})")
+        starts = F.expr(sql_array(accumulate(in_order, initial=0)))
         ranges, start = Window.partitionBy(_RANGE), starts[F.col(_RANGE)]
     so_far = ranges.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return table.withColumn(name, start + F.sum(weight).over(so_far)).drop(_RANGE)

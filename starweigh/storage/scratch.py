@@ -57,7 +57,11 @@ def size_in_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    """The size below which a table may be broadcast, or handed to a single task."""
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether a stored table is small enough to broadcast, or to hand to a single task."""
-    limit = frame.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
-    return size_in_bytes(frame) < int(limit)
+    """Whether a stored table is below that size."""
+    return size_in_bytes(frame) < small_table_bytes(frame.sparkSession)

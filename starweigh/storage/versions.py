@@ -14,6 +14,7 @@ do. One writer at a time may use a folder.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -28,6 +29,8 @@ from pyspark.sql.types import StructType
 from starweigh.session import run_together
 from starweigh.storage import files
 
+_log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
@@ -145,6 +148,7 @@ class VersionedFolder:
         manifest = json.dumps({"details": draft.details, "schemas": draft.schemas})
         files.write_text(self.spark, f"{draft.path}/{_MANIFEST}", manifest)
         files.write_text(self.spark, f"{draft.path}/{_MARKER}", "")
+        _log.info("Committed %s", draft.path)
 
     def commit(
         self, tables: Mapping[str, DataFrame], label: str | None = None, **details: Any

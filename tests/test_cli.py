@@ -3,7 +3,9 @@
 import pytest
 
 from starweigh import cli
-from starweigh.plans import effects
+from starweigh.plans import effects, genres
+from starweigh.storage.versions import VersionedFolder
+from tests.compare import assert_same_rows
 
 
 def test_help_lists_every_job(capsys):
@@ -18,6 +20,9 @@ def test_options_take_the_type_of_their_default():
     assert (arguments.job, arguments.output, arguments.penalty) == (effects.train_model, "out", 2.0)
 
 
-def test_a_job_prints_its_result(spark, awkward_site, capsys):
-    cli.main(["--show", "1", "filter-by-genre-pattern", awkward_site, "--pattern", "^Docu"])
+def test_a_job_prints_the_head_of_its_result_and_saves_all(spark, awkward_site, tmp_path, capsys):
+    job = ["filter-by-genre-pattern", awkward_site, "--pattern", "^Docu"]
+    cli.main(["--show", "1", "--save", str(tmp_path), *job])
     assert capsys.readouterr().out.count("Docu-Drama") == 1
+    saved = VersionedFolder(spark, str(tmp_path)).latest().read("result")
+    assert_same_rows(saved, genres.filter_by_genre_pattern(spark, awkward_site, "^Docu"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +110,7 @@ def cluster(rows: DataFrame, key: str, *, like: DataFrame) -> DataFrame:
     """
     if is_small(like):
         return rows
-    slices = _slices_per_key(like, [key])
+    slices = _slices_per_key(like, key)
     if slices is None:
         return rows.repartition(key)
     return rows.repartition(key, _slice_of_row(rows, like, slices))
@@ -137,7 +137,7 @@ def _join_large(
 ) -> DataFrame:
     if size_in_bytes(like) * _NARROWING_RATIO < size_in_bytes(table) and can_broadcast(like):
         return _join(rows, keep_keys(table, like, keys), keys, "left", null_safe)
-    slices = _slices_per_key(like, keys)
+    slices = _slices_per_key(like, *keys)
     if slices is None:
         return _join(rows, table, keys, "left", null_safe)
     salted = rows.withColumn(_SALT, _slice_of_row(rows, like, slices))
@@ -145,10 +145,12 @@ def _join_large(
     return _join(salted, copies, [*keys, _SALT], "left", null_safe).drop(_SALT)
 
 
-def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+@lru_cache(maxsize=16)
+def _slices_per_key(rows: DataFrame, *keys: str) -> Column | None:
     """An expression for the number of slices of a row's key, or None if no key is hot.
 
     Keys are cast to their types in ``rows``, so it gives the same on the other side of a join.
+    The answer is remembered, because iterative fits ask about the same rows again and again.
     """
     types = dict(rows.dtypes)
     typed_keys = (f"try_cast(`{key}` AS {types[key]})" for key in keys)

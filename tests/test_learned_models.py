@@ -31,6 +31,13 @@ def scored_probe(site: str) -> pd.DataFrame:
     return sql_frame(f"WITH {SHRUNK_MODEL} FROM {SHRUNK_PROBE} ORDER BY probe_id", site)
 
 
+def assert_orders_differ(lists: pd.DataFrame) -> None:
+    """The two movies that are listed most often come in both orders."""
+    places = lists.pivot(index="user_id", columns="movie_id", values="place")
+    first, second = places.count().nlargest(2).index
+    assert (places[first] < places[second]).any() and (places[first] > places[second]).any()
+
+
 @pytest.mark.parametrize("unrated_weight", [0.0, 0.1])
 def test_movie_vectors_solve_their_ridge_regressions(any_spark, awkward_site, unrated_weight):
     ratings = Site(any_spark, awkward_site).ratings()
@@ -80,9 +87,14 @@ def test_personal_lists_equal_scoring_every_movie(any_spark, awkward_site):
     users, movies = vectors_of(model, USER), vectors_of(model, MOVIE)
     raters = ratings.toPandas().groupby("movie_id").user_id.agg(set)
     by_popularity = sorted(movies, key=lambda movie: (-len(raters[movie]), movie))
+    average = np.mean(list(users.values()), axis=0)
+
+    def direction(vector):
+        across = vector - average * (vector @ average) / (average @ average)
+        return across / np.linalg.norm(across)
 
     def score(user, movie):
-        cosine = users[user] @ movies[movie] / math.hypot(*users[user]) / math.hypot(*movies[movie])
+        cosine = direction(users[user]) @ direction(movies[movie])
         position = by_popularity.index(movie) + 1 + recommend.POSITION_OFFSET
         return cosine * math.log(recommend.TASTE_LIFT) / 2 - math.log(position)
 
@@ -109,9 +121,11 @@ def test_personal_lists_hold_movies_that_users_go_on_to_like(spark, medium_site)
     )
     assert len(lists) == len(most_rated)
     assert len(lists.merge(liked)) >= 0.8 * len(most_rated.merge(liked))
-    places = lists.pivot(index="user_id", columns="movie_id", values="place")
-    first, second = places.count().nlargest(2).index
-    assert (places[first] < places[second]).any() and (places[first] > places[second]).any()
+    assert_orders_differ(lists)
+
+
+def test_lists_are_personal_even_on_few_ratings(spark, small_site):
+    assert_orders_differ(recommendation.latent_factor_recommendations(spark, small_site).toPandas())
 
 
 @pytest.mark.parametrize("prolific", [10, 60, 10_000])

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweigh.operators.joins import lookup, narrow
-from starweigh.session import small_frame
-from starweigh.storage.scratch import materialize
+from starweigh.storage.scratch import materialize, release, scratch_scope
+from starweigh.tasks.union_find import roots_of_batches
 
-# Once contraction leaves no more edges than this, more steps would be all overhead.
-LAST_EDGES = 2_000
+# Once contraction leaves no more edges than this, one task finishes them in a blink.
+LAST_EDGES = 50_000
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -47,36 +45,26 @@ def find_roots(edges: DataFrame) -> DataFrame:
     vanish in each step, so even one long chain takes a logarithmic number of steps. A node that
     is linked only to itself gets no row.
     """
-    merges = []
-    edges = _simplified(edges)
-    while len(last_edges := edges.take(LAST_EDGES + 1)) > LAST_EDGES:
-        around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        chosen = F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS root")
-        merge = materialize(around.groupBy("node").agg(chosen))
-        merges.append(merge)
-        moved = lookup(edges, merge.toDF("a", "new_a"), on="a")
-        moved = lookup(moved, merge.toDF("b", "new_b"), on="b", like=edges)
-        edges = _simplified(moved.select("new_a", "new_b"))
-
-    roots = small_frame(edges.sparkSession, _union_find(last_edges), "node bigint, root bigint")
-    for merge in reversed(merges):
-        followed = lookup(merge, roots.toDF("root", "later_root"), on="root")
-        roots = materialize(followed.selectExpr("node", "coalesce(later_root, root) AS root"))
-    return roots
-
-
-def _union_find(edges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for a, b in edges:
-        parents[root(a)] = root(b)
-    return [(node, root(node)) for node in parents]
+    with scratch_scope(edges.sparkSession) as scope:
+        merges = []
+        edges = _simplified(edges)
+        while edges.count() > LAST_EDGES:
+            around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+            chosen = F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS root")
+            merge = materialize(around.groupBy("node").agg(chosen))
+            merges.append(merge)
+            moved = lookup(edges, merge.toDF("a", "new_a"), on="a")
+            moved = lookup(moved, merge.toDF("b", "new_b"), on="b", like=edges)
+            contracted = _simplified(moved.select("new_a", "new_b"))
+            release(edges)
+            edges = contracted
+
+        last = edges.coalesce(1).mapInArrow(roots_of_batches, "node bigint, root bigint")
+        roots = materialize(last)
+        for merge in reversed(merges):
+            followed = lookup(merge, roots.toDF("root", "later_root"), on="root")
+            roots = materialize(followed.selectExpr("node", "coalesce(later_root, root) AS root"))
+        return scope.keep(roots)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -69,3 +69,9 @@ def create_folder(spark: SparkSession, path: str, *, temporary: bool = False) ->
     if temporary:
         file_system.deleteOnExit(location)
     return file_system.makeQualified(location).toString()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application has made, if it is still there."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -1,13 +1,19 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A table written there outlives any executor, ends the plan that produced it, and has a size that
-is measured rather than guessed.
+is measured rather than guessed. It lasts until the ``scratch_scope`` around it ends, or else until
+the application does.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +23,8 @@ SMALL_TABLE_SETTING = "spark.starweigh.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 32 * 2**20
 
 _scratch_folders: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +53,53 @@ def _scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame once and read it back. The files last until the application ends."""
+    """Compute the frame once and read it back."""
     spark = frame.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    if scope := _open_scope.get():
+        scope.paths.add(path)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned. Any other frame is left alone."""
+    for frame in frames:
+        if path := _table_paths.pop(frame, None):
+            files.remove_folder(frame.sparkSession, path)
+
+
+@dataclass
+class Scope:
+    """The tables that one step of a job has stored."""
+
+    outer: Scope | None
+    paths: set[str] = field(default_factory=set)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Hand a result over to the enclosing scope, storing it first unless it is stored."""
+        table = frame if frame in _table_paths else materialize(frame)
+        path = _table_paths[table]
+        if path in self.paths:
+            self.paths.remove(path)
+            if self.outer:
+                self.outer.paths.add(path)
+        return table
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
+    """Remove the tables that are materialized in the block when it ends, except those kept."""
+    scope = Scope(_open_scope.get())
+    token = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(token)
+        for path in scope.paths:
+            files.remove_folder(spark, path)
 
 
 def size_in_bytes(frame: DataFrame) -> int:

@@ -28,7 +28,7 @@ from starweigh.models.effects import (
     training_columns,
 )
 from starweigh.operators.joins import lookup
-from starweigh.storage.scratch import materialize
+from starweigh.storage.scratch import materialize, release
 
 _log = logging.getLogger(__name__)
 
@@ -62,15 +62,18 @@ def fit_jointly(
     rows = training_columns(ratings, (MOVIE, USER, DAY))
     n_ratings, mu = rows.selectExpr("count(*)", "avg(rating)").first()
     blocks: dict[Term, DataFrame] = {}
+    earlier_tables, tables_in_use = [], []
     for iteration in range(1, max_iterations + 1):
-        earlier_users = blocks.get(USER)
-        movie_totals = _totals(rows, mu, blocks, MOVIE).join(catalog, MOVIE.key, "left")
-        movies, genres = _solve_movies_and_genres(materialize(movie_totals), penalty)
+        release(*earlier_tables)
+        earlier_users, earlier_tables = blocks.get(USER), tables_in_use
+        by_movie = materialize(_totals(rows, mu, blocks, MOVIE).join(catalog, MOVIE.key, "left"))
+        movies, genres = _solve_movies_and_genres(by_movie, penalty)
         blocks[MOVIE] = movies.withColumn("b_i", F.expr("b_i + b_g"))
         for term in (USER, DAY):
             effect = f"total / (n_ratings + {sql_double(penalty)}) AS {term.effect}"
             totals = _totals(rows, mu, blocks, term)
             blocks[term] = materialize(totals.selectExpr(term.key, "n_ratings", effect))
+        tables_in_use = [by_movie, movies, genres, blocks[USER], blocks[DAY]]
 
         if iteration == 1 or _movement(earlier_users, blocks[USER]) > _SETTLED_GAPS * tolerance:
             continue

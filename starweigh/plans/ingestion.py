@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 
 from starweigh.operators.catalog import key_conflicts, with_movies
 from starweigh.plans.output import publish
-from starweigh.sources.archives import DAMAGED, LOADED, MOVIES_MEMBER, RATINGS_MEMBER, open_archives
-from starweigh.sources.folders import Listing, fingerprint
+from starweigh.sources.archives import (
+    DAMAGED,
+    LOADED,
+    MOVIES_MEMBER,
+    RATINGS_MEMBER,
+    Archives,
+    archive_contents,
+    open_archives,
+)
+from starweigh.sources.folders import Listing, fingerprint, stream_files
 from starweigh.sources.lines import as_lines, parse_movies, parse_ratings
 from starweigh.sources.tables import Site
-from starweigh.storage.scratch import materialize
+from starweigh.storage.scratch import materialize, scratch_scope
 from starweigh.storage.versions import Version, VersionedFolder
 
 
@@ -64,8 +72,8 @@ def ingest_archives(
     folder, label = VersionedFolder(spark, output), fingerprint([listing], *members)
     if done := folder.find(label):
         return done
-    archives = open_archives(listing, members)
-    statuses = archives.statuses()
+    archives = open_archives(archive_contents(listing.files), members)
+    statuses = archives.statuses(listing.empty_files())
     loaded = statuses.where(F.col("status") == LOADED)
     tables = _joined_tables(*(archives.lines(member, loaded) for member in members))
     return folder.commit({**tables, "archives": statuses, **_damaged(statuses)}, label)
@@ -79,16 +87,30 @@ def load_new_archives(
     A run commits its rows of ``ratings``, ``rejected_rating_lines``, ``damaged_archives`` and
     ``ledger`` as one version. So an archive is in the ledger exactly if its lines are stored, and
     a stopped run is simply done again. ``VersionedFolder.read_all`` gives the whole tables.
+    New files are found by a file stream, so an archive that is known is never opened.
     """
-    folder, arrivals = VersionedFolder(spark, output), Listing.of(spark, archive_folder)
-    ledger = None if folder.is_empty() else folder.read_all("ledger")
-    if ledger is not None:
-        arrivals = arrivals.without(ledger)
-        if not arrivals.names:
-            return ledger
+    folder = VersionedFolder(spark, output)
+
+    def load(contents: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            empty_files = Listing.of(spark, archive_folder).empty_files()
+            _append_archives(open_archives(contents, [member]), empty_files, member, folder)
+
+    arrivals = archive_contents(stream_files(spark, archive_folder))
+    writer = arrivals.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+    writer.trigger(availableNow=True).foreachBatch(load).start().awaitTermination()
+    if folder.is_empty():
+        load(spark.createDataFrame([], arrivals.schema), 0)
+    return folder.read_all("ledger")
+
 
-    archives = open_archives(arrivals, [member])
-    statuses = archives.statuses(earlier=ledger)
+def _append_archives(
+    archives: Archives, empty_files: DataFrame, member: str, folder: VersionedFolder
+) -> None:
+    ledger = None if folder.is_empty() else folder.read_all("ledger")
+    statuses = archives.statuses(empty_files, earlier=ledger)
+    if ledger is not None and statuses.isEmpty():
+        return
     lines = archives.lines(member, statuses.where(F.col("status") == LOADED))
     parsed = parse_ratings(lines, keep=["file_name", "line_no"])
     with folder.draft() as draft:
@@ -99,7 +121,6 @@ def load_new_archives(
             counts = stored[table].groupBy("file_name").agg(F.count("*").alias(name))
             entries = entries.join(counts, "file_name", "left").fillna(0, name)
         draft.write("ledger", entries)
-    return folder.read_all("ledger")
 
 
 def _joined_tables(rating_lines: DataFrame, movie_lines: DataFrame) -> Mapping[str, DataFrame]:

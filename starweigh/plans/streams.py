@@ -14,7 +14,7 @@ from starweigh.models.factors import FactorModel, fit_residual_factors
 from starweigh.sources.tables import Site
 from starweigh.storage.versions import VersionedFolder
 from starweigh.streaming.ingestion import CleanFeed, LatestRatings, RatingFiles
-from starweigh.streaming.job import stream_lines, stream_table
+from starweigh.streaming.job import MAX_BYTES_PER_BATCH, stream_lines, stream_table
 from starweigh.streaming.online import OnlineLearner
 from starweigh.streaming.scoring import ErrorMonitor, RequestOutcomes, RequestScorer
 from starweigh.streaming.statistics import DailyMeans, MovieEffects
@@ -110,11 +110,17 @@ def stream_request_outcomes(
 
 
 def stream_online_learning(
-    spark: SparkSession, inbox: str, data_dir: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    data_dir: str,
+    output: str,
+    interval: str | None = None,
+    batch_bytes: int = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
     """Predict each batch of the feed, then let the effects and taste vectors learn from it.
 
     The first run fits the starting model on the rating log and saves it in ``<output>/start``.
+    The model learns once per batch, so ``batch_bytes`` sets how often it does on a backlog.
     """
     site, start = Site(spark, data_dir), VersionedFolder(spark, f"{output}/start")
     if start.is_empty():
@@ -122,5 +128,6 @@ def stream_online_learning(
         fit_residual_factors(effects, site.ratings(), site.genres()).save_with(effects, start)
     saved, job = start.latest(), OnlineLearner(spark, output, interval)
     models = (EffectsModel.load(saved), FactorModel.load(saved))
-    job.start(stream_table(spark, inbox, "rating_feed"), *models, site.genres()).awaitTermination()
+    feed = stream_table(spark, inbox, "rating_feed", batch_bytes)
+    job.start(feed, *models, site.genres()).awaitTermination()
     return job.read()

@@ -24,7 +24,8 @@ from starweigh.tasks import unzip
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
 
-# Spark loads a file as one value. Anything larger than this is opened by the task, with PyArrow.
+# Spark loads a file as one value. Anything larger than this is streamed by the task, with PyArrow.
+# Only the way of the bytes differs: the same code reads them, and comes to the same verdict.
 MAX_BYTES_IN_MEMORY = 64 * 2**20
 
 LOADED, DUPLICATE, DAMAGED = "loaded", "duplicate", "damaged"
@@ -34,34 +35,33 @@ LOADED, DUPLICATE, DAMAGED = "loaded", "duplicate", "damaged"
 class Archives:
     """Archives that have been read once, and whose wanted members are stored as text blocks."""
 
-    listing: Listing
     blocks: DataFrame
 
     def _verdicts(self) -> DataFrame:
         return self.blocks.where("member IS NULL").select("file_name", "digest", "damage")
 
-    def statuses(self, earlier: DataFrame | None = None) -> DataFrame:
+    def statuses(self, empty_files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """(file_name, digest, damage, status), stored. The status is damaged, duplicate or loaded.
 
         ``damage`` is null for a whole zip all of whose members pass their checksums. Of archives
         with the same bytes the first by name is loaded, unless the ``digest`` column of
-        ``earlier`` shows that those bytes came before.
+        ``earlier`` shows that those bytes came before. Names that ``earlier`` has are left out.
         """
+        empty = empty_files.selectExpr("file_name", "string(NULL)", "'The file is empty'")
+        verdicts = self._verdicts().union(empty)
         claims = self._verdicts().select("digest", "file_name")
         if earlier is not None:
-            claims = claims.union(earlier.select("digest", F.lit("")))
+            verdicts = materialize(verdicts.join(earlier, "file_name", "left_anti"))
+            before = earlier.select("digest", F.lit(""))
+            claims = verdicts.select("digest", "file_name").union(before)
         firsts = materialize(claims.groupBy("digest").agg(F.min("file_name").alias("first_name")))
         status = (
             F.when(F.isnotnull("damage"), DAMAGED)
             .when(F.expr("file_name = first_name"), LOADED)
             .otherwise(DUPLICATE)
         )
-        return materialize(
-            self.listing.name_table()
-            .join(lookup(self._verdicts(), firsts, on="digest"), "file_name", "left")
-            .withColumn("damage", F.expr("IF(digest IS NULL, 'The file is empty', damage)"))
-            .select("file_name", "digest", "damage", status.alias("status"))
-        )
+        judged = lookup(verdicts, firsts, on="digest")
+        return materialize(judged.select("file_name", "digest", "damage", status.alias("status")))
 
     def lines(self, member: str, archives: DataFrame | None = None) -> DataFrame:
         """(file_name, line_no, line) of a member in the named archives, by default all sound ones.
@@ -78,17 +78,22 @@ class Archives:
         )
 
 
-def open_archives(listing: Listing, members: Sequence[str]) -> Archives:
-    """Check every listed archive, and extract the named members."""
+def archive_contents(files: DataFrame) -> DataFrame:
+    """(file_name, path, content) of listed or streamed files, with large ones left unread."""
     fits = F.col("length") <= MAX_BYTES_IN_MEMORY
-    loaded = listing.files.where(fits).select("file_name", "path", "content")
-    streamed = listing.files.where(~fits).selectExpr("file_name", "path", "binary(NULL)")
+    loaded = files.where(fits).select("file_name", "path", "content")
+    return loaded.union(files.where(~fits).selectExpr("file_name", "path", "binary(NULL)"))
+
+
+def open_archives(contents: DataFrame, members: Sequence[str]) -> Archives:
+    """Check every archive of ``archive_contents``, and extract the named members."""
     unpack = partial(unzip.unpack, members=tuple(members))
-    blocks = loaded.union(streamed).mapInArrow(unpack, from_arrow_schema(unzip.BLOCKS))
+    blocks = contents.mapInArrow(unpack, from_arrow_schema(unzip.BLOCKS))
     spread = blocks.repartition("file_name", "member", "first_line")
-    return Archives(listing, materialize(spread))
+    return Archives(materialize(spread))
 
 
 def read_member(spark: SparkSession, folder: str, member: str) -> DataFrame:
     """(file_name, line_no, line) of one member in every sound archive of the folder."""
-    return open_archives(Listing.of(spark, folder), [member]).lines(member)
+    contents = archive_contents(Listing.of(spark, folder).files)
+    return open_archives(contents, [member]).lines(member)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import hashlib
-import posixpath
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweigh.session import small_frame
+from starweigh.storage.files import input_uris
+
+# A file stream otherwise ignores a new file whose time stamp is a week older than the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -19,35 +22,48 @@ class Listing:
     """A folder as it was at one moment.
 
     Attributes:
-        names: All its files, by name.
-        files: (file_name, path, length, modificationTime, content) for those that are not empty.
-            Content is read only by queries that use it.
+        files: (file_name, path, length, modificationTime, content) for the files that are not
+            empty. Content is read only by queries that use it.
     """
 
-    names: list[str]
     files: DataFrame
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> Listing:
         """List the folder, leaving out the files that Spark treats as hidden."""
-        files = spark.read.format("binaryFile").load(folder)
-        names = sorted(unquote(posixpath.basename(uri)) for uri in files.inputFiles())
-        name = F.url_decode(F.expr("replace(_metadata.file_name, '+', '%2B')"))
-        return cls(names, files.withColumn("file_name", name))
+        return cls(_with_file_name(spark.read.format("binaryFile").load(folder)))
+
+    def names(self) -> DataFrame:
+        """The ``file_name`` of every file."""
+        last_part = F.substring_index("value", "/", -1)
+        return input_uris(self.files).select(_decoded(last_part).alias("file_name"))
+
+    def empty_files(self) -> DataFrame:
+        """The ``file_name`` of the files for which no scan gives a row."""
+        return self.names().join(self.files.select("file_name"), "file_name", "left_anti")
 
-    def name_table(self) -> DataFrame:
-        """The names as column ``file_name``."""
-        return small_frame(self.files.sparkSession, zip(self.names), "file_name string")
 
-    def without(self, known: DataFrame) -> Listing:
-        """The files whose ``file_name`` a table lacks. The others will never be opened."""
-        unknown = self.name_table().join(known, "file_name", "left_anti")
-        names = sorted(name for (name,) in unknown.collect())
-        return Listing(names, self.files.where(F.col("file_name").isin(names)))
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``Listing.files`` as a stream, which opens no file that its checkpoint has seen."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**ANY_FILE_AGE)
+    return _with_file_name(reader.load(folder))
 
 
 def fingerprint(listings: Iterable[Listing], *settings: str) -> str:
     """A short digest that changes with the settings, and if a file comes, goes or is rewritten."""
-    stamp = "bit_xor(xxhash64(file_name, length, modificationTime))"
-    states = [(listing.names, listing.files.selectExpr(stamp).first()[0]) for listing in listings]
+    states = [
+        listing.files.selectExpr("xxhash64(file_name, length, modificationTime) AS stamp")
+        .union(listing.names().selectExpr("xxhash64(file_name)"))
+        .agg(F.bit_xor("stamp"))
+        .first()[0]
+        for listing in listings
+    ]
     return hashlib.sha256(repr((states, settings)).encode()).hexdigest()[:16]
+
+
+def _with_file_name(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_name", _decoded(F.col("_metadata.file_name")))
+
+
+def _decoded(part_of_uri: Column) -> Column:
+    return F.url_decode(F.replace(part_of_uri, F.lit("+"), F.lit("%2B")))

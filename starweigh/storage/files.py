@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
@@ -22,19 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names of all that a folder holds.
-
-    They leave the JVM as one text, ``{folder/a,folder/b}``, because a call per name would slow
-    down a stream that has committed thousands of batches.
-    """
+    """The names of the few things that a folder holds. A missing folder holds none."""
     file_system, location = _locate(spark, folder)
-    statuses = file_system.listStatus(location)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    if not paths:
+    if not file_system.exists(location):
         return []
-    prefix = f"{paths[0].getParent().toString().rstrip('/')}/"
-    text = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return text[1:-1].removeprefix(prefix).split(f",{prefix}")
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def input_uris(frame: DataFrame) -> DataFrame:
+    """Spark's own listing of the files behind a frame, as column ``value``. It stays in the JVM."""
+    spark = frame.sparkSession
+    uris = _java(spark, "scala.Predef").genericWrapArray(frame._jdf.inputFiles()).toList()
+    as_strings = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_strings).toDF(), spark)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

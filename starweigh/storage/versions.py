@@ -9,6 +9,13 @@ Every write goes to a new subfolder, and readers see it only once a marker file
 Nothing is renamed, replaced or deleted, so a stopped job harms no earlier result, also on object
 stores. A label names the input of a write; a job that finds its label committed has nothing to
 do. One writer at a time may use a folder.
+
+A stream commits for months, so the folder itself is never listed. Each attempt leaves an empty
+file of its name under its number and under its label, and each manifest names some versions before
+it. A commit therefore takes the same few file operations however many there have been::
+
+    output/_index/number/2/v000002.<label>.<attempt>
+    output/_index/label/<label>/v000002.<label>.<attempt>
 """
 
 from __future__ import annotations
@@ -36,6 +43,11 @@ _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _FOLDER_NAME = re.compile(rf"v([0-9]+)\.({_LABEL.pattern})\.[0-9a-f]+")
 _NO_LABEL = "run"
+# A manifest names the earlier versions of its page, so that one read gives up to this many.
+VERSIONS_PER_PAGE = 512
+
+# Where the search for a folder's newest version starts. It is always checked.
+_last_seen: dict[str, int] = {}
 
 
 @dataclass
@@ -56,6 +68,11 @@ class Version:
         """The values stored beside the tables."""
         return self._manifest["details"]
 
+    @property
+    def earlier_on_page(self) -> list[str]:
+        """The folder names of the versions just before this one, oldest first."""
+        return self._manifest.get("page", [])
+
     def schema(self, table: str) -> StructType:
         """The columns that the table was written with."""
         return StructType.fromJson(self._manifest["schemas"][table])
@@ -100,22 +117,52 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def _attempts(self) -> list[Version]:
-        if not files.exists(self.spark, self.path):
-            return []
-        attempts = [
-            Version(self.spark, f"{self.path}/{name}", int(parts[1]), parts[2])
-            for name in files.list_folder(self.spark, self.path)
-            if (parts := _FOLDER_NAME.fullmatch(name))
-        ]
-        return sorted(attempts, key=lambda version: version.number, reverse=True)
-
-    def _is_committed(self, version: Version) -> bool:
-        return files.exists(self.spark, f"{version.path}/{_MARKER}")
+    def _named(self, name: str) -> Version:
+        number, label = _FOLDER_NAME.fullmatch(name).groups()
+        return Version(self.spark, f"{self.path}/{name}", int(number), label)
+
+    def _enter(self, name: str) -> None:
+        version = self._named(name)
+        labels = [] if version.label == _NO_LABEL else [f"label/{version.label}"]
+        for entry in (*labels, f"number/{version.number}"):
+            if not files.exists(self.spark, path := f"{self.path}/_index/{entry}/{name}"):
+                files.write_text(self.spark, path, "")
+
+    def _look_up(self, entry: str) -> Version | None:
+        """Of the attempts under an entry of the index, the newest that was committed."""
+        attempts = map(self._named, files.list_folder(self.spark, f"{self.path}/_index/{entry}"))
+        for version in sorted(attempts, key=lambda attempt: -attempt.number):
+            if files.exists(self.spark, f"{version.path}/{_MARKER}"):
+                return version
+        return None
+
+    def _ensure_index(self) -> None:
+        """Index a folder that has versions but no index, the first of them last."""
+        if not files.exists(self.spark, f"{self.path}/_index/number/1"):
+            names = filter(_FOLDER_NAME.fullmatch, files.list_folder(self.spark, self.path))
+            for name in sorted(names, reverse=True):
+                self._enter(name)
+
+    def _newest(self) -> Version | None:
+        """Numbers have no gaps, so the last is found by steps that double and then halve."""
+        self._ensure_index()
+        newest, step = self._look_up(f"number/{_last_seen.get(self.path, 1)}"), 1
+        number = newest.number if newest else 0
+        while step:
+            if found := self._look_up(f"number/{number + step}"):
+                newest, number, step = found, found.number, 2 * step
+            else:
+                step //= 2
+        _last_seen[self.path] = number
+        return newest
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        return filter(self._is_committed, self._attempts())
+        last = self._newest()
+        while last:
+            yield last
+            yield from map(self._named, reversed(last.earlier_on_page))
+            last = self._look_up(f"number/{last.number - len(last.earlier_on_page) - 1}")
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
@@ -129,8 +176,10 @@ class VersionedFolder:
 
     def find(self, label: str | None) -> Version | None:
         """The committed version with that label, if there is one."""
-        labelled = (version for version in self._attempts() if version.label == label)
-        return next(filter(self._is_committed, labelled), None)
+        if label is None:
+            return None
+        self._ensure_index()
+        return self._look_up(f"label/{label}")
 
     def read_all(self, table: str) -> DataFrame:
         """An append-only table, to which each version added some rows."""
@@ -141,12 +190,16 @@ class VersionedFolder:
         """Open the next version. It is committed if the block ends without an error."""
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold letters, digits, '-' and '_', not {label!r}")
-        number = next((version.number for version in self.history()), 0) + 1
+        previous = self._newest()
+        number, page = previous.number + 1 if previous else 1, []
+        if previous and previous.number % VERSIONS_PER_PAGE:
+            page = [*previous.earlier_on_page, previous.path.rpartition("/")[2]]
         name = f"v{number:06d}.{label or _NO_LABEL}.{uuid.uuid4().hex[:8]}"
         draft = Draft(self.spark, f"{self.path}/{name}")
         yield draft
-        manifest = json.dumps({"details": draft.details, "schemas": draft.schemas})
+        manifest = json.dumps({"details": draft.details, "schemas": draft.schemas, "page": page})
         files.write_text(self.spark, f"{draft.path}/{_MANIFEST}", manifest)
+        self._enter(name)
         files.write_text(self.spark, f"{draft.path}/{_MARKER}", "")
         _log.info("Committed %s", draft.path)
 

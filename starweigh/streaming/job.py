@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starweigh.functions.ratings import is_complete
+from starweigh.sources.folders import ANY_FILE_AGE
 from starweigh.sources.lines import as_lines
 from starweigh.sources.tables import SCHEMAS
+from starweigh.storage.scratch import scratch_scope
 from starweigh.storage.versions import VersionedFolder
 
 # A backlog is worked off in batches of at most this size.
@@ -21,15 +23,16 @@ def stream_table(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in a folder, with the declared schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
 def stream_lines(
     spark: SparkSession, folder: str, batch_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """(file_name, line) of the text files that land in a folder."""
-    return as_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder))
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+    return as_lines(reader.text(folder))
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -67,14 +70,18 @@ class StreamJob:
     def _each_batch(
         self, stream: DataFrame, store: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``store`` with every batch and its id. It must do no harm if called twice."""
+        """Call ``store`` with every batch and its id. It must do no harm if called twice.
+
+        The scratch tables of a batch are removed when it is done.
+        """
 
         def run(batch: DataFrame, batch_id: int) -> None:
             # The batch is computed exactly once, also when it was stored before a stop, because
             # that is what advances the stream's state. Caching it also measures its size.
             batch.persist().count()
             try:
-                store(batch, batch_id)
+                with scratch_scope(self.spark):
+                    store(batch, batch_id)
             finally:
                 batch.unpersist()
 

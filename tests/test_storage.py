@@ -1,7 +1,9 @@
 """Scratch tables, versioned output and tables that take upserts."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 
 from starweigh.operators.upserts import CurrentCatalog, CurrentRatings, KeyedTable
 from starweigh.plans import maintenance_sql
-from starweigh.session import small_frame
+from starweigh.session import run_together, small_frame
 from starweigh.sources.tables import Site
-from starweigh.storage import files
-from starweigh.storage.scratch import materialize, shared_folder
+from starweigh.storage import files, versions
+from starweigh.storage.scratch import materialize, release, scratch_scope, shared_folder
 from starweigh.storage.versions import VersionedFolder
+from starweigh.streaming.job import StreamJob, batch_label
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -32,6 +35,61 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_tables_except_those_it_hands_on(spark):
+    def exists(*tables):
+        return [files.exists(spark, table.inputFiles()[0]) for table in tables]
+
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        with scratch_scope(spark) as scope:
+            (in_thread,) = run_together(spark, materialize, [spark.range(2)])
+            kept, older = scope.keep(in_thread.where("id = 1")), scope.keep(before)
+        assert exists(in_thread, kept) == [False, True]
+    assert exists(kept, older) == [False, True]
+    release(before.select("id"))
+    assert exists(before) == [True]
+    release(before)
+    assert exists(before) == [False]
+
+
+def test_a_stream_keeps_no_scratch_table_beyond_its_batch(spark, tmp_path):
+    scratch = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:")).parents[1]
+    job, n_tables = StreamJob(spark, str(tmp_path / "out")), []
+    spark.range(6, numPartitions=6).write.parquet(f"{tmp_path}/in")
+
+    def store(batch, batch_id):
+        job._folder().commit({"rows": materialize(materialize(batch))}, batch_label(batch_id))
+        n_tables.append(len(list(scratch.iterdir())))
+
+    reader = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1)
+    job._each_batch(reader.parquet(f"{tmp_path}/in"), store).awaitTermination()
+    assert n_tables == [len(list(scratch.iterdir())) + 2] * 6
+    assert job._folder().read_all("rows").count() == 6
+
+
+def test_a_commit_takes_as_many_file_calls_after_many_as_after_few(folder, monkeypatch):
+    monkeypatch.setattr(versions, "VERSIONS_PER_PAGE", 16)
+    n_calls = []
+    with patch.object(files, "_locate", wraps=files._locate) as calls:
+        for batch_id in range(50):
+            folder.commit({}, batch_label(batch_id))
+            n_calls.append(calls.call_count)
+            assert batch_id == 0 or folder.path not in [call.args[1] for call in calls.mock_calls]
+            calls.reset_mock()
+        assert [version.number for version in folder.history()] == list(range(50, 0, -1))
+        assert max(n_calls[2:]) == n_calls[2] and calls.call_count < 20
+    monkeypatch.setattr(versions, "_last_seen", {})
+    assert (folder.latest().label, folder.find("batch-7").number) == ("batch-49", 8)
+
+
+def test_a_folder_without_its_index_is_indexed_again(spark, folder, tmp_path):
+    for label in ("a", "b", None):
+        folder.commit({}, label)
+    shutil.copytree(folder.path, tmp_path / "copy", ignore=shutil.ignore_patterns("_index"))
+    copy = VersionedFolder(spark, str(tmp_path / "copy"))
+    assert (copy.find("b").number, copy.commit({}).number) == (2, 4)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

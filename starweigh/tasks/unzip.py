@@ -24,17 +24,62 @@ BLOCKS = pa.schema(
     ]
 )
 BLOCK_CHARACTERS = 64 * 1024
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_READ_AHEAD = 2**20
+# What decoders raise on bad content. That includes OSError, so storage must raise something else.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+class StorageError(Exception):
+    """A file could not be read. That says nothing about its content, so the task has to fail."""
+
+
+class _Source(io.RawIOBase):
+    """An archive's bytes, which behave the same whether they are in memory or in storage."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("An offset lies before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        n_bytes = min(len(buffer), self._size - self._position)
+        if n_bytes <= 0:
+            return 0
+        try:
+            buffer[:n_bytes] = self._file.read_at(n_bytes, self._position)
+        except Exception as error:
+            raise StorageError(f"Cannot read {n_bytes} bytes at {self._position}") from error
+        self._position += n_bytes
+        return n_bytes
 
 
 def unpack(archives: Iterable[pa.RecordBatch], members: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """``BLOCKS`` for rows of (file_name, path, content). Null content is read from the path."""
     for batch in archives:
         for name, path, content in zip(*batch.columns):
-            # Bytes in memory cannot fail to load, so there even an OSError means bad content.
-            damage = (*_DAMAGE, OSError) if content.is_valid else _DAMAGE
-            with io.BytesIO(content.as_py()) if content.is_valid else _open(path.as_py()) as source:
-                for row in _rows(source, members, damage):
+            file = pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path.as_py())
+            with file, io.BufferedReader(_Source(file), _READ_AHEAD) as source:
+                for row in _rows(source, members):
                     yield pa.RecordBatch.from_pylist([{"file_name": name.as_py(), **row}], BLOCKS)
 
 
@@ -44,7 +89,7 @@ def _open(hadoop_path: str) -> BinaryIO:
     return file_system.open_input_file(path)
 
 
-def _rows(source: BinaryIO, members: Sequence[str], damage: tuple) -> Iterator[dict]:
+def _rows(source: BinaryIO, members: Sequence[str]) -> Iterator[dict]:
     verdict = {"digest": hashlib.file_digest(source, "sha256").hexdigest()}
     try:
         with zipfile.ZipFile(source) as archive:
@@ -56,7 +101,7 @@ def _rows(source: BinaryIO, members: Sequence[str], damage: tuple) -> Iterator[d
                     else:
                         while stream.read(BLOCK_CHARACTERS):
                             pass
-    except damage as error:
+    except _DAMAGE as error:
         verdict["damage"] = f"{type(error).__name__}: {error}"
     yield verdict
 

@@ -16,9 +16,10 @@ from starweigh.session import small_frame
 from starweigh.storage.scratch import materialize
 from starweigh.storage.versions import Version, VersionedFolder
 
-# The most features for which MLlib solves a regression exactly, in one pass.
-_MAX_TRAITS = 4096
-_RIDGE = 0.001
+# MLlib asks for a size of the vocabulary. This is the length of the longest vector there can be.
+_WHOLE_VOCABULARY = 2**31 - 1
+# A trait is shrunk as if it had so many more ratings that show no effect.
+_PRIOR_RATINGS = 5
 _UNKNOWN_DECADE = "decade:unknown"
 
 
@@ -51,6 +52,7 @@ def fit_cold_start(rated_movies: DataFrame) -> ColdStartModel:
 
     Movies with the same traits become one weighted row, which gives the same fit as their single
     ratings would. One imaginary mid-scale rating keeps the fit defined when there are no others.
+    Every label is learned. MLlib reaches the same optimum directly for few, and by L-BFGS for many.
     """
     groups = _with_traits(rated_movies).groupBy("traits").agg(
         F.sum("n_ratings").alias("weight"), F.expr("sum(total) / sum(n_ratings) AS label")
@@ -60,11 +62,13 @@ def fit_cold_start(rated_movies: DataFrame) -> ColdStartModel:
         [([_UNKNOWN_DECADE], 1, (LOWEST_RATING + HIGHEST_RATING) / 2)],
         "traits array<string>, weight bigint, label double",
     )
+    rows = materialize(groups.unionByName(prior))
+    ridge = _PRIOR_RATINGS / rows.agg(F.sum("weight")).first()[0]
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS),
-        LinearRegression(weightCol="weight", regParam=_RIDGE, standardization=False),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_WHOLE_VOCABULARY),
+        LinearRegression(weightCol="weight", regParam=ridge, standardization=False, maxIter=1000),
     ]
-    return ColdStartModel(Pipeline(stages=stages).fit(materialize(groups.unionByName(prior))))
+    return ColdStartModel(Pipeline(stages=stages).fit(rows))
 
 
 def _with_traits(movies: DataFrame) -> DataFrame:

@@ -5,20 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starweigh.functions.catalog import genre_labels
 from starweigh.functions.statistics import shrunken_mean
 from starweigh.models.effects import EffectsModel
 from starweigh.operators.genres import with_primary_genre
 from starweigh.operators.joins import lookup, narrow
+from starweigh.operators.ranking import number_rows
 from starweigh.storage.scratch import materialize
 
 SEGMENTS = 8
-# K-means sees one coordinate for each of this many leading genres, and one for all the others.
-_OWN_COORDINATES = 63
 
 
 def genre_affinities(model: EffectsModel, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -52,20 +52,24 @@ def segment_users(
     ratings: DataFrame, movies: DataFrame, segments: int = SEGMENTS, seed: int = 1
 ) -> Segmentation:
     """Cluster users by their profile: each first genre's share of their ratings."""
-    counts = with_primary_genre(narrow(ratings, "user_id", "movie_id"), movies)
+    rated = with_primary_genre(narrow(ratings, "user_id", "movie_id"), movies)
+    counts = materialize(rated.groupBy("user_id", "genre").count())
+    genres = materialize(counts.select("genre").distinct())
+    axes = materialize(number_rows(genres, ["genre"], "axis"))
+    as_shares = """transform(counts, it -> struct(
+        int(it.axis - 1) AS axis, it.genre AS genre, it.count / n_ratings AS share))"""
     profiles = materialize(
-        counts.groupBy("user_id", "genre")
-        .count()
+        lookup(counts, axes, on="genre")
         .groupBy("user_id")
         .agg(
             F.sum("count").alias("n_ratings"),
-            F.expr("map_from_entries(collect_list(struct(genre, count))) AS shares"),
+            F.expr("sort_array(collect_list(struct(axis, genre, count))) AS counts"),
         )
-        .withColumn("shares", F.expr("transform_values(shares, (genre, n) -> n / n_ratings)"))
+        .selectExpr("user_id", "n_ratings", f"{as_shares} AS shares")
     )
-    assigned = materialize(_assign(profiles, segments, seed))
+    assigned = materialize(_assign(profiles, axes.count(), segments, seed))
 
-    shares = assigned.select("*", F.explode("shares").alias("genre", "share")).drop("shares")
+    shares = assigned.select("*", F.inline("shares")).drop("shares", "axis")
     means = materialize(
         shares.groupBy("segment", "genre")
         .agg(F.sum("share").alias("total"))
@@ -83,14 +87,18 @@ def segment_users(
     return Segmentation(users, means.drop("mean_norm"))
 
 
-def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    weights = profiles.selectExpr("explode(shares) AS (genre, share)").groupBy("genre").sum("share")
-    leading = weights.orderBy(F.desc("sum(share)"), "genre").limit(_OWN_COORDINATES).collect()
-    if not leading:
+def _assign(profiles: DataFrame, n_genres: int, segments: int, seed: int) -> DataFrame:
+    """K-means on sparse vectors with a coordinate for every genre there is."""
+    if not n_genres:
         return profiles.withColumn("segment", F.lit(0))
-    genres = F.lit(sorted(row.genre for row in leading))
-    own = F.transform(genres, lambda genre: F.coalesce(F.col("shares")[genre], F.lit(0.0)))
-    coordinates = F.expr("array_append(own, aggregate(own, 1D, (rest, share) -> rest - share))")
-    points = profiles.withColumn("own", own).withColumn("features", array_to_vector(coordinates))
+    vector = _sparse_vector(n_genres, F.col("shares.axis"), F.col("shares.share"))
+    points = profiles.withColumn("features", vector)
     model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points.select("features"))
-    return model.transform(points).drop("own", "features")
+    return model.transform(points).drop("features")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """SQL has no constructor for MLlib's sparse vectors, but it reads their stored form as JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT())).vector

@@ -150,7 +150,9 @@ def fit_effects(
     penalty: float = DEFAULT_PENALTY,
     mu: float | None = None,
 ) -> EffectsModel:
-    """Fit the terms in order, with one partially aggregated pass over the ratings for each.
+    """Fit the terms in order, with partially aggregated passes over the ratings.
+
+    Movies and users take a pass each. The terms after them have few groups, and share one.
 
     Args:
         ratings: Complete rating rows.
@@ -162,10 +164,18 @@ def fit_effects(
         raise ValueError(f"The penalty must not be negative: {penalty}")
     source = rows = training_columns(ratings, terms).withColumnRenamed("rating", "remainder")
     effects: dict[Term, DataFrame] = {}
-    n_ratings = 0
+    coarse, n_ratings = coarse_terms(terms), 0
+    # How many ratings a row stands for: one, until rows with equal coarse keys are merged.
+    weight = "1"
     for term in terms:
+        if len(coarse) > 1 and term == coarse[0]:
+            cells = rows.groupBy(*(each.key for each in coarse)).agg(
+                F.count("*").alias("weight"), F.sum("remainder").alias("remainder")
+            )
+            source = rows = materialize(cells)
+            weight = "weight"
         sums = rows.groupBy(term.key).agg(
-            F.count("*").alias("n_ratings"), F.sum("remainder").alias("total")
+            F.expr(f"sum({weight}) AS n_ratings"), F.sum("remainder").alias("total")
         )
         totals = materialize(sums)
         if not effects:
@@ -174,16 +184,23 @@ def fit_effects(
             mu = mean if mu is None else mu
         effect = f"{effect_sql('total', 'n_ratings', mu, penalty)} AS {term.effect}"
         effects[term] = totals.selectExpr(term.key, "n_ratings", effect)
-        if passes_left := len(terms) - len(effects):
+        if len(effects) < len(terms):
+            passes_left = len(terms) - len(effects) - max(len(coarse) - 1, 0)
             table = effects[term].drop("n_ratings")
             rows = (
                 attach(rows, term, table, catalog, source, reused=passes_left > 1)
-                .withColumn("remainder", F.expr(f"remainder - {term.effect}"))
+                .withColumn("remainder", F.expr(f"remainder - {weight} * {term.effect}"))
                 .drop(term.key, term.effect)
             )
     return EffectsModel(mu, n_ratings, penalty, effects)
 
 
+def coarse_terms(terms: Sequence[Term]) -> Sequence[Term]:
+    """The terms that come after movies and users, and whose groups do not grow with the log."""
+    n_fine = max((at + 1 for at, term in enumerate(terms) if term in (MOVIE, USER)), default=1)
+    return terms[n_fine:]
+
+
 def effect_sql(total: str, count: str, mu: float | None, penalty: float) -> str:
     """A group's effect from the sum of its ratings less earlier effects, and from its size."""
     return f"try_divide({total} - {count} * {sql_double(mu)}, {count} + {sql_double(penalty)})"

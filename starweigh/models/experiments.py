@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starweigh.functions.catalog import release_year
 from starweigh.functions.dates import nearest_day, period_start
 from starweigh.functions.statistics import root_mean_square, shrunken_mean
-from starweigh.models.candidates import LEFT_OUT, Candidate, CandidateFits
+from starweigh.models.candidates import LEFT_OUT, SAMPLES_AT_A_TIME, Candidate, CandidateFits
 from starweigh.models.effects import (
     DEFAULT_PENALTY,
     GENRES,
@@ -24,7 +24,7 @@ from starweigh.models.effects import (
 from starweigh.models.tuning import best_setting, shared_penalty
 from starweigh.operators.joins import lookup
 from starweigh.session import small_frame
-from starweigh.storage.scratch import materialize
+from starweigh.storage.scratch import materialize, scratch_scope
 
 SEPARATE_PENALTIES = (0.0, 2.0, 4.0, 6.0, 8.0, 10.0)
 SUPPORT_BANDS = (0, 1, 10, 100, 1000)
@@ -94,16 +94,29 @@ def errors_by_support(
 
 
 def backtest(ratings: DataFrame, catalog: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
-    """For every quarter but the first: the error on it of a model fitted on all before it."""
+    """For every quarter but the first: the error on it of a model fitted on all before it.
+
+    A bounded number of quarters share their passes, so a long history makes no pass wider.
+    """
+    spark, results = ratings.sparkSession, []
     rows = ratings.withColumn("quarter", F.unix_date(period_start("ts", "quarter")))
     quarters = sorted(quarter for (quarter,) in rows.select("quarter").distinct().collect())
-    models = {q: Candidate((penalty,) * len(TERMS), f"quarter < {q}") for q in quarters[1:]}
-    if not models:
-        return small_frame(ratings.sparkSession, [], _BACKTEST_SCHEMA)
-    fits = CandidateFits(rows, models.values(), catalog, condition_columns=["quarter"])
+    for first in range(1, len(quarters), SAMPLES_AT_A_TIME):
+        scored = quarters[first : first + SAMPLES_AT_A_TIME]
+        with scratch_scope(spark):
+            results += _score_quarters(rows, scored, catalog, penalty).collect()
+    return small_frame(spark, results, _BACKTEST_SCHEMA)
+
+
+def _score_quarters(
+    rows: DataFrame, quarters: list[int], catalog: DataFrame, penalty: float
+) -> DataFrame:
+    models = [Candidate((penalty,) * len(TERMS), f"quarter < {each}") for each in quarters]
+    past = rows.where(f"quarter < {quarters[-1]}")
+    fits = CandidateFits(past, models, catalog, condition_columns=["quarter"])
 
-    own_model = F.array_position(F.lit(list(models)), F.col("quarter")).cast("int") - 1
-    later = rows.where(f"quarter > {quarters[0]}").withColumn("candidate", own_model)
+    own_model = F.array_position(F.lit(quarters), F.col("quarter")).cast("int") - 1
+    later = rows.where(F.col("quarter").isin(quarters)).withColumn("candidate", own_model)
     return (
         fits.predict_each(later, "candidate")
         .groupBy(F.date_from_unix_date("quarter").alias("quarter_start"), "n_train")

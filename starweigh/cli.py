@@ -1,7 +1,7 @@
 """The command line: ``python -m starweigh JOB ARGUMENTS``, one subcommand per ready-made job.
 
 A job's parameters after ``spark`` become its arguments: positional if they are required, options
-if they have a default.
+if they have a default. A default that is a dataclass gives one option for each of its fields.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from starweigh.plans import (
     effects,
@@ -70,20 +71,30 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
-            else:
+                continue
+            for option, default in _options(parameter).items():
                 command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=str if parameter.default is None else type(parameter.default),
-                    default=parameter.default,
+                    f"--{option.replace('_', '-')}",
+                    type=str if default is None else type(default),
+                    default=default,
                     help="default: %(default)s",
                 )
     return parser
 
 
+def _options(parameter: inspect.Parameter) -> dict[str, object]:
+    default = parameter.default
+    return asdict(default) if is_dataclass(default) else {parameter.name: default}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and print the head of its result or the folder that it committed."""
     arguments = vars(build_parser().parse_args(argv))
     job, n_rows, folder = (arguments.pop(name) for name in ("job", "show", "save"))
+    for parameter in inspect.signature(job).parameters.values():
+        if is_dataclass(parameter.default):
+            given = {option: arguments.pop(option) for option in _options(parameter)}
+            arguments[parameter.name] = replace(parameter.default, **given)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starweigh").setLevel(logging.INFO)
     result = job(build_session(), **arguments)

@@ -43,6 +43,15 @@ def number_rows(table: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
     return running_total(table, order, F.lit(1), name)
 
 
+def tally(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its ``n_rows``, computed once: in memory if few, or else stored."""
+    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
+    few = counts.limit(MAX_VALUES_IN_MEMORY + 1).toArrow()
+    if len(few) > MAX_VALUES_IN_MEMORY:
+        return materialize(counts)
+    return rows.sparkSession.createDataFrame(few, counts.schema).coalesce(1)
+
+
 class RankedValue(NamedTuple):
     """A value, and the ranks of the first and the last row that have it."""
 
@@ -55,12 +64,13 @@ class OrderStatistics:
     """Tells exactly which value the k-th row has when the rows are ordered by all their columns.
 
     Equal rows are counted before anything is ordered, so a value that a third of the rows share
-    costs one row.
+    costs one row. A column ``n_rows``, as from ``tally``, says how many rows each one stands for.
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        order = rows.columns
-        counts = rows.groupBy(*order).agg(F.count("*").alias("n_rows"))
+        order = rows.drop("n_rows").columns
+        size = F.sum("n_rows") if "n_rows" in rows.columns else F.count("*")
+        counts = rows.groupBy(*order).agg(size.alias("n_rows"))
         # Limiting before ordering keeps every partition of a long table from sending its head.
         self._values = counts.limit(MAX_VALUES_IN_MEMORY + 1).orderBy(*order).collect()
         self._last_ranks = list(accumulate(value.n_rows for value in self._values))

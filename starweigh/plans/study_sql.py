@@ -14,54 +14,59 @@ from starweigh.plans.common_sql import (
 )
 
 
-def _draw(rows: str, salt: str, ticket: str) -> str:
+def _draw(rows: str, salt: str, ticket: str, percent: int = 10) -> str:
     return f"""(
         WITH quartiles AS (
             SELECT DISTINCT unnest(quantile_cont(rating, [0.25, 0.5, 0.75])) AS q,
                    min(rating) AS lowest
             FROM {rows})
         SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY {ticket.format(salt=salt)})
-                  <= ceil(count(*) OVER (PARTITION BY stratum) / 10) AS drawn
+                  <= ceil(count(*) OVER (PARTITION BY stratum) * {percent} / 100) AS drawn
         FROM (SELECT *, (SELECT count(*) FROM quartiles WHERE lowest < q AND q < rating) AS stratum
               FROM {rows}))"""
 
 
-def _hold_out(rows: str, salt: str, ticket: str) -> str:
+def _hold_out(rows: str, salt: str, ticket: str, percent: int) -> str:
     return f"""(
         SELECT * EXCLUDE (stratum, drawn),
                drawn AND bool_or(NOT drawn) OVER (PARTITION BY user_id)
                      AND bool_or(NOT drawn) OVER (PARTITION BY movie_id) AS held_out
-        FROM {_draw(rows, salt, ticket)})"""
+        FROM {_draw(rows, salt, ticket, percent)})"""
 
 
-def _sets(rows: str, ticket: str) -> str:
+def _sets(rows: str, ticket: str, seed: int = 1, percent: int = 10) -> str:
     return f"""
-    outer_pass AS MATERIALIZED {_hold_out(rows, "1:outer:", ticket)},
+    outer_pass AS MATERIALIZED {_hold_out(rows, f"{seed}:outer:", ticket, percent)},
     validation AS (SELECT * EXCLUDE (held_out) FROM outer_pass WHERE held_out),
     development AS (SELECT * EXCLUDE (held_out) FROM outer_pass WHERE NOT held_out),
-    inner_pass AS MATERIALIZED {_hold_out("development", "1:inner:", ticket)},
+    inner_pass AS MATERIALIZED {_hold_out("development", f"{seed}:inner:", ticket, percent)},
     test AS (SELECT * EXCLUDE (held_out) FROM inner_pass WHERE held_out),
     train AS (SELECT * EXCLUDE (held_out) FROM inner_pass WHERE NOT held_out)"""
 
 
-def _tuned(name: str, fitted_on: str, scored_on: str) -> str:
-    """CTEs for a model per penalty, and ``<name>_best`` with the best (lam, rmse)."""
-    return f"""{model(variants(fitted_on, PENALTY_GRID), name)},
+def _tuned(name: str, fitted_on: str, scored_on: str, grid: str = PENALTY_GRID) -> str:
+    """CTEs for a model per penalty and for zero, and ``<name>_best`` with the best (lam, rmse)."""
+    with_zero = f"(FROM {fitted_on}, (SELECT {grid} AS variant UNION SELECT 0))"
+    return f"""{model(with_zero, name)},
     {name}_best AS MATERIALIZED (
         SELECT variant AS lam, {RMSE} AS rmse
-        FROM (SELECT {PENALTY_GRID} AS variant)
-        LEFT JOIN {predicted(variants(scored_on, PENALTY_GRID), name)} USING (variant)
+        FROM (SELECT {grid} AS variant)
+        LEFT JOIN {predicted(variants(scored_on, grid), name)} USING (variant)
         GROUP BY variant ORDER BY round(rmse, 12), lam LIMIT 1)"""
 
 
+def _in_sample_models(grid: str = PENALTY_GRID) -> str:
+    at_own_best = variants("validation", "(SELECT lam FROM own_best)")
+    return f"""{_tuned("own", "validation", "validation", grid)},
+    {model(at_own_best, "refit", mu="(SELECT avg(rating) FROM train)")}"""
+
+
 _BY_RATING_ID = "md5('{salt}' || rating_id)"
 _BY_CONTENT = "md5('{salt}' || concat_ws(':', user_id, movie_id, ts)), rating, genres NULLS FIRST"
 _SETS = _sets(RATED, _BY_RATING_ID)
 _TUNED = _tuned("model", "train", "test")
 _BEST_PENALTY = "(SELECT lam FROM model_best)"
-_AT_OWN_BEST = variants("validation", "(SELECT lam FROM own_best)")
-_IN_SAMPLE_MODELS = f"""{_tuned("own", "validation", "validation")},
-    {model(_AT_OWN_BEST, "refit", mu="(SELECT avg(rating) FROM train)")}"""
+_IN_SAMPLE_MODELS = _in_sample_models()
 
 _LEADERBOARD = f"""
 SELECT (n_effects + 1)::INTEGER AS step,
@@ -127,11 +132,27 @@ VALIDATION_HOLDOUT = f"WITH {_SETS}, {_TUNED} {_HOLD_OUT_SCORE}"
 
 VALIDATION_IN_SAMPLE = f"WITH {_SETS}, {_IN_SAMPLE_MODELS} {_IN_SAMPLE_SCORE}"
 
+_EIGHT_RESULTS = f"""
+SELECT *, (SELECT count(*) FROM test) AS n_scored FROM ({_LEADERBOARD})
+UNION ALL SELECT 7, 'validation in sample', lam, rmse, n_validation FROM ({_IN_SAMPLE_SCORE})
+UNION ALL SELECT 8, 'validation hold-out', lam, rmse, n_validation FROM ({_HOLD_OUT_SCORE})"""
+
 
 def study_results(rated: str) -> str:
     """The eight results of the study on rows that have their genres and rated_day."""
+    return f"WITH {_sets(rated, _BY_CONTENT)}, {_TUNED}, {_IN_SAMPLE_MODELS} {_EIGHT_RESULTS}"
+
+
+def _run(seed: int, percent: int, grid: str) -> str:
     return f"""
-    WITH {_sets(rated, _BY_CONTENT)}, {_TUNED}, {_IN_SAMPLE_MODELS}
-    SELECT *, (SELECT count(*) FROM test) AS n_scored FROM ({_LEADERBOARD})
-    UNION ALL SELECT 7, 'validation in sample', lam, rmse, n_validation FROM ({_IN_SAMPLE_SCORE})
-    UNION ALL SELECT 8, 'validation hold-out', lam, rmse, n_validation FROM ({_HOLD_OUT_SCORE})"""
+    SELECT {seed} AS run, {seed} AS seed, {percent} AS holdout_percent,
+           * REPLACE (if(step < 6 OR rmse IS NOT NULL, lam, NULL) AS lam)
+    FROM (WITH {_sets(RATED, _BY_RATING_ID, seed, percent)},
+          {_tuned("model", "train", "test", grid)}, {_in_sample_models(grid)} {_EIGHT_RESULTS})"""
+
+
+REPEATED_RATING_STUDY = f"""
+SELECT *, max(rmse) OVER (PARTITION BY step) - min(rmse) OVER (PARTITION BY step) AS rmse_spread
+FROM ({_run(1, 10, PENALTY_GRID)}
+      UNION ALL {_run(2, 10, PENALTY_GRID)}
+      UNION ALL {_run(3, 20, "unnest(range(1, 41)) / 2")})"""

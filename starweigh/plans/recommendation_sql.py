@@ -1,6 +1,13 @@
 """What the jobs in ``recommendation`` return, in DuckDB's SQL."""
 
-from starweigh.plans.common_sql import LABELS, SHRUNK_MODEL, SHRUNK_PROBE, SHRUNK_RATED
+from starweigh.plans.common_sql import (
+    LABELS,
+    PROBE,
+    RATED,
+    SHRUNK_MODEL,
+    SHRUNK_PROBE,
+    SHRUNK_RATED,
+)
 
 TOP_MOVIES_PER_GENRE = f"""
 WITH {SHRUNK_MODEL}
@@ -58,3 +65,34 @@ corrections AS (
 SELECT probe_id, mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS baseline,
        baseline + coalesce(correction, 0) AS prediction
 FROM probe LEFT JOIN corrections USING (probe_id)"""
+
+RECOMMENDER_EVALUATION = f"""
+WITH pairs AS MATERIALIZED (
+    SELECT user_id, movie_id, max(rating) >= 4 AS liked FROM {RATED} GROUP BY ALL),
+popular AS (
+    SELECT user_id, movie_id FROM (SELECT DISTINCT user_id FROM pairs)
+    JOIN (SELECT movie_id, count(*) AS n FROM pairs GROUP BY movie_id) ON true
+    ANTI JOIN pairs USING (user_id, movie_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) <= 10),
+neighbors AS (
+    SELECT user_id, movie_id
+    FROM (SELECT user_id, other_id AS movie_id, round(sum(similarity), 6) AS score
+          FROM pairs JOIN ({SIMILAR_MOVIES}) USING (movie_id)
+          WHERE liked AND similarity > 1e-6 GROUP BY user_id, other_id)
+    ANTI JOIN pairs USING (user_id, movie_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) <= 10),
+offers AS (
+    SELECT 'effects' AS recommender, user_id, movie_id FROM ({RECOMMEND_TOP_MOVIES})
+    UNION ALL SELECT 'popular', * FROM popular
+    UNION ALL SELECT 'neighbors', * FROM neighbors),
+targets AS MATERIALIZED (
+    SELECT *, 1 / count(*) OVER (PARTITION BY user_id) AS share
+    FROM (SELECT DISTINCT user_id, movie_id FROM {PROBE} WHERE rating >= 4)
+    ANTI JOIN pairs USING (user_id, movie_id)
+    WHERE user_id IN (SELECT user_id FROM pairs))
+SELECT recommender, count(user_id) AS n_offered, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT movie_id) AS n_movies, count(share) AS hits,
+       coalesce(sum(share), 0) / (SELECT nullif(count(DISTINCT user_id), 0) FROM targets) AS recall
+FROM (SELECT unnest(['effects', 'popular', 'neighbors']) AS recommender)
+LEFT JOIN offers USING (recommender) LEFT JOIN targets USING (user_id, movie_id)
+GROUP BY recommender"""

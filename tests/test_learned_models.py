@@ -1,17 +1,15 @@
 """Taste vectors, neighbours, the blend, the cold-start model and user segments."""
 
-import math
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
 
-from starweigh.models import neighbors, recommend
+from starweigh.models import audience, neighbors, recommend
 from starweigh.models.blend import fit_blend
-from starweigh.models.cold_start import ColdStartModel
+from starweigh.models.cold_start import ColdStartModel, fit_cold_start
 from starweigh.models.effects import MOVIE, USER
 from starweigh.models.factors import FactorModel, FactorSettings, fit_factors
+from starweigh.models.tastes import segment_users
 from starweigh.plans import learning, recommendation, recommendation_sql
 from starweigh.plans.common_sql import FIRST_GENRE, PROBE, RATED, SHRUNK_MODEL, SHRUNK_PROBE
 from starweigh.session import small_frame
@@ -80,30 +78,43 @@ def test_the_blend_predicts_rows_that_have_no_rating(any_spark, awkward_site):
     assert predicted.prediction.between(0.5, 5).all()
 
 
-def test_personal_lists_equal_scoring_every_movie(any_spark, awkward_site):
-    ratings = Site(any_spark, awkward_site).ratings()
-    settings = replace(recommend.AUDIENCE_FACTORS, iterations=1)
-    model = recommend.fit_audience_factors(ratings, settings)
-    users, movies = vectors_of(model, USER), vectors_of(model, MOVIE)
-    raters = ratings.toPandas().groupby("movie_id").user_id.agg(set)
-    by_popularity = sorted(movies, key=lambda movie: (-len(raters[movie]), movie))
-    average = np.mean(list(users.values()), axis=0)
-
-    def direction(vector):
-        across = vector - average * (vector @ average) / (average @ average)
-        return across / np.linalg.norm(across)
+@pytest.mark.parametrize("block_size", [3, 16])
+def test_personal_lists_equal_scoring_every_movie(any_spark, awkward_site, monkeypatch, block_size):
+    monkeypatch.setattr(audience, "MOVIES_PER_BLOCK", block_size)
+    monkeypatch.setattr(audience, "USERS_PER_TASK", 20)
+    pairs = recommend.rated_pairs(Site(any_spark, awkward_site).ratings())
+    model = audience.fit_audiences(pairs, rank=4, steps=1)
+    rated, movies = {(user, movie) for user, movie, _ in pairs.collect()}, model.movies.collect()
+    scores = {
+        user: {m: bias + np.dot(taste, v) for m, bias, v in movies if (user, m) not in rated}
+        for user, taste in model.users.collect()
+    }
+    found = audience.recommend_by_taste(model, pairs).collect()
+    assert all(score == pytest.approx(scores[user][movie]) for user, _, movie, score in found)
+    assert len({(user, movie) for user, _, movie, _ in found}) == len(found)
+    assert_same_rows(
+        [(user, place, score) for user, place, _, score in found],
+        [
+            (user, place, float(score))
+            for user in scores
+            for place, score in enumerate(sorted(scores[user].values(), reverse=True)[:10], 1)
+        ],
+    )
 
-    def score(user, movie):
-        cosine = direction(users[user]) @ direction(movies[movie])
-        position = by_popularity.index(movie) + 1 + recommend.POSITION_OFFSET
-        return cosine * math.log(recommend.TASTE_LIFT) / 2 - math.log(position)
 
-    expected = []
-    for user in users:
-        scores = {movie: score(user, movie) for movie in movies if user not in raters[movie]}
-        best = sorted(scores, key=scores.get, reverse=True)[:10]
-        expected += [(user, place, movie, scores[movie]) for place, movie in enumerate(best, 1)]
-    assert_same_rows(recommend.recommend_by_taste(model, ratings), expected)
+def test_a_small_circle_is_offered_its_own_unpopular_movies(spark):
+    rng, niche, circle = np.random.default_rng(0), range(1000, 1016), range(5000, 5020)
+    odds = 1 / np.arange(1, 201)
+    rows = [
+        (user, int(movie))
+        for user in [*range(3000), *circle]
+        for movie in rng.choice(200, 2 if user in circle else 12, False, odds / odds.sum())
+    ]
+    rows += [(user, int(movie)) for user in circle for movie in rng.choice(niche, 10, False)]
+    pairs = materialize(small_frame(spark, rows, "user_id bigint, movie_id bigint"))
+    lists = audience.recommend_by_taste(audience.fit_audiences(pairs), pairs).toPandas()
+    n_niche = lists.movie_id.isin(niche).groupby(lists.user_id).sum()
+    assert (n_niche[list(circle)] == 6).all() and n_niche.sum() == 6 * len(circle)
 
 
 def test_personal_lists_hold_movies_that_users_go_on_to_like(spark, medium_site):
@@ -130,8 +141,9 @@ def test_lists_are_personal_even_on_few_ratings(spark, small_site):
 
 @pytest.mark.parametrize("prolific", [10, 60, 10_000])
 def test_neighbours_are_exact_however_the_work_is_cut(spark, awkward_site, monkeypatch, prolific):
-    monkeypatch.setattr(neighbors, "PROLIFIC_USER_MOVIES", prolific)
-    monkeypatch.setattr(neighbors, "ENTRIES_PER_TASK", 25)
+    monkeypatch.setattr(pair_sums, "PROLIFIC_USER_MOVIES", prolific)
+    monkeypatch.setattr(neighbors, "ENTRIES_PER_TASK", 250)
+    monkeypatch.setattr(neighbors, "_RATERS_SHARE", 0.1)
     monkeypatch.setattr(neighbors, "ENTRIES_PER_PIECE", 3)
     monkeypatch.setattr(pair_sums, "STRIP_PRODUCTS", 7)
     similar = recommendation.similar_movies(spark, awkward_site)
@@ -141,6 +153,42 @@ def test_neighbours_are_exact_however_the_work_is_cut(spark, awkward_site, monke
     assert_matches_sql(predicted, recommendation_sql.NEIGHBOR_PREDICTIONS, awkward_site)
 
 
+def test_neighbours_are_exact_with_six_prolific_users(spark):
+    rng, n_movies = np.random.default_rng(0), 2400
+    rated = rng.random((306, n_movies)) < np.repeat([0.87, 0.01], [6, 300])[:, None]
+    assert (rated[:6, rated.sum(axis=0) >= 5].sum(axis=1) > pair_sums.PROLIFIC_USER_MOVIES).all()
+    errors, ones = rng.normal(size=rated.shape) * rated, rated.astype(float)
+    n_common, squares = ones.T @ ones - 306 * np.eye(n_movies), (errors * errors).T @ ones
+    cosines = errors.T @ errors / np.sqrt(np.maximum(squares * squares.T, 1e-30))
+    nearest = np.argsort(np.where(n_common >= 5, -cosines, 9), axis=1)[:, :10].tolist()
+    expected = [
+        (movie, place, other, int(n_common[movie, other]), float(cosines[movie, other]))
+        for movie in range(n_movies)
+        for place, other in enumerate(nearest[movie], 1)
+        if n_common[movie, other] >= 5
+    ]
+    rows = zip(*(each.tolist() for each in (*rated.nonzero(), errors[rated])))
+    residuals = small_frame(spark, rows, "user_id bigint, movie_id bigint, residual double")
+    assert_same_rows(neighbors.nearest_movies(materialize(residuals)), expected)
+
+
+def test_the_cold_start_model_learns_each_of_five_thousand_labels(spark):
+    rows = [(n, "Untitled", f"Label {n}", 50, 50.0 * (1 + 3 * (n % 2))) for n in range(5000)]
+    movies = small_frame(spark, rows, f"{SCHEMAS['movies']}, n_ratings bigint, total double")
+    predicted = fit_cold_start(movies).predict(movies).toPandas()
+    assert (predicted.prediction - predicted.total / 50).abs().max() < 0.25
+
+
+def test_segments_tell_profiles_apart_by_their_rarest_genres(spark):
+    movies = [(genre, None, f"Genre {genre}") for genre in range(80)]
+    watched = [(user, genre) for user in range(32) for genre in [*range(72), 72 + user % 8]]
+    found = segment_users(
+        small_frame(spark, watched, "user_id bigint, movie_id bigint"),
+        small_frame(spark, movies, SCHEMAS["movies"]),
+    ).users.toPandas()
+    assert found.segment.nunique() == 8 and found.distance.max() < 1e-6
+
+
 def test_the_cold_start_model_beats_the_mean_and_can_be_loaded(spark, medium_site, tmp_path):
     found = learning.cold_start_movie_model(spark, medium_site, str(tmp_path)).toPandas()
     rated = sql_frame(f"FROM {RATED}", medium_site)

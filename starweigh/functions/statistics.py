@@ -1,5 +1,8 @@
 """Small formulas shared by the profiles and the models."""
 
+import math
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +33,14 @@ def dot(left: str, right: str, length: int) -> Column:
     It is spelled out term by term because ``zip_with`` and ``aggregate`` are interpreted.
     """
     return F.expr(" + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(length)))
+
+
+def student_quantile(probability: float, degrees: int) -> float:
+    """An upper quantile of Student's t distribution, by integrating its density."""
+    angles = np.linspace(0, math.pi / 2, 100_001)
+    t = np.tan(angles)
+    log_peak = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)
+    log_density = log_peak - (degrees + 1) / 2 * np.log1p(t * t / degrees)
+    per_angle = np.exp(log_density) / math.sqrt(degrees * math.pi) * (1 + t * t)
+    below = 0.5 + (np.cumsum(per_angle) - (per_angle + per_angle[0]) / 2) * angles[1]
+    return math.tan(np.interp(probability, below, angles))

@@ -13,6 +13,7 @@ from starweigh.functions.dates import period_start
 from starweigh.operators.joins import lookup, narrow
 from starweigh.operators.profile import rating_stats
 from starweigh.operators.ranking import number_rows
+from starweigh.session import small_frame
 from starweigh.storage.scratch import materialize
 
 # HyperLogLog with 2^15 registers: 16 KB per sketch, and a standard error of 0.6%.
@@ -42,12 +43,14 @@ def combine_periods(summaries: DataFrame) -> DataFrame:
     A month may have several summaries, so new ratings only ever need to be appended.
     """
     periods = F.expr("explode(array(left(string(month), 7), left(string(month), 4), 'all'))")
+    nothing = small_frame(summaries.sparkSession, [("all", 0)], "period string, n_ratings bigint")
     return (
         summaries.withColumn("period", periods)
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy("period")
         .agg(
             F.sum("n_ratings").alias("n_ratings"),
-            (F.sum("total") / F.sum("n_ratings")).alias("avg_rating"),
+            F.try_divide(F.sum("total"), F.sum("n_ratings")).alias("avg_rating"),
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users"),
             F.hll_sketch_estimate(F.hll_union_agg("movies")).alias("n_movies"),
         )
@@ -55,23 +58,27 @@ def combine_periods(summaries: DataFrame) -> DataFrame:
 
 
 def activity_quantiles(ratings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Quantiles of the number of ratings, and of the mean rating, per user and per movie."""
+    """Quantiles of the number of ratings, and of the mean rating, per user and per movie.
+
+    Without ratings every measure has no values, and null estimates.
+    """
 
     def measures(unit: str) -> DataFrame:
-        return rating_stats(ratings, f"{unit}_id").selectExpr(
+        nobody = small_frame(ratings.sparkSession, [(None, None)], "n bigint, mean double")
+        stats = rating_stats(ratings, f"{unit}_id").select("n_ratings", "avg_rating")
+        return stats.union(nobody).selectExpr(
             f"stack(2, 'ratings_per_{unit}', double(n_ratings), '{unit}_mean', avg_rating)"
             " AS (measure, value)"
         )
 
     estimates = F.percentile_approx("value", [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    by_percent = F.map_from_arrays(F.lit(list(percents)), estimates).alias("by_percent")
     return (
         measures("user")
         .unionByName(measures("movie"))
         .groupBy("measure")
-        .agg(F.count("*").alias("n_values"), by_percent)
-        .select("*", F.explode("by_percent").alias("percent", "estimate"))
-        .select("measure", "percent", "n_values", "estimate")
+        .agg(F.count("value").alias("n_values"), estimates.alias("estimates"))
+        .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
+        .selectExpr("measure", "percent", "n_values", "estimates[index] AS estimate")
     )
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweigh.models import diagnostics, experiments, tuning
 from starweigh.models.effects import fit_effects
+from starweigh.models.intervals import RangedModel, fit_ranges
+from starweigh.models.replay import replay_effects
 from starweigh.operators.joins import lookup
+from starweigh.plans.output import output_folder
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
 from starweigh.storage.scratch import materialize
@@ -132,3 +135,20 @@ def estimated_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     model = fit_effects(site.ratings(), site.genres())
     return diagnostics.variance_components(model, site.ratings(), site.genres())
+
+
+def point_in_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged rating predicted from the movie and user effects known just before it."""
+    replayed = replay_effects(Site(spark, data_dir).ratings())
+    return replayed.drop("user_id", "movie_id", "ts")
+
+
+def prediction_intervals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the model with ranges that hold nine ratings in ten, and give the probe its ranges."""
+    site = Site(spark, data_dir)
+    fitted = fit_ranges(fit_effects(site.ratings(), site.genres()), site.ratings(), site.genres())
+    model = RangedModel.load(fitted.save(output_folder(spark, output)))
+    predicted = model.predict(site.probe(), site.genres())
+    return predicted.select("probe_id", "rating", "prediction", "rating_low", "rating_high")

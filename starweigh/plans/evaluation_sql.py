@@ -161,6 +161,10 @@ _BY_TERM = f"""unnest({list(_TERMS)}) AS term,
     rating - mu - list_sum(unnest([[0], [0, b_i], [0, b_i, b_u], [0, b_i, b_u, b_g]]))
         AS left_over"""
 
+# The 97.5% point of Student's t: from the table for up to five degrees of freedom, then by series.
+_STUDENT_QUANTILE = """coalesce([12.706, 4.303, 3.182, 2.776, 2.571][df],
+    1.95996 + 2.37227 / df + 2.8225 / df ** 2 + 2.5558 / df ** 3)"""
+
 EFFECT_SIGNIFICANCE = f"""
 WITH {SHRUNK_MODEL},
 gains AS (
@@ -168,11 +172,14 @@ gains AS (
            count(*) OVER (PARTITION BY term) AS n_probe,
            avg(gain) OVER (PARTITION BY term) AS mse_gain
     FROM (SELECT user_id, {_BY_TERM} FROM {SHRUNK_PROBE}))
-SELECT term, n_probe, mse_gain, sqrt(sum(surplus ** 2)) / n_probe AS standard_error,
-       mse_gain > 1.96 * standard_error AS is_significant
-FROM (SELECT term, n_probe, mse_gain, user_id, sum(gain - mse_gain) AS surplus
-      FROM gains GROUP BY ALL)
-GROUP BY term, n_probe, mse_gain"""
+SELECT term, coalesce(n_probe, 0) AS n_probe, mse_gain, standard_error,
+       mse_gain > {_STUDENT_QUANTILE} * standard_error AS is_significant
+FROM (SELECT unnest({list(_TERMS)}) AS term) LEFT JOIN (
+    SELECT term, n_probe, mse_gain, nullif(count(*) - 1, 0) AS df,
+           sqrt(sum(surplus ** 2) * count(*) / df) / n_probe AS standard_error
+    FROM (SELECT term, n_probe, mse_gain, user_id, sum(gain - mse_gain) AS surplus
+          FROM gains GROUP BY ALL)
+    GROUP BY term, n_probe, mse_gain) USING (term)"""
 
 ESTIMATED_PENALTIES = f"""
 WITH {SHRUNK_MODEL},
@@ -188,3 +195,16 @@ SELECT term, count(DISTINCT [level]) FILTER (size > 0) AS n_groups,
            AS effect_variance,
        if(effect_variance > 0, noise_variance / effect_variance, NULL) AS lam
 FROM (SELECT unnest({list(_TERMS)}) AS term) LEFT JOIN deviations USING (term) GROUP BY term"""
+
+_EARLIER = "ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+POINT_IN_TIME_EFFECTS = f"""
+WITH with_movie AS (
+    SELECT *, avg(rating) OVER ({_EARLIER}) AS mu, count(*) OVER of_movie AS n_movie,
+           sum(rating) OVER of_movie AS total
+    FROM {RATED} WINDOW of_movie AS (PARTITION BY movie_id {_EARLIER}))
+SELECT rating_id, rating, mu, n_movie, count(*) OVER of_user AS n_user, b_i,
+       coalesce(sum(rating - mu - b_i) OVER of_user, 0) / (n_user + 5) AS b_u,
+       mu + b_i + b_u AS prediction
+FROM (SELECT *, coalesce(total - n_movie * mu, 0) / (n_movie + 5) AS b_i FROM with_movie)
+WINDOW of_user AS (PARTITION BY user_id {_EARLIER})"""

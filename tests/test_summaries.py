@@ -115,15 +115,22 @@ def test_summaries_of_separate_batches_combine(spark, awkward_site):
     assert_same_rows(sketches.combine_periods(appended), sketches.combine_periods(at_once))
 
 
+def test_without_ratings_there_is_still_a_row_for_everything(spark, empty_site):
+    assert_same_rows(estimates.approx_dataset_summary(spark, empty_site), [("all", 0, None, 0, 0)])
+
+
 def test_quantiles_are_within_half_a_percent_in_rank(spark, site):
     rated, values = sql_frame(f"FROM {RATED}", site), {}
     for unit in ("user", "movie"):
         grouped = rated.groupby(f"{unit}_id").rating
         values |= {f"ratings_per_{unit}": grouped.size(), f"{unit}_mean": grouped.mean()}
     found = estimates.approx_activity_quantiles(spark, site).collect()
-    assert len(found) == (4 * len(sketches.PERCENTS) if len(rated) else 0)
+    assert len(found) == 4 * len(sketches.PERCENTS)
     for measure, percent, n_values, estimate in found:
         assert n_values == len(values[measure])
+        if not n_values:
+            assert estimate is None
+            continue
         assert (values[measure] < estimate - 1e-6).sum() <= (percent + 0.5) / 100 * n_values + 1
         assert (values[measure] <= estimate + 1e-6).sum() >= (percent - 0.5) / 100 * n_values - 1
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starweigh.models.effects import MOVIE, fit_effects
+from starweigh.models.promotion import ModelRegistry
 from starweigh.models.refresh import ModelLineage, compare_models, fold_in_users
 from starweigh.operators.catalog import genres_as_of
 from starweigh.operators.upserts import CurrentCatalog, CurrentRatings
@@ -48,3 +51,17 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effects for the users who first appear in the feed, from the log's movie effects."""
     site = Site(spark, data_dir)
     return fold_in_users(fit_effects(site.ratings(), terms=[MOVIE]), site.events(), site.ratings())
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output: str | None = None, before: str | None = None
+) -> DataFrame:
+    """Retrain for each new week of the feed, and promote a model that beats the serving one.
+
+    A week is decided once. So while the feed is live, give the Monday of the unfinished week as
+    ``before``. Returns the decisions of all runs so far.
+    """
+    site, registry = Site(spark, data_dir), ModelRegistry(spark, output_folder(spark, output).path)
+    end = date.fromisoformat(before) if before else date.max
+    registry.decide(site.ratings(), site.events(), site.genres(), end)
+    return registry.decisions()

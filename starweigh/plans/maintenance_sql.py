@@ -3,6 +3,7 @@
 from starweigh.plans.common_sql import (
     EVENTS,
     RATED,
+    RMSE,
     SHRUNK_MODEL,
     described,
     model,
@@ -45,3 +46,33 @@ FOLD_IN_NEW_USERS = f"""
 WITH {SHRUNK_MODEL}
 SELECT user_id, count(*) AS n_ratings, sum(rating - mu - coalesce(b_i, 0)) / (count(*) + 5) AS b_u
 FROM {predicted(variants(EVENTS, "5"))} WHERE n_u IS NULL GROUP BY user_id"""
+
+_CANDIDATE_ROWS = f"""(
+    SELECT variant, user_id, movie_id, genres, rated_day, rating
+    FROM (SELECT *, NULL::DATE AS week FROM {RATED} UNION ALL BY NAME FROM events)
+    JOIN weeks ON week IS NULL OR week < week_start)"""
+
+RETRAIN_AND_PROMOTE = f"""
+WITH RECURSIVE events AS MATERIALIZED (
+    SELECT *, date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS week
+    FROM {EVENTS}),
+weeks AS MATERIALIZED (
+    SELECT week AS week_start, row_number() OVER (ORDER BY week)::INTEGER AS variant
+    FROM events GROUP BY week),
+{model(_CANDIDATE_ROWS, penalties=("5",) * 4)},
+errors AS MATERIALIZED (
+    SELECT week_start, weeks.variant AS version, scored.variant AS model,
+           coalesce(max(n_train), 0) AS n_train, count(*) AS n_events, {RMSE} AS rmse
+    FROM {predicted("(FROM events, (SELECT variant FROM weeks))")} scored
+    JOIN weeks ON week = week_start GROUP BY ALL),
+duels AS MATERIALIZED (
+    SELECT week_start, version, own.n_train, own.n_events, own.rmse AS candidate_rmse,
+           other.model AS serving_version, other.rmse AS serving_rmse,
+           coalesce(other.rmse - own.rmse > 0.001, false) AS promoted
+    FROM errors own JOIN errors other USING (week_start, version) WHERE own.model = version),
+decisions AS (
+    FROM duels WHERE version = 1 AND serving_version = 1
+    UNION ALL
+    SELECT duels.* FROM decisions last JOIN duels ON duels.version = last.version + 1
+     AND duels.serving_version = if(last.promoted, last.version, last.serving_version))
+FROM decisions"""

@@ -101,7 +101,10 @@ def drop_near_duplicates(
 
 
 def close_fingerprints(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """Edges that connect the values of a one-column table as links within the radius do."""
+    """Edges that connect the values of a one-column table as links within the radius do.
+
+    They are stored at once, because a task that is run again may choose another forest.
+    """
     nodes = store(fingerprints.toDF("node").distinct())
     n_segments = _choose_segments(nodes.count(), radius, tile_size)
     base = _base(n_segments, radius)
@@ -118,7 +121,7 @@ def close_fingerprints(fingerprints: DataFrame, radius: int, tile_size: int) ->
     wanted = lookup(wanted, crowded, on="cell").withColumn("part", F.explode(other_parts))
     pairs = wanted.join(tiles.withColumnRenamed("tile", "other_tile"), ["cell", "part"])
     compare = partial(hamming.link_tiles, radius=radius)
-    return pairs.select("tile", "other_tile").mapInArrow(compare, "node bigint, root bigint")
+    return store(pairs.select("tile", "other_tile").mapInArrow(compare, "node bigint, root bigint"))
 
 
 def _segments(n_segments: int) -> list[tuple[int, int]]:

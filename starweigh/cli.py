@@ -9,8 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
+from types import ModuleType
 
 from starweigh.plans import (
     effects,
@@ -44,11 +45,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
     """The public functions of the job modules that take a session first, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -57,13 +58,13 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="starweigh", description="Profile and predict ratings.")
+def build_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given subcommands, by default all rating jobs."""
+    parser = argparse.ArgumentParser(prog="starweigh", description="Run one job on Spark.")
     parser.add_argument("--show", type=int, default=50, metavar="N", help="result rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="also store the whole result there")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -87,9 +88,11 @@ def _options(parameter: inspect.Parameter) -> dict[str, object]:
     return asdict(default) if is_dataclass(default) else {parameter.name: default}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None
+) -> None:
     """Run one job, and print the head of its result or the folder that it committed."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(available).parse_args(argv))
     job, n_rows, folder = (arguments.pop(name) for name in ("job", "show", "save"))
     for parameter in inspect.signature(job).parameters.values():
         if is_dataclass(parameter.default):

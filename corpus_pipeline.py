@@ -6,14 +6,14 @@ labels and the benchmark. Its result is stored as Parquet and read back for the
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweigh import cli
 from starweigh.llm import decontamination, jobs, packing, simhash, substring_dedup
 from starweigh.llm.tables import read_table
 from starweigh.plans.output import output_folder
+from starweigh.sources.folders import Listing, fingerprint
 from starweigh.storage.scratch import scratch_scope
 from starweigh.storage.versions import VersionedFolder
 
@@ -62,13 +62,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Each stage commits its result to a subfolder of ``output``. A run over the same input files
     that finds some there resumes at the first stage that is missing.
     """
-    tables = [read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")]
-    files = sorted(file for table in tables for file in table.inputFiles())
-    label = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-    root, docs = output_folder(spark, output).path, tables[0]
+    inputs = (f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark"))
+    label = fingerprint(Listing.of(spark, path) for path in inputs)
+    root, docs = output_folder(spark, output).path, read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = VersionedFolder(spark, f"{root}/{name}")
         with scratch_scope(spark):
             done = folder.find(label) or folder.commit({"rows": stage(spark, docs, sf_dir)}, label)
         docs = done.read("rows")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(available={"run": run})

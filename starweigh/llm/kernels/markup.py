@@ -158,12 +158,18 @@ class _Reader:
         return self.nodes
 
     def _spare_wrappers(self) -> None:
-        """What surrounds the main element, or a headline with its paragraphs, is no furniture."""
-        for node in self.nodes:
-            tags = [child.tag for child in node.children]
-            if node.tag == "main" or ("h1" in tags and tags.count("p") > 1):
-                while node:
-                    node.is_furniture, node = False, node.parent
+        """A container around the main element, or a headline and most text, is no furniture."""
+        wrappers = []
+        for mark in (node for node in self.nodes if node.tag in ("main", "h1")):
+            node = mark
+            while node and (not node.is_furniture or node.tag in CONTAINER_TAGS):
+                wrappers += [(node, mark.tag)] * node.is_furniture
+                node = node.parent
+        chars = Counter()
+        for node in reversed(self.nodes) if wrappers else ():
+            chars[node.parent] += chars[node] + node.chars
+        for node, around in wrappers:
+            node.is_furniture &= around != "main" and 2 * chars[node] <= chars[self.nodes[0]]
 
     def _open(self, tag: str, attributes: str) -> None:
         self._end_block()

@@ -159,16 +159,16 @@ def _main_text(nodes: list[Node], template: dict[int, Role]) -> str:
     fixed = {node for node, role in roles.items() if role.is_fixed_text}
     slots = [node for node in nodes if node.text and node not in fixed]
 
-    headlines = [block for block in slots if _is_headline(block)]
+    headlines = [block for block in slots if _is_headline(block, roles)]
     landmarks = [node for node in nodes if node.tag in ("article", "main") and node.chars]
     main = _main_slot(nodes[0], roles, fixed, headlines + landmarks)
     blocks = [
         block
         for block in slots
         if main.opened < block.opened < main.closed
-        and (_is_headline(block) or not (block.is_furniture or _is_menu_item(block)))
+        and (_is_headline(block, roles) or not (block.is_furniture or _is_menu_item(block)))
     ]
-    if blocks and not any(map(_is_headline, blocks)):
+    if blocks and not any(_is_headline(block, roles) for block in blocks):
         blocks[:0] = [block for block in headlines if block.opened < main.opened][-1:]
     return "\n\n".join(block.text for block in blocks)
 
@@ -231,14 +231,18 @@ def _main_slot(root: Node, roles: dict[Node, Role], fixed: set[Node], marks: lis
     return node
 
 
-def _is_headline(block: Node) -> bool:
-    """Whether a block is the text of an h1, outside furniture or in an article's own header."""
+def _is_headline(block: Node, roles: dict[Node, Role]) -> bool:
+    """Whether a block is the text of an h1, outside furniture or in the article's own header.
+
+    A header is the article's if it lies in one, or if its h1 is a slot of the template.
+    """
     heading = block.parent
-    if heading.tag != "h1":
+    if heading.tag != "h1" or not block.is_furniture:
+        return heading.tag == "h1"
+    header, section = heading.parent, heading.parent.parent
+    if section is None or section.is_furniture or header.tag not in ("header", "div"):
         return False
-    section = heading.parent.parent
-    in_article = section is not None and section.tag == "article" and not section.is_furniture
-    return in_article or not block.is_furniture
+    return section.tag == "article" or heading in roles
 
 
 def _is_menu_item(block: Node) -> bool:

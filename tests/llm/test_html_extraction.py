@@ -18,7 +18,7 @@ from tests.llm.samples import collect_checked, documents, prose, with_clashing_c
 
 PAGES = "url string, html string, expected string"
 
-# Each layout, and how it shows one reader's comment. Only the first says what its parts are.
+# Each layout, and how it shows one reader's comment. Most do not say what their parts are.
 LAYOUTS = {
     "named": (
         """<header><h1>Site</h1></header><nav>{menu}</nav><div id="cookie-notice">{fixed}</div>
@@ -34,6 +34,12 @@ LAYOUTS = {
         <div class="q7">{advert}</div><div class="q8"><h3>Your say</h3>{comments}</div></div>""",
         '<div class="q9"><div class="k1">{name}</div><p>{text}</p></div>',
     ),
+    "misnamed": (
+        """<div id="header"><h1>Site</h1>{menu}</div><div class="post"><div class="post-header">
+        <h1>{title}</h1>by the staff</div><div class="post-text">{body}</div></div>
+        <ol class="comment-list">{comments}</ol><div role="contentinfo">{fixed}</div>""",
+        "<li>{name}<p>{text}</p></li>",
+    ),
     "bare": (
         """<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{advert}</div>
         <div>{comments}</div><div>{fixed}</div>""",
@@ -122,6 +128,7 @@ def test_odd_pages(spark):
         ("<p>1 < 2 <span hidden>no</span><button>no</button>holds", "1 < 2 holds"),
         ('<P>See <A HREF="/">this</A>.<p><a href="/">A link</a>', "See this.\n\nA link"),
         ('<form><div class="has-sidebar"><h1>T</h1><p>a<p>b</div></form>', "T\n\na\n\nb"),
+        ('<div class="sidebar-left"><h1>T</h1><div><p>a</div><nav>x</nav></div>', "T\n\na"),
         ("<p>kept<style>never closed", "kept"),
     ],
 )

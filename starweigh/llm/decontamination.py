@@ -48,7 +48,7 @@ def find_contamination(
         candidates = store(_candidates(postings, store(_prefixes(sets, postings))))
         hits = scope.keep(store(_verified(corpus.texts_with(candidates), windows)))
     no_items = F.array().cast(hits.schema["item_ids"].dataType)
-    return corpus.attach(hits).withColumns(
+    return corpus.with_findings(hits).withColumns(
         {
             "n_words": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint"),
             "n_hit": F.coalesce("n_hit", F.lit(0)).cast("bigint"),

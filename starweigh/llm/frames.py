@@ -29,6 +29,11 @@ def store(frame: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLE_FILES, before)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many partitions the frame's session shuffles."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unused_name() -> str:
     """A name for a working column that no caller's column can have."""
     return f"_{uuid.uuid4().hex}"
@@ -48,25 +53,19 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def attach(
-    rows: DataFrame, results: DataFrame, key: Mapping[str, Column], salt: Column | None = None
+    rows: DataFrame, results: DataFrame, key: Mapping[str, Column], salt: Column
 ) -> DataFrame:
     """Left-join a stored table of results to the caller's rows, replacing clashing columns.
 
-    ``key`` gives, for each key column of the results, its value in terms of the rows. If many rows
-    may share a key, ``salt`` is a value that differs among them, and by which they are spread out.
+    ``key`` gives, for each key column of the results, its value in terms of the rows. Where many
+    rows share a key, they are spread out by ``salt``, a value that differs among them.
     """
-    values = [name for name in results.columns if name not in key]
-    if salt is not None:
-        keys = (value.alias(name) for name, value in key.items())
-        wrapped = rows.drop(*values).select(
-            *keys, F.xxhash64(salt).alias("salt"), F.struct("*").alias("row")
-        )
-        return lookup(wrapped, results, on=list(key)).select("row.*", *values)
-    names = {name: unused_name() for name in key}
-    keyed = rows.withColumns({names[name]: value for name, value in key.items()}).drop(*values)
-    renamed = results.withColumnsRenamed(names)
-    table = F.broadcast(renamed) if can_broadcast(results) else renamed
-    return keyed.join(table, list(names.values()), "left").drop(*names.values())
+    values = results.drop(*key).columns
+    keys = (value.alias(name) for name, value in key.items())
+    wrapped = rows.drop(*values).select(
+        *keys, F.xxhash64(salt).alias("salt"), F.struct("*").alias("row")
+    )
+    return lookup(wrapped, results, on=list(key)).select("row.*", *values)
 
 
 class Corpus:
@@ -98,12 +97,22 @@ class Corpus:
 
     def texts_with(self, findings: DataFrame) -> DataFrame:
         """The texts that have a row in a stored table, with the columns of that row."""
-        table = F.broadcast(findings) if can_broadcast(findings) else findings
-        return self.texts().join(table, list(KEY))
+        return self.texts().join(_broadcast_if_small(findings), list(KEY))
+
+    def with_results(self, results: DataFrame) -> DataFrame:
+        """The documents with the columns of a table by key, which replace any of the same name."""
+        names = {name: unused_name() for name in KEY}
+        keyed = self.docs.withColumns({names[name]: value for name, value in self._key.items()})
+        keyed, on = keyed.drop(*results.drop(*KEY).columns), list(names.values())
+        return keyed.join(results.withColumnsRenamed(names), on, "left").drop(*on)
+
+    def with_findings(self, findings: DataFrame) -> DataFrame:
+        """The same for a stored table about some documents only. If it is small, no text moves."""
+        return self.with_results(_broadcast_if_small(findings))
+
 
-    def attach(self, results: DataFrame) -> DataFrame:
-        """The documents with the columns of a stored table that has at most one row per key."""
-        return attach(self.docs, results, self._key)
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if can_broadcast(table) else table
 
 
 def crowded_cells(rows: DataFrame, cell: Sequence[str], size: int) -> DataFrame:

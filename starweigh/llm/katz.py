@@ -115,7 +115,7 @@ class KatzModel:
             from_shards = store(self._ask_shards(corpus.texts()))
             counted = store(self._count_words(corpus.texts()))
             totals = scope.keep(store(self._add_up(from_shards, counted)))
-        return corpus.attach(totals)
+        return corpus.with_findings(totals)
 
     def _ask_shards(self, texts: DataFrame) -> DataFrame:
         shared, discounts, lanes = self._lexicon, self.discounts, dict(self.lanes)

@@ -60,7 +60,7 @@ def scan_licenses(
             (-F.min("match")["col1"]).alias("dice"),
             F.sort_array(F.collect_set("match.license")).alias("licenses"),
         )
-        marked = corpus.attach(scope.keep(store(found)))
+        marked = corpus.with_findings(scope.keep(store(found)))
     return marked.withColumn("licenses", F.coalesce("licenses", F.array()))
 
 

@@ -86,7 +86,7 @@ def near_duplicate_groups(
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
             (first == F.struct(*KEY)).alias("kept"),
         )
-        return corpus.attach(scope.keep(store(results.distinct())))
+        return corpus.with_findings(scope.keep(store(results.distinct())))
 
 
 def drop_near_duplicates(

@@ -53,7 +53,7 @@ def find_repeats(
         by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
         found = by_anchor.mapInArrow(finder.find_spans, repeats.SPAN_SCHEMA)
         spans = scope.keep(store(_merged(found)))
-    return corpus.attach(spans).withColumns(
+    return corpus.with_findings(spans).withColumns(
         {
             "spans": F.coalesce("spans", F.array()),
             "n_removed": F.coalesce("n_removed", F.lit(0)),

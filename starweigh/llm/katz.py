@@ -259,18 +259,21 @@ def _broadcast_lexicon(
     listed = words.where(is_end | (F.col("count") >= least_frequent))
     if not n_tokens:
         listed = small_frame(spark, [(ngrams.END, 0)], "word string, count bigint")
-    order = [("is_end", "descending"), ("count", "descending"), ("word", "ascending")]
-    table = listed.withColumn("is_end", is_end).toArrow().sort_by(order)
-    counts = table["count"].to_numpy()
-    spans = np.ceil(counts * (n_shards / _SHARE_OF_SHARD / max(n_tokens, 1))).astype(np.int64)
-    fields = (table["word"].combine_chunks(), counts, spans.clip(1, n_shards), n_shards)
+    order = [("is_end", "descending"), ("count", "descending"), ("word_id", "ascending")]
+    table = listed.select(_word_hash(), "count", is_end.alias("is_end")).toArrow().sort_by(order)
+    hashes, counts = (table[name].to_numpy() for name in ("word_id", "count"))
+    spans = np.ceil(counts * (n_shards / _SHARE_OF_SHARD / max(n_tokens, 1))).astype(np.int32)
+    fields = (np.sort(hashes), np.argsort(hashes), counts, spans.clip(1, n_shards), n_shards)
     return spark.sparkContext.broadcast(fields)
 
 
+def _word_hash() -> Column:
+    return F.xxhash64("word").bitwiseOR(F.lit(-(2**63))).alias("word_id")
+
+
 def _rare_words(words: DataFrame, least_frequent: int) -> DataFrame:
     """A stored table of (word_id, count) for the words that are not in the lexicon."""
-    word_id = F.xxhash64("word").bitwiseOR(F.lit(-(2**63))).alias("word_id")
-    return store(words.where(F.col("count") < least_frequent).select(word_id, "count"))
+    return store(words.where(F.col("count") < least_frequent).select(_word_hash(), "count"))
 
 
 def _discounted(count: str, discounts: Sequence[float]) -> Column:

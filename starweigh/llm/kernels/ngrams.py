@@ -6,12 +6,12 @@ N-grams are columns of a matrix of word ids, oldest word first. They travel and
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 import zstandard
 
@@ -34,14 +34,8 @@ _HASH_SEED = 42
 _NGRAMS_AT_A_TIME = 2**20
 
 
-def pack(matrix: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, so that unused high bytes are free."""
-    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(len(matrix), -1, 8)
-    return zstandard.compress(planes.transpose(2, 0, 1).tobytes(), 1)
-
-
 def unpack(data: bytes, width: int) -> np.ndarray:
-    """The matrix of ``width`` rows that was packed."""
+    """The matrix of ``width`` rows that a parcel holds."""
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
     matrix = np.empty((planes.shape[1], 8), np.uint8)
     for byte, plane in enumerate(planes):
@@ -52,12 +46,17 @@ def unpack(data: bytes, width: int) -> np.ndarray:
 def parcels(
     matrix: np.ndarray, kind: int, shards: np.ndarray, lanes: np.ndarray | None = None
 ) -> pa.RecordBatch:
-    """One row of ``PARCEL`` for each shard, and lane of it, that some columns belong to."""
+    """One row of ``PARCEL`` for each shard, and lane of it, that some columns belong to.
+
+    The 64-bit integers are compressed byte plane by byte plane, so unused high bytes are free.
+    """
     lanes = np.zeros_like(shards) if lanes is None else lanes
     address = shards * (lanes.max(initial=0) + 1) + lanes
     order = np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(run_starts(address[order]))
-    data = [pack(matrix[:, part]) for part in np.split(order, firsts)[1:]]
+    as_bytes = matrix.take(order, axis=1).view(np.uint8)
+    planes = np.concatenate([as_bytes[:, byte::8] for byte in range(8)])
+    data = [zstandard.compress(part.tobytes(), 1) for part in np.split(planes, firsts, axis=1)[1:]]
     constants = ([value] * len(data) for value in (kind, len(matrix)))
     heads = order[firsts]
     return pa.record_batch([shards[heads], lanes[heads], *constants, data], schema=PARCEL)
@@ -72,16 +71,12 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int],
 
 
 def number_columns(matrix: np.ndarray) -> tuple[np.ndarray, int]:
-    """Give equal columns equal numbers, from 0 in order of appearance, and say how many differ."""
-    numbers, n_distinct = _encode(matrix[0])
-    for row in matrix[1:]:
-        codes, n_codes = _encode(row)
-        numbers, n_distinct = _encode(numbers * n_codes + codes)
-    return numbers, n_distinct
-
+    """Give equal columns equal numbers, from 0 in order of appearance, and say how many differ.
 
-def _encode(values: np.ndarray) -> tuple[np.ndarray, int]:
-    coded = pa.array(values).dictionary_encode()
+    Like words, columns are told apart by a hash of 64 bits.
+    """
+    hashes = reduce(lambda so_far, row: mix(so_far).view(np.int64) ^ row, matrix)
+    coded = pa.array(hashes).dictionary_encode()
     return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
 
 
@@ -130,14 +125,15 @@ def discounted(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
 class Lexicon:
     """The most frequent words with their counts, and the layout of the shards.
 
-    These words have their rank as an id, which compresses well. Any other word has a negative hash
-    as its id, and its count is looked up in the table of all words.
+    Words are told apart by 63-bit hashes, made negative. The frequent ones have their rank as an
+    id instead, which compresses well. The count of any other is found in the table of all words.
 
     The word before last decides an n-gram's shard, so that it lies with the shorter n-grams that
     it backs off to. Those of a frequent word are spread over several shards by their last word.
     """
 
-    words: pa.Array
+    sorted_hashes: np.ndarray
+    ranks_of_hashes: np.ndarray
     counts: np.ndarray
     spans: np.ndarray
     n_shards: int
@@ -146,12 +142,13 @@ class Lexicon:
         """The ids of all words, with an end after each text, and each text's number of them."""
         words, n_words = split_words(texts, lower=True)
         coded = words.dictionary_encode()
-        ranks = pc.index_in(coded.dictionary, self.words)
-        ids = ranks.fill_null(-1).to_numpy().astype(np.int64)
-        rare = coded.dictionary.filter(ranks.is_null()).cast(pa.binary())
-        rare = rare.to_numpy(zero_copy_only=False)
-        hashes = np.array([xxhash.xxh64_intdigest(word, _HASH_SEED) for word in rare], np.uint64)
-        ids[ids < 0] = (hashes | np.uint64(2**63)).view(np.int64)
+        spellings = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = map(xxhash.xxh64_intdigest, spellings, repeat(_HASH_SEED))
+        ids = (np.fromiter(hashes, np.uint64, len(spellings)) | np.uint64(2**63)).view(np.int64)
+        order = np.argsort(ids)
+        places = np.searchsorted(self.sorted_hashes, ids[order]) % len(self.sorted_hashes)
+        is_frequent = self.sorted_hashes[places] == ids[order]
+        ids[order[is_frequent]] = self.ranks_of_hashes[places[is_frequent]]
         return np.insert(ids[coded.indices.to_numpy()], np.cumsum(n_words), END_ID), n_words + 1
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

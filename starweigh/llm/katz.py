@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starweigh.llm.frames import KEY, KEY_SCHEMA, Corpus, spread, store
+from starweigh.llm.frames import KEY, KEY_SCHEMA, Corpus, shuffle_partitions, spread, store
 from starweigh.llm.kernels import ngrams
 from starweigh.llm.kernels.arrays import split_words, text_blocks
 from starweigh.operators.joins import lookup
@@ -115,11 +115,11 @@ class KatzModel:
             from_shards = store(self._ask_shards(corpus.texts()))
             counted = store(self._count_words(corpus.texts()))
             totals = scope.keep(store(self._add_up(from_shards, counted)))
-        return corpus.with_findings(totals)
+        return corpus.with_results(totals)
 
     def _ask_shards(self, texts: DataFrame) -> DataFrame:
         shared, discounts, lanes = self._lexicon, self.discounts, dict(self.lanes)
-        unknown, denominator = self.unknown, self.denominator
+        unknown, denominator, n_buckets = self.unknown, self.denominator, shuffle_partitions(texts)
 
         def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
             lexicon = ngrams.Lexicon(*shared.value)
@@ -129,14 +129,17 @@ class KatzModel:
         def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
             counts = ngrams.Lexicon(*shared.value).counts
             kept = np.where(counts > 0, ngrams.discounted(counts, discounts[0]), unknown)
-            return ngrams.answer_requests(batches, discounts, np.log10(kept / denominator))
+            log_unigrams = np.log10(kept / denominator)
+            return ngrams.answer_requests(batches, discounts, log_unigrams, n_buckets)
 
         busy = small_frame(texts.sparkSession, self.lanes, "shard int, copies int")
         lane = F.explode(F.expr("sequence(0, coalesce(copies, 1) - 1)"))
         served = lookup(self.shards, busy, on="shard").withColumn("lane", lane).drop("copies")
         parcels = served.unionByName(texts.mapInArrow(ask, _PARCEL)).repartition("shard", "lane")
         in_order = parcels.sortWithinPartitions("shard", "lane", "kind", "width")
-        return in_order.mapInArrow(answer, from_arrow_schema(ngrams.TERMS))
+        answers = in_order.mapInArrow(answer, _PARCEL).repartition("shard")
+        terms = from_arrow_schema(ngrams.TERMS)
+        return answers.sortWithinPartitions("shard").mapInArrow(ngrams.collect_answers, terms)
 
     def _count_words(self, texts: DataFrame) -> DataFrame:
         shared = self._lexicon
@@ -155,15 +158,15 @@ class KatzModel:
         asked = from_shards.where("word_id IS NOT NULL").unionByName(in_texts, True)
         found = lookup(asked, _rare_words(self.words, self.least_frequent), on="word_id")
         kept = F.coalesce(_discounted("count", self.discounts[0]), F.lit(self.unknown))
-        is_known = F.col("score").isNull() & F.col("count").isNotNull()
+        is_known = F.col("amount").isNull() & F.col("count").isNotNull()
         terms = (
             found.select(
                 *KEY,
-                (F.col("score") + F.log10(kept / self.denominator)).alias("score"),
+                (F.col("amount") * F.log10(kept / self.denominator)).alias("score"),
                 is_known.cast("bigint").alias("n_known"),
                 F.when(is_known, F.log10(F.col("count") + 1)).alias("log_counts"),
             ),
-            from_shards.where("word_id IS NULL").drop("word_id"),
+            from_shards.where("word_id IS NULL").selectExpr(*KEY, "amount AS score"),
             counted.drop("rare_words").withColumn("copies", F.lit(1)),
         )
         together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), terms)
@@ -204,8 +207,7 @@ def fit_katz(
         n_with_count = dict(words.groupBy("count").agg(F.count("*")).collect())
         n_tokens = sum(count * n for count, n in n_with_count.items())
         least_frequent = _least_count_of_top(n_with_count, frequent_words)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_shards = max(partitions, math.ceil(n_tokens / shard_tokens))
+        n_shards = max(shuffle_partitions(docs), math.ceil(n_tokens / shard_tokens))
         lexicon = _broadcast_lexicon(words, least_frequent, n_tokens, n_shards)
 
         counts = scope.keep(store(_ngram_counts(texts, lexicon, order)))

@@ -19,14 +19,14 @@ from starweigh.llm.kernels.arrays import mix, offsets_of, run_starts, split_word
 
 # The token that ends a text, and that stands before its first word. No word is spelled like it.
 END, END_ID = "", 0
-# What a parcel holds: n-grams with counts, contexts with totals and weights, or tokens to score.
-COUNTS, WEIGHTS, REQUESTS = range(3)
+# What a parcel holds: counted n-grams, weighted contexts, tokens to score, or parts of scores.
+COUNTS, WEIGHTS, REQUESTS, ANSWERS = range(4)
 
 PARCEL = pa.schema(
     [(name, pa.int32()) for name in ("shard", "lane", "kind", "width")] + [("data", pa.binary())]
 )
 TERMS = pa.schema(
-    [(name, pa.int64()) for name in ("id", "tie", "word_id")] + [("score", pa.float64())]
+    [(name, pa.int64()) for name in ("id", "tie", "word_id")] + [("amount", pa.float64())]
 )
 
 _HASH_SEED = 42
@@ -298,11 +298,23 @@ def answer_requests(
     batches: Iterable[pa.RecordBatch],
     discounts: Sequence[Sequence[float]],
     log_unigrams: np.ndarray,
+    n_buckets: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Rows of ``TERMS`` for parcels that are sorted by shard, lane, kind and width.
+    """Score the requests among parcels that are sorted by shard, lane, kind and width.
 
-    A row holds either part of a document's score, or a rare word whose term is still to add.
+    The answers are added up by document, and sent on to buckets of documents.
     """
+    for answers in _gathered(_answers(batches, discounts, log_unigrams)):
+        keys, amounts = sum_by(answers[:-1], answers[-1].view(np.float64))
+        buckets = _hashed(keys[0] ^ keys[1]) % n_buckets
+        yield parcels(np.vstack([keys, amounts.view(np.int64)]), ANSWERS, buckets)
+
+
+def _answers(
+    batches: Iterable[pa.RecordBatch],
+    discounts: Sequence[Sequence[float]],
+    log_unigrams: np.ndarray,
+) -> Iterator[np.ndarray]:
     for _, arrived in groupby(opened(batches), itemgetter(0)):
         model = ShardModel({}, discounts, log_unigrams)
         for (kind, width), alike in groupby(arrived, lambda parcel: (parcel[1], len(parcel[2]))):
@@ -313,10 +325,21 @@ def answer_requests(
             for requests in _gathered(matrices):
                 scores, pending = model.log_probabilities(requests[2:])
                 firsts = np.flatnonzero(run_starts(requests[0], requests[1]))
-                sums = np.add.reduceat(scores, firsts)
-                yield pa.record_batch([*requests[:2, firsts], pa.nulls(len(sums)), sums], TERMS)
-                rare = requests[[0, 1, -1]][:, pending]
-                yield pa.record_batch([*rare, np.zeros(rare.shape[1])], TERMS)
+                sums = np.add.reduceat(scores, firsts).view(np.int64)
+                yield np.vstack([requests[:2, firsts], np.zeros_like(sums), sums])
+                rare = requests[:, pending][[0, 1, -1]]
+                yield np.vstack([rare, np.ones(rare.shape[1]).view(np.int64)])
+
+
+def collect_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``TERMS`` for parcels of answers.
+
+    Without a ``word_id`` the amount is part of the document's score. With one, it is how often
+    the unigram term of that rare word is still to be added.
+    """
+    for answers in _gathered(matrix for *_, matrix in opened(batches)):
+        (*key, word_ids), amounts = sum_by(answers[:-1], answers[-1].view(np.float64))
+        yield pa.record_batch([*key, pa.array(word_ids, mask=word_ids == 0), amounts], TERMS)
 
 
 def count_words(block: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:

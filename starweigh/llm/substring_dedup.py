@@ -17,14 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweigh.llm.frames import KEY, Corpus, spread, store
+from starweigh.llm.frames import KEY, Corpus, shuffle_partitions, spread, store
 from starweigh.llm.kernels import repeats
 from starweigh.operators.joins import lookup
 from starweigh.storage.scratch import release, scratch_scope
 
 MIN_BYTES = 100
-# An anchor that occurs more often than this is spread over many tasks.
-HOT_ANCHOR = 4096
+# An anchor is spread over many tasks if it occurs more often than one task should hold,
+# or often enough to fill a quarter of a shuffle partition.
+HOT_ANCHOR = 2**15
+_SHARE_OF_PARTITION = 1 / 4
+# Spreading multiplies an anchor's bytes, which never pays for fewer occurrences than this.
+_NEVER_HOT = 1024
 
 # Longer anchors repeat less often by chance, but more of them are needed.
 _ANCHOR_SHARE = 0.4
@@ -48,7 +52,8 @@ def find_repeats(
     corpus = Corpus(docs)
     with scratch_scope(docs.sparkSession) as scope:
         shared = _shared_anchors(corpus.texts(), finder, hot_anchor)
-        texts = corpus.texts().join(shared, list(KEY))
+        # In a fixed order, so that a task that is run again settles the same repeats itself.
+        texts = corpus.texts().join(shared, list(KEY)).sortWithinPartitions(*KEY)
         pieces = texts.mapInArrow(finder.send_pieces, repeats.PIECE_SCHEMA)
         by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
         found = by_anchor.mapInArrow(finder.find_spans, repeats.SPAN_SCHEMA)
@@ -78,6 +83,8 @@ def _shared_anchors(texts: DataFrame, finder: repeats.RepeatFinder, hot_anchor:
     anchors = spread(listed, *KEY).select(*KEY, F.inline("anchors"))
     totals = anchors.groupBy("anchor").agg(F.sum("times").alias("total"))
     repeated = store(totals.where("total > 1"))
+    per_partition = (repeated.agg(F.sum("total")).first()[0] or 0) / shuffle_partitions(texts)
+    hot_anchor = min(hot_anchor, max(per_partition * _SHARE_OF_PARTITION, _NEVER_HOT))
     found = lookup(anchors.drop("times"), repeated, on="anchor").where("total > 1")
     shared = found.groupBy(*KEY).agg(
         F.collect_set("anchor").alias("shared"),

@@ -24,7 +24,7 @@ from starweigh.llm.substring_dedup import find_repeats
 from starweigh.llm.tables import in_fold, read_table
 from starweigh.plans.output import output_folder
 
-# This tokenizer drops white space, so it can be applied word by word.
+# This tokenizer folds case and splits at white space and punctuation, so it can go word by word.
 TOKENIZER_FILE = "word_bpe_49k.json"
 N_SHARDS = 40
 # Which fold, of how many, each model is not shown.

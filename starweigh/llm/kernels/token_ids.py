@@ -1,21 +1,33 @@
 """Turning texts into token ids, stored as little-endian unsigned 32-bit integers."""
 
-from itertools import chain
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starweigh.llm.kernels.arrays import binary_array, block_slices, offsets_of, split_words
+from starweigh.llm.kernels.arrays import (
+    binary_array,
+    block_slices,
+    byte_lengths,
+    flat_bytes,
+    offsets_of,
+    split_words,
+)
 
 ID_BYTES = 4
 
-_IDS = pa.list_(pa.uint32())
-_BLOCK_BYTES = 8 * 2**20
-_BYTES_PER_CALL = 2**16
-# The memory of words starts afresh when it outgrows this.
-_REMEMBERED_BYTES = 64 * 2**20
+_BLOCK_BYTES = 2 * 2**20
+_WORDS_PER_CALL = 128
+# Words that come after these many are tokenized each time. The common ones are met long before.
+_MAX_REMEMBERED = 600_000
+# A word of Latin, Greek or Cyrillic letters and closing punctuation is looked up as these two
+# parts, in lower case. So "The", "the" and "the," are tokenized only once. The dotted capital I is
+# left out, because its lower case ends in a mark that would merge with the punctuation.
+_PUNCTUATION = '!"#$%&)*,.:;?'
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ωА-я]+[{_PUNCTUATION}]*$"
 
 
 class Encoder:
@@ -25,41 +37,63 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._remembered: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def encode(self, texts: pa.Array, end_id: int, by_word: bool) -> pa.Array:
-        """The ids of each text, followed by ``end_id``."""
-        encoded = [pa.array([], pa.binary())]
+    def encode(self, texts: pa.Array, end_id: int, by_word: bool) -> Iterator[pa.Array]:
+        """The ids of each text, followed by ``end_id``, for one block of texts after the other."""
         for rows in block_slices(texts, _BLOCK_BYTES):
             if by_word:
                 words, counts = split_words(texts[rows], lower=False)
-                lists = self._recall(words)
+                data, offsets = flat_bytes(self._of_words(words))
+                offsets = offsets[offsets_of(counts)]
             else:
-                lists = self._tokenize(texts[rows].fill_null(""))
-                counts = np.ones(len(lists), np.int64)
-            offsets = offsets_of(pc.list_value_length(lists).to_numpy())[offsets_of(counts)]
-            ids = np.insert(lists.flatten().to_numpy(), offsets[1:], end_id).astype("<u4")
-            encoded.append(binary_array(ids, (offsets + np.arange(len(offsets))) * ID_BYTES))
-        return pa.concat_arrays(encoded)
+                whole = [self._ids(text.as_py() or "").tobytes() for text in texts[rows]]
+                data, offsets = flat_bytes(pa.array(whole, pa.binary()))
+            ids = np.insert(data.view("<u4"), offsets[1:] // ID_BYTES, end_id)
+            yield binary_array(ids, offsets + ID_BYTES * np.arange(len(offsets)))
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+    def _of_words(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
-        found = pc.index_in(coded.dictionary, self._words)
-        new_words = coded.dictionary.filter(found.is_null())
-        places = found.fill_null(-1).to_numpy().copy()
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
-        return self._ids.take(places).take(coded.indices)
+        is_plain = pc.match_substring_regex(coded.dictionary, _PLAIN_WORD)
+        folded = pc.if_else(is_plain, pc.ascii_lower(coded.dictionary), coded.dictionary)
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(folded, _PUNCTUATION), folded)
+        data, offsets = flat_bytes(folded)
+        cuts = np.repeat(offsets, 2)[:-1]
+        cuts[1::2] += byte_lengths(stems)
+        parts = binary_array(data, cuts).dictionary_encode()
+        known = self._recall(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, offsets = flat_bytes(pa.array(known, pa.binary()).take(parts.indices))
+        return binary_array(ids, offsets[::2]).take(coded.indices)
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            for rows in block_slices(texts, _BYTES_PER_CALL)
-        )
-        return pa.array((encoding.ids for encoding in encodings), _IDS, size=len(texts))
+    def _recall(self, parts: list[bytes]) -> list[bytes]:
+        found = list(map(self._remembered.get, parts))
+        missing = (at for at, ids in enumerate(found) if ids is None)
+        new = {at: parts[at].decode(errors="replace") for at in missing}
+        simple = [at for at, word in new.items() if word.isalpha()]
+        for first in range(0, len(simple), _WORDS_PER_CALL):
+            places = simple[first : first + _WORDS_PER_CALL]
+            for at, ids in zip(places, self._together([new[at] for at in places]), strict=True):
+                found[at] = ids
+        for at, word in new.items():
+            if found[at] is None:
+                found[at] = self._ids(word).tobytes()
+        if len(self._remembered) < _MAX_REMEMBERED:
+            self._remembered.update((parts[at], found[at]) for at in new)
+        return found
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """The ids of several words from one call, if its word ends show where to part them."""
+        ids = self._ids(" ".join(words))
+        ends = ID_BYTES * (np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(ends) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        data = ids.tobytes()
+        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]

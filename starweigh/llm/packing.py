@@ -7,6 +7,7 @@ are binary values of little-endian unsigned 32-bit integers, as training loaders
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +32,19 @@ def tokenize(
     Args:
         tokenizer_json: The definition of a tokenizer, as the ``tokenizers`` library saves it.
         by_word: Tokenize each distinct word once per worker, which is several times faster. The
-            ids are the same only if the tokenizer drops white space and merges nothing across it.
+            ids are the same only if the tokenizer folds case, drops white space, and merges
+            nothing across white space or between letters and punctuation.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer_json})
 
     @F.arrow_udf("binary")
-    def token_ids(texts: pa.Array) -> pa.Array:
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A worker keeps a broadcast value between tasks, and with it the words it has met.
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"])
-        return state["encoder"].encode(texts, end_id, by_word)
+        for texts in batches:
+            yield from state["encoder"].encode(texts, end_id, by_word)
 
     return spread(docs, "doc_id").withColumn("token_ids", token_ids("text"))
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -20,6 +20,7 @@ from tests.compare import assert_same_rows
 from tests.llm.samples import collect_checked, documents, odd_rows, prose, with_clashing_columns
 
 PIECES = "doc_id bigint, start bigint, length bigint"
+SPELLED_OUT = ("<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "The", " Straße", ",", "?!", "</w>")
 
 
 @pytest.fixture(scope="module")
@@ -64,15 +65,17 @@ def test_every_item_lies_in_one_window_that_fits(sizes):
 
 
 def test_words_one_by_one_give_the_ids_of_the_whole_text(definition, encode, monkeypatch):
-    monkeypatch.setattr(token_ids, "_REMEMBERED_BYTES", 2000)
+    monkeypatch.setattr(token_ids, "_MAX_REMEMBERED", 200)
     encoder = token_ids.Encoder(definition)
-    tricky = st.lists(st.sampled_from([*" \n ́eΣİ's1.", "<|endoftext|>"])).map("".join)
+    tricky = st.lists(st.sampled_from([*" \n ́eΣİ's1.", *SPELLED_OUT])).map("".join)
 
-    @settings(deadline=None)
+    @settings(deadline=None, max_examples=1000)
     @given(st.lists(st.none() | st.text() | tricky, max_size=5), st.booleans())
+    @example([" ".join(f"A{chr(code)}. {chr(code)}b," for code in range(0x500))], True)
     def check(texts, by_word):
-        found = encoder.encode(pa.array(texts, pa.string()), 2, by_word)
-        assert found.to_pylist() == [encode(text).tobytes() for text in texts]
+        blocks = encoder.encode(pa.array(texts, pa.string()), 2, by_word)
+        found = [ids for block in blocks for ids in block.to_pylist()]
+        assert found == [encode(text).tobytes() for text in texts]
 
     check()
 

@@ -19,7 +19,7 @@ from starweigh.functions.columns import sql_double
 from starweigh.functions.dates import nearest_day
 from starweigh.operators.joins import lookup, narrow
 from starweigh.session import small_frame
-from starweigh.storage.scratch import materialize
+from starweigh.storage.scratch import is_small, materialize
 from starweigh.storage.versions import Version, VersionedFolder
 
 DEFAULT_PENALTY = 5.0
@@ -152,7 +152,7 @@ def fit_effects(
 ) -> EffectsModel:
     """Fit the terms in order, with partially aggregated passes over the ratings.
 
-    Movies and users take a pass each. The terms after them have few groups, and share one.
+    Movies and users take a pass each. In a large table the terms after them share one.
 
     Args:
         ratings: Complete rating rows.
@@ -164,7 +164,7 @@ def fit_effects(
         raise ValueError(f"The penalty must not be negative: {penalty}")
     source = rows = training_columns(ratings, terms).withColumnRenamed("rating", "remainder")
     effects: dict[Term, DataFrame] = {}
-    coarse, n_ratings = coarse_terms(terms), 0
+    coarse, n_ratings = coarse_terms(terms, source), 0
     # How many ratings a row stands for: one, until rows with equal coarse keys are merged.
     weight = "1"
     for term in terms:
@@ -195,8 +195,13 @@ def fit_effects(
     return EffectsModel(mu, n_ratings, penalty, effects)
 
 
-def coarse_terms(terms: Sequence[Term]) -> Sequence[Term]:
-    """The terms that come after movies and users, and whose groups do not grow with the log."""
+def coarse_terms(terms: Sequence[Term], ratings: DataFrame) -> Sequence[Term]:
+    """The terms after movies and users, whose few groups can be summed in one shared pass.
+
+    That saves shuffling the ratings again. A small table is not shuffled, and gains nothing.
+    """
+    if is_small(ratings):
+        return ()
     n_fine = max((at + 1 for at, term in enumerate(terms) if term in (MOVIE, USER)), default=1)
     return terms[n_fine:]
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -122,6 +123,19 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores, _content_hash(rows, rows)) if is_small(rows) else rows
 
 
+@contextmanager
+def kept_at_hand(rows: DataFrame) -> Iterator[DataFrame]:
+    """For several passes over a table: a small one waits in memory on all cores meanwhile."""
+    if not is_small(rows):
+        yield rows
+        return
+    cached = on_all_cores(rows).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

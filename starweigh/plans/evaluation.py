@@ -10,7 +10,7 @@ from starweigh.models import diagnostics, experiments, tuning
 from starweigh.models.effects import fit_effects
 from starweigh.models.intervals import RangedModel, fit_ranges
 from starweigh.models.replay import replay_effects
-from starweigh.operators.joins import lookup
+from starweigh.operators.joins import kept_at_hand, lookup
 from starweigh.plans.output import output_folder
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
@@ -31,7 +31,8 @@ def rmse_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error at each of the 41 penalties, with the best one marked."""
     site = Site(spark, data_dir)
-    errors = tuning.sweep(site.ratings(), site.probe(), site.genres())
+    with kept_at_hand(site.ratings()) as ratings:
+        errors = tuning.sweep(ratings, site.probe(), site.genres())
     best = tuning.best_setting(errors)
     rows = [(penalty, rmse, penalty == best) for penalty, rmse in errors.items()]
     return small_frame(spark, rows, "lam double, rmse double, is_best boolean")

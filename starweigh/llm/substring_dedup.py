@@ -23,12 +23,14 @@ from starweigh.operators.joins import lookup
 from starweigh.storage.scratch import release, scratch_scope
 
 MIN_BYTES = 100
-# An anchor is spread over many tasks if it occurs more often than one task should hold,
-# or often enough to fill a quarter of a shuffle partition.
+# An anchor is spread over many tasks if more documents have it than one task should hold,
+# or enough of them to stand out in a shuffle partition.
 HOT_ANCHOR = 2**15
-_SHARE_OF_PARTITION = 1 / 4
-# Spreading multiplies an anchor's bytes, which never pays for fewer occurrences than this.
+_SHARE_OF_PARTITION = 1 / 16
+# Spreading multiplies an anchor's bytes, which never pays for fewer documents than this.
 _NEVER_HOT = 1024
+# Hot anchors are spotted on a sample in which one is expected so often. It only steers the rows.
+_TIMES_IN_SAMPLE = 16
 
 # Longer anchors repeat less often by chance, but more of them are needed.
 _ANCHOR_SHARE = 0.4
@@ -78,23 +80,36 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def _shared_anchors(texts: DataFrame, finder: repeats.RepeatFinder, hot_anchor: int) -> DataFrame:
-    """For each document that has any, its ``shared`` anchors and the ``hot`` ones among them."""
+    """For each document that has any, its ``shared`` anchors and the ``hot`` ones among them.
+
+    Hot anchors are known to be shared. The others are shuffled once, to be counted.
+    """
     listed = store(texts.mapInArrow(finder.list_anchors, repeats.ANCHOR_SCHEMA))
     anchors = spread(listed, *KEY).select(*KEY, F.inline("anchors"))
-    totals = anchors.groupBy("anchor").agg(F.sum("times").alias("total"))
-    repeated = store(totals.where("total > 1"))
-    per_partition = (repeated.agg(F.sum("total")).first()[0] or 0) / shuffle_partitions(texts)
-    hot_anchor = min(hot_anchor, max(per_partition * _SHARE_OF_PARTITION, _NEVER_HOT))
-    found = lookup(anchors.drop("times"), repeated, on="anchor").where("total > 1")
+    marked = lookup(anchors, _hot_anchors(listed, hot_anchor), on="anchor")
+    total = F.sum("times").over(Window.partitionBy("anchor"))
+    counted = marked.where("is_hot IS NULL").withColumn("times", total)
+    found = counted.where("times > 1").union(marked.where("is_hot"))
     shared = found.groupBy(*KEY).agg(
         F.collect_set("anchor").alias("shared"),
-        F.collect_set(F.when(F.col("total") > hot_anchor, F.col("anchor"))).alias("hot"),
+        F.collect_set(F.when(F.col("is_hot"), F.col("anchor"))).alias("hot"),
     )
     shared = store(shared)
-    release(listed, repeated)
+    release(listed)
     return shared
 
 
+def _hot_anchors(listed: DataFrame, hot_anchor: int) -> DataFrame:
+    """A stored (anchor, is_hot). Each has been seen in several rows, so it certainly repeats."""
+    n_anchors = listed.agg(F.sum(F.size("anchors.times"))).first()[0] or 0
+    stands_out = n_anchors / shuffle_partitions(listed) * _SHARE_OF_PARTITION
+    limit = min(hot_anchor, max(stands_out, _NEVER_HOT))
+    sample = listed.sample(min(1.0, _TIMES_IN_SAMPLE / limit), seed=0)
+    counts = sample.select(F.inline("anchors")).groupBy("anchor").count()
+    hot = counts.where(F.col("count") >= _TIMES_IN_SAMPLE)
+    return store(hot.selectExpr("anchor", "true AS is_hot"))
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """One row per document, in which the spans that touch or overlap have become one."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")

@@ -1,8 +1,8 @@
 """Deep-shallow suffix sorting (Manzini and Ferragina 2004).
 
-Multikey quicksort (Bentley and Sedgewick 1997) orders the suffixes down to a shallow depth, with
-all open groups partitioned at once. The groups that are still tied there share long prefixes,
-which quicksort would read over and over. Blind tries order those instead.
+The suffixes come in buckets. Multikey quicksort (Bentley and Sedgewick 1997) orders each down to a
+shallow depth, with all open groups partitioned at once. The groups that are still tied there share
+long prefixes, which quicksort would read over and over. Blind tries order those instead.
 """
 
 import numpy as np
@@ -25,21 +25,27 @@ def words_at_every_byte(text: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(
-    text: np.ndarray, starts: np.ndarray, ends: np.ndarray, shallow_depth: int = SHALLOW_DEPTH
+    text: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    buckets: np.ndarray,
+    shallow_depth: int = SHALLOW_DEPTH,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes that begin at ``starts`` and stop at ``ends``.
+    """Sort the suffixes that begin at ``starts`` and stop at ``ends``, bucket by bucket.
 
     Returns their order, and for each place in it the longest common prefix with the place before.
+    That is -1 for the first place of a bucket.
     """
     words = words_at_every_byte(text)
-    order, tied = _multikey_quicksort(words, starts, ends, shallow_depth)
+    order, tied = _multikey_quicksort(words, starts, ends, buckets, shallow_depth)
     data = text.tobytes()
     firsts, lasts, members = starts[order].tolist(), ends[order].tolist(), order.tolist()
     for low, high in tied:
         suffixes = [data[firsts[place] : lasts[place]] for place in range(low, high)]
         members[low:high] = _blind_sort(suffixes, members[low:high])
     order = np.array(members, np.int64)
-    return order, _common_prefixes(words, starts[order], ends[order])
+    common = _common_prefixes(words, starts[order], ends[order])
+    return order, np.where(run_starts(buckets[order]), -1, common)
 
 
 def _symbols(words: np.ndarray, positions: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -48,12 +54,11 @@ def _symbols(words: np.ndarray, positions: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _multikey_quicksort(
-    words: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_depth: int
+    words: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: np.ndarray, max_depth: int
 ) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """The order down to the depth, and the ranges of it that are still tied."""
-    order = np.arange(len(starts))
-    places, depths, opens_group = order.copy(), np.zeros_like(order), order == 0
-    tied = []
+    order, places = np.argsort(buckets), np.arange(len(starts))
+    depths, opens_group, tied = np.zeros_like(order), run_starts(buckets[order]), []
     while len(places):
         members = order[places]
         symbols = _symbols(words, starts[members] + depths, ends[members])

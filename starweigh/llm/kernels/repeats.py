@@ -4,8 +4,8 @@ A *window* is a string of that length. Its *anchor* is the one of its shorter su
 the smallest hash (Schleimer, Wilkerson and Aiken 2003), so equal windows have equal anchors at the
 same distance from their start. A *piece* is a run of neighbouring windows with one anchor.
 
-Only the suffixes that start at an anchor are sorted, once forwards and once in the reversed text.
-Two windows are equal exactly when both common prefixes are long enough.
+Only the suffixes that start at an anchor are sorted, in one bucket per anchor: once forwards, and
+once in the reversed text. Two windows are equal exactly when both common prefixes are long enough.
 """
 
 from collections.abc import Iterable, Iterator
@@ -209,9 +209,9 @@ class RepeatFinder:
         rows, text, n = pieces.rows, pieces.text, len(pieces.rows)
         leads, n_windows = np.ascontiguousarray(rows["lead"]), rows["n_windows"]
         anchors, ends = pieces.origins + leads, pieces.origins + n_windows + self.window - 1
-        ahead, ahead_common = suffix_array(text, anchors, ends)
+        ahead, ahead_common = suffix_array(text, anchors, ends, rows["anchor"])
         behind, behind_common = suffix_array(
-            text[::-1], len(text) - anchors - self.anchor, len(text) - pieces.origins
+            text[::-1], len(text) - anchors, len(text) - pieces.origins, rows["anchor"]
         )
         ahead_rank, behind_rank = np.argsort(ahead), np.argsort(behind)
         place = np.cumsum(run_starts(rows["id"], rows["tie"], rows["start"] + leads))
@@ -222,7 +222,7 @@ class RepeatFinder:
         for lead in range(n_leads):
             owners = np.flatnonzero((least_leads <= lead) & (lead <= leads))
             same_ahead = np.cumsum(ahead_common < self.window - lead)[ahead_rank[owners]]
-            same_behind = np.cumsum(behind_common < lead + self.anchor)[behind_rank[owners]]
+            same_behind = np.cumsum(behind_common < lead)[behind_rank[owners]]
             kinds = same_ahead * (n + 1) + same_behind
             kinds, owners = np.divmod(np.sort(kinds * n + owners), max(n, 1))
             opens = run_starts(kinds)

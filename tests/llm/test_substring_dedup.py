@@ -64,11 +64,12 @@ def test_deep_shallow_sorting_orders_suffixes(data, shallow_depth):
     bounds = st.tuples(*[st.integers(0, len(text))] * 2).map(sorted)
     spans = [(at, len(text)) for at in range(len(text))] + data.draw(st.lists(bounds))
     starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
-    order, common = suffix_array(np.frombuffer(text, np.uint8), starts, ends, shallow_depth)
-    suffixes = [text[starts[place] : ends[place]] for place in order]
+    buckets, content = starts % data.draw(st.integers(1, 3)), np.frombuffer(text, np.uint8)
+    order, common = suffix_array(content, starts, ends, buckets, shallow_depth)
+    suffixes = [bytes([buckets[place]]) + text[starts[place] : ends[place]] for place in order]
     assert sorted(order) == list(range(len(spans))) and suffixes == sorted(suffixes)
     neighbours = zip([b"", *suffixes], suffixes)
-    assert common.tolist() == [len(os.path.commonprefix(pair)) for pair in neighbours]
+    assert common.tolist() == [len(os.path.commonprefix(pair)) - 1 for pair in neighbours]
 
 
 @settings(deadline=None, max_examples=150)

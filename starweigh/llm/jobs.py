@@ -39,11 +39,9 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.cut(tokenized).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
-def quality_classifier(
-    spark: SparkSession, docs: DataFrame, data_dir: str
-) -> CompressionClassifier:
+def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
     """A classifier fitted on the folder's labels for these documents, bar the held-out third."""
-    labels = read_table(spark, data_dir, "labels")
+    labels = read_table(docs.sparkSession, data_dir, "labels")
     return fit_classifier(docs, labels.where(~in_fold(*QUALITY_HOLD_OUT)))
 
 
@@ -60,7 +58,7 @@ def pack_documents(
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, and whether its label was unseen."""
     docs = read_table(spark, data_dir, "documents")
-    scored = quality_classifier(spark, docs, data_dir).score(docs)
+    scored = quality_classifier(docs, data_dir).score(docs)
     held_out = in_fold(*QUALITY_HOLD_OUT).alias("held_out")
     return scored.select("doc_id", held_out, "score", "predicted")
 

@@ -90,5 +90,5 @@ def test_held_out_labels_are_never_learned(spark, small_site, tmp_path):
     labels, docs = (read_table(spark, small_site, name) for name in ("labels", "documents"))
     flipped = labels.quality.bitwiseXOR(in_fold(*jobs.QUALITY_HOLD_OUT).cast("int"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    fitted = (jobs.quality_classifier(spark, docs, folder) for folder in (small_site, tmp_path))
+    fitted = (jobs.quality_classifier(docs, folder) for folder in (small_site, tmp_path))
     assert len(set(fitted)) == 1

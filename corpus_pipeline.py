@@ -20,7 +20,7 @@ from starweigh.storage.versions import VersionedFolder
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects. A null text counts as empty."""
-    return jobs.quality_classifier(spark, docs, sf_dir).keep_good(docs)
+    return jobs.quality_classifier(docs, sf_dir).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

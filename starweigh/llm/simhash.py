@@ -69,35 +69,41 @@ def near_duplicate_groups(
     """
     corpus = Corpus(docs)
     with scratch_scope(docs.sparkSession) as scope:
-        hashed = fingerprint("text", shingle_words).alias("node")
-        prints = store(corpus.texts().select(*KEY, hashed))
-        roots = find_roots(close_fingerprints(prints.select("node"), radius, tile_size))
-        rooted = lookup(prints, roots, on="node", reused=True)
-        rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-        groups = rooted.groupBy("root").agg(
-            F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("group_size")
-        )
-        shared = store(groups.where("group_size > 1"))
-        first = F.coalesce("first", F.struct(*KEY))
-        results = lookup(rooted, shared, on="root").select(
-            *KEY,
-            F.col("node").alias("fingerprint"),
-            corpus.doc_id(first).alias("component_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-            (first == F.struct(*KEY)).alias("kept"),
-        )
-        return corpus.with_findings(scope.keep(store(results.distinct())))
+        members = _members(corpus, shingle_words, radius, tile_size)
+        return corpus.with_results(scope.keep(store(members.distinct())))
 
 
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """Exactly one row of each group, with its columns unchanged."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    groups = near_duplicate_groups(wrapped, shingle_words=shingle_words, radius=radius)
-    alone = groups.where("group_size = 1")
-    chosen = groups.where("group_size > 1 AND kept").dropDuplicates(["fingerprint"])
-    return alone.unionByName(chosen).select("row.*")
+    corpus = Corpus(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    with scratch_scope(docs.sparkSession) as scope:
+        members = _members(corpus, shingle_words, radius, TILE_SIZE).where("group_size > 1")
+        # A kept document is listed only if its own row is repeated.
+        surplus = members.groupBy(*KEY, "kept").count().where("NOT kept OR count > 1")
+        marked = corpus.with_findings(scope.keep(store(surplus.drop("count"))))
+    repeated = marked.where("kept").dropDuplicates(["doc_id", "text"])
+    return marked.where("kept IS NULL").unionByName(repeated).select("row.*")
+
+
+def _members(corpus: Corpus, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
+    """The key of every row, with the columns of ``near_duplicate_groups``."""
+    prints = store(corpus.texts().select(*KEY, fingerprint("text", shingle_words).alias("node")))
+    roots = find_roots(close_fingerprints(prints.select("node"), radius, tile_size))
+    rooted = lookup(prints, roots, on="node", reused=True)
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    groups = rooted.groupBy("root").agg(
+        F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("group_size")
+    )
+    first = F.coalesce("first", F.struct(*KEY))
+    return lookup(rooted, store(groups.where("group_size > 1")), on="root").select(
+        *KEY,
+        F.col("node").alias("fingerprint"),
+        corpus.doc_id(first).alias("component_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (first == F.struct(*KEY)).alias("kept"),
+    )
 
 
 def close_fingerprints(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:

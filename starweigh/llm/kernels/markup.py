@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A name such as "has-sidebar" describes the layout, and is no sidebar itself.
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
+# As in a browser, elements nested deeper than this become siblings. No text is lost by that.
+_MAX_DEPTH = 256
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
@@ -112,7 +114,7 @@ class _Reader:
     def __init__(self) -> None:
         self.top = Node("body", 0, None, 0, 0)
         self.nodes = [self.top]
-        self.clock = 0
+        self.clock, self.depth = 0, 0
         self.open_tags, self.unnamed = Counter(), Counter()
         self.runs, self.link_chars = [], 0
         self.in_link, self.after_break, self.muted_by = False, False, []
@@ -175,6 +177,8 @@ class _Reader:
         self._end_block()
         while self.top.tag in _CLOSED_BY_ANY_BLOCK or self.top.tag in _IMPLIED_ENDS.get(tag, ()):
             self._close()
+        if self.depth == _MAX_DEPTH:
+            self._close()
         names, is_furniture = _describe(attributes)
         if not names and tag in CONTAINER_TAGS:
             # Containers without a name have only their place among their siblings as a role.
@@ -183,6 +187,7 @@ class _Reader:
         self.top = self._add(tag, f"<{tag} {names}>")
         self.top.is_furniture = is_furniture or tag in _FURNITURE_TAGS
         self.open_tags[tag] += 1
+        self.depth += 1
 
     def _close(self) -> Node:
         self._end_block()
@@ -191,6 +196,7 @@ class _Reader:
         closed, self.top = self.top, self.top.parent
         closed.closed = self.clock
         self.open_tags[closed.tag] -= 1
+        self.depth -= 1
         return closed
 
     def _end_block(self) -> None:

@@ -12,7 +12,6 @@ from starweigh.operators.joins import can_broadcast, lookup
 from starweigh.storage.scratch import is_small, materialize
 
 KEY = ("id", "tie")
-KEY_SCHEMA = "id bigint, tie bigint"
 
 _LAST_ID = 2**63 - 1
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

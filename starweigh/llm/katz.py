@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starweigh.llm.frames import KEY, KEY_SCHEMA, Corpus, shuffle_partitions, spread, store
+from starweigh.llm.frames import KEY, Corpus, shuffle_partitions, spread, store
 from starweigh.llm.kernels import ngrams
 from starweigh.llm.kernels.arrays import split_words, text_blocks
 from starweigh.operators.joins import lookup
@@ -37,10 +37,14 @@ ORDER = 2
 # Counts above this are taken as reliable, and are not discounted.
 MAX_DISCOUNTED = 5
 SHARD_TOKENS = 2**20
-# At most so many words are broadcast. This changes how the others are looked up, not any score.
+# At most so many words get short ids and are broadcast. They are picked on a share of the texts,
+# which decides how words are stored and where they go, but enters no count and no score.
 FREQUENT_WORDS = 2**19
+_LAYOUT_SAMPLE = 1 / 8
 
 _BLOCK_BYTES = 4 * 2**20
+_TABLES = ("words", "frequent", "shards")
+_WORD_COUNTS = "word_id bigint, count bigint"
 _PARCEL = from_arrow_schema(ngrams.PARCEL)
 # A frequent word fills at most this share of any one shard.
 _SHARE_OF_SHARD = 1 / 8
@@ -69,7 +73,8 @@ class KatzModel:
     """The stored tables of a fitted model, and the few numbers that go with them.
 
     Attributes:
-        words: (word, count) for every distinct token of the training texts.
+        words: (word_id, count) for every distinct token of the training texts.
+        frequent: (word_id, hash, span, count) for the words of the ``Lexicon``.
         shards: Parcels of n-gram counts and of backoff weights.
         discounts: Those of ``good_turing_discounts``, for each order from 1 up.
         denominator: What discounted word counts are divided by.
@@ -78,29 +83,29 @@ class KatzModel:
     """
 
     words: DataFrame
+    frequent: DataFrame
     shards: DataFrame
     n_tokens: int
     n_words: int
     discounts: Sequence[Sequence[float]]
     denominator: int
     unknown: float
-    least_frequent: int
     n_shards: int
     lanes: Sequence[Sequence[int]]
 
     def save(self, folder: VersionedFolder) -> Version:
         """Commit the model as the folder's next version."""
         values = {name: getattr(self, name) for name in self.__dataclass_fields__}
-        return folder.commit({name: values.pop(name) for name in ("words", "shards")}, **values)
+        return folder.commit({name: values.pop(name) for name in _TABLES}, **values)
 
     @classmethod
     def load(cls, version: Version) -> KatzModel:
         """The model that a committed version holds."""
-        return cls(version.read("words"), version.read("shards"), **version.details)
+        return cls(*map(version.read, _TABLES), **version.details)
 
     @cached_property
     def _lexicon(self) -> Broadcast:
-        return _broadcast_lexicon(self.words, self.least_frequent, self.n_tokens, self.n_shards)
+        return _broadcast_lexicon(self.frequent, self.n_shards)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``n_known``, ``score`` and ``base_score`` to the documents.
@@ -112,9 +117,7 @@ class KatzModel:
         """
         corpus = Corpus(docs)
         with scratch_scope(docs.sparkSession) as scope:
-            from_shards = store(self._ask_shards(corpus.texts()))
-            counted = store(self._count_words(corpus.texts()))
-            totals = scope.keep(store(self._add_up(from_shards, counted)))
+            totals = scope.keep(store(self._add_up(store(self._ask_shards(corpus.texts())))))
         return corpus.with_results(totals)
 
     def _ask_shards(self, texts: DataFrame) -> DataFrame:
@@ -129,8 +132,8 @@ class KatzModel:
         def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
             counts = ngrams.Lexicon(*shared.value).counts
             kept = np.where(counts > 0, ngrams.discounted(counts, discounts[0]), unknown)
-            log_unigrams = np.log10(kept / denominator)
-            return ngrams.answer_requests(batches, discounts, log_unigrams, n_buckets)
+            blank = ngrams.ShardModel({}, discounts, *np.log10([kept / denominator, counts + 1]))
+            return ngrams.answer_requests(batches, blank, n_buckets)
 
         busy = small_frame(texts.sparkSession, self.lanes, "shard int, copies int")
         lane = F.explode(F.expr("sequence(0, coalesce(copies, 1) - 1)"))
@@ -141,37 +144,24 @@ class KatzModel:
         terms = from_arrow_schema(ngrams.TERMS)
         return answers.sortWithinPartitions("shard").mapInArrow(ngrams.collect_answers, terms)
 
-    def _count_words(self, texts: DataFrame) -> DataFrame:
-        shared = self._lexicon
-
-        def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-            lexicon = ngrams.Lexicon(*shared.value)
-            for block in text_blocks(batches, _BLOCK_BYTES):
-                yield ngrams.count_words(block, lexicon)
-
-        columns = "n_tokens bigint, n_known bigint, log_counts double, rare_words array<bigint>"
-        return texts.mapInArrow(count, f"{KEY_SCHEMA}, {columns}")
-
-    def _add_up(self, from_shards: DataFrame, counted: DataFrame) -> DataFrame:
+    def _add_up(self, terms: DataFrame) -> DataFrame:
         """Look up the rare words, and sum all terms by document."""
-        in_texts = counted.select(*KEY, F.explode("rare_words").alias("word_id"))
-        asked = from_shards.where("word_id IS NOT NULL").unionByName(in_texts, True)
-        found = lookup(asked, _rare_words(self.words, self.least_frequent), on="word_id")
+        found = lookup(terms.where("word_id < 0").drop("log_counts"), self.words, on="word_id")
         kept = F.coalesce(_discounted("count", self.discounts[0]), F.lit(self.unknown))
-        is_known = F.col("amount").isNull() & F.col("count").isNotNull()
-        terms = (
-            found.select(
-                *KEY,
-                (F.col("amount") * F.log10(kept / self.denominator)).alias("score"),
-                is_known.cast("bigint").alias("n_known"),
-                F.when(is_known, F.log10(F.col("count") + 1)).alias("log_counts"),
-            ),
-            from_shards.where("word_id IS NULL").selectExpr(*KEY, "amount AS score"),
-            counted.drop("rare_words").withColumn("copies", F.lit(1)),
+        of_rare = found.select(
+            *KEY,
+            "n_tokens",
+            F.lit(0).alias("copies"),
+            F.expr("IF(count IS NULL, 0, n_tokens) AS n_known"),
+            F.expr("n_tokens * log10(count + 1) AS log_counts"),
+            (F.col("amount") * F.log10(kept / self.denominator)).alias("score"),
+        )
+        n_known = F.col("n_tokens") if self.n_tokens else F.lit(0)
+        of_frequent = terms.where("word_id = 0").select(
+            *KEY, "n_tokens", "n_ends", n_known, "log_counts", "amount"
         )
-        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), terms)
-        names = ("copies", "n_tokens", "n_known", "log_counts", "score")
-        sums = together.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in names))
+        totals = (F.sum(name).alias(name) for name in of_rare.drop(*KEY).columns)
+        sums = of_rare.union(of_frequent).groupBy(*KEY).agg(*totals)
         # A repeated row has added all its terms once for each copy.
         log_total = math.log10(self.n_tokens + self.n_words + 1)
         base_score = F.col("log_counts") - F.col("n_tokens") * log_total
@@ -202,15 +192,15 @@ def fit_katz(
     spark = docs.sparkSession
     texts = spread(docs, "doc_id").select("text")
     with scratch_scope(spark) as scope:
-        words = scope.keep(store(_word_counts(texts)))
-        # Distinct counts add up to at most the number of tokens, so there are few of them.
-        n_with_count = dict(words.groupBy("count").agg(F.count("*")).collect())
+        frequent, n_shards = _plan_layout(texts, frequent_words, shard_tokens)
+        counts = store(_ngram_counts(texts, _broadcast_lexicon(frequent, n_shards), order))
+        counts, words = scope.keep(counts), scope.keep(store(_word_counts(counts)))
+        counted = frequent.drop("count").join(words.where("word_id >= 0"), "word_id", "left")
+        frequent = scope.keep(store(counted.fillna(0, "count")))
+        lexicon = _broadcast_lexicon(frequent, n_shards)
+
+        n_with_count = _counts_of_counts(words)
         n_tokens = sum(count * n for count, n in n_with_count.items())
-        least_frequent = _least_count_of_top(n_with_count, frequent_words)
-        n_shards = max(shuffle_partitions(docs), math.ceil(n_tokens / shard_tokens))
-        lexicon = _broadcast_lexicon(words, least_frequent, n_tokens, n_shards)
-
-        counts = scope.keep(store(_ngram_counts(texts, lexicon, order)))
         summary = store(_summarise(counts))
         discounts = [good_turing_discounts(n_with_count), *_ngram_discounts(summary, order)]
         given_up = sum(
@@ -223,24 +213,48 @@ def fit_katz(
         for length in range(2, order + 1):
             sums = _context_sums(counts, lexicon, discounts, length)
             if weights is None:
-                sums = _with_rare_followers(store(sums), words, least_frequent, discounts[0])
+                sums = _with_rare_followers(store(sums), words, discounts[0])
             weights = store(_backoff_weights(sums, length, weights, denominator))
             shards = shards.union(scope.keep(store(_weight_parcels(weights, lexicon))))
         lanes = _busy_shards(summary, n_tokens / n_shards)
     n_words = sum(n_with_count.values())
-    numbers = (n_tokens, n_words, discounts, denominator, unknown, least_frequent, n_shards, lanes)
-    return KatzModel(words, shards, *numbers)
+    numbers = (n_tokens, n_words, discounts, denominator, unknown, n_shards, lanes)
+    return KatzModel(words, frequent, shards, *numbers)
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
+def _plan_layout(texts: DataFrame, n_frequent: int, shard_tokens: int) -> tuple[DataFrame, int]:
+    """A stored table of the frequent words, still with sampled counts, and the number of shards."""
+
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 4 * _BLOCK_BYTES):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             words, _ = split_words(block["text"], lower=True)
             yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "count"])
-            yield pa.record_batch({"word": [ngrams.END], "count": [len(block)]})
 
-    counted = texts.mapInArrow(count, "word string, count bigint")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+    word_hash = F.xxhash64("word").bitwiseOR(F.lit(-(2**63))).alias("hash")
+    sampled = texts.sample(_LAYOUT_SAMPLE, seed=0).mapInArrow(count, "word string, count bigint")
+    sampled = store(sampled.groupBy(word_hash).agg(F.sum("count").alias("count")))
+    n_with_count = _counts_of_counts(sampled)
+    n_sampled = max(1, sum(count * n for count, n in n_with_count.items()))
+    n_shards = max(shuffle_partitions(texts), math.ceil(n_sampled / _LAYOUT_SAMPLE / shard_tokens))
+
+    top = sampled.where(F.col("count") >= _least_count_of_top(n_with_count, n_frequent))
+    in_order = top.repartition(1).sortWithinPartitions(F.desc("count"), "hash")
+    ranked = in_order.withColumn("word_id", F.monotonically_increasing_id() + 1)
+    # The end of a text is spread as widely as the most frequent word.
+    end = (ngrams.END_HASH, max(n_with_count, default=1), ngrams.END_ID)
+    listed = ranked.union(small_frame(texts.sparkSession, [end], ranked.schema.toDDL()))
+    span = F.ceil(F.col("count") * (n_shards / n_sampled / _SHARE_OF_SHARD))
+    return store(listed.withColumn("span", F.least(span, F.lit(n_shards)))), n_shards
+
+
+def _word_counts(counts: DataFrame) -> DataFrame:
+    partial_counts = counts.where("width = 3").mapInArrow(ngrams.word_counts, _WORD_COUNTS)
+    return partial_counts.groupBy("word_id").agg(F.sum("count").alias("count"))
+
+
+def _counts_of_counts(words: DataFrame) -> dict[int, int]:
+    """Distinct counts add up to at most the number of tokens, so there are few of them."""
+    return dict(words.groupBy("count").agg(F.count("*")).collect())
 
 
 def _least_count_of_top(n_with_count: Mapping[int, int], n_words: int) -> int:
@@ -252,30 +266,12 @@ def _least_count_of_top(n_with_count: Mapping[int, int], n_words: int) -> int:
     return 1
 
 
-def _broadcast_lexicon(
-    words: DataFrame, least_frequent: int, n_tokens: int, n_shards: int
-) -> Broadcast:
+def _broadcast_lexicon(frequent: DataFrame, n_shards: int) -> Broadcast:
     """The fields of a ``Lexicon``."""
-    spark = words.sparkSession
-    is_end = F.col("word") == ngrams.END
-    listed = words.where(is_end | (F.col("count") >= least_frequent))
-    if not n_tokens:
-        listed = small_frame(spark, [(ngrams.END, 0)], "word string, count bigint")
-    order = [("is_end", "descending"), ("count", "descending"), ("word_id", "ascending")]
-    table = listed.select(_word_hash(), "count", is_end.alias("is_end")).toArrow().sort_by(order)
-    hashes, counts = (table[name].to_numpy() for name in ("word_id", "count"))
-    spans = np.ceil(counts * (n_shards / _SHARE_OF_SHARD / max(n_tokens, 1))).astype(np.int32)
-    fields = (np.sort(hashes), np.argsort(hashes), counts, spans.clip(1, n_shards), n_shards)
-    return spark.sparkContext.broadcast(fields)
-
-
-def _word_hash() -> Column:
-    return F.xxhash64("word").bitwiseOR(F.lit(-(2**63))).alias("word_id")
-
-
-def _rare_words(words: DataFrame, least_frequent: int) -> DataFrame:
-    """A stored table of (word_id, count) for the words that are not in the lexicon."""
-    return store(words.where(F.col("count") < least_frequent).select(_word_hash(), "count"))
+    table = frequent.toArrow().sort_by("word_id")
+    hashes, counts, spans = (table[name].to_numpy() for name in ("hash", "count", "span"))
+    fields = (np.sort(hashes), np.argsort(hashes), counts, spans, n_shards)
+    return frequent.sparkSession.sparkContext.broadcast(fields)
 
 
 def _discounted(count: str, discounts: Sequence[float]) -> Column:
@@ -340,10 +336,9 @@ def _context_sums(
 
 
 def _with_rare_followers(
-    sums: DataFrame, words: DataFrame, least_frequent: int, discounts: Sequence[float]
+    sums: DataFrame, words: DataFrame, discounts: Sequence[float]
 ) -> DataFrame:
-    pending = sums.where("word_id IS NOT NULL")
-    found = lookup(pending, _rare_words(words, least_frequent), on="word_id")
+    found = lookup(sums.where("word_id IS NOT NULL"), words, on="word_id")
     completed = found.withColumn("lower", _discounted("count", discounts)).drop("count")
     return sums.where("word_id IS NULL").unionByName(completed)
 

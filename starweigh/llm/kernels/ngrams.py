@@ -5,7 +5,7 @@ N-grams are columns of a matrix of word ids, oldest word first. They travel and
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby, repeat
 from operator import itemgetter
@@ -17,46 +17,59 @@ import zstandard
 
 from starweigh.llm.kernels.arrays import mix, offsets_of, run_starts, split_words
 
-# The token that ends a text, and that stands before its first word. No word is spelled like it.
-END, END_ID = "", 0
+# The token that ends a text, and that stands before its first word. No word has its hash.
+END_HASH, END_ID = 0, 0
 # What a parcel holds: counted n-grams, weighted contexts, tokens to score, or parts of scores.
 COUNTS, WEIGHTS, REQUESTS, ANSWERS = range(4)
 
 PARCEL = pa.schema(
     [(name, pa.int32()) for name in ("shard", "lane", "kind", "width")] + [("data", pa.binary())]
 )
+# A document's terms: one row for all its frequent words, and one for each rare word with its id.
+# ``amount`` is part of the score in the first, and in the others how often the word's unigram term
+# is still to be added. ``log_counts`` sums log10(count + 1) over the frequent words.
 TERMS = pa.schema(
-    [(name, pa.int64()) for name in ("id", "tie", "word_id")] + [("amount", pa.float64())]
+    [(name, pa.int64()) for name in ("id", "tie", "word_id", "n_tokens", "n_ends")]
+    + [(name, pa.float64()) for name in ("log_counts", "amount")]
 )
 
 _HASH_SEED = 42
 # Parcels are merged or scored once they hold so many n-grams together.
-_NGRAMS_AT_A_TIME = 2**20
+_NGRAMS_AT_A_TIME = 3 * 2**19
+_TERMS_AT_A_TIME = 2**19
+# Stands in a parcel for a value that does not fit three bytes, and that follows in full.
+_ESCAPE = 2**24 - 1
 
 
-def unpack(data: bytes, width: int) -> np.ndarray:
-    """The matrix of ``width`` rows that a parcel holds."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    matrix = np.empty((planes.shape[1], 8), np.uint8)
-    for byte, plane in enumerate(planes):
-        matrix[:, byte] = plane
-    return matrix.view(np.int64).reshape(width, -1)
+def _pack(matrix: np.ndarray) -> bytes:
+    """Compress the low three bytes plane by plane, and list the values that differ beyond them."""
+    bases = np.sort(matrix[:, :9], axis=1)[:, -1:] & ~_ESCAPE
+    short = np.minimum((matrix ^ bases).view(np.uint64), _ESCAPE).astype(np.uint32)
+    planes = [(short >> shift).astype(np.uint8).tobytes() for shift in (0, 8, 16)]
+    in_full = [bases.tobytes(), matrix[short == _ESCAPE].tobytes()]
+    return zstandard.compress(b"".join([short.size.to_bytes(4), *planes, *in_full]), 1)
+
+
+def _unpack(data: bytes, width: int) -> np.ndarray:
+    data = zstandard.decompress(data)
+    size = int.from_bytes(data[:4])
+    low, middle, high = np.frombuffer(data, np.uint8, 3 * size, 4).reshape(3, width, -1)
+    short = (high.astype(np.uint32) << 16) | (middle.astype(np.uint32) << 8) | low
+    in_full = np.frombuffer(data, np.int64, offset=4 + 3 * size)
+    matrix = short ^ in_full[:width, None]
+    matrix[short == _ESCAPE] = in_full[width:]
+    return matrix
 
 
 def parcels(
     matrix: np.ndarray, kind: int, shards: np.ndarray, lanes: np.ndarray | None = None
 ) -> pa.RecordBatch:
-    """One row of ``PARCEL`` for each shard, and lane of it, that some columns belong to.
-
-    The 64-bit integers are compressed byte plane by byte plane, so unused high bytes are free.
-    """
+    """One row of ``PARCEL`` for each shard, and lane of it, that some columns belong to."""
     lanes = np.zeros_like(shards) if lanes is None else lanes
     address = shards * (lanes.max(initial=0) + 1) + lanes
     order = np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(run_starts(address[order]))
-    as_bytes = matrix.take(order, axis=1).view(np.uint8)
-    planes = np.concatenate([as_bytes[:, byte::8] for byte in range(8)])
-    data = [zstandard.compress(part.tobytes(), 1) for part in np.split(planes, firsts, axis=1)[1:]]
+    data = list(map(_pack, np.split(matrix.take(order, axis=1), firsts, axis=1)[1:]))
     constants = ([value] * len(data) for value in (kind, len(matrix)))
     heads = order[firsts]
     return pa.record_batch([shards[heads], lanes[heads], *constants, data], schema=PARCEL)
@@ -67,7 +80,7 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int],
     for batch in batches:
         fields = (batch[name].to_pylist() for name in ("shard", "lane", "kind", "width"))
         for shard, lane, kind, width, data in zip(*fields, batch["data"], strict=True):
-            yield (shard, lane), kind, unpack(data.as_py(), width)
+            yield (shard, lane), kind, _unpack(data.as_py(), width)
 
 
 def number_columns(matrix: np.ndarray) -> tuple[np.ndarray, int]:
@@ -103,12 +116,12 @@ def _merged(counted: Sequence[np.ndarray]) -> np.ndarray:
     return np.vstack([distinct, counts.astype(np.int64)])
 
 
-def _gathered(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _gathered(matrices: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     held, n_held = [], 0
     for matrix in matrices:
         held.append(matrix)
         n_held += matrix.shape[1]
-        if n_held >= _NGRAMS_AT_A_TIME:
+        if n_held >= size:
             yield np.hstack(held)
             held, n_held = [], 0
     if held:
@@ -192,7 +205,7 @@ def merge_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For parcels of counts sorted by shard, one parcel per shard for each order from 2 up."""
     for (shard, _), arrived in groupby(opened(batches), itemgetter(0)):
         held = []
-        for matrix in _gathered(matrix for *_, matrix in arrived):
+        for matrix in _gathered((matrix for *_, matrix in arrived), _NGRAMS_AT_A_TIME):
             held = [_merged([*held, matrix])]
         (counted,) = held
         counted = counted[:, np.argsort(counted[-3])]
@@ -203,6 +216,13 @@ def merge_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counted = _merged([counted[1:]])
 
 
+def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial (word_id, count) from parcels of bigrams: every token begins exactly one."""
+    for *_, counted in opened(batches):
+        (ids,), counts = sum_by(counted[:1], counted[-1])
+        yield pa.record_batch({"word_id": ids, "count": counts.astype(np.int64)})
+
+
 def context_sums(
     counted: np.ndarray, lexicon: Lexicon, discounts: Sequence[Sequence[float]]
 ) -> pa.RecordBatch:
@@ -237,7 +257,7 @@ def weight_parcels(weights: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Itera
         np.array([column.to_numpy().view(np.int64) for column in batch.columns])
         for batch in weights
     )
-    for matrix in _gathered(matrices):
+    for matrix in _gathered(matrices, _NGRAMS_AT_A_TIME):
         spans = lexicon.spans_of(matrix[-3])
         steps = np.arange(spans.sum()) - np.repeat(offsets_of(spans)[:-1], spans)
         matrix = np.repeat(matrix, spans, axis=1)
@@ -267,6 +287,20 @@ class ShardModel:
     tables: dict[tuple[int, int], np.ndarray]
     discounts: Sequence[Sequence[float]]
     log_unigrams: np.ndarray
+    log_counts: np.ndarray
+
+    def terms(self, requests: np.ndarray) -> np.ndarray:
+        """Columns of ``TERMS``, with its floats as bits, for columns of (id, tie, n-gram)."""
+        scores, pending = self.log_probabilities(requests[2:])
+        words, rare = requests[-1], np.flatnonzero(requests[-1] < 0)
+        log_counts = np.where(words < 0, 0, self.log_counts[np.maximum(words, 0)])
+        firsts = np.flatnonzero(run_starts(requests[0], requests[1]))
+        counts = np.add.reduceat([words >= 0, words == END_ID], firsts, axis=1, dtype=np.int64)
+        sums = np.add.reduceat([log_counts, scores], firsts, axis=1).view(np.int64)
+        of_frequent = np.vstack([requests[:2, firsts], np.zeros_like(firsts), counts, sums])
+        zeros, amounts = np.zeros_like(rare), pending[rare].astype(np.float64).view(np.int64)
+        of_rare = np.vstack([requests[:2, rare], words[rare], zeros + 1, zeros, zeros, amounts])
+        return np.hstack([of_frequent, of_rare])
 
     def log_probabilities(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 P(last word | the words before it), by Katz's recursion.
@@ -295,65 +329,35 @@ class ShardModel:
 
 
 def answer_requests(
-    batches: Iterable[pa.RecordBatch],
-    discounts: Sequence[Sequence[float]],
-    log_unigrams: np.ndarray,
-    n_buckets: int,
+    batches: Iterable[pa.RecordBatch], blank: ShardModel, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Score the requests among parcels that are sorted by shard, lane, kind and width.
 
-    The answers are added up by document, and sent on to buckets of documents.
+    ``blank`` is the model without any tables. The answers are columns of ``TERMS``, which are added
+    up by document and sent on to buckets of documents.
     """
-    for answers in _gathered(_answers(batches, discounts, log_unigrams)):
-        keys, amounts = sum_by(answers[:-1], answers[-1].view(np.float64))
-        buckets = _hashed(keys[0] ^ keys[1]) % n_buckets
-        yield parcels(np.vstack([keys, amounts.view(np.int64)]), ANSWERS, buckets)
+    for terms in map(_added_up, _gathered(_answers(batches, blank), _TERMS_AT_A_TIME)):
+        yield parcels(terms, ANSWERS, _hashed(terms[0] ^ terms[1]) % n_buckets)
 
 
-def _answers(
-    batches: Iterable[pa.RecordBatch],
-    discounts: Sequence[Sequence[float]],
-    log_unigrams: np.ndarray,
-) -> Iterator[np.ndarray]:
+def collect_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``TERMS`` for parcels of answers."""
+    matrices = (matrix for *_, matrix in opened(batches))
+    for terms in map(_added_up, _gathered(matrices, _TERMS_AT_A_TIME)):
+        yield pa.record_batch([*terms[:-2], *terms[-2:].view(np.float64)], TERMS)
+
+
+def _answers(batches: Iterable[pa.RecordBatch], blank: ShardModel) -> Iterator[np.ndarray]:
     for _, arrived in groupby(opened(batches), itemgetter(0)):
-        model = ShardModel({}, discounts, log_unigrams)
+        model = replace(blank, tables={})
         for (kind, width), alike in groupby(arrived, lambda parcel: (parcel[1], len(parcel[2]))):
             matrices = (matrix for *_, matrix in alike)
-            if kind != REQUESTS:
+            if kind == REQUESTS:
+                yield from map(model.terms, _gathered(matrices, _NGRAMS_AT_A_TIME))
+            else:
                 model.tables[kind, width] = np.hstack(list(matrices))
-                continue
-            for requests in _gathered(matrices):
-                scores, pending = model.log_probabilities(requests[2:])
-                firsts = np.flatnonzero(run_starts(requests[0], requests[1]))
-                sums = np.add.reduceat(scores, firsts).view(np.int64)
-                yield np.vstack([requests[:2, firsts], np.zeros_like(sums), sums])
-                rare = requests[:, pending][[0, 1, -1]]
-                yield np.vstack([rare, np.ones(rare.shape[1]).view(np.int64)])
-
 
-def collect_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``TERMS`` for parcels of answers.
 
-    Without a ``word_id`` the amount is part of the document's score. With one, it is how often
-    the unigram term of that rare word is still to be added.
-    """
-    for answers in _gathered(matrix for *_, matrix in opened(batches)):
-        (*key, word_ids), amounts = sum_by(answers[:-1], answers[-1].view(np.float64))
-        yield pa.record_batch([*key, pa.array(word_ids, mask=word_ids == 0), amounts], TERMS)
-
-
-def count_words(block: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
-    """For each (id, tie, text): its tokens, and what a unigram model needs to know about them."""
-    ids, n_tokens = lexicon.tokens(block["text"])
-    counts, firsts = lexicon.counts_of(ids), offsets_of(n_tokens)[:-1]
-    rare_offsets = offsets_of(np.add.reduceat(ids < 0, firsts, dtype=np.int64))
-    return pa.record_batch(
-        {
-            "id": block["id"],
-            "tie": block["tie"],
-            "n_tokens": n_tokens,
-            "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
-            "log_counts": np.add.reduceat(np.log10(counts + 1), firsts),
-            "rare_words": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), ids[ids < 0]),
-        }
-    )
+def _added_up(terms: np.ndarray) -> np.ndarray:
+    keys, *sums = sum_by(terms[:3], *terms[3:5], *terms[5:].view(np.float64))
+    return np.vstack([keys, np.array(sums[:2], np.int64), np.array(sums[2:]).view(np.int64)])

@@ -102,7 +102,8 @@ def test_distinct_counts_per_period_are_close(spark, site):
         site,
     )
     found = sorted(estimates.approx_dataset_summary(spark, site).collect())
-    for row, wanted in zip(found, exact.itertuples(index=False), strict=True):
+    expected = list(exact.itertuples(index=False)) or [("all", 0, None, 0, 0)]
+    for row, wanted in zip(found, expected, strict=True):
         assert row[:3] == pytest.approx(wanted[:3])
         assert row[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 
@@ -115,10 +116,6 @@ def test_summaries_of_separate_batches_combine(spark, awkward_site):
     assert_same_rows(sketches.combine_periods(appended), sketches.combine_periods(at_once))
 
 
-def test_without_ratings_there_is_still_a_row_for_everything(spark, empty_site):
-    assert_same_rows(estimates.approx_dataset_summary(spark, empty_site), [("all", 0, None, 0, 0)])
-
-
 def test_quantiles_are_within_half_a_percent_in_rank(spark, site):
     rated, values = sql_frame(f"FROM {RATED}", site), {}
     for unit in ("user", "movie"):

@@ -1,19 +1,23 @@
 """Sharding through fixed virtual slots.
 
-A record's slot is a hash of the record, and never changes. A small versioned map sends slots to
-shards, so rebalancing edits the map and moves only the records of the slots that it reassigns.
+A record's slot is a hash of the record. A small versioned map sends slots to shards, so
+rebalancing edits the map and moves only the records of the slots that it reassigns.
+
+No hash can part rows that agree in id and text. Where such copies would swamp their slot, the map
+lists the record as hot, and its copies are dealt out over that slot and the following ones.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweigh.llm.frames import unused_name
+from starweigh.llm.frames import store, unused_name
 from starweigh.session import small_frame
 from starweigh.storage.versions import Version, VersionedFolder
 
@@ -25,36 +29,50 @@ TOLERANCE = 0.01
 
 _MAP_SCHEMA = "virtual_slot int, shard int, n_rows bigint, n_bytes bigint"
 _UNASSIGNED = -1
+# A record is hot if its copies would fill over so many average slots, so few records can be.
+_HOT_SLOTS = 4
+# One task numbers at most 2 to this power of a hot record's copies.
+_PART_BITS = 16
 
 
 @dataclass(frozen=True, eq=False)
 class SlotMap:
-    """The shard of every slot, and what each slot held when the map was made."""
+    """The shard of every slot, what each held when the map was made, and the hot records."""
 
     version: int
     n_shards: int
     shards: np.ndarray
     n_rows: np.ndarray
     n_bytes: np.ndarray
+    hot_records: Sequence[int] = ()
 
     @classmethod
     def load(cls, version: Version) -> SlotMap:
         """The map that a committed version holds."""
         slots = version.read("slots").toArrow().sort_by("virtual_slot")
         columns = (slots[name].to_numpy() for name in ("shard", "n_rows", "n_bytes"))
-        return cls(version.number, version.details["n_shards"], *columns)
+        details = version.details
+        return cls(version.number, details["n_shards"], *columns, details.get("hot_records", ()))
 
     def moved_since(self, earlier: SlotMap) -> list[int]:
-        """The slots whose records have to move to get from the earlier map to this one."""
+        """The slots whose records have to move to get from the earlier map to this one.
+
+        Besides these, the copies of a record that is hot in only one of the maps are dealt anew.
+        """
         return np.flatnonzero(self.shards != earlier.shards).tolist()
 
     def route(self, docs: DataFrame) -> DataFrame:
-        """Add each record's ``size``, ``virtual_slot`` and ``shard``. Nothing is shuffled.
+        """Add each record's ``size``, ``virtual_slot`` and ``shard``. Only hot ones are shuffled.
 
         A null text has no bytes. The slot depends on the id and the text, so copies of a text
-        spread out, as do rows without an id. Rows that agree in both stay together.
+        spread out, as do rows without an id. Rows that agree in both stay together, unless hot.
         """
-        slotted = docs.withColumns({"size": _size(), "virtual_slot": _slot(len(self.shards))})
+        n_slots = len(self.shards)
+        slotted = docs.withColumns({"size": _size(), "virtual_slot": _slot(n_slots)})
+        if self.hot_records:
+            is_hot = _record_hash().isin(*self.hot_records)
+            dealt = _deal_copies(slotted.where(is_hot), n_slots)
+            slotted = slotted.where(~is_hot).unionByName(dealt)
         return slotted.withColumn("shard", _of_slot(self.shards).cast("int"))
 
     def lay_out(self, docs: DataFrame) -> DataFrame:
@@ -93,16 +111,12 @@ def update_slot_map(
     n_slots = len(previous)
     if not 1 <= n_shards <= n_slots:
         raise ValueError(f"{n_slots} slots cannot fill {n_shards} shards")
-    sums = docs.groupBy(_slot(n_slots)).agg(F.count("*"), F.sum(_size())).toArrow()
-    used, *totals = (column.to_numpy() for column in sums.columns)
-    n_rows, n_bytes = np.zeros((2, n_slots), np.int64)
-    n_rows[used], n_bytes[used] = totals
-
+    n_rows, n_bytes, hot_records = _measure(docs, n_slots)
     shards = balance(previous, n_bytes, n_shards, tolerance)
     rows = zip(range(n_slots), shards.tolist(), n_rows.tolist(), n_bytes.tolist(), strict=True)
     table = small_frame(docs.sparkSession, rows, _MAP_SCHEMA).coalesce(1)
-    version = maps.commit({"slots": table}, n_shards=n_shards)
-    return SlotMap(version.number, n_shards, shards, n_rows, n_bytes)
+    version = maps.commit({"slots": table}, n_shards=n_shards, hot_records=hot_records)
+    return SlotMap(version.number, n_shards, shards, n_rows, n_bytes, hot_records)
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
@@ -144,6 +158,45 @@ def balance(previous: np.ndarray, sizes: np.ndarray, n_shards: int, tolerance: f
     return shards
 
 
+def _measure(docs: DataFrame, n_slots: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The rows and bytes of each slot once the hot records are dealt out, and those records.
+
+    The table is read a second time only if some slot is large enough to hold a hot record.
+    """
+    sums = docs.groupBy(_slot(n_slots)).agg(F.count("*"), F.sum(_size()), F.max(_size())).toArrow()
+    used, *totals = (column.to_numpy() for column in sums.columns)
+    n_rows, n_bytes, largest = np.zeros((3, n_slots), np.int64)
+    n_rows[used], n_bytes[used], largest[used] = totals
+    limit = _HOT_SLOTS * float(n_bytes.mean())
+    crowded = np.flatnonzero(n_bytes - largest > limit).tolist()
+    if not crowded:
+        return n_rows, n_bytes, []
+
+    suspects = docs.where(_slot(n_slots).isin(crowded))
+    records = suspects.groupBy(_record_hash().alias("record"), _size().alias("size")).count()
+    hot = sorted(records.where(F.expr("(count - 1) * size") > limit).collect())
+    for record, size, n_copies in hot:
+        each, rest = divmod(n_copies, n_slots)
+        change = each + ((np.arange(n_slots) - record % n_slots) % n_slots < rest)
+        change[record % n_slots] -= n_copies
+        n_rows += change
+        n_bytes += change * size
+    return n_rows, n_bytes, [row.record for row in hot]
+
+
+def _deal_copies(copies: DataFrame, n_slots: int) -> DataFrame:
+    """Move the nth copy of each record n slots on. Copies are numbered in parts, by many tasks."""
+    record, row, part, first = (unused_name() for _ in range(4))
+    named = copies.withColumns({record: _record_hash(), row: F.monotonically_increasing_id()})
+    parted = store(named).withColumn(part, F.shiftright(row, _PART_BITS))
+    before = F.sum("count").over(Window.partitionBy(record).orderBy(part)) - F.col("count")
+    firsts = parted.groupBy(record, part).count().select(record, part, before.alias(first))
+    number = F.col(first) + F.row_number().over(Window.partitionBy(record, part).orderBy(row)) - 1
+    slot = ((F.col("virtual_slot") + number) % n_slots).cast("int")
+    dealt = parted.join(firsts, [record, part]).withColumn("virtual_slot", slot)
+    return dealt.drop(record, row, part, first)
+
+
 def _size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD
 

@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -33,6 +34,21 @@ def test_odd_rows_get_gapless_positions_and_copies_spread_out(spark, maps):
     assert all(sorted(found) == list(range(len(found))) for found in positions.values())
 
 
+def test_a_record_that_is_a_third_of_the_rows_is_dealt_over_the_slots(any_spark, maps):
+    rows = [(number, prose(number, 9)) for number in range(3000)]
+    rows += [(7, prose(7, 9))] * 3000 + [(None, None)] * 3000
+    docs = with_clashing_columns(documents(any_spark, rows), "count", "virtual_slot")
+    slot_map = update_slot_map(docs, maps, 20, n_slots=1024)
+    placed = pd.DataFrame(collect_checked(SlotMap.load(maps.latest()).lay_out(docs.repartition(5))))
+    assert len(placed) == len(rows) and (placed.doc_id == 7).sum() == 3001
+    loads = placed.groupby("shard")["size"].sum()
+    assert len(loads) == 20 and loads.max() < 1.02 * loads.min()
+    assert np.bincount(placed.virtual_slot).tolist() == slot_map.n_rows.tolist()
+    assert slot_map.n_rows.max() < 30
+    for _, positions in placed.groupby("shard").position:
+        assert sorted(positions) == list(range(len(positions)))
+
+
 def test_rebalancing_edits_the_map_and_keeps_its_versions(spark, maps):
     docs = documents(spark, [(number, prose(number, number % 50)) for number in range(5000)])
     first, same, grown, shrunk = (update_slot_map(docs, maps, n) for n in (8, 8, 9, 6))

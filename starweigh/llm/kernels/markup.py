@@ -13,7 +13,10 @@ CONTAINER_TAGS = frozenset(
 PROSE_TAGS = frozenset("blockquote h2 h3 h4 h5 h6 p pre".split())
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav noscript template".split())
-_CLOSED_BY_ANY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+_CLOSED_BY_ANY_BLOCK = _SUBHEADING_TAGS | {"h1", "p"}
+# What heads a section or a table may be called a header, and often has its wording as its id.
+_HEADING_TAGS = _SUBHEADING_TAGS | {"th", "thead"}
 _OTHER_BLOCK_TAGS = frozenset(
     "address caption dd dl dt figcaption figure h1 hgroup li ol summary tfoot th thead ul".split()
 )
@@ -49,6 +52,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_HEADING_NAMES = re.compile(r"""(?<![\w-])id\s*=\s*("[^"]*"|'[^']*'|\S+)|header""")
 _HIDDEN = re.compile(r"\shidden(?![\w-])|display\s*:\s*none")
 _LETTERS = re.compile("[a-z]+")
 _DIGITS = re.compile(r"\d+")
@@ -94,10 +98,12 @@ def _token(name: str, parent: Node) -> int:
     return xxhash.xxh64_intdigest(name.encode(errors="replace"), parent.token) >> 1
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(block_tag: str, attributes: str) -> tuple[str, bool]:
     """An element's names without their serial numbers, and whether they mark it as furniture."""
     if not attributes:
         return "", False
+    if block_tag in _HEADING_TAGS:
+        attributes = _HEADING_NAMES.sub("", attributes)
     names = " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)).split()
     named_so = any(
         not _FURNITURE_WORDS.isdisjoint(words) and _LAYOUT_WORDS.isdisjoint(words)
@@ -118,6 +124,8 @@ class _Reader:
         self.open_tags, self.unnamed = Counter(), Counter()
         self.runs, self.link_chars = [], 0
         self.in_link, self.after_break, self.muted_by = False, False, []
+        # A row that is named "header" heads the page, unless it turns out to hold column names.
+        self.header_row = None
 
     def add_text(self, text: str) -> None:
         if not self.muted_by:
@@ -135,7 +143,7 @@ class _Reader:
             self.after_break = True
         elif tag not in _TEXTLESS_TAGS and not attributes.endswith(("\"/", " /")):
             self.in_link |= tag == "a" and "href" in attributes
-            if tag in _WIDGET_TAGS or tag in self.muted_by[-1:] or _describe(attributes)[1]:
+            if tag in _WIDGET_TAGS or tag in self.muted_by[-1:] or self._mutes(attributes):
                 self.muted_by.append(tag)
 
     def end_tag(self, tag: str) -> None:
@@ -159,6 +167,12 @@ class _Reader:
             node.parent.chars += node.chars
         return self.nodes
 
+    def _mutes(self, attributes: str) -> bool:
+        """Whether an inline element is furniture. In a listing, "comment" is only a colour."""
+        if self.open_tags["pre"]:
+            return bool(_HIDDEN.search(attributes))
+        return _describe(self.top.tag, attributes)[1]
+
     def _spare_wrappers(self) -> None:
         """A container around the main element, or a headline and most text, is no furniture."""
         wrappers = []
@@ -179,13 +193,17 @@ class _Reader:
             self._close()
         if self.depth == _MAX_DEPTH:
             self._close()
-        names, is_furniture = _describe(attributes)
+        names, is_furniture = _describe(tag, attributes)
+        if tag == "th" and self.top is self.header_row:
+            self.top.is_furniture = False
         if not names and tag in CONTAINER_TAGS:
             # Containers without a name have only their place among their siblings as a role.
             self.unnamed[self.top, tag] += 1
             names = str(self.unnamed[self.top, tag])
         self.top = self._add(tag, f"<{tag} {names}>")
         self.top.is_furniture = is_furniture or tag in _FURNITURE_TAGS
+        if (tag, names) == ("tr", "header") and not _HIDDEN.search(attributes):
+            self.header_row = self.top
         self.open_tags[tag] += 1
         self.depth += 1
 

@@ -136,6 +136,22 @@ def test_markup_is_read_as_a_browser_would(source, expected):
     assert alone(source) == expected
 
 
+@pytest.mark.parametrize(
+    ("part", "expected"),
+    [
+        ('<h2 id="related-work">Related work</h2><p>b', ["Related work", "b"]),
+        ('<h2 class="section-header">Two</h2><p>b', ["Two", "b"]),
+        ('<h2><span id="Social_life">Social life</span></h2><p>b', ["Social life", "b"]),
+        ('<pre>x = 1 <span class="hljs-comment"># one</span></pre>', ["x = 1 # one"]),
+        ('<table><tr class="header"><th>Year<tr><td>1999</table>', ["Year", "1999"]),
+        ('<h3 class="share-title">Share this</h3>', []),
+        ("<h2>Two<span hidden>no</span></h2><h2 hidden>no</h2>", ["Two"]),
+    ],
+)
+def test_parts_of_an_article_that_only_sound_like_furniture_stay(part, expected):
+    assert alone(f"<article><h1>T</h1><p>a</p>{part}</article>").split("\n\n")[2:] == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"' &;x", *"<p> </p> <td> </div> <h1> <!-- <a".split()])))
 def test_no_tag_soup_is_too_broken(parts):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+# Stands for a text that reserves all rights. Many licences begin that way and then grant some.
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # The names by which one-line notices refer to a licence.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -71,14 +74,16 @@ for more details.
 
 You should have received a copy of the {name} along with this program."""
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
 
-# The whole text of the short licences, and the standard header of the long ones.
+# The whole text of the short licences, and the standard header or the preamble of the long ones.
 FULL_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -128,6 +133,11 @@ Unless required by applicable law or agreed to in writing, software distributed
 is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
 implied. See the License for the specific language governing permissions and limitations under the
 License.""",
+    "Artistic-1.0": """The intent of this document is to state the conditions under which a Package
+may be copied, such that the Copyright Holder maintains some semblance of artistic control over the
+development of the package, while giving the users of the package the right to use and distribute
+the Package in a more-or-less customary fashion, plus the right to make reasonable
+modifications.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/.""",
@@ -135,12 +145,30 @@ https://mozilla.org/MPL/2.0/.""",
         license_id: _GNU_HEADER.format(name=name, version=version)
         for license_id, (name, version) in _GNU_LICENSES.items()
     },
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RIGHTS_RESERVED: "All rights reserved.",
+}
+
+# The titles of the long licences, whose files need not hold their standard header.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
 }
 
 
 def default_templates() -> list[tuple[str, str]]:
-    """(licence, wording) for each full text, for its opening paragraph, and for each notice."""
+    """(licence, wording) for each full text, opening paragraph, title, notice and SPDX tag."""
     names = dict(_NAMES)
     for code in _CC_LICENSES:
         spelled = "-".join(_CC_CONDITIONS[condition] for condition in code.split("-"))
@@ -153,4 +181,6 @@ def default_templates() -> list[tuple[str, str]]:
         for lead_in in _LEAD_INS
     ]
     openings = [(license_id, text.split("\n\n")[0]) for license_id, text in FULL_TEXTS.items()]
-    return list(dict.fromkeys([*FULL_TEXTS.items(), *openings, *notices]))
+    tagged = sorted({*names, *_TITLES, *FULL_TEXTS} - {RIGHTS_RESERVED})
+    tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in tagged]
+    return list(dict.fromkeys([*FULL_TEXTS.items(), *openings, *_TITLES.items(), *notices, *tags]))

@@ -1,19 +1,20 @@
 """Recognising licences by the Dice coefficient of word bigrams, in Spark SQL.
 
-A licence may be a whole file, a header or a single line, so the whole text, each paragraph and
-each line is compared with the templates. Two sets reach a Dice coefficient of t only if neither is
-more than (2 - t) / t times the size of the other, which rules out most templates by size alone.
+A licence may be a whole file, a header or a single line. So the whole text, each paragraph, each
+line and each run of paragraphs in legal wording is compared with the templates. Two sets reach a
+Dice coefficient of t only if neither is more than (2 - t) / t times the size of the other, which
+rules out most templates by size alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweigh.llm.frames import KEY, Corpus, once, store
-from starweigh.llm.license_templates import default_templates
+from starweigh.llm.license_templates import RIGHTS_RESERVED, default_templates
 from starweigh.session import small_frame
 from starweigh.storage.scratch import scratch_scope
 
@@ -22,8 +23,10 @@ THRESHOLD = 0.8
 # The year and holder of a copyright line, which differ from copy to copy.
 _COPYRIGHT = r"(?im)^[^\w\n©]*+(?:copyright|©|\(c\)) *+(?:©|\(c\)|\d).*?(?=\. |all rights|$)"
 # Paragraphs end at a line without letters and digits, so a bare comment marker counts as blank.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 _WORD = r"[\p{L}\p{N}]+"
+# A paragraph is in legal wording if the templates know at least this share of its bigrams.
+_LEGAL_SHARE = 0.5
 _ROUNDING = 1e-9
 
 
@@ -38,8 +41,9 @@ def scan_licenses(
     ``templates`` are (licence, wording) pairs, by default those of ``license_templates``. Case,
     punctuation, line breaks, the spelling "licence" and copyright lines are ignored. A passage
     counts for the template that it is closest to, if it reaches the threshold; a tie goes to the
-    licence that sorts first. Where nothing matches, as in a null or empty text, ``license`` and
-    ``dice`` are null and the list is empty.
+    licence that sorts first. "All rights reserved" is the best match only if there is no other.
+    Where nothing matches, as in a null or empty text, ``license`` and ``dice`` are null and the
+    list is empty. Texts of any length are read whole, and repeated rows each get their result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"A Dice coefficient lies above 0 and at most at 1, not at {threshold}")
@@ -50,29 +54,25 @@ def scan_licenses(
         rows = ((number, *template) for number, template in enumerate(wordings))
         listed = small_frame(spark, rows, "template int, license string, passage string")
         known = store(_with_bigrams(listed.coalesce(1)).where("size(bigrams) > 0"))
-        passages = _with_bigrams(corpus.texts().select(*KEY, _passages("text")))
-        matches = _compare(passages, known, least_ratio).where(F.col("dice") >= threshold)
-
-        ranked = matches.repartition(*KEY).withColumn("match", F.expr("struct(-dice, license)"))
-        closest = ranked.groupBy(*KEY, "place").agg(F.min("match").alias("match"))
-        found = closest.groupBy(*KEY).agg(
-            F.min("match")["license"].alias("license"),
-            (-F.min("match")["col1"]).alias("dice"),
-            F.sort_array(F.collect_set("match.license")).alias("licenses"),
-        )
-        marked = corpus.with_findings(scope.keep(store(found)))
+        passages = _with_familiar(_with_bigrams(_passages(corpus.texts())), known)
+        least_familiar = F.size("bigrams") * min(least_ratio, _LEGAL_SHARE)
+        legal = store(passages.where(F.size("familiar") >= F.greatest(least_familiar, F.lit(1))))
+        candidates = legal.drop("is_paragraph").unionByName(_runs(legal))
+        matches = _compare(candidates, known, least_ratio).where(F.col("dice") >= threshold)
+
+        marked = corpus.with_findings(scope.keep(store(_by_document(matches))))
     return marked.withColumn("licenses", F.coalesce("licenses", F.array()))
 
 
-def _passages(text: str) -> Column:
-    """(place, passage) for the whole text, its paragraphs and its lines, each once."""
-    parts = F.transform(
-        F.array(F.regexp_replace(text, _COPYRIGHT, "")),
-        lambda whole: F.concat(
-            F.array(whole), F.split(whole, _PARAGRAPH_BREAK), F.split(whole, "\n")
-        ),
-    )
-    return F.posexplode(F.array_distinct(parts[0])).alias("place", "passage")
+def _passages(texts: DataFrame) -> DataFrame:
+    """Each text's paragraphs in order, then the text and its lines where they differ from those."""
+    plain = texts.select(*KEY, once(F.regexp_replace("text", _COPYRIGHT, "")).alias("whole"))
+    parted = plain.withColumn("paragraphs", once(F.split("whole", _PARAGRAPH_BREAK)))
+    others = F.array_except(F.concat(F.array("whole"), F.split("whole", "\n")), "paragraphs")
+    each = F.posexplode(F.concat("paragraphs", others)).alias("place", "passage")
+    counted = parted.withColumn("n_paragraphs", F.size("paragraphs"))
+    passages = counted.select(*KEY, "n_paragraphs", each)
+    return passages.selectExpr(*KEY, "place", "place < n_paragraphs AS is_paragraph", "passage")
 
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:
@@ -83,17 +83,33 @@ def _with_bigrams(rows: DataFrame) -> DataFrame:
     return worded.withColumn("bigrams", once(F.array_distinct(pairs))).drop("passage", "words")
 
 
+def _with_familiar(passages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add ``familiar``, those of a passage's bigrams that any template has."""
+    vocabulary = templates.select(F.explode("bigrams")).distinct().collect()
+    hashes = ", ".join(f"{bigram}L" for (bigram,) in vocabulary) or "NULL"
+    familiar = F.expr(f"filter(bigrams, bigram -> bigram IN ({hashes}))")
+    return passages.withColumn("familiar", once(familiar))
+
+
+def _runs(passages: DataFrame) -> DataFrame:
+    """One passage, with a negative ``place``, for each run of several legal paragraphs."""
+    legal = passages.where(f"is_paragraph AND size(familiar) >= {_LEGAL_SHARE} * size(bigrams)")
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*KEY).orderBy("place"))
+    merged = (
+        F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
+        for name in ("bigrams", "familiar")
+    )
+    runs = legal.withColumn("run", run).groupBy(*KEY, "run")
+    joined = runs.agg((-1 - F.min("place")).alias("place"), F.count("*").alias("length"), *merged)
+    return joined.where("length > 1").drop("run", "length")
+
+
 def _compare(passages: DataFrame, templates: DataFrame, least_ratio: float) -> DataFrame:
     """(id, tie, place, license, dice) for the templates whose size could suit a passage.
 
     The templates came from memory and do not grow with the corpus, so they are broadcast.
     """
-    vocabulary = templates.select(F.explode("bigrams")).distinct().collect()
-    hashes = ", ".join(f"{bigram}L" for (bigram,) in vocabulary) or "NULL"
-    familiar = F.expr(f"filter(bigrams, bigram -> bigram IN ({hashes}))")
-    sized = passages.select(
-        *KEY, "place", F.size("bigrams").alias("size"), once(familiar).alias("familiar")
-    )
+    sized = passages.select(*KEY, "place", F.size("bigrams").alias("size"), "familiar")
     # The overlap with one template is no larger than that with all, and has the same lower bound.
     hopeful = sized.where(F.size("familiar") >= F.col("size") * least_ratio)
 
@@ -104,3 +120,16 @@ def _compare(passages: DataFrame, templates: DataFrame, least_ratio: float) -> D
     shared = F.size(F.array_intersect("familiar", "bigrams"))
     dice = 2 * shared / (F.col("size") + own_size)
     return pairs.select(*KEY, "place", "license", dice.alias("dice"))
+
+
+def _by_document(matches: DataFrame) -> DataFrame:
+    """(id, tie, license, dice, licenses), from the closest template of each passage."""
+    by_passage = matches.repartition(*KEY).groupBy(*KEY, "place")
+    closest = by_passage.agg(F.expr("min(struct(-dice AS rank, license)) AS match"))
+    best = F.min(F.struct(F.col("license") == RIGHTS_RESERVED, "rank", "license"))
+    by_document = closest.select(*KEY, "match.*").groupBy(*KEY)
+    return by_document.agg(
+        best["license"].alias("license"),
+        (-best["rank"]).alias("dice"),
+        F.sort_array(F.collect_set("license")).alias("licenses"),
+    )

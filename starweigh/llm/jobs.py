@@ -32,11 +32,10 @@ QUALITY_HOLD_OUT = (1, 3)
 LANGUAGE_MODEL_HOLD_OUT = (2, 7)
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``packing.cut``, with ``ids_crc32``. The folder defaults to $TOKENIZER_DIR."""
+def with_token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents with their ``token_ids``. The folder defaults to $TOKENIZER_DIR."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
-    tokenized = packing.tokenize(docs, path.read_text(encoding="utf-8"), by_word=True)
-    return packing.cut(tokenized).withColumn("ids_crc32", F.crc32("token_ids"))
+    return packing.tokenize(docs, path.read_text(encoding="utf-8"), by_word=True)
 
 
 def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
@@ -49,8 +48,8 @@ def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    return packing.pack(pieces.drop("token_ids")).select(
+    tokenized = with_token_ids(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.cut_and_pack(tokenized, keep_ids=False).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences by Karmarkar-Karp differencing.
 
-``tokenize``, ``cut``, ``pack`` and ``sequences`` are meant to be chained in that order. Token ids
+``tokenize``, ``cut_and_pack`` and ``sequences`` are meant to be chained in that order. Token ids
 are binary values of little-endian unsigned 32-bit integers, as training loaders read them.
 """
 
@@ -18,10 +18,17 @@ from starweigh.llm.frames import crowded_cells, spread, store, with_part
 from starweigh.llm.kernels.arrays import offsets_of
 from starweigh.llm.kernels.differencing import fill_windows
 from starweigh.llm.kernels.token_ids import ID_BYTES, Encoder
+from starweigh.storage.scratch import release
 
 CAPACITY = 4096
 END_ID = 2
 GROUP_SIZE = 1000
+# Documents that would fit a sequence are kept whole, unless that costs over this share of padding.
+MAX_PADDING = 0.04
+
+# A group wastes part of one sequence. So groups of short pieces grow until they fill this many.
+_SEQUENCES_PER_GROUP = 64
+_MAX_GROUP_SIZE = 16_000
 
 
 def tokenize(
@@ -49,23 +56,86 @@ def tokenize(
     return spread(docs, "doc_id").withColumn("token_ids", token_ids("text"))
 
 
-def cut(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: (doc_id, start, length, doc_tokens, token_ids).
+def cut_and_pack(
+    tokenized: DataFrame,
+    capacity: int = CAPACITY,
+    *,
+    max_padding: float = MAX_PADDING,
+    keep_ids: bool = True,
+) -> DataFrame:
+    """``cut`` and ``pack`` the documents, cutting no finer than it takes to keep the padding low.
+
+    Mixed lengths pack well whole. Many copies of a text of just over half a sequence do not: each
+    leaves a gap that nothing fills. The histogram of all lengths tells how fine to cut, and only
+    if that is finer than whole are the documents computed a second time. ``max_padding`` is what
+    is aimed at, not a guarantee. Without ``keep_ids``, pieces have only the checksum of their ids.
+    An empty table gives no pieces.
+    """
+
+    def stored_pieces(step: int) -> DataFrame:
+        pieces = cut(tokenized, capacity, step)
+        return _stored(pieces if keep_ids else pieces.drop("token_ids"))
+
+    rows = stored_pieces(capacity)
+    n_with_length = np.zeros(capacity + 1, np.int64)
+    for length, count in rows.groupBy("length").count().collect():
+        n_with_length[length] = count
+    step, group_size = choose_cut(n_with_length, max_padding)
+    if step < capacity:
+        release(rows)
+        rows = stored_pieces(step)
+    return _place(rows, capacity, group_size)
+
 
-    Only a document that is longer than a sequence is cut, into full sequences and a remainder.
-    Every row is cut on its own, so a repeated row is trained on twice.
+def choose_cut(n_with_length: np.ndarray, max_padding: float) -> tuple[int, int]:
+    """The ``step`` for ``cut`` and the ``group_size`` for ``pack``.
+
+    ``n_with_length`` counts the coarsest pieces by length, from 0 to the capacity. The step is
+    halved until differencing packs a group with that mix of lengths tightly enough.
+    """
+    step = capacity = len(n_with_length) - 1
+    if not n_with_length[1:].any():
+        return step, GROUP_SIZE
+    lengths = np.arange(capacity + 1)
+    while True:
+        counts = np.bincount(lengths[:-1] % step, n_with_length[:-1], capacity + 1)
+        counts[step] += n_with_length[:-1] @ (lengths[:-1] // step)
+        counts[0], counts[capacity] = 0, n_with_length[capacity]
+        wanted = _SEQUENCES_PER_GROUP * capacity / np.average(lengths, weights=counts)
+        group_size = int(np.clip(wanted, GROUP_SIZE, _MAX_GROUP_SIZE))
+        n_pieces = min(group_size, int(counts.sum()))
+        ranks = (np.arange(n_pieces) + 0.5) * counts.sum() / n_pieces
+        typical = np.searchsorted(np.cumsum(counts), ranks).tolist()
+        allowed = math.ceil(sum(typical) / capacity / (1 - max_padding))
+        if step == 1 or len(fill_windows(typical, capacity)) <= allowed:
+            return step, group_size
+        step //= 2
+
+
+def cut(tokenized: DataFrame, capacity: int = CAPACITY, step: int | None = None) -> DataFrame:
+    """One row per piece: (doc_id, start, length, doc_tokens, token_ids, ids_crc32).
+
+    A document is cut into full sequences and a remainder, which is cut every ``step`` tokens if
+    that is given. Every row is cut on its own, so a repeated row is trained on twice.
     """
+    step = step or capacity
     n_tokens = (F.octet_length("token_ids") / ID_BYTES).cast("bigint")
     sized = tokenized.select("doc_id", "token_ids", n_tokens.alias("doc_tokens"))
-    starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity))
-    first_byte = (F.col("start") * ID_BYTES + 1).cast("int")
-    return sized.withColumn("start", F.explode(starts)).select(
+    start, end = F.col("start"), F.col("doc_tokens")
+    remainder = end - end % capacity
+    starts = F.array_union(
+        F.sequence(F.lit(0), end, F.lit(capacity)), F.sequence(remainder, end, F.lit(step))
+    )
+    length = F.when(start < remainder, capacity).otherwise(F.least(end - start, F.lit(step)))
+    first_byte, n_bytes = (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")
+    pieces = sized.withColumn("start", F.explode(F.array_remove(starts, end))).select(
         "doc_id",
         "start",
-        F.least(F.col("doc_tokens") - F.col("start"), F.lit(capacity)).alias("length"),
+        length.alias("length"),
         "doc_tokens",
-        F.substring("token_ids", first_byte, capacity * ID_BYTES).alias("token_ids"),
+        F.substring("token_ids", first_byte, n_bytes).alias("token_ids"),
     )
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = GROUP_SIZE) -> DataFrame:
@@ -76,15 +146,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = GROUP_SI
     not depend on how the input is partitioned, unless so many pieces are identical that their
     group has to be split. Pieces of equal length are taken in the order of their hashes.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    rows = store(
-        pieces.select(
+    return _place(_stored(pieces), capacity, group_size)
+
+
+def _stored(pieces: DataFrame) -> DataFrame:
+    return store(
+        pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("piece"),
             F.col("length").cast("bigint"),
             F.xxhash64("doc_id", "start", "length").alias("hash"),
             F.monotonically_increasing_id().alias("row"),
         )
     )
+
+
+def _place(rows: DataFrame, capacity: int, group_size: int) -> DataFrame:
     n_groups = max(1, math.ceil(rows.count() / group_size))
     rows = rows.withColumn("group", F.pmod("hash", F.lit(n_groups)))
     rows = with_part(rows, crowded_cells(rows, ["group"], 2 * group_size), "row")

@@ -105,6 +105,30 @@ def test_sequences_hold_every_id_of_odd_documents_once(spark, definition, encode
     )
 
 
+@pytest.mark.parametrize("n_others", [0, 400])
+def test_copies_of_over_half_a_sequence_are_cut_to_fill_the_gaps(spark, n_others):
+    lengths = [270] * 200 + [1 + number % 60 for number in range(n_others)] + [512, 1024, 1300]
+    rows = [(at, np.arange(at, at + n, dtype="<u4").tobytes()) for at, n in enumerate(lengths)]
+    tokenized = documents(spark, rows, "doc_id bigint, token_ids binary")
+    whole = packing.pack(packing.cut(tokenized, 512), 512).toArrow().to_pylist()
+    pieces = packing.cut_and_pack(tokenized, 512).toArrow().sort_by("start").to_pylist()
+    assert np.mean(assert_gapless(whole, 512)) < 0.7 * 512
+    assert np.mean(assert_gapless(pieces, 512)) > 0.95 * 512
+    rebuilt = defaultdict(bytes)
+    for piece in pieces:
+        assert 4 * piece["start"] == len(rebuilt[piece["doc_id"]])
+        assert 4 * piece["length"] == len(piece["token_ids"]) > 0
+        assert piece["ids_crc32"] == zlib.crc32(piece["token_ids"])
+        rebuilt[piece["doc_id"]] += piece["token_ids"]
+    assert rebuilt == dict(rows)
+
+
+def test_mixed_lengths_stay_whole_and_short_ones_get_larger_groups():
+    mixed = np.random.default_rng(0).lognormal(6.3, 1, 50_000).astype(int) % 4096 + 1
+    assert packing.choose_cut(np.bincount(mixed, minlength=4097), 0.04) == (4096, 1000)
+    assert packing.choose_cut(np.bincount([32] * 50_000, minlength=4097), 0.04) == (4096, 8192)
+
+
 def test_placement_ignores_how_the_input_is_partitioned(spark):
     pieces = documents(spark, [(number, 0, 1 + number % 7) for number in range(300)], PIECES)
     assert_same_rows(packing.pack(pieces, 16, 100), packing.pack(pieces.repartition(7), 16, 100))
@@ -117,8 +141,9 @@ def test_identical_pieces_are_split_over_groups(spark):
 
 
 def test_no_documents_give_no_sequences(spark, definition):
-    pieces = packing.cut(packing.tokenize(documents(spark, []), definition))
-    assert packing.sequences(packing.pack(pieces)).collect() == []
+    tokenized = packing.tokenize(documents(spark, []), definition)
+    assert packing.sequences(packing.pack(packing.cut(tokenized))).collect() == []
+    assert packing.cut_and_pack(tokenized).collect() == []
 
 
 def test_the_job_wastes_little_and_its_checksums_hold(spark, medium_site, encode):

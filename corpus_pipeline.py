@@ -44,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place. A null text is one end token."""
-    return packing.pack(jobs.token_pieces(docs))
+    return packing.cut_and_pack(jobs.with_token_ids(docs))
 
 
 STAGES = [

@@ -1,8 +1,8 @@
 """The main text of web pages, by deducing each site's template (Arasu and Garcia-Molina 2003).
 
 A page is a sequence of tokens: its block elements and blocks of text, each told apart by its path.
-Tokens that come from one part of a template occur equally often on every page of the host, so they
-share an occurrence vector. The frequent classes of such tokens, if ordered and nested, are the
+Tokens that come from one part of a template occur equally often on every page of a layout, so they
+share an occurrence vector. The recurring classes of such tokens, if ordered and nested, are the
 template. What is left over are its slots, and the article is the slot that holds most text.
 """
 
@@ -14,21 +14,19 @@ from pyspark.sql import functions as F
 
 from starweigh.llm.frames import attach, spread, store, unused_name
 from starweigh.llm.kernels import templates as kernel
-from starweigh.operators.joins import lookup
 from starweigh.storage.scratch import scratch_scope
 
 MIN_PAGES = 2
-MIN_SUPPORT = 0.3
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
-def deduce_templates(pages: DataFrame, *, min_support: float = MIN_SUPPORT) -> DataFrame:
+def deduce_templates(pages: DataFrame) -> DataFrame:
     """A stored table of (host, template), learned from all the (url, html) pages.
 
-    A class is frequent if it occurs on at least two pages and on ``min_support`` of its host's,
-    which bounds a template by the size of a few pages. Occurrence vectors are compared by sums of
-    hashes, so the pages of a host never have to meet in one task.
+    Each layout of a host is learned on its own. Every class with markup that occurs on at least
+    two pages is kept, however many other pages the host has. Occurrence vectors are compared by
+    sums of hashes, so the pages of a host never have to meet in one task.
     """
 
     @F.arrow_udf("string")
@@ -39,23 +37,24 @@ def deduce_templates(pages: DataFrame, *, min_support: float = MIN_SUPPORT) -> D
     sources = spread(sources.where("host IS NOT NULL AND length(html) > 0"), "html")
     schema = ", ".join(f"{name} bigint" for name in kernel.TOKEN_COLUMNS)
     sums = (F.sum(name).alias(name) for name in ("times", "vector", "position", "chars"))
+    only_in_copies = (F.min("content") == F.max("content")).alias("only_in_copies")
     with scratch_scope(pages.sparkSession) as scope:
         occurrences = sources.mapInArrow(kernel.page_tokens, schema)
-        by_token = occurrences.groupBy("host", "token", "parent", "kind")
-        counted = by_token.agg(F.count("*").alias("pages"), *sums)
-        tokens = store(counted.where(F.col("pages") >= MIN_PAGES))
-        roots = tokens.where(F.col("token") == kernel.ROOT_TOKEN)
-        sized = lookup(tokens, store(roots.selectExpr("host", "pages AS host_pages")), on="host")
-        frequent = sized.where(F.col("pages") >= min_support * F.col("host_pages"))
+        by_token = occurrences.groupBy("host", "layout", "token", "parent", "kind")
+        counted = by_token.agg(F.count("*").alias("pages"), only_in_copies, *sums)
+        # Copies of one page agree in all their wording, which tells nothing about the template.
+        copied_text = (F.col("kind") == kernel.TEXT) & F.col("only_in_copies")
+        recurring = counted.where((F.col("pages") >= MIN_PAGES) & ~copied_text)
 
         member = F.struct("position", "token", "parent", "kind", "chars")
-        classes = frequent.groupBy("host", "pages", "times", "vector").agg(
+        classes = recurring.groupBy("host", "layout", "pages", "times", "vector").agg(
             F.sort_array(F.collect_list(member)).alias("tokens"), F.max("kind").alias("kind")
         )
         # Text that recurs without any markup of its own is a shared article, not a template.
         marked_up = classes.where(F.col("kind") != kernel.TEXT)
-        listed = F.sort_array(F.collect_list(F.struct("pages", "times", "tokens")))
-        hosts = marked_up.groupBy("host").agg(listed.alias("classes"))
+        listed = F.sort_array(F.collect_list(F.struct("layout", "pages", "times", "tokens")))
+        # Stored first, so that no Python worker is started for a partition without a host.
+        hosts = store(marked_up.groupBy("host").agg(listed.alias("classes")))
         return scope.keep(store(hosts.select("host", nest("classes").alias("template"))))
 
 

@@ -64,7 +64,7 @@ class Node:
 
     ``token`` identifies it across pages: the path to an element, or the path and the wording of a
     text. ``opened`` and ``closed`` give the order of the tags. ``chars`` counts the text in it
-    that is neither in a link nor in furniture.
+    that is neither in a link nor in furniture. ``place`` numbers the containers without a name.
     """
 
     tag: str
@@ -75,6 +75,7 @@ class Node:
     is_furniture: bool = False
     text: str = ""
     chars: int = 0
+    place: int = 0
     children: list["Node"] = field(default_factory=list)
 
 
@@ -196,11 +197,13 @@ class _Reader:
         names, is_furniture = _describe(tag, attributes)
         if tag == "th" and self.top is self.header_row:
             self.top.is_furniture = False
+        place = 0
         if not names and tag in CONTAINER_TAGS:
             # Containers without a name have only their place among their siblings as a role.
             self.unnamed[self.top, tag] += 1
-            names = str(self.unnamed[self.top, tag])
+            names = str(place := self.unnamed[self.top, tag])
         self.top = self._add(tag, f"<{tag} {names}>")
+        self.top.place = place
         self.top.is_furniture = is_furniture or tag in _FURNITURE_TAGS
         if (tag, names) == ("tr", "header") and not _HIDDEN.search(attributes):
             self.header_row = self.top

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,13 +12,14 @@ import xxhash
 from starweigh.llm.kernels.arrays import block_slices
 from starweigh.llm.kernels.markup import CONTAINER_TAGS, PROSE_TAGS, Node, parse
 
-TOKEN_COLUMNS = ("host", "token", "parent", "kind", "times", "vector", "position", "chars")
-ROOT_TOKEN = 0
+TOKEN_COLUMNS = tuple("host layout content token parent kind times vector position chars".split())
 TEXT, ELEMENT, ARTICLE = range(3)
 
 _BLOCK_BYTES = 2**21
 # Wording that stands among a slot's own paragraphs is template only if this many pages agree.
 _PAGES_FOR_FIXED_PARAGRAPH = 8
+# Wording in an article that fewer pages agree on is template if this share of such articles has it.
+_SHARE_FOR_FIXED_PART = 0.3
 # A part of the page counts so many times if it holds the headline or calls itself the article.
 _HEADLINE_WEIGHT = 4
 # Where paragraphs hold this share of an element's text, they are the article's own.
@@ -43,44 +45,65 @@ def page_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row of ``TOKEN_COLUMNS`` for each distinct token of each (host, html).
 
     ``vector`` hashes the page with the token's count in it. Summed over the pages of a host, it
-    is a signature of the token's occurrence vector.
+    is a signature of the token's occurrence vector. ``content`` hashes the page's text outside
+    links and furniture.
     """
     for batch in batches:
         for block in block_slices(batch["html"], _BLOCK_BYTES):
             rows = []
             for host, source in zip(batch["host"][block], batch["html"][block], strict=True):
                 page, by_token = xxhash.xxh64_intdigest(source.as_py() or b""), {}
-                for node in _read(source):
+                nodes = _read(source)
+                for node in nodes:
                     by_token.setdefault(node.token, []).append(node)
-                rows += (_token_row(host.as_py(), page, nodes) for nodes in by_token.values())
+                content = _digest([node.token for node in nodes if node.text and node.chars])
+                origin = (host.as_py(), _layout(nodes), content)
+                rows += (origin + _token_row(page, alike) for alike in by_token.values())
             columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
             yield pa.record_batch(columns, names=TOKEN_COLUMNS)
 
 
-def _token_row(host: int, page: int, nodes: list[Node]) -> tuple:
+def _digest(values: list) -> int:
+    return xxhash.xxh64_intdigest(repr(values).encode()) >> 1
+
+
+def _layout(nodes: list[Node]) -> int:
+    """Where a page has its headline, which tells apart layouts whose parts have no names.
+
+    Names are left out: they may change from page to page, and give different tokens anyway.
+    """
+    node, path = next((n for n in nodes if n.tag == "h1" and not n.is_furniture), None), []
+    while node:
+        path.append((node.tag, node.place))
+        node = node.parent
+    return _digest(path)
+
+
+def _token_row(page: int, nodes: list[Node]) -> tuple:
     first, times = nodes[0], len(nodes)
     kind = TEXT if first.text else ARTICLE if first.tag in ("article", "body") else ELEMENT
     vector = xxhash.xxh64_intdigest(times.to_bytes(8), page) >> 36
     parent = first.parent.token if first.parent else None
     chars = sum(node.chars for node in nodes)
-    return host, first.token, parent, kind, times, vector, first.opened, chars
+    return first.token, parent, kind, times, vector, first.opened, chars
 
 
 def build_template(classes: list[dict]) -> str:
-    """Nest a host's equivalence classes, and measure the slots that are left between their tokens.
+    """The ``Role`` of each token in each of a host's layouts, as JSON."""
+    layouts = {}
+    for each in classes:
+        layouts.setdefault(each["layout"], []).append(each)
+    return json.dumps({layout: _roles(own) for layout, own in layouts.items()})
 
-    Returns the ``Role`` of each token, as JSON.
-    """
+
+def _roles(classes: list[dict]) -> dict[int, Role]:
+    """Nest a layout's equivalence classes, and measure the slots left between their tokens."""
     tokens = {
         token["token"]: {**token, **each, "group": group, "index": index}
         for group, each in enumerate(classes)
         for index, token in enumerate(each["tokens"])
     }
-
-    def enclosing(token: dict) -> Iterator[int]:
-        while token["parent"] in tokens:
-            token = tokens[token["parent"]]
-            yield token["token"]
+    enclosing = partial(_enclosing, tokens)
 
     def slot_chars(fixed: Iterable[dict]) -> Counter:
         chars = Counter({name: token["chars"] for name, token in tokens.items()})
@@ -102,7 +125,7 @@ def build_template(classes: list[dict]) -> str:
             surplus = chars[record["token"]] * (1 - each["pages"] / each["times"])
             chars.subtract(dict.fromkeys(enclosing(record), surplus))
 
-    roles = {
+    return {
         name: Role(
             token["group"],
             token["index"],
@@ -113,13 +136,19 @@ def build_template(classes: list[dict]) -> str:
         )
         for name, token in tokens.items()
     }
-    return json.dumps(roles)
+
+
+def _enclosing(tokens: dict[int, dict], token: dict) -> Iterator[int]:
+    while token["parent"] in tokens:
+        token = tokens[token["parent"]]
+        yield token["token"]
 
 
 def _fixed_texts(tokens: dict[int, dict]) -> list[dict]:
     """The text tokens that belong to the template, and not to an article that several pages share.
 
-    Template wording has its element to itself, or is a small constant part of a slot.
+    Template wording has its element to itself, or is a small constant part of a slot. It is then
+    on every page that has an element around that slot, and so in the same class as that element.
     """
     texts = [token for token in tokens.values() if token["kind"] == TEXT]
     varying = Counter({name: token["chars"] for name, token in tokens.items()})
@@ -127,13 +156,17 @@ def _fixed_texts(tokens: dict[int, dict]) -> list[dict]:
     for token in tokens.values():
         varying[token["parent"]] -= token["chars"]
         constant[token["parent"]] += token["chars"] * (token["kind"] == TEXT)
-    on_every_page = tokens[ROOT_TOKEN]["group"]
-    mixed_groups = {token["group"] for token in texts if varying[token["parent"]]}
+    shared_articles = {
+        token["group"]
+        for token in texts
+        if varying[token["parent"]]
+        and all(tokens[name]["group"] != token["group"] for name in _enclosing(tokens, token))
+    }
 
     def is_fixed(token: dict) -> bool:
         parent = token["parent"]
-        if token["group"] != on_every_page:
-            return token["group"] not in mixed_groups
+        if token["group"] in shared_articles:
+            return False
         well_supported = token["pages"] >= _PAGES_FOR_FIXED_PARAGRAPH
         return not varying[parent] or (well_supported and constant[parent] < varying[parent])
 
@@ -143,16 +176,28 @@ def _fixed_texts(tokens: dict[int, dict]) -> list[dict]:
 def main_texts(sources: pa.Array, templates: pa.Array) -> pa.Array:
     """The main text of each page, given the template of its host, which may be null."""
     coded = templates.fill_null("{}").dictionary_encode()
-    roles = [
-        {int(token): Role(*role) for token, role in json.loads(template).items()}
-        for template in coded.dictionary.to_pylist()
-    ]
+    hosts = [_load(template) for template in coded.dictionary.to_pylist()]
     pages = zip(sources, coded.indices.to_pylist(), strict=True)
-    texts = (_main_text(_read(source), roles[index]) for source, index in pages)
+    texts = (_main_text(_read(source), hosts[index]) for source, index in pages)
     return pa.array(texts, pa.string(), size=len(sources))
 
 
-def _main_text(nodes: list[Node], template: dict[int, Role]) -> str:
+def _load(template: str) -> dict[int, dict[int, Role]]:
+    return {
+        int(layout): {int(token): Role(*role) for token, role in roles.items()}
+        for layout, roles in json.loads(template).items()
+    }
+
+
+def _template_for(nodes: list[Node], layouts: dict[int, dict[int, Role]]) -> dict[int, Role]:
+    """That of the page's layout, or else of the layout that knows most of its tokens."""
+    return layouts.get(_layout(nodes)) or max(
+        layouts.values(), key=lambda roles: sum(node.token in roles for node in nodes), default={}
+    )
+
+
+def _main_text(nodes: list[Node], layouts: dict[int, dict[int, Role]]) -> str:
+    template = _template_for(nodes, layouts)
     matched = {node: template[node.token] for node in nodes if node.token in template}
     invalid = invalid_classes(matched.values())
     roles = {node: role for node, role in matched.items() if role.group not in invalid}
@@ -162,10 +207,15 @@ def _main_text(nodes: list[Node], template: dict[int, Role]) -> str:
     headlines = [block for block in slots if _is_headline(block, roles)]
     landmarks = [node for node in nodes if node.tag in ("article", "main") and node.chars]
     main = _main_slot(nodes[0], roles, fixed, headlines + landmarks)
+    # A quotation or a table head that a few of many articles share is still their own text.
+    n_articles = roles[main].support if main in roles else 0
+    least_support = min(_PAGES_FOR_FIXED_PARAGRAPH, _SHARE_FOR_FIXED_PART * n_articles)
     blocks = [
         block
-        for block in slots
-        if main.opened < block.opened < main.closed
+        for block in nodes
+        if block.text
+        and main.opened < block.opened < main.closed
+        and (block not in fixed or roles[block].support < least_support)
         and (_is_headline(block, roles) or not (block.is_furniture or _is_menu_item(block)))
     ]
     if blocks and not any(_is_headline(block, roles) for block in blocks):

@@ -88,6 +88,40 @@ def test_articles_of_every_layout_come_back_exactly(any_spark):
     assert_extracted(any_spark, [page(layout, n) for layout in LAYOUTS for n in range(2, 26)])
 
 
+def on_one_host(rows: list[tuple]) -> list[tuple]:
+    return [(f"https://example.org/{at}", *row[1:]) for at, row in enumerate(rows)]
+
+
+@pytest.mark.parametrize("n_named", [24, 600])
+def test_each_layout_of_a_host_gets_its_template(any_spark, n_named):
+    sizes = {**dict.fromkeys(LAYOUTS, 24), "named": n_named}
+    rows = [page(layout, 2 + n) for layout, size in sizes.items() for n in range(size)]
+    assert_extracted(any_spark, on_one_host(rows))
+
+
+def test_layouts_that_order_unnamed_parts_differently_are_told_apart(spark):
+    rows = [page("bare", number) for number in range(2, 126)]
+    strip = "<body><div>Open all day</div><div>Free delivery</div>"
+    rows[24:] = [(url, source.replace("<body>", strip), text) for url, source, text in rows[24:]]
+    assert_extracted(spark, on_one_host(rows))
+
+
+def test_a_rare_layout_that_differs_only_in_its_names_gets_its_template(spark):
+    rows = [page("opaque", number) for number in range(2, 126)]
+    rows[24:] = [(url, source.replace('="q', '="z'), text) for url, source, text in rows[24:]]
+    assert_extracted(spark, on_one_host(rows))
+
+
+def test_rare_markup_makes_no_template_of_quotations_or_copies(spark):
+    rows, quote = [page("bare", number) for number in range(2, 62)], prose(7, 20)
+    for at, (url, source, text) in enumerate(rows[:2]):
+        quoting = source.replace("</h1>", f"</h1><blockquote>{quote}</blockquote>")
+        rows[at] = (url, quoting, text.replace("\n\n", f"\n\n{quote}\n\n", 1))
+    copy = (None, f'<div class="story"><p>{quote}</p></div>', quote)
+    others = [page("named", number) for number in range(2, 26)]
+    assert_extracted(spark, on_one_host(rows + others + [copy] * 10))
+
+
 def test_it_takes_the_template_to_read_an_opaque_page(spark):
     unseen = page("opaque", 60)
     assert alone(unseen[1]) != unseen[2]

@@ -3,7 +3,8 @@
 A page is a sequence of tokens: its block elements and blocks of text, each told apart by its path.
 Tokens that come from one part of a template occur equally often on every page of a layout, so they
 share an occurrence vector. The recurring classes of such tokens, if ordered and nested, are the
-template. What is left over are its slots, and the article is the slot that holds most text.
+template. What is left over are its slots, and the article is the slot that holds most text,
+together with the prose beside it under the same headline.
 """
 
 from __future__ import annotations

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ _SHARE_FOR_FIXED_PART = 0.3
 _HEADLINE_WEIGHT = 4
 # Where paragraphs hold this share of an element's text, they are the article's own.
 _PROSE_SHARE = 0.2
+_ARTICLE_PART_TAGS = PROSE_TAGS | {"dl", "figure", "ol", "table", "ul"}
 
 
 class Role(NamedTuple):
@@ -72,11 +74,8 @@ def _layout(nodes: list[Node]) -> int:
 
     Names are left out: they may change from page to page, and give different tokens anyway.
     """
-    node, path = next((n for n in nodes if n.tag == "h1" and not n.is_furniture), None), []
-    while node:
-        path.append((node.tag, node.place))
-        node = node.parent
-    return _digest(path)
+    headings = (node for node in nodes if node.tag == "h1" and not node.is_furniture)
+    return _digest([(node.tag, node.place) for node in _path_to(next(headings, nodes[0]))])
 
 
 def _token_row(page: int, nodes: list[Node]) -> tuple:
@@ -207,6 +206,11 @@ def _main_text(nodes: list[Node], layouts: dict[int, dict[int, Role]]) -> str:
     headlines = [block for block in slots if _is_headline(block, roles)]
     landmarks = [node for node in nodes if node.tag in ("article", "main") and node.chars]
     main = _main_slot(nodes[0], roles, fixed, headlines + landmarks)
+    parts = [main, *_further_slots(main, fixed, headlines)]
+    article = set(parts)
+    for node in nodes:
+        if node.parent in article:
+            article.add(node)
     # A quotation or a table head that a few of many articles share is still their own text.
     n_articles = roles[main].support if main in roles else 0
     least_support = min(_PAGES_FOR_FIXED_PARAGRAPH, _SHARE_FOR_FIXED_PART * n_articles)
@@ -214,7 +218,7 @@ def _main_text(nodes: list[Node], layouts: dict[int, dict[int, Role]]) -> str:
         block
         for block in nodes
         if block.text
-        and main.opened < block.opened < main.closed
+        and block in article
         and (block not in fixed or roles[block].support < least_support)
         and (_is_headline(block, roles) or not (block.is_furniture or _is_menu_item(block)))
     ]
@@ -281,6 +285,55 @@ def _main_slot(root: Node, roles: dict[Node, Role], fixed: set[Node], marks: lis
     return node
 
 
+def _further_slots(main: Node, fixed: set[Node], headlines: list[Node]) -> Iterator[Node]:
+    """The rest of an article that has no element of its own, such as a lead or more sections.
+
+    That is the varying prose beside the way down to the main slot, once the way has left the
+    headline behind or entered a main element. Sections beside a section count anywhere.
+    """
+    if main.tag == "article":
+        return
+    headed = {node for block in headlines for node in _path_to(block)}
+    is_inside = False
+    for node, taken in pairwise(_path_to(main)):
+        is_inside |= node.tag == "main" or (node in headed and taken not in headed)
+        for sibling in node.children:
+            belongs = is_inside or sibling.tag == taken.tag == "section"
+            if belongs and sibling is not taken and _is_prose(sibling, taken, fixed):
+                yield sibling
+
+
+def _path_to(node: Node) -> list[Node]:
+    path = [node]
+    while node := node.parent:
+        path.append(node)
+    return path[::-1]
+
+
+def _is_prose(node: Node, body: Node, fixed: set[Node]) -> bool:
+    """Whether a node's varying text is set as an article's is, or just as in the body beside it.
+
+    Loose text in a box, as in an advert, is not. Nor are paragraphs in records, as in comments.
+    """
+    shapes = _shapes(node, fixed)
+    if node.text or node.tag == "section" or node.tag in _ARTICLE_PART_TAGS:
+        return bool(shapes)
+    if any(shape and (shape[0] in _ARTICLE_PART_TAGS or shape[0] == "section") for shape in shapes):
+        return True
+    return not shapes.isdisjoint(_shapes(body, fixed))
+
+
+def _shapes(node: Node, fixed: set[Node]) -> set[tuple[str, ...]]:
+    """The tags on the way from a node to each block of varying text in it."""
+    if node.text or not node.chars:
+        return {()} if node.chars and node not in fixed else set()
+    return {
+        (child.tag, *shape) if child.tag else shape
+        for child in node.children
+        for shape in _shapes(child, fixed)
+    }
+
+
 def _is_headline(block: Node, roles: dict[Node, Role]) -> bool:
     """Whether a block is the text of an h1, outside furniture or in the article's own header.
 

@@ -186,6 +186,23 @@ def test_parts_of_an_article_that_only_sound_like_furniture_stay(part, expected)
     assert alone(f"<article><h1>T</h1><p>a</p>{part}</article>").split("\n\n")[2:] == expected
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<main><h1>T</h1><section><p>{a}</section><section><p>{b}</section></main>",
+        "<div><section><h1>T</h1><p>{a}</section><section><p>{b}</section></div>",
+        "<div><h1>T</h1><p>{lead}</p><div><p>{a}<p>{b}</div></div><div><p>Elsewhere</div>",
+        "<div><h1>T</h1><div><div><p>{a}</div><div><p>{b}</div></div><ul><li>{lead}</ul></div>",
+        "<main><div><h1>T</h1><p>{b}</div><div><p>{a}</div></main>",
+        "<div><h1>T</h1>{lead}<div><p>{a}</div><div>Buy</div><div><div><p>Nice</div></div></div>",
+    ],
+)
+def test_an_article_in_several_slots_comes_back_whole(frame):
+    parts = {"a": prose(1, 60), "b": prose(2, 40), "lead": prose(3, 8)}
+    expected = ["T", *(parts[name] for name in re.findall(r"{(\w+)}", frame))]
+    assert alone(frame.format(**parts)).split("\n\n") == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"' &;x", *"<p> </p> <td> </div> <h1> <!-- <a".split()])))
 def test_no_tag_soup_is_too_broken(parts):

@@ -1,16 +1,16 @@
 """Recognising licences by the Dice coefficient of word bigrams, in Spark SQL.
 
 A licence may be a whole file, a header or a single line. So the whole text, each paragraph, each
-line and each run of paragraphs in legal wording is compared with the templates. Two sets reach a
-Dice coefficient of t only if neither is more than (2 - t) / t times the size of the other, which
-rules out most templates by size alone.
+line and each run of paragraphs or words in legal wording is compared with the templates. Two sets
+reach a Dice coefficient of t only if neither is more than (2 - t) / t times the size of the other,
+which rules out most templates by size alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweigh.llm.frames import KEY, Corpus, once, store
@@ -27,6 +27,11 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 _WORD = r"[\p{L}\p{N}]+"
 # A paragraph is in legal wording if the templates know at least this share of its bigrams.
 _LEGAL_SHARE = 0.5
+# Runs of words are also joined over so many unknown bigrams, such as those of a holder's name.
+_NAME_BIGRAMS = 8
+# Runs of words are numbered from here, beyond the places of all other passages.
+_FIRST_WORD_RUN = 2**31
+_ENDS_IN_NUMBER = r"\p{N}[^\p{L}\p{N}]*$"
 _ROUNDING = 1e-9
 
 
@@ -42,6 +47,7 @@ def scan_licenses(
     punctuation, line breaks, the spelling "licence" and copyright lines are ignored. A passage
     counts for the template that it is closest to, if it reaches the threshold; a tie goes to the
     licence that sorts first. "All rights reserved" is the best match only if there is no other.
+    A run of words is found wherever it stands, but must tell its licence from all the others.
     Where nothing matches, as in a null or empty text, ``license`` and ``dice`` are null and the
     list is empty. Texts of any length are read whole, and repeated rows each get their result.
     """
@@ -53,12 +59,19 @@ def scan_licenses(
     with scratch_scope(spark) as scope:
         rows = ((number, *template) for number, template in enumerate(wordings))
         listed = small_frame(spark, rows, "template int, license string, passage string")
-        known = store(_with_bigrams(listed.coalesce(1)).where("size(bigrams) > 0"))
+        has_version = F.col("passage").rlike(_ENDS_IN_NUMBER)
+        paired = _with_pairs(listed.coalesce(1).withColumn("has_version", has_version))
+        version = F.expr("IF(has_version, try_element_at(pairs, -1), NULL) AS version")
+        sets = paired.select("template", "license", version, _distinct_pairs().alias("bigrams"))
+        known = store(sets.where("size(bigrams) > 0"))
         passages = _with_familiar(_with_bigrams(_passages(corpus.texts())), known)
         least_familiar = F.size("bigrams") * min(least_ratio, _LEGAL_SHARE)
         legal = store(passages.where(F.size("familiar") >= F.greatest(least_familiar, F.lit(1))))
         candidates = legal.drop("is_paragraph").unionByName(_runs(legal))
         matches = _compare(candidates, known, least_ratio).where(F.col("dice") >= threshold)
+        word_runs = _with_familiar(_word_runs(corpus.texts(), known), known)
+        embedded = _compare(word_runs, known, least_ratio).where(F.col("dice") >= threshold)
+        matches = matches.unionByName(_unambiguous(embedded, known))
 
         marked = corpus.with_findings(scope.keep(store(_by_document(matches))))
     return marked.withColumn("licenses", F.coalesce("licenses", F.array()))
@@ -75,19 +88,32 @@ def _passages(texts: DataFrame) -> DataFrame:
     return passages.selectExpr(*KEY, "place", "place < n_paragraphs AS is_paragraph", "passage")
 
 
-def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace ``passage`` by ``bigrams``, the distinct hashes of its pairs of normalised words."""
+def _with_pairs(rows: DataFrame) -> DataFrame:
+    """Replace ``passage`` by ``pairs``, the hashes of its pairs of normalised words, in order."""
     normalised = F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens"))
     worded = rows.withColumn("words", once(F.regexp_extract_all(normalised, F.lit(_WORD), 0)))
     pairs = F.expr("transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))")
-    return worded.withColumn("bigrams", once(F.array_distinct(pairs))).drop("passage", "words")
+    return worded.withColumn("pairs", once(pairs)).drop("passage", "words")
+
+
+def _distinct_pairs() -> Column:
+    return once(F.array_distinct("pairs"))
+
+
+def _with_bigrams(rows: DataFrame) -> DataFrame:
+    """Replace ``passage`` by ``bigrams``, the distinct hashes of its pairs of normalised words."""
+    return _with_pairs(rows).withColumn("bigrams", _distinct_pairs()).drop("pairs")
+
+
+def _vocabulary(templates: DataFrame) -> str:
+    """The bigrams of all templates, as a list in SQL."""
+    vocabulary = templates.select(F.explode("bigrams")).distinct().collect()
+    return ", ".join(f"{bigram}L" for (bigram,) in vocabulary) or "NULL"
 
 
 def _with_familiar(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """Add ``familiar``, those of a passage's bigrams that any template has."""
-    vocabulary = templates.select(F.explode("bigrams")).distinct().collect()
-    hashes = ", ".join(f"{bigram}L" for (bigram,) in vocabulary) or "NULL"
-    familiar = F.expr(f"filter(bigrams, bigram -> bigram IN ({hashes}))")
+    familiar = F.expr(f"filter(bigrams, bigram -> bigram IN ({_vocabulary(templates)}))")
     return passages.withColumn("familiar", once(familiar))
 
 
@@ -104,8 +130,47 @@ def _runs(passages: DataFrame) -> DataFrame:
     return joined.where("length > 1").drop("run", "length")
 
 
+def _word_runs(texts: DataFrame, templates: DataFrame) -> DataFrame:
+    """One passage for each maximal run of bigrams that templates have, within or across lines."""
+
+    def spans(gap: int) -> str:
+        firsts = f"filter(hits, (hit, i) -> coalesce(hit - get(hits, i - 1) > {gap + 1}, true))"
+        lasts = f"filter(hits, (hit, i) -> coalesce(get(hits, i + 1) - hit > {gap + 1}, true))"
+        return f"zip_with({firsts}, {lasts}, (a, z) -> shiftleft(bigint(a + 1), 32) + z - a + 1)"
+
+    plain = texts.select(*KEY, F.regexp_replace("text", _COPYRIGHT, "").alias("passage"))
+    places = f"transform(pairs, (pair, i) -> IF(pair IN ({_vocabulary(templates)}), i, NULL))"
+    located = _with_pairs(plain).withColumn("hits", once(F.array_compact(F.expr(places))))
+    # A span is its start and length in one number: Spark unites numbers by hash, but not structs.
+    bigrams = f"array_distinct(slice(pairs, int(shiftright(span, 32)), int(span % {2**32})))"
+    runs = F.expr(f"transform(array_union({spans(0)}, {spans(_NAME_BIGRAMS)}), span -> {bigrams})")
+    numbered = located.select(*KEY, F.posexplode(runs).alias("place", "bigrams"))
+    return numbered.withColumn("place", F.col("place").cast("bigint") + _FIRST_WORD_RUN)
+
+
+def _unambiguous(matches: DataFrame, templates: DataFrame) -> DataFrame:
+    """The matches that share more with their licence than with any other, and have its version.
+
+    A run of words ends where an unknown name begins. What is left, such as "released under the",
+    is close to a template without naming its licence.
+    """
+    if not (rows := templates.collect()):
+        return matches
+    lists = (", ".join(f"{bigram}L" for bigram in row.bigrams) for row in rows)
+    wordings = F.array(*(F.expr(f"array({hashes})") for hashes in lists))
+    names = F.lit([row.license for row in rows])
+
+    def overlap(wording: Column, name: Column) -> Column:
+        shared = F.size(F.array_intersect("familiar", wording))
+        return F.struct(shared.alias("shared"), (name != F.col("license")).alias("is_other"))
+
+    widest = F.array_max(F.zip_with(wordings, names, overlap))
+    versioned = matches.where("version IS NULL OR array_contains(familiar, version)")
+    return versioned.withColumn("widest", once(widest)).where("NOT widest.is_other").drop("widest")
+
+
 def _compare(passages: DataFrame, templates: DataFrame, least_ratio: float) -> DataFrame:
-    """(id, tie, place, license, dice) for the templates whose size could suit a passage.
+    """Each passage with the ``license``, ``version`` and ``dice`` of templates that suit its size.
 
     The templates came from memory and do not grow with the corpus, so they are broadcast.
     """
@@ -119,7 +184,7 @@ def _compare(passages: DataFrame, templates: DataFrame, least_ratio: float) -> D
     pairs = hopeful.join(F.broadcast(suited), "size").join(F.broadcast(templates), "template")
     shared = F.size(F.array_intersect("familiar", "bigrams"))
     dice = 2 * shared / (F.col("size") + own_size)
-    return pairs.select(*KEY, "place", "license", dice.alias("dice"))
+    return pairs.select(*KEY, "place", "familiar", "license", "version", dice.alias("dice"))
 
 
 def _by_document(matches: DataFrame) -> DataFrame:

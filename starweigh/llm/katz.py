@@ -36,6 +36,8 @@ from starweigh.storage.versions import Version, VersionedFolder
 ORDER = 2
 # Counts above this are taken as reliable, and are not discounted.
 MAX_DISCOUNTED = 5
+# Good-Turing lowers counts only if their counts fall faster than 1 / count.
+_FLATTEST_SLOPE = -1 - 1e-6
 SHARD_TOKENS = 2**20
 # At most so many words get short ids and are broadcast. They are picked on a share of the texts,
 # which decides how words are stored and where they go, but enters no count and no score.
@@ -56,7 +58,8 @@ def good_turing_discounts(n_with_count: Mapping[int, int]) -> list[float]:
     """The share of its count that an n-gram seen 1, 2, ... times keeps.
 
     Katz's formula is used up to the largest count for which all shares lie in (0, 1]. If the counts
-    of counts are too ragged for any, singletons keep a half.
+    of counts are too ragged for any, they are smoothed first. Only if all n-grams are equally
+    frequent is there nothing to estimate from, and singletons then keep a half.
     """
     n = [n_with_count.get(count, 0) for count in range(MAX_DISCOUNTED + 2)]
     for top in range(MAX_DISCOUNTED, 1, -1):
@@ -65,7 +68,22 @@ def good_turing_discounts(n_with_count: Mapping[int, int]) -> list[float]:
             shares = [(ratio - reliable) / (1 - reliable) for ratio in turing]
             if all(0 < share <= 1 for share in shares):
                 return shares
-    return [0.5]
+    spectrum = sorted((count, n) for count, n in n_with_count.items() if count and n)
+    return _smoothed_discounts(spectrum) if len(spectrum) > 1 else [0.5]
+
+
+def _smoothed_discounts(spectrum: Sequence[tuple[int, int]]) -> list[float]:
+    """Katz's formula on the power law of Simple Good-Turing (Gale and Sampson 1995).
+
+    Each count of counts is spread over the gap around it, and a line is fitted to the logarithms.
+    """
+    counts, n = np.array(spectrum, dtype=float).T
+    edges = np.concatenate([[0], counts, [2 * counts[-1] - counts[-2]]])
+    slope, _ = np.polyfit(np.log(counts), np.log(2 * n / (edges[2:] - edges[:-2])), 1)
+    power = min(float(slope), _FLATTEST_SLOPE) + 1
+    reliable = (MAX_DISCOUNTED + 1) ** power
+    turing = ((1 + 1 / r) ** power for r in range(1, MAX_DISCOUNTED + 1))
+    return [(ratio - reliable) / (1 - reliable) for ratio in turing]
 
 
 @dataclass(frozen=True)
@@ -290,20 +308,20 @@ def _ngram_counts(texts: DataFrame, shared: Broadcast, order: int) -> DataFrame:
 
 
 def _summarise(counts: DataFrame) -> DataFrame:
-    """For each shard and length: its tokens, and how many n-grams have each small count."""
+    """For each shard and length: its tokens, and how many n-grams have each count."""
 
     def summarise(batches: Batches) -> Iterator[pa.RecordBatch]:
         for (shard, _), _, counted in ngrams.opened(batches):
-            small = np.bincount(counted[-1][counted[-1] <= MAX_DISCOUNTED + 1])
+            distinct, n = np.unique(counted[-1], return_counts=True)
             row = {"shard": shard, "length": len(counted) - 1, "tokens": counted[-1].sum()}
-            yield pa.RecordBatch.from_pylist([{**row, "n_with_count": small}])
+            yield pa.RecordBatch.from_pylist([{**row, "count": distinct.astype(np.int64), "n": n}])
 
-    schema = "shard bigint, length bigint, tokens bigint, n_with_count array<bigint>"
+    schema = "shard bigint, length bigint, tokens bigint, count array<bigint>, n array<bigint>"
     return counts.mapInArrow(summarise, schema)
 
 
 def _ngram_discounts(summary: DataFrame, order: int) -> list[list[float]]:
-    spelled_out = summary.select("length", F.posexplode("n_with_count").alias("count", "n"))
+    spelled_out = summary.select("length", F.inline(F.arrays_zip("count", "n")))
     totals = spelled_out.groupBy("length", "count").agg(F.sum("n")).collect()
     return [
         good_turing_discounts({count: n for length, count, n in totals if length == wanted})

@@ -87,6 +87,22 @@ def test_discounts_follow_the_formula():
     assert good_turing_discounts({1: 3}) == good_turing_discounts({}) == [0.5]
 
 
+def test_ragged_counts_of_counts_are_smoothed():
+    # Spread over their gaps, these lie on 1800 / count ** 2.
+    shares = good_turing_discounts({2: 900, 4: 225, 6: 100})
+    assert shares == pytest.approx([(r / (r + 1) - 1 / 6) / (1 - 1 / 6) for r in range(1, 6)])
+    for spectrum in ({1: 5, 2: 90}, {1: 10**9, 2: 1}, {1000: 50, 1001: 1}):
+        assert all(0 < share < 1 for share in good_turing_discounts(spectrum))
+
+
+def test_a_corpus_of_mostly_doubled_texts_is_discounted_by_all_its_counts(spark):
+    rows = [(n, chained_text(n % 100)) for n in range(190)]
+    docs, plain = documents(spark, rows), PlainKatz([text for _, text in rows], 2)
+    model = fit_katz(docs)
+    assert all(len(shares) == 5 and max(shares) < 1 for shares in model.discounts)
+    assert_same_rows(model.score(docs).select(*RESULT), plain.results(rows))
+
+
 @pytest.mark.parametrize(("order", "frequent_words"), [(2, 30), (3, 30), (2, 0)])
 def test_scores_equal_those_of_an_exactly_normalised_model(spark, order, frequent_words):
     training = odd_rows() + [(n, chained_text(n)) for n in range(200)] + [(7, "to and fro " * 9)]

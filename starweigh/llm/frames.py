@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweigh.functions.columns import sql_array
 from starweigh.operators.joins import can_broadcast, lookup
 from starweigh.storage.scratch import is_small, materialize
 
 KEY = ("id", "tie")
 
 _LAST_ID = 2**63 - 1
+# Spark's increasing ids hold the row's place in its partition in so many low bits.
+_ROW_BITS = 33
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,6 +55,20 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows
 
 
+def numbered(table: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number the rows of a stored table from 0, in an order without ties.
+
+    Each range of the order is sorted by its own task, and the driver learns only their sizes.
+    """
+    ranged = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = store(ranged.withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(part).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    start = F.expr(sql_array(f"{start}L" for start in starts))[part]
+    return stored.withColumn(name, start + F.col(name) % 2**_ROW_BITS)
+
+
 def attach(
     rows: DataFrame, results: DataFrame, key: Mapping[str, Column], salt: Column
 ) -> DataFrame:
@@ -79,7 +97,8 @@ class Corpus:
         self.docs = docs
         doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
         content = F.lit(0).cast("bigint")
-        if docs.groupBy(doc_id).count().where("count > 1").count():
+        self._ids_repeat = bool(docs.groupBy(doc_id).count().where("count > 1").count())
+        if self._ids_repeat:
             content = F.shiftrightunsigned(F.xxhash64("text", F.isnull("text")), 1)
         tie = F.when(F.isnull("doc_id"), content).otherwise(F.bitwise_not(content))
         self._key = {"id": doc_id, "tie": tie}
@@ -94,6 +113,10 @@ class Corpus:
         key = (value.alias(name) for name, value in self._key.items())
         return spread(self.docs.select(*key, F.coalesce("text", F.lit("")).alias("text")), *KEY)
 
+    def distinct_texts(self) -> DataFrame:
+        """``texts``, with a repeated row only once."""
+        return self.texts().distinct() if self._ids_repeat else self.texts()
+
     def texts_with(self, findings: DataFrame) -> DataFrame:
         """The texts that have a row in a stored table, with the columns of that row."""
         return self.texts().join(_broadcast_if_small(findings), list(KEY))

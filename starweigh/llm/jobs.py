@@ -11,18 +11,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweigh.llm import packing
+from starweigh.llm import packing, spelling
 from starweigh.llm.decontamination import find_contamination
 from starweigh.llm.embedding_dedup import near_duplicate_vectors
 from starweigh.llm.html_extraction import extract_main_text
 from starweigh.llm.katz import fit_katz
 from starweigh.llm.licenses import scan_licenses
+from starweigh.llm.merkle import Manifest, build_manifest
+from starweigh.llm.phrase_dedup import find_recurring
 from starweigh.llm.quality import CompressionClassifier, fit_classifier
 from starweigh.llm.sharding import update_slot_map
 from starweigh.llm.simhash import near_duplicate_groups
 from starweigh.llm.substring_dedup import find_repeats
 from starweigh.llm.tables import in_fold, read_table
 from starweigh.plans.output import output_folder
+from starweigh.storage.versions import Version, VersionedFolder
 
 # This tokenizer folds case and splits at white space and punctuation, so it can go word by word.
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -150,3 +153,31 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def report_recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a run of 35 that occurs again, and what is left."""
+    kept = F.coalesce("kept_text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(kept, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return find_recurring(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def write_manifest(spark: SparkSession, data_dir: str, output: str) -> Version:
+    """Commit the Merkle manifest of the documents. Its ``root`` is among the version's details."""
+    manifest = build_manifest(read_table(spark, data_dir, "documents"))
+    return manifest.save(VersionedFolder(spark, output))
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifests: str) -> DataFrame:
+    """Whether each document is as the newest manifest of the folder recorded it."""
+    manifest = Manifest.load(VersionedFolder(spark, manifests).latest())
+    checked = manifest.verify(read_table(spark, data_dir, "documents"))
+    return checked.select("doc_id", "leaf", "folded_root", "verified")
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents, with the far commoner word that it is one edit from."""
+    occurrences = spelling.letter_runs(read_table(spark, data_dir, "documents"))
+    return spelling.group_variants(spelling.count_words(occurrences))

@@ -1,13 +1,16 @@
 """Text lines from a folder of zip archives.
 
-A compressed member can only be inflated from start to end, so that much is one task per archive.
+A compressed member can only be inflated from start to end, so that much is one task per member.
 The task streams, and cuts the text into small blocks, which are then spread over the cluster.
 Splitting and parsing the lines of even the largest archive is therefore fully parallel.
+
+All bytes come through Spark's own readers: a small archive as one value, and a large one in byte
+ranges. A task then holds only its directory and the piece that is being inflated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,20 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starweigh.operators.joins import lookup
+from starweigh.sources import byte_ranges
 from starweigh.sources.folders import Listing
-from starweigh.storage.scratch import materialize
+from starweigh.storage.scratch import materialize, scratch_scope
 from starweigh.tasks import unzip
 
 # Where an export keeps its ratings and its catalog.
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
 
-# Spark loads a file as one value. Anything larger than this is streamed by the task, with PyArrow.
-# Only the way of the bytes differs: the same code reads them, and comes to the same verdict.
+# A larger archive is read in pieces. The same code unpacks it, and comes to the same verdict.
 MAX_BYTES_IN_MEMORY = 64 * 2**20
+# Its members are shared out among tasks in sections of at least this size.
+SECTION_BYTES = 64 * 2**20
+# Its directory is first looked for in so many bytes at its end. A zip comment can fill half.
+TAIL_BYTES = 2**17
 
 LOADED, DUPLICATE, DAMAGED = "loaded", "duplicate", "damaged"
 
+_TAIL = ("tail_start AS first_byte", "length AS end_byte")
+
 
 @dataclass(frozen=True)
 class Archives:
@@ -69,7 +78,8 @@ class Archives:
         Members are UTF-8, with bad bytes read as U+FFFD. Lines end at LF, CRLF or CR.
         """
         archives = self._verdicts().where("damage IS NULL") if archives is None else archives
-        blocks = self.blocks.where(F.col("member") == member).drop("member", "digest", "damage")
+        blocks = self.blocks.where(F.col("member") == member)
+        blocks = blocks.select("file_name", "first_line", "text")
         return (
             lookup(blocks, archives.selectExpr("file_name", "true AS wanted"), on="file_name")
             .where("wanted")
@@ -79,21 +89,64 @@ class Archives:
 
 
 def archive_contents(files: DataFrame) -> DataFrame:
-    """(file_name, path, content) of listed or streamed files, with large ones left unread."""
-    fits = F.col("length") <= MAX_BYTES_IN_MEMORY
-    loaded = files.where(fits).select("file_name", "path", "content")
-    return loaded.union(files.where(~fits).selectExpr("file_name", "path", "binary(NULL)"))
+    """(file_name, path, length, content) of listed or streamed files. Large ones stay unread."""
+    in_pieces = (F.col("length") > MAX_BYTES_IN_MEMORY) & byte_ranges.can_be_cut()
+    loaded = files.where(~in_pieces).select("file_name", "path", "length", "content")
+    unread = files.where(in_pieces).selectExpr("file_name", "path", "length", "binary(NULL)")
+    return loaded.union(unread)
 
 
 def open_archives(contents: DataFrame, members: Sequence[str]) -> Archives:
     """Check every archive of ``archive_contents``, and extract the named members."""
-    unpack = partial(unzip.unpack, members=tuple(members))
-    blocks = contents.mapInArrow(unpack, from_arrow_schema(unzip.BLOCKS))
-    spread = blocks.repartition("file_name", "member", "first_line")
-    return Archives(materialize(spread))
+    blocks = _stored_blocks(contents, unzip.unpack, members)
+    large = blocks.where("path IS NOT NULL").select("file_name", "path", "length")
+    if large.isEmpty():
+        return Archives(blocks)
+    with scratch_scope(contents.sparkSession) as scope:
+        pieces = byte_ranges.read_pieces(large)
+        lots = _deal_pieces(pieces, _plan_sections(large, pieces))
+        by_section = scope.keep(_stored_blocks(lots, unzip.unpack_sections, members))
+    read = blocks.where("path IS NULL").union(by_section.where("member IS NOT NULL"))
+    return Archives(read.unionByName(_whole_verdicts(by_section), allowMissingColumns=True))
 
 
 def read_member(spark: SparkSession, folder: str, member: str) -> DataFrame:
     """(file_name, line_no, line) of one member in every sound archive of the folder."""
     contents = archive_contents(Listing.of(spark, folder).files)
     return open_archives(contents, [member]).lines(member)
+
+
+def _stored_blocks(rows: DataFrame, unpack: Callable, members: Sequence[str]) -> DataFrame:
+    schema = from_arrow_schema(unzip.BLOCKS)
+    blocks = rows.mapInArrow(partial(unpack, members=tuple(members)), schema)
+    return materialize(blocks.repartition("file_name", "member", "first_line"))
+
+
+def _plan_sections(archives: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Stored ``unzip.SECTIONS``. A directory that is longer than expected takes another look."""
+    plan = partial(unzip.plan_sections, section_bytes=SECTION_BYTES)
+    sections = archives.withColumn("tail_start", F.expr(f"greatest(length - {TAIL_BYTES}, 0)"))
+    while True:
+        tails = sections.selectExpr("file_name", "length", *_TAIL).distinct()
+        found = byte_ranges.overlapping(pieces, tails).repartition("file_name")
+        in_order = found.sortWithinPartitions("file_name", "offset")
+        sections = materialize(in_order.mapInArrow(plan, from_arrow_schema(unzip.SECTIONS)))
+        if sections.where("section IS NULL").isEmpty():
+            return sections
+
+
+def _deal_pieces(pieces: DataFrame, sections: DataFrame) -> DataFrame:
+    """For each section, the pieces of its archive's tail and then its own, in order."""
+    own = sections.selectExpr("*", "section", "section_end", "true")
+    extents = sections.selectExpr("*", *_TAIL, "false AS is_own").union(own)
+    dealt = byte_ranges.overlapping(pieces, extents).repartition("file_name", "section")
+    return dealt.sortWithinPartitions("file_name", "section", "is_own", "offset")
+
+
+def _whole_verdicts(blocks: DataFrame) -> DataFrame:
+    """One verdict per archive. That of several sections has a digest of their digests."""
+    in_order = F.sort_array(F.collect_list(F.struct("section", "digest", "damage")))
+    verdicts = blocks.where("member IS NULL").groupBy("file_name").agg(in_order.alias("each"))
+    digest = "IF(size(each) = 1, each[0].digest, sha2(array_join(each.digest, ''), 256)) AS digest"
+    damage = "get(array_compact(each.damage), 0) AS damage"
+    return materialize(verdicts.selectExpr("file_name", digest, damage))

@@ -31,7 +31,7 @@ class Listing:
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> Listing:
         """List the folder, leaving out the files that Spark treats as hidden."""
-        return cls(_with_file_name(spark.read.format("binaryFile").load(folder)))
+        return cls(with_file_name(spark.read.format("binaryFile").load(folder)))
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file."""
@@ -46,7 +46,7 @@ class Listing:
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """``Listing.files`` as a stream, which opens no file that its checkpoint has seen."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**ANY_FILE_AGE)
-    return _with_file_name(reader.load(folder))
+    return with_file_name(reader.load(folder))
 
 
 def fingerprint(listings: Iterable[Listing], *settings: str) -> str:
@@ -61,7 +61,8 @@ def fingerprint(listings: Iterable[Listing], *settings: str) -> str:
     return hashlib.sha256(repr((states, settings)).encode()).hexdigest()[:16]
 
 
-def _with_file_name(files: DataFrame) -> DataFrame:
+def with_file_name(files: DataFrame) -> DataFrame:
+    """Add ``file_name`` to the rows of a file scan."""
     return files.withColumn("file_name", _decoded(F.col("_metadata.file_name")))
 
 

@@ -1,4 +1,8 @@
-"""Streaming the text members of zip archives out as blocks of whole lines."""
+"""Streaming the text members of zip archives out as blocks of whole lines.
+
+An archive arrives as one value, or in pieces. A zip lists its members at its end, so pieces come in
+two lots: that *tail*, which is kept, and then a *section* of whole members, which streams by.
+"""
 
 import hashlib
 import io
@@ -6,25 +10,33 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import attrgetter, itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 
-# A row is a block of one member's lines or, with a null member, the verdict on the archive.
+# A row is a block of one member's lines or, with a null member, the verdict on the section that
+# starts at ``section``. A row with a ``path`` stands for an archive that is still to be read.
 BLOCKS = pa.schema(
     [
         ("file_name", pa.string()),
         ("member", pa.string()),
         ("first_line", pa.int64()),
         ("text", pa.string()),
+        ("section", pa.int64()),
         ("digest", pa.string()),
         ("damage", pa.string()),
+        ("path", pa.string()),
+        ("length", pa.int64()),
     ]
 )
+# A null ``section`` says that the directory reaches back to ``tail_start``, beyond what was given.
+SECTIONS = pa.schema(
+    [("file_name", pa.string())]
+    + [(name, pa.int64()) for name in ("length", "tail_start", "section", "section_end")]
+)
 BLOCK_CHARACTERS = 64 * 1024
-_READ_AHEAD = 2**20
 # What decoders raise on bad content. That includes OSError, so storage must raise something else.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -37,16 +49,24 @@ _DAMAGE = (
     ValueError,
 )
 
+Batches = Iterable[pa.RecordBatch]
+
 
 class StorageError(Exception):
-    """A file could not be read. That says nothing about its content, so the task has to fail."""
+    """Bytes did not arrive. That says nothing about the archive, so the task has to fail."""
+
+
+class _OutOfReach(Exception):
+    """A byte was asked for that has streamed by, or is not to come. Its position is the argument."""
 
 
 class _Source(io.RawIOBase):
-    """An archive's bytes, which behave the same whether they are in memory or in storage."""
+    """A file of which the tail is at hand, and one more extent can be read forwards."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
-        self._file, self._size, self._position = file, file.size(), 0
+    def __init__(self, length: int, tail: bytes, start: int = 0, body: Iterable[bytes] = ()) -> None:
+        self._length, self._tail, self._position = length, memoryview(tail), 0
+        self._body, self._piece, self._piece_start = iter(body), b"", start
+        self._digest = hashlib.sha256()
 
     def readable(self) -> bool:
         return True
@@ -55,60 +75,141 @@ class _Source(io.RawIOBase):
         return True
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + (0, self._position, self._size)[whence]
+        position = offset + (0, self._position, self._length)[whence]
         if position < 0:
             raise OSError("An offset lies before the start of the file")
         self._position = position
         return position
 
-    def readinto(self, buffer: memoryview) -> int:
-        n_bytes = min(len(buffer), self._size - self._position)
-        if n_bytes <= 0:
-            return 0
+    def read(self, size: int = -1) -> bytes:
+        end = self._length if size < 0 else min(self._length, self._position + size)
+        parts = []
+        while self._position < end:
+            parts.append(self._from_position()[: end - self._position])
+            self._position += len(parts[-1])
+        return b"".join(parts)
+
+    def digest(self) -> str:
+        """The SHA-256 of the whole streamed extent."""
+        while self._advance():
+            pass
+        return self._digest.hexdigest()
+
+    def _from_position(self) -> memoryview:
+        if (in_tail := self._position - self._length + len(self._tail)) >= 0:
+            return self._tail[in_tail:]
+        while self._position >= self._piece_start + len(self._piece) and self._advance():
+            pass
+        if not 0 <= self._position - self._piece_start < len(self._piece):
+            raise _OutOfReach(self._position)
+        return memoryview(self._piece)[self._position - self._piece_start :]
+
+    def _advance(self) -> bool:
         try:
-            buffer[:n_bytes] = self._file.read_at(n_bytes, self._position)
+            piece = next(self._body, None)
         except Exception as error:
-            raise StorageError(f"Cannot read {n_bytes} bytes at {self._position}") from error
-        self._position += n_bytes
-        return n_bytes
+            raise StorageError(f"No bytes arrived after {self._piece_start}") from error
+        if piece is not None:
+            self._piece_start, self._piece = self._piece_start + len(self._piece), piece
+            self._digest.update(piece)
+        return piece is not None
+
+
+def unpack(archives: Batches, members: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """``BLOCKS`` for rows of (file_name, path, length, content). Null content is left for later."""
+    for archive in _records(archives):
+        name, content = archive["file_name"], archive["content"]
+        if content is None:
+            yield _batch(name, path=archive["path"], length=archive["length"])
+            continue
+        source = _Source(len(content), content)
+        damage = yield from _extract(name, source, members, range(len(content)))
+        yield _batch(name, section=0, digest=hashlib.sha256(content).hexdigest(), damage=damage)
+
+
+def plan_sections(tails: Batches, section_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``SECTIONS`` that tile each archive, from the sorted pieces of its tail.
+
+    A section ends at the first member that begins at least ``section_bytes`` after it does. An
+    archive without a sound directory has one empty section, whose task will say what is wrong.
+    """
+    for (name, length), pieces in groupby(_records(tails), itemgetter("file_name", "length")):
+        tail, starts = b"".join(map(_wanted_bytes, pieces)), [0]
+        tail_start = length - len(tail)
+        try:
+            with zipfile.ZipFile(_Source(length, tail)) as archive:
+                for entry in _in_file_order(archive, length):
+                    if entry.header_offset >= starts[-1] + section_bytes:
+                        starts.append(entry.header_offset)
+        except _OutOfReach as missing:
+            (tail_start,), starts = missing.args, [None]
+        except _DAMAGE:
+            starts = [length]
+        shared = ([value] * len(starts) for value in (name, length, tail_start))
+        yield pa.record_batch([*shared, starts, [*starts[1:], length]], SECTIONS)
+
+
+def unpack_sections(pieces: Batches, members: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """``BLOCKS`` for pieces that are sorted by section, with each section's tail first."""
+    of_section = itemgetter("file_name", "length", "tail_start", "section", "section_end")
+    for (name, length, tail_start, start, end), own in groupby(_records(pieces), of_section):
+        parts, tail = map(_wanted_bytes, own), bytearray()
+        while len(tail) < length - tail_start:
+            tail += next(parts)
+        source = _Source(length, tail, start, parts)
+        damage = yield from _extract(name, source, members, range(start, end))
+        yield _batch(name, section=start, digest=source.digest(), damage=damage)
+
+
+def _records(batches: Batches) -> Iterator[dict]:
+    """One row at a time, since each may be large."""
+    rows = (batch[at : at + 1].to_pylist() for batch in batches for at in range(len(batch)))
+    return chain.from_iterable(rows)
+
+
+def _wanted_bytes(piece: dict) -> bytes:
+    first, end = (max(piece[edge] - piece["offset"], 0) for edge in ("first_byte", "end_byte"))
+    return piece["data"][first:end]
 
 
-def unpack(archives: Iterable[pa.RecordBatch], members: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """``BLOCKS`` for rows of (file_name, path, content). Null content is read from the path."""
-    for batch in archives:
-        for name, path, content in zip(*batch.columns):
-            file = pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path.as_py())
-            with file, io.BufferedReader(_Source(file), _READ_AHEAD) as source:
-                for row in _rows(source, members):
-                    yield pa.RecordBatch.from_pylist([{"file_name": name.as_py(), **row}], BLOCKS)
+def _batch(file_name: str, **values: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"file_name": file_name, **values}], BLOCKS)
 
 
-def _open(hadoop_path: str) -> BinaryIO:
-    uri = quote(hadoop_path, safe=":/@").replace("s3a://", "s3://", 1)
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-    return file_system.open_input_file(path)
+def _in_file_order(archive: zipfile.ZipFile, length: int) -> list[zipfile.ZipInfo]:
+    entries = sorted(archive.infolist(), key=attrgetter("header_offset"))
+    places = {entry.header_offset for entry in entries if 0 <= entry.header_offset < length}
+    if len(places) < len(entries):
+        raise zipfile.BadZipFile("Members share their place, or lie outside the file")
+    return entries
 
 
-def _rows(source: BinaryIO, members: Sequence[str]) -> Iterator[dict]:
-    verdict = {"digest": hashlib.file_digest(source, "sha256").hexdigest()}
+def _extract(
+    name: str, source: _Source, members: Sequence[str], section: range
+) -> Iterator[pa.RecordBatch]:
+    """Yield the blocks of the wanted members that begin in the section, and return any damage."""
     try:
         with zipfile.ZipFile(source) as archive:
-            for entry in archive.infolist():
+            for entry in _in_file_order(archive, source.seek(0, io.SEEK_END)):
+                if entry.header_offset not in section:
+                    continue
                 # Every member is read to its end, because that is where its checksum is tested.
                 with archive.open(entry) as stream:
                     if entry.filename in members and entry is archive.getinfo(entry.filename):
-                        yield from _blocks(stream, entry.filename)
+                        yield from _blocks(name, stream, entry.filename)
                     else:
                         while stream.read(BLOCK_CHARACTERS):
                             pass
+    except _OutOfReach:
+        return "BadZipFile: Members overlap"
     except _DAMAGE as error:
-        verdict["damage"] = f"{type(error).__name__}: {error}"
-    yield verdict
+        return f"{type(error).__name__}: {error}"
+    return None
 
 
-def _blocks(stream: BinaryIO, member: str) -> Iterator[dict]:
+def _blocks(name: str, stream: BinaryIO, member: str) -> Iterator[pa.RecordBatch]:
     first_line = 1
     with io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None) as text:
         while block := text.read(BLOCK_CHARACTERS) + text.readline():
-            yield {"member": member, "first_line": first_line, "text": block.removesuffix("\n")}
+            yield _batch(name, member=member, first_line=first_line, text=block.removesuffix("\n"))
             first_line += block.count("\n")

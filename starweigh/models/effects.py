@@ -8,7 +8,7 @@ ratings towards zero; at zero it is the group's plain mean residual.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from starweigh.functions.columns import sql_double
 from starweigh.functions.dates import nearest_day
-from starweigh.operators.joins import lookup, narrow
+from starweigh.operators.colocation import Colocated, outgrows_broadcast
+from starweigh.operators.joins import SLICE, lookup, narrow
 from starweigh.session import small_frame
 from starweigh.storage.scratch import is_small, materialize
 from starweigh.storage.versions import Version, VersionedFolder
@@ -65,7 +66,9 @@ class EffectsModel:
         """The terms in the order in which they were fitted."""
         return tuple(self.effects)
 
-    def with_effects(self, rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    def with_effects(
+        self, rows: DataFrame | Colocated, catalog: DataFrame | None = None
+    ) -> DataFrame:
         """Add each term's effect and support, null where the group was not seen in training.
 
         ``catalog`` supplies, by movie_id, any key that the rows lack, such as genres.
@@ -122,16 +125,22 @@ class EffectsModel:
         **details: Any,
     ) -> Version:
         """Commit the model as one version, together with any tables and values that go with it."""
-        tables = {f"{term.name}_effects": table for term, table in self.effects.items()}
-        return folder.commit(
-            {**tables, **(beside or {})},
-            label,
-            mu=self.mu,
-            n_ratings=self.n_ratings,
-            penalty=self.penalty,
-            terms=[asdict(term) for term in self.terms],
-            **details,
-        )
+        return folder.commit({**self._tables, **(beside or {})}, label, **self._details, **details)
+
+    def write(self, draft: Draft) -> EffectsModel:
+        """Add the model to a version that is being written, and return it as read back."""
+        draft.details.update(self._details)
+        stored = draft.write_all(self._tables).values()
+        return replace(self, effects=dict(zip(self.terms, stored, strict=True)))
+
+    @property
+    def _tables(self) -> dict[str, DataFrame]:
+        return {f"{term.name}_effects": table for term, table in self.effects.items()}
+
+    @property
+    def _details(self) -> dict[str, Any]:
+        terms = [asdict(term) for term in self.terms]
+        return {"mu": self.mu, "n_ratings": self.n_ratings, "penalty": self.penalty, "terms": terms}
 
     @classmethod
     def load(cls, version: Version) -> EffectsModel:
@@ -152,7 +161,8 @@ def fit_effects(
 ) -> EffectsModel:
     """Fit the terms in order, with partially aggregated passes over the ratings.
 
-    Movies and users take a pass each. In a large table the terms after them share one.
+    Movies and users take a pass each. In a large table the terms after them share one. If users
+    are too many to broadcast, one shuffle into buckets serves both their sums and their lookup.
 
     Args:
         ratings: Complete rating rows.
@@ -167,6 +177,7 @@ def fit_effects(
     coarse, n_ratings = coarse_terms(terms, source), 0
     # How many ratings a row stands for: one, until rows with equal coarse keys are merged.
     weight = "1"
+    in_buckets = USER in terms[:-1] and outgrows_broadcast(source, USER.key)
     for term in terms:
         if len(coarse) > 1 and term == coarse[0]:
             cells = rows.groupBy(*(each.key for each in coarse)).agg(
@@ -174,9 +185,13 @@ def fit_effects(
             )
             source = rows = materialize(cells)
             weight = "weight"
-        sums = rows.groupBy(term.key).agg(
-            F.expr(f"sum({weight}) AS n_ratings"), F.sum("remainder").alias("total")
-        )
+        by_user = Colocated.of(rows, term.key, source) if in_buckets and term == USER else None
+        if by_user:
+            sums = by_user.sums(n_ratings=F.lit(1), total=F.col("remainder"))
+        else:
+            sums = rows.groupBy(term.key).agg(
+                F.expr(f"sum({weight}) AS n_ratings"), F.sum("remainder").alias("total")
+            )
         totals = materialize(sums)
         if not effects:
             overall = ("coalesce(sum(n_ratings), 0)", "sum(total) / sum(n_ratings)")
@@ -187,11 +202,13 @@ def fit_effects(
         if len(effects) < len(terms):
             passes_left = len(terms) - len(effects) - max(len(coarse) - 1, 0)
             table = effects[term].drop("n_ratings")
-            rows = (
-                attach(rows, term, table, catalog, source, reused=passes_left > 1)
-                .withColumn("remainder", F.expr(f"remainder - {weight} * {term.effect}"))
-                .drop(term.key, term.effect)
-            )
+            if by_user:
+                rows = by_user.lookup(table).rows.drop(SLICE)
+            else:
+                reused = passes_left > 1 and not (in_buckets and terms[len(effects)] == USER)
+                rows = attach(rows, term, table, catalog, source, reused=reused)
+            remainder = F.expr(f"remainder - {weight} * {term.effect}")
+            rows = rows.withColumn("remainder", remainder).drop(term.key, term.effect)
     return EffectsModel(mu, n_ratings, penalty, effects)
 
 
@@ -243,10 +260,16 @@ def attach(
 
 
 def attach_all(
-    rows: DataFrame, tables: Mapping[Term, DataFrame], catalog: DataFrame | None
+    rows: DataFrame | Colocated, tables: Mapping[Term, DataFrame], catalog: DataFrame | None
 ) -> DataFrame:
-    """Look up one table per term."""
-    source = joined = with_day(rows) if DAY in tables else rows
+    """Look up one table per term. Rows in buckets by user take that one first, where they lie."""
+    tables, source, joined = dict(tables), rows, rows
+    if isinstance(rows, Colocated):
+        if rows.key == USER.key and USER in tables:
+            joined = rows.lookup(tables.pop(USER))
+        source, joined = rows.rows.drop(SLICE), joined.rows.drop(SLICE)
+    if DAY in tables:
+        source, joined = with_day(source), with_day(joined)
     for term, table in tables.items():
         joined = attach(joined, term, table, catalog, source)
     return joined

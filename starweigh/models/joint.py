@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ from starweigh.models.effects import (
     USER,
     EffectsModel,
     Term,
-    attach_all,
+    attach,
     training_columns,
 )
-from starweigh.operators.joins import lookup
+from starweigh.operators.colocation import Colocated, outgrows_broadcast
+from starweigh.operators.joins import SLICE, lookup
 from starweigh.storage.scratch import materialize, release
 
 _log = logging.getLogger(__name__)
@@ -61,18 +63,20 @@ def fit_jointly(
         raise ValueError("Without a positive penalty the joint fit has no single solution")
     rows = training_columns(ratings, (MOVIE, USER, DAY))
     n_ratings, mu = rows.selectExpr("count(*)", "avg(rating)").first()
+    # Many users are shuffled into buckets once, and not for two lookups in every iteration.
+    by_user = Colocated.of(rows, USER.key) if outgrows_broadcast(rows, USER.key) else None
     blocks: dict[Term, DataFrame] = {}
+    totals_by = partial(_totals, rows, by_user, mu, blocks)
     earlier_tables, tables_in_use = [], []
     for iteration in range(1, max_iterations + 1):
         release(*earlier_tables)
         earlier_users, earlier_tables = blocks.get(USER), tables_in_use
-        by_movie = materialize(_totals(rows, mu, blocks, MOVIE).join(catalog, MOVIE.key, "left"))
+        by_movie = materialize(totals_by(MOVIE).join(catalog, MOVIE.key, "left"))
         movies, genres = _solve_movies_and_genres(by_movie, penalty)
         blocks[MOVIE] = movies.withColumn("b_i", F.expr("b_i + b_g"))
         for term in (USER, DAY):
             effect = f"total / (n_ratings + {sql_double(penalty)}) AS {term.effect}"
-            totals = _totals(rows, mu, blocks, term)
-            blocks[term] = materialize(totals.selectExpr(term.key, "n_ratings", effect))
+            blocks[term] = materialize(totals_by(term).selectExpr(term.key, "n_ratings", effect))
         tables_in_use = [by_movie, movies, genres, blocks[USER], blocks[DAY]]
 
         if iteration == 1 or _movement(earlier_users, blocks[USER]) > _SETTLED_GAPS * tolerance:
@@ -102,12 +106,21 @@ def remaining_gap(model: EffectsModel, ratings: DataFrame, catalog: DataFrame |
 
 
 def _totals(
-    rows: DataFrame, mu: float | None, blocks: Mapping[Term, DataFrame], term: Term
+    rows: DataFrame,
+    by_user: Colocated | None,
+    mu: float | None,
+    blocks: Mapping[Term, DataFrame],
+    term: Term,
 ) -> DataFrame:
     """Per group of the term: its rows, and what the mean and the other blocks leave of them."""
     others = {t: table.select(t.key, t.effect) for t, table in blocks.items() if t != term}
     left_over = " - ".join(["rating", sql_double(mu), *(other.effect for other in others)])
-    grouped = attach_all(rows, others, None).groupBy(term.key)
+    joined = rows
+    if by_user and USER in others:
+        joined = by_user.lookup(others.pop(USER)).rows.drop(SLICE)
+    for other, table in others.items():
+        joined = attach(joined, other, table, None, rows)
+    grouped = joined.groupBy(term.key)
     return grouped.agg(F.count("*").alias("n_ratings"), F.expr(f"sum({left_over}) AS total"))
 
 

@@ -12,12 +12,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweigh.functions.columns import ColumnOrName
 from starweigh.storage.scratch import is_small, materialize, size_in_bytes, small_table_bytes
 
+# The column that tells the slices of a hot key apart.
+SLICE = "_salt"
+
 # About the least that a row with a unique key takes.
 _ROW_BYTES_ON_DISK = 4
 _ROW_BYTES_IN_MEMORY = 32
@@ -29,7 +32,6 @@ _MAX_HOT_KEYS = 1024
 _SLICES_PER_PARTITION = 4
 # A table this many times larger than the rows is first narrowed to the keys they ask for.
 _NARROWING_RATIO = 10
-_SALT = "_salt"
 _ROW_IDS = ("rating_id", "probe_id", "event_id")
 _EXACT_TYPES = ("bigint", "int", "boolean", "date", "timestamp", "string")
 
@@ -39,14 +41,19 @@ def can_broadcast(frame: DataFrame) -> bool:
 
     Files can hold a great many rows in few bytes, so near the limit the rows are counted too.
     """
-    spark = frame.sparkSession
-    size, limit = size_in_bytes(frame), small_table_bytes(spark)
-    if size >= limit or spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    size, max_rows = size_in_bytes(frame), broadcast_rows(frame.sparkSession)
+    if size >= small_table_bytes(frame.sparkSession) or not max_rows:
         return False
-    max_rows = limit // _ROW_BYTES_IN_MEMORY
     return size // _ROW_BYTES_ON_DISK <= max_rows or frame.count() <= max_rows
 
 
+def broadcast_rows(spark: SparkSession, n_values: int = 1) -> int:
+    """How many rows of a key and so many numbers the session allows to be broadcast."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return small_table_bytes(spark) // (_ROW_BYTES_IN_MEMORY + 8 * (n_values - 1))
+
+
 def lookup(
     rows: DataFrame,
     *tables: DataFrame,
@@ -89,6 +96,36 @@ def narrow(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return rows.select(*columns, *(name for name in _ROW_IDS if name in rows.columns))
 
 
+def shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    null_safe: bool = False,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for a table that is taken to be large, whatever the size of its files."""
+    like = rows if like is None else like
+    slices = slices_per_key(like, *keys)
+    joined = join_slices(with_slice(rows, like, slices), table, keys, slices, null_safe)
+    return joined.drop(SLICE) if slices else joined
+
+
+def with_slice(rows: DataFrame, like: DataFrame, slices: str | None) -> DataFrame:
+    """Add ``SLICE`` by the answer of ``slices_per_key``, unless that says that no key is hot."""
+    return rows.withColumn(SLICE, _slice_of_row(rows, like, slices)) if slices else rows
+
+
+def join_slices(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], slices: str | None, null_safe: bool
+) -> DataFrame:
+    """Left-join rows from ``with_slice`` to a table, with a copy of its row for each slice."""
+    if slices is None:
+        return _join(rows, table, keys, "left", null_safe)
+    copies = table.withColumn(SLICE, F.expr(f"explode(sequence(0, {slices} - 1))"))
+    return _join(rows, copies, [*keys, SLICE], "left", null_safe)
+
+
 def keep_keys(
     table: DataFrame, wanted: DataFrame, keys: Sequence[str], *, present: bool = True
 ) -> DataFrame:
@@ -111,7 +148,7 @@ def cluster(rows: DataFrame, key: str, *, like: DataFrame) -> DataFrame:
     """
     if is_small(like):
         return rows
-    slices = _slices_per_key(like, key)
+    slices = slices_per_key(like, key)
     if slices is None:
         return rows.repartition(key)
     return rows.repartition(key, _slice_of_row(rows, like, slices))
@@ -151,17 +188,12 @@ def _join_large(
 ) -> DataFrame:
     if size_in_bytes(like) * _NARROWING_RATIO < size_in_bytes(table) and can_broadcast(like):
         return _join(rows, keep_keys(table, like, keys), keys, "left", null_safe)
-    slices = _slices_per_key(like, *keys)
-    if slices is None:
-        return _join(rows, table, keys, "left", null_safe)
-    salted = rows.withColumn(_SALT, _slice_of_row(rows, like, slices))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return _join(salted, copies, [*keys, _SALT], "left", null_safe).drop(_SALT)
+    return shuffled_lookup(rows, table, keys, null_safe=null_safe, like=like)
 
 
 @lru_cache(maxsize=16)
-def _slices_per_key(rows: DataFrame, *keys: str) -> Column | None:
-    """An expression for the number of slices of a row's key, or None if no key is hot.
+def slices_per_key(rows: DataFrame, *keys: str) -> str | None:
+    """SQL for the number of slices of a row's key, or None if no key is hot.
 
     Keys are cast to their types in ``rows``, so it gives the same on the other side of a join.
     The answer is remembered, because iterative fits ask about the same rows again and again.
@@ -179,11 +211,11 @@ def _slices_per_key(rows: DataFrame, *keys: str) -> Column | None:
         return None
     hashes = ", ".join(f"{key}L" for key in hot)
     by_hash = ", ".join(f"{key}L, {slices}" for key, slices in hot.items())
-    return F.expr(f"IF({key_hash} IN ({hashes}), map({by_hash})[{key_hash}], 1)")
+    return f"IF({key_hash} IN ({hashes}), map({by_hash})[{key_hash}], 1)"
 
 
-def _slice_of_row(rows: DataFrame, like: DataFrame, slices: Column) -> Column:
-    return F.pmod(_content_hash(rows, like), slices).cast("int")
+def _slice_of_row(rows: DataFrame, like: DataFrame, slices: str) -> Column:
+    return F.pmod(_content_hash(rows, like), F.expr(slices)).cast("int")
 
 
 def _content_hash(rows: DataFrame, like: DataFrame) -> Column:

@@ -11,6 +11,8 @@ from starweigh.functions.catalog import primary_genre
 from starweigh.functions.columns import ColumnOrName
 from starweigh.functions.dates import nearest_day
 from starweigh.functions.ratings import is_complete, is_finite, is_on_scale
+from starweigh.functions.statistics import comparable
+from starweigh.operators.colocation import Colocated
 from starweigh.storage.scratch import materialize
 
 HISTOGRAM_BINS = 50
@@ -141,3 +143,20 @@ def audit(log: DataFrame, movies: DataFrame) -> DataFrame:
     checks = [*row_checks, "unlisted_movie", *repeats]
     stacked = totals.unpivot("n_total", checks, "check_name", "n_rows")
     return stacked.select("check_name", "n_rows", "n_total")
+
+
+def unusual_for_key(ratings: Colocated, deviations: float) -> DataFrame:
+    """The ratings more than so many standard deviations from the mean of their key, as ``z_score``.
+
+    That takes the mean, then the spread around it, and then the comparison: two aggregations and
+    two joins, for none of which a rating moves. A key whose ratings are all equal has none.
+    """
+    key, gap = ratings.key, F.expr("rating - avg_rating")
+    sums = ratings.sums(n_ratings=F.lit(1), total=F.col("rating"))
+    centred = ratings.lookup(materialize(sums.selectExpr(key, "total / n_ratings AS avg_rating")))
+    squares = centred.sums(n_ratings=F.lit(1), total=gap * gap)
+    spreads = squares.selectExpr(key, "sqrt(total / n_ratings) AS spread")
+    scaled = centred.lookup(materialize(spreads.where(comparable("spread") > 0))).rows
+    z_score = (gap / F.col("spread")).alias("z_score")
+    scored = scaled.select("rating_id", key, "rating", "avg_rating", z_score)
+    return scored.where(comparable(F.abs("z_score")) > deviations)

@@ -17,9 +17,12 @@ from starweigh.models.effects import (
     Term,
     fit_effects,
 )
+from starweigh.operators.colocation import Colocated
+from starweigh.operators.profile import unusual_for_key
 from starweigh.plans.output import output_folder, publish
+from starweigh.sources.folders import Listing, fingerprint
 from starweigh.sources.tables import Site
-from starweigh.storage.versions import VersionedFolder
+from starweigh.storage.versions import Version, VersionedFolder
 
 
 def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +81,32 @@ def residuals_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.with_effects(site.ratings(), site.genres()).select("rating_id", *stages)
 
 
+def bucket_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> Version:
+    """Store the complete ratings in buckets by user, so that later jobs need not shuffle them.
+
+    If the log has not changed since an earlier run, that run's version is returned.
+    """
+    folder = output_folder(spark, output)
+    label = fingerprint([Listing.of(spark, f"{data_dir}/ratings.parquet")])
+    ratings = Site(spark, data_dir).ratings()
+    return folder.find(label) or Colocated.commit(ratings, USER.key, folder, label)
+
+
+def join_effects(spark: SparkSession, data_dir: str, buckets: str | None = None) -> DataFrame:
+    """Every rating with its four shrunk effects. ``buckets`` is the output of bucket-ratings."""
+    site, by_user = Site(spark, data_dir), Colocated.load(bucket_ratings(spark, data_dir, buckets))
+    model = fit_effects(site.ratings(), site.genres())
+    joined = model.with_effects(by_user, site.genres())
+    return joined.select("rating_id", "rating", *(term.effect for term in model.terms))
+
+
+def outlying_ratings(
+    spark: SparkSession, data_dir: str, buckets: str | None = None, deviations: float = 2.5
+) -> DataFrame:
+    """The ratings that lie far from their user's own mean, by that user's standard deviation."""
+    return unusual_for_key(Colocated.load(bucket_ratings(spark, data_dir, buckets)), deviations)
+
+
 def predict_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each probe rating predicted with one to four unshrunk effects, null from an unseen one on."""
     site = Site(spark, data_dir)

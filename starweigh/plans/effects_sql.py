@@ -7,6 +7,7 @@ from starweigh.plans.common_sql import (
     RATED,
     REQUESTS,
     SHRUNK_MODEL,
+    SHRUNK_RATED,
     described,
     predicted,
     variants,
@@ -32,6 +33,14 @@ SELECT rating_id, rating - mu AS centered, centered - b_i AS after_movie,
        after_genres - b_t AS after_day
 FROM {predicted("model_rows")}"""
 
+JOIN_EFFECTS = f"""
+WITH {SHRUNK_MODEL} SELECT rating_id, rating, b_i, b_u, b_g, b_t FROM {SHRUNK_RATED}"""
+
+OUTLYING_RATINGS = f"""
+SELECT rating_id, user_id, rating, avg(rating) OVER own AS avg_rating,
+       (rating - avg_rating) / nullif(stddev_pop(rating) OVER own, 0) AS z_score
+FROM {RATED} WINDOW own AS (PARTITION BY user_id) QUALIFY round(abs(z_score), 9) > 2.5"""
+
 PREDICT_STRICT = f"""
 WITH {PLAIN_MODEL}
 SELECT probe_id, rating, mu + b_i AS pred_movie, pred_movie + b_u AS pred_user,

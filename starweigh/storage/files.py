@@ -72,6 +72,6 @@ def create_folder(spark: SparkSession, path: str, *, temporary: bool = False) ->
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this application has made, if it is still there."""
+    """Remove a folder that this application has made, if it is still there."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)

@@ -18,6 +18,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from starweigh.storage import files
+from starweigh.storage.buckets import Bucketing
 
 SMALL_TABLE_SETTING = "spark.starweigh.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 32 * 2**20
@@ -52,14 +53,17 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _scratch_folders[application]
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame once and read it back."""
+def materialize(frame: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
+    """Compute the frame once and read it back. With ``bucketing``, Spark knows how it is dealt."""
     spark = frame.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     if scope := _open_scope.get():
         scope.paths.add(path)
-    frame.write.parquet(path)
-    table = spark.read.schema(frame.schema).parquet(path)
+    if bucketing:
+        table = bucketing.write(frame, path)
+    else:
+        frame.write.parquet(path)
+        table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
     return table
 

@@ -6,9 +6,9 @@ Every write goes to a new subfolder, and readers see it only once a marker file
     output/v000002.<label>.<attempt>/_manifest.json
     output/v000002.<label>.<attempt>/_COMMITTED
 
-Nothing is renamed, replaced or deleted, so a stopped job harms no earlier result, also on object
-stores. A label names the input of a write; a job that finds its label committed has nothing to
-do. One writer at a time may use a folder.
+A commit renames, replaces and deletes nothing, so a stopped job harms no earlier result, also on
+object stores. A label names the input of a write; a job that finds its label committed has nothing
+to do. One writer at a time may use a folder.
 
 A stream commits for months, so the folder itself is never listed. Each attempt leaves an empty
 file of its name under its number and under its label, and each manifest names some versions before
@@ -26,7 +26,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any
 
@@ -35,6 +35,7 @@ from pyspark.sql.types import StructType
 
 from starweigh.session import run_together
 from starweigh.storage import files
+from starweigh.storage.buckets import Bucketing
 
 _log = logging.getLogger(__name__)
 
@@ -48,6 +49,8 @@ VERSIONS_PER_PAGE = 512
 
 # Where the search for a folder's newest version starts. It is always checked.
 _last_seen: dict[str, int] = {}
+# The folders of the tables that this application has written.
+_own_tables: set[str] = set()
 
 
 @dataclass
@@ -78,7 +81,9 @@ class Version:
         return StructType.fromJson(self._manifest["schemas"][table])
 
     def read(self, table: str) -> DataFrame:
-        """One of the version's tables."""
+        """One of the version's tables, in its buckets if it was written in any."""
+        if layout := self._manifest.get("buckets", {}).get(table):
+            return Bucketing(**layout).read(self.spark, f"{self.path}/{table}", self.schema(table))
         return read_together([self], table)
 
 
@@ -96,19 +101,30 @@ class Draft:
     path: str
     details: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, Any] = field(default_factory=dict)
+    buckets: dict[str, Any] = field(default_factory=dict)
 
     def write(self, table: str, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Write one table and return it as read back."""
-        path = f"{self.path}/{table}"
+        path = self._new_table(table)
         frame.write.parquet(path, partitionBy=list(partition_by) or None)
         self.schemas[table] = frame.schema.jsonValue()
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def write_buckets(self, table: str, frame: DataFrame, bucketing: Bucketing) -> DataFrame:
+        """Write one table in buckets, which its readers will know of, and return it as read back."""
+        stored = bucketing.write(frame, self._new_table(table))
+        self.schemas[table], self.buckets[table] = stored.schema.jsonValue(), asdict(bucketing)
+        return stored
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side, and return them as read back."""
         stored = run_together(self.spark, lambda table: self.write(table, tables[table]), tables)
         return dict(zip(tables, stored, strict=True))
 
+    def _new_table(self, table: str) -> str:
+        _own_tables.add(path := f"{self.path}/{table}")
+        return path
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -185,6 +201,23 @@ class VersionedFolder:
         """An append-only table, to which each version added some rows."""
         return read_together(list(self.history()) or [self.latest()], table)
 
+    def stale_tables(self) -> list[str]:
+        """The folders of all tables, committed or not, other than those of the newest version."""
+        names = filter(_FOLDER_NAME.fullmatch, files.list_folder(self.spark, self.path))
+        attempts = {f"{self.path}/{name}" for name in names} - {self.latest().path}
+        return [
+            f"{attempt}/{table}"
+            for attempt in sorted(attempts)
+            for table in files.list_folder(self.spark, attempt)
+            if table not in (_MANIFEST, _MARKER)
+        ]
+
+    def remove_own(self, table_path: str) -> bool:
+        """Remove a table's folder if this application wrote it, and say whether it did."""
+        if is_own := table_path in _own_tables:
+            files.remove_folder(self.spark, table_path)
+        return is_own
+
     @contextmanager
     def draft(self, label: str | None = None) -> Iterator[Draft]:
         """Open the next version. It is committed if the block ends without an error."""
@@ -197,7 +230,8 @@ class VersionedFolder:
         name = f"v{number:06d}.{label or _NO_LABEL}.{uuid.uuid4().hex[:8]}"
         draft = Draft(self.spark, f"{self.path}/{name}")
         yield draft
-        manifest = json.dumps({"details": draft.details, "schemas": draft.schemas, "page": page})
+        tables = {"schemas": draft.schemas, "buckets": draft.buckets}
+        manifest = json.dumps({"details": draft.details, **tables, "page": page})
         files.write_text(self.spark, f"{draft.path}/{_MANIFEST}", manifest)
         self._enter(name)
         files.write_text(self.spark, f"{draft.path}/{_MARKER}", "")

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from starweigh.session import build_session
 from starweigh.storage.scratch import SMALL_TABLE_SETTING
 from tests.sites import awkward_tables, write_site
+from tests.skew import PARTITIONS
 
 # Thousands of tiny queries never repay the optimising compiler, and would fill its default cache.
 SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
@@ -46,6 +47,17 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def unaided(spark: SparkSession) -> SparkSession:
+    """A session without broadcasts or adaptive execution: only salting can spread a hot key."""
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(PARTITIONS))
+    return session
+
+
 @pytest.fixture(params=["spark", "spark_at_scale"])
 def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     """Each of the two sessions in turn."""

@@ -12,6 +12,7 @@ from starweigh.models.intervals import RangedModel, fit_ranges
 from starweigh.models.replay import replay_effects
 from starweigh.operators.joins import kept_at_hand, lookup
 from starweigh.plans.output import output_folder
+from starweigh.plans.settings import StudySettings
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
 from starweigh.storage.scratch import materialize
@@ -28,16 +29,21 @@ def rmse_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.strict_errors(model, site.probe(), site.genres())
 
 
-def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error at each of the 41 penalties, with the best one marked."""
-    site = Site(spark, data_dir)
+def lambda_sweep(spark: SparkSession, data_dir: str, grid: str = StudySettings.grid) -> DataFrame:
+    """The error at each penalty of a grid, by default of 41, with the best one marked."""
+    site, penalties = Site(spark, data_dir), StudySettings(grid=grid).penalties
     with kept_at_hand(site.ratings()) as ratings:
-        errors = tuning.sweep(ratings, site.probe(), site.genres())
+        errors = tuning.sweep(ratings, site.probe(), site.genres(), penalties)
     best = tuning.best_setting(errors)
     rows = [(penalty, rmse, penalty == best) for penalty, rmse in errors.items()]
     return small_frame(spark, rows, "lam double, rmse double, is_best boolean")
 
 
+def fine_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole error curve at 401 penalties, which shows any minimum that a search would miss."""
+    return lambda_sweep(spark, data_dir, grid="0:10:0.025")
+
+
 def refine_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best penalty of the grid, and the best one near it to two decimals."""
     site = Site(spark, data_dir)

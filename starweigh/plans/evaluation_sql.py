@@ -40,6 +40,7 @@ def errors_by_penalty(penalties: str) -> str:
 
 
 LAMBDA_SWEEP = errors_by_penalty(PENALTY_GRID)
+FINE_LAMBDA_SWEEP = errors_by_penalty("unnest(range(401)) / 40")
 
 _IN_FOLDS = f"(SELECT *, (rating_id % 5 + 5) % 5 AS fold, {PENALTY_GRID} AS lam FROM {RATED})"
 _OTHER_FOLDS = "unnest(list_filter(range(5), lambda other: other <> fold))"

@@ -1,5 +1,6 @@
 """The effects model on eleven ratings whose fit was worked out by hand, and its tuning."""
 
+import re
 from datetime import date
 from itertools import pairwise
 
@@ -7,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starweigh.models import tuning
+from starweigh.models import candidates, tuning
 from starweigh.models.candidates import LEFT_OUT, Candidate, CandidateFits
 from starweigh.models.effects import DAY, GENRES, MOVIE, USER, EffectsModel, fit_effects
 from starweigh.models.joint import fit_jointly
@@ -195,3 +196,26 @@ def test_refreshing_in_overlapping_steps_equals_one_fit(spark, awkward_site, tmp
     *later, first = lineage.folder.history()
     assert len(later) == 2
     assert_same_rows(EffectsModel.load(first).describe(), original)
+
+
+def test_a_grid_in_chunks_tunes_as_it_does_at_once(any_spark, awkward_site, monkeypatch):
+    site, grid = Site(any_spark, awkward_site), [0.5, 2.0, 8.0, 30.0, 900.0]
+    arguments = (site.ratings(), site.probe(), site.genres(), grid)
+    at_once = tuning.tune(*arguments)
+    monkeypatch.setattr(tuning, "CANDIDATES_AT_A_TIME", 2)
+    chunked = tuning.tune(*arguments)
+    assert chunked.sweep == pytest.approx(at_once.sweep)
+    assert chunked.stages == pytest.approx(at_once.stages)
+    alone = fit_effects(site.ratings(), site.genres(), penalty=at_once.model.penalty)
+    assert_same_rows(chunked.model.describe(), alone.describe())
+
+
+def test_a_long_grid_keeps_its_aggregations_in_generated_code(spark, small_site, monkeypatch):
+    plans, store, session = [], candidates.materialize, spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(candidates, "materialize", lambda it: plans.append(plan_of(it)) or store(it))
+    site, grid = Site(session, small_site), [step / 40 for step in range(448)]
+    chunk, _ = next(tuning.fits_in_chunks(site.ratings(), site.genres(), grid))
+    aggregations = [line for plan in plans for line in plan.splitlines() if "Aggregate(" in line]
+    assert len(chunk) == candidates.CANDIDATES_AT_A_TIME
+    assert aggregations and all(re.search(r"\*\(\d+\) HashAggregate", line) for line in aggregations)

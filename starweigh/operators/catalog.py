@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starweigh.functions.catalog import primary_genre, release_year
 from starweigh.functions.dates import SECONDS_PER_DAY, nearest_day, seconds_ceil, utc_year
+from starweigh.operators.identity import with_occurrences
 from starweigh.operators.joins import lookup
 from starweigh.operators.profile import rating_totals, roll_up
 from starweigh.operators.ranking import latest_per_key
@@ -21,6 +22,20 @@ def with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(ratings, entries, on="movie_id").select(*ratings.columns, "title", "genres")
 
 
+def with_listings(ratings: DataFrame, raw_movies: DataFrame) -> DataFrame:
+    """``with_movies`` for ratings whose ``rating_id`` is text, and has to stay unique and lasting.
+
+    Where a movie is listed several times, each row's id gets a suffix that stands for its listing.
+    """
+    listings = with_occurrences(raw_movies.select("movie_id", "title", "genres"))
+    counted = listings.join(listings.groupBy("movie_id").count(), "movie_id")
+    content = F.md5(F.to_json(F.struct("title", "genres", "occurrence")))
+    suffix = F.when(F.col("count") > 1, content).alias("suffix")
+    entries = materialize(counted.select("movie_id", "title", "genres", suffix))
+    joined = lookup(ratings, entries, on="movie_id")
+    return joined.withColumn("rating_id", F.concat_ws("#", "rating_id", "suffix")).drop("suffix")
+
+
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``with_movies``, plus the first genre, the time as a timestamp and the nearest day."""
     return with_movies(ratings, movies).withColumns(

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweigh.operators.catalog import key_conflicts, with_movies
+from starweigh.operators.catalog import key_conflicts, with_listings
+from starweigh.operators.identity import require_unique, with_content_ids
 from starweigh.plans.output import publish
 from starweigh.sources.archives import (
     DAMAGED,
@@ -41,6 +42,25 @@ def catalog_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_conflicts(ratings.rows, movies.rows)
 
 
+def load_keyed_ratings(spark: SparkSession, rating_folder: str, output: str) -> Version:
+    """Store every rating of a folder of text files under a ``rating_id`` that lasts.
+
+    The id follows from the four numbers, however they were written, and from the ``occurrence``
+    among the lines that have them. So it survives any new layout of the files and any further
+    lines. The version holds ``ratings`` and ``rejected_rating_lines``, and is committed only if no
+    id occurs twice. Unchanged files give the earlier version.
+    """
+    folder, label = VersionedFolder(spark, output), fingerprint([Listing.of(spark, rating_folder)])
+    if done := folder.find(label):
+        return done
+    parsed = parse_ratings(as_lines(spark.read.text(rating_folder)))
+    keyed = with_content_ids(parsed.rows, "rating_id")
+    with folder.draft(label) as draft:
+        stored = draft.write_all({"ratings": keyed, "rejected_rating_lines": parsed.rejected})
+        require_unique(stored["ratings"], "rating_id")
+    return folder.latest()
+
+
 def load_files(spark: SparkSession, rating_folder: str, movie_folder: str, output: str) -> Version:
     """Store every rating of a folder of text files with its title and genres.
 
@@ -124,12 +144,11 @@ def _append_archives(
 
 
 def _joined_tables(rating_lines: DataFrame, movie_lines: DataFrame) -> Mapping[str, DataFrame]:
-    """The files give a rating no key, so ``rating_id`` is made up; it holds once it is written."""
-    origin = rating_lines.drop("line").columns
-    ratings, movies = parse_ratings(rating_lines, keep=origin), parse_movies(movie_lines)
-    joined = with_movies(ratings.rows, materialize(movies.rows)).drop(*origin)
+    """The files give a rating no key, so its ``rating_id`` is made from its content."""
+    ratings, movies = parse_ratings(rating_lines), parse_movies(movie_lines)
+    keyed = with_content_ids(ratings.rows, "rating_id").drop("occurrence")
     return {
-        "ratings": joined.select(F.monotonically_increasing_id().alias("rating_id"), "*"),
+        "ratings": with_listings(keyed, movies.rows),
         "rejected_rating_lines": ratings.rejected,
         "rejected_movie_lines": movies.rejected,
     }

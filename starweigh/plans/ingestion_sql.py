@@ -22,6 +22,12 @@ PARSED_MOVIES = """(
     FROM (SELECT string_split(line, '::') AS parts FROM movie_lines)
     WHERE regexp_full_match(trim(parts[1], ' '), '[0-9]{1,18}'))"""
 
+KEYED_RATINGS = f"""
+SELECT concat_ws(':', user_id, movie_id, rating, ts, occurrence) AS rating_id, *
+FROM (SELECT user_id, movie_id, rating + 0 AS rating, ts,
+             row_number() OVER (PARTITION BY user_id, movie_id, rating, ts) AS occurrence
+      FROM {PARSED_RATINGS})"""
+
 REJECTED_RATING_LINES = f"""
 SELECT line_id, file_name, line, reason FROM {_JUDGED_LINES} WHERE reason IS NOT NULL"""
 

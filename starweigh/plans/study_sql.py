@@ -156,3 +156,20 @@ SELECT *, max(rmse) OVER (PARTITION BY step) - min(rmse) OVER (PARTITION BY step
 FROM ({_run(1, 10, PENALTY_GRID)}
       UNION ALL {_run(2, 10, PENALTY_GRID)}
       UNION ALL {_run(3, 20, "unnest(range(1, 41)) / 2")})"""
+
+SEMI_JOIN_KNOWN = """
+FROM probe_ratings p
+WHERE EXISTS (FROM ratings r WHERE r.user_id IS NOT DISTINCT FROM p.user_id)
+  AND EXISTS (FROM ratings r WHERE r.movie_id IS NOT DISTINCT FROM p.movie_id)"""
+
+ANTI_JOIN_NATURAL = """
+FROM ratings r
+ANTI JOIN probe_ratings p
+  ON p.user_id IS NOT DISTINCT FROM r.user_id AND p.movie_id IS NOT DISTINCT FROM r.movie_id
+ AND p.rating IS NOT DISTINCT FROM r.rating AND p.ts IS NOT DISTINCT FROM r.ts"""
+
+SPLIT_SUMMARY = f"""
+SELECT split, count(rating) AS n_ratings, avg(rating) AS avg_rating,
+       n_ratings / nullif(sum(n_ratings) OVER (), 0) AS share
+FROM (SELECT unnest(['train', 'test', 'validation']) AS split)
+LEFT JOIN ({NESTED_SPLIT}) USING (split) GROUP BY split"""

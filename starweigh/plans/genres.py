@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starweigh.operators import genres
@@ -26,18 +28,22 @@ def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with each vocabulary genre that its movie's genre string contains."""
-    site = Site(spark, data_dir)
-    ratings = site.ratings().select("rating_id", "movie_id", "rating")
-    matched = genres.match_ratings(ratings, site.movies())
-    return matched.select("rating_id", "genre", "rating", "whole_label")
+    return _matched_ratings(Site(spark, data_dir), genres.matches)
+
+
+def genre_pattern_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with each vocabulary genre that matches its genres as a regular expression."""
+    return _matched_ratings(Site(spark, data_dir), genres.pattern_matches)
 
 
 def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean of the ratings that match each genre, and its position by both."""
-    site = Site(spark, data_dir)
-    rated = materialize(genres.rated_movies(site.ratings(), site.movies()))
-    stats = genres.matched_stats(rated, materialize(genres.matches(rated)))
-    return genres.with_positions(materialize(stats))
+    return _summary(Site(spark, data_dir), genres.matches)
+
+
+def genre_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``genre_summary`` with the genres read as regular expressions."""
+    return _summary(Site(spark, data_dir), genres.pattern_matches)
 
 
 def genre_year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +56,15 @@ def genre_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first genre's mean rating over the trailing four weeks, for every day it was rated."""
     site = Site(spark, data_dir)
     return genres.rolling_mean(site.ratings(), site.movies())
+
+
+def _matched_ratings(site: Site, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    ratings = site.ratings().select("rating_id", "movie_id", "rating")
+    matched = genres.match_ratings(ratings, site.movies(), match)
+    return matched.select("rating_id", "genre", "rating", "whole_label")
+
+
+def _summary(site: Site, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    rated = materialize(genres.rated_movies(site.ratings(), site.movies()))
+    stats = genres.matched_stats(rated, materialize(match(rated)))
+    return genres.with_positions(materialize(stats))

@@ -9,15 +9,29 @@ SELECT rating_id, rating, genres FROM {RATED} WHERE regexp_matches(genres, 'Dram
 
 GENRE_VOCABULARY = f"SELECT genre, count(*) AS n_first FROM {_BY_FIRST_GENRE} GROUP BY genre"
 
-GENRE_MATCH_JOIN = f"""
-SELECT rating_id, genre, rating, list_contains(string_split(genres, '|'), genre) AS whole_label
-FROM {RATED} JOIN ({GENRE_VOCABULARY}) ON contains(genres, genre)"""
-
-GENRE_SUMMARY = f"""
-SELECT *, row_number() OVER (ORDER BY n_ratings, genre)::INTEGER AS count_position,
-       row_number() OVER (ORDER BY round(avg_rating, 9), genre)::INTEGER AS mean_position
-FROM (SELECT genre, count(*) AS n_ratings, avg(rating) AS avg_rating
-      FROM ({GENRE_MATCH_JOIN}) GROUP BY genre)"""
+
+def _matched(condition: str) -> str:
+    return f"""
+    SELECT rating_id, genre, rating, list_contains(string_split(genres, '|'), genre) AS whole_label
+    FROM {RATED} JOIN (
+        FROM (SELECT DISTINCT genres FROM movies) JOIN ({GENRE_VOCABULARY}) ON {condition}
+    ) USING (genres)"""
+
+
+def _summary(matched: str) -> str:
+    return f"""
+    SELECT *, row_number() OVER (ORDER BY n_ratings, genre)::INTEGER AS count_position,
+           row_number() OVER (ORDER BY round(avg_rating, 9), genre)::INTEGER AS mean_position
+    FROM (SELECT genre, count(*) AS n_ratings, avg(rating) AS avg_rating
+          FROM ({matched}) GROUP BY genre)"""
+
+
+_LITERALLY = "contains(genres, genre)"
+
+GENRE_MATCH_JOIN = _matched(_LITERALLY)
+GENRE_PATTERN_JOIN = _matched(f"coalesce(try(regexp_matches(genres, genre)), {_LITERALLY})")
+GENRE_SUMMARY = _summary(GENRE_MATCH_JOIN)
+GENRE_PATTERN_SUMMARY = _summary(GENRE_PATTERN_JOIN)
 
 _CELL = """count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies,
     count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating"""

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starweigh.functions.dates import period_start, seconds_floor
 from starweigh.models.effects import MOVIE, fit_effects
+from starweigh.models.erasure import UserDataStore
 from starweigh.models.promotion import ModelRegistry
 from starweigh.models.refresh import ModelLineage, compare_models, fold_in_users
 from starweigh.operators.catalog import genres_as_of
+from starweigh.operators.drift import drift_by_period
+from starweigh.operators.joins import lookup
 from starweigh.operators.upserts import CurrentCatalog, CurrentRatings
-from starweigh.plans.output import output_folder
+from starweigh.plans.output import output_folder, publish
 from starweigh.sources.tables import Site
 
+_USER_LOGS = ("ratings", "probe_ratings", "rating_feed", "score_requests")
+
 
 def upsert_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each user's current rating per movie from the log, and merge the feed into it."""
@@ -65,3 +72,31 @@ def retrain_and_promote(
     end = date.fromisoformat(before) if before else date.max
     registry.decide(site.ratings(), site.events(), site.genres(), end)
     return registry.decisions()
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write how far each week's live ratings lie from the log, in values, movies, users and genres.
+
+    A growing divergence, or share of what training never saw, says that it is time to retrain.
+    """
+    site, monday = Site(spark, data_dir), period_start(seconds_floor("received_at"), "week")
+    weekly = site.events().withColumn("week_start", monday)
+    log, live = (lookup(rows, site.genres(), on="movie_id") for rows in (site.ratings(), weekly))
+    # Adding zero makes one value of 0.0 and -0.0.
+    sources = {"rating": "rating + 0D", "movie": "movie_id", "user": "user_id", "genres": "genres"}
+    features = {name: F.expr(source) for name, source in sources.items()}
+    return publish(drift_by_period(log, live, "week_start", features), "drift", output)
+
+
+def erase_inactive_users(
+    spark: SparkSession, data_dir: str, output: str | None = None, cut_off: str = "2021-01-01"
+) -> DataFrame:
+    """Erase the users last seen before the cut-off (UTC) from the stored logs and their model.
+
+    The first run copies the four logs into ``output`` and fits the model; the input stays as it
+    is. Returns each stored table's rows before and after, and how far the effects moved.
+    """
+    site, moment = Site(spark, data_dir), datetime.fromisoformat(cut_off)
+    store = UserDataStore(output_folder(spark, output), site.genres())
+    store.load({name: site.read(name) for name in _USER_LOGS})
+    return store.erase_inactive(int(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp()))

@@ -76,3 +76,50 @@ decisions AS (
     SELECT duels.* FROM decisions last JOIN duels ON duels.version = last.version + 1
      AND duels.serving_version = if(last.promoted, last.version, last.serving_version))
 FROM decisions"""
+
+_FEATURES = """unnest(['rating', 'movie', 'user', 'genres']) AS feature, unnest(
+    [(rating + 0)::VARCHAR, movie_id::VARCHAR, user_id::VARCHAR, coalesce('=' || genres, '')]
+) AS value"""
+
+FEED_DRIFT_REPORT = f"""
+WITH logged AS (
+    SELECT feature, value, count(*) / (SELECT count(*) FROM {RATED}) AS p
+    FROM (SELECT {_FEATURES} FROM {RATED}) GROUP BY feature, value),
+live AS (
+    SELECT week_start, feature, value, count(*) AS n,
+           n / sum(n) OVER (PARTITION BY week_start, feature) AS q
+    FROM (SELECT date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS week_start,
+                 {_FEATURES} FROM {EVENTS})
+    GROUP BY week_start, feature, value),
+shares AS (
+    SELECT week_start, feature, n, coalesce(p, 0) AS p, coalesce(q, 0) AS q
+    FROM (FROM logged, (SELECT DISTINCT week_start FROM live))
+    FULL JOIN live USING (week_start, feature, value))
+SELECT week_start, feature, sum(n)::BIGINT AS n_events, count(n) AS n_values,
+       sum(if(p = 0, q, 0)) AS unseen_share, if(sum(p) > 0, max(abs(q - p)), NULL) AS max_gap,
+       if(sum(p) > 0, sum(if(p = 0, 0, p * log2(2 * p / (p + q)))
+                          + if(q = 0, 0, q * log2(2 * q / (p + q)))) / 2, NULL) AS divergence
+FROM shares GROUP BY week_start, feature"""
+
+_LOGGED = " UNION ALL ".join(
+    f"SELECT '{log}' AS stored_table, user_id, ts FROM {log}"
+    for log in ("ratings", "probe_ratings", "rating_feed", "score_requests")
+)
+
+ERASE_INACTIVE_USERS = f"""
+WITH inactive AS (
+    SELECT user_id FROM ({_LOGGED}) GROUP BY user_id HAVING max(ts) < epoch(DATE '2021-01-01')),
+{SHRUNK_MODEL},
+{model(variants(f"(FROM {RATED} ANTI JOIN inactive USING (user_id))", "5"), "refitted")},
+changes AS (
+    SELECT stored_table, inactive.user_id IS NULL AS stays, NULL::DOUBLE AS shift
+    FROM ({_LOGGED}) LEFT JOIN inactive USING (user_id)
+    UNION ALL
+    SELECT o.term, n.term IS NOT NULL, abs(n.effect - o.effect)
+    FROM {described()} o
+    LEFT JOIN {described("refitted")} n ON o.term = n.term AND o.level IS NOT DISTINCT FROM n.level)
+SELECT stored_table, count(stays) AS n_before, count(*) FILTER (stays) AS n_after,
+       avg(shift) AS mean_shift, max(shift) AS max_shift
+FROM (SELECT unnest(['ratings', 'probe_ratings', 'rating_feed', 'score_requests',
+                     'movie', 'user', 'genres', 'day']) AS stored_table)
+LEFT JOIN changes USING (stored_table) GROUP BY stored_table"""

@@ -96,3 +96,21 @@ SELECT recommender, count(user_id) AS n_offered, count(DISTINCT user_id) AS n_us
 FROM (SELECT unnest(['effects', 'popular', 'neighbors']) AS recommender)
 LEFT JOIN offers USING (recommender) LEFT JOIN targets USING (user_id, movie_id)
 GROUP BY recommender"""
+
+LIKED_MOVIE_RULES = f"""
+WITH RECURSIVE likes AS MATERIALIZED (
+    SELECT DISTINCT user_id, movie_id FROM {RATED} WHERE rating >= 4),
+held AS (
+    SELECT user_id, [movie_id] AS liked FROM likes
+    UNION ALL
+    SELECT user_id, list_append(liked, movie_id) FROM held JOIN likes USING (user_id)
+    WHERE movie_id > liked[-1] QUALIFY count(*) OVER (PARTITION BY liked, movie_id) >= 25),
+sets AS MATERIALIZED (SELECT liked, count(*) AS n FROM held GROUP BY liked),
+rules AS (
+    SELECT list_filter(liked, lambda other: other <> movie_id) AS liked, movie_id, n AS n_users
+    FROM (SELECT *, unnest(liked) AS movie_id FROM sets WHERE len(liked) > 1))
+SELECT array_to_string(rules.liked, ',') AS liked_ids, movie_id,
+       len(rules.liked)::INTEGER AS n_liked, n_users, n_users / given.n AS confidence,
+       confidence / (alone.n / (SELECT count(DISTINCT user_id) FROM likes)) AS lift
+FROM rules JOIN sets given USING (liked) JOIN sets alone ON alone.liked = [movie_id]
+WHERE confidence >= 0.5"""

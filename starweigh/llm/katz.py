@@ -13,7 +13,7 @@ that holds all the n-grams it can back off to, and partial sums travel back.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -45,6 +45,8 @@ FREQUENT_WORDS = 2**19
 _LAYOUT_SAMPLE = 1 / 8
 
 _BLOCK_BYTES = 4 * 2**20
+# A task cuts a block into at most so many parcels. Further shards are reached through relays.
+_FAN_OUT = 1024
 _TABLES = ("words", "frequent", "shards")
 _WORD_COUNTS = "word_id bigint, count bigint"
 _PARCEL = from_arrow_schema(ngrams.PARCEL)
@@ -142,23 +144,31 @@ class KatzModel:
         shared, discounts, lanes = self._lexicon, self.discounts, dict(self.lanes)
         unknown, denominator, n_buckets = self.unknown, self.denominator, shuffle_partitions(texts)
 
-        def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
+        def ask(batches: Batches) -> Iterator[np.ndarray]:
             lexicon = ngrams.Lexicon(*shared.value)
             for block in text_blocks(batches, _BLOCK_BYTES):
-                yield ngrams.request_block(block, lexicon, len(discounts), lanes)
+                yield ngrams.request_block(block, lexicon, len(discounts))
 
-        def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
+        def to_shards(requests: np.ndarray) -> tuple:
+            return ngrams.Lexicon(*shared.value).address_requests(requests, lanes)
+
+        def answer(batches: Batches) -> Iterator[np.ndarray]:
             counts = ngrams.Lexicon(*shared.value).counts
             kept = np.where(counts > 0, ngrams.discounted(counts, discounts[0]), unknown)
             blank = ngrams.ShardModel({}, discounts, *np.log10([kept / denominator, counts + 1]))
-            return ngrams.answer_requests(batches, blank, n_buckets)
+            return ngrams.answer_requests(batches, blank)
+
+        def to_documents(answers: np.ndarray) -> tuple:
+            return ngrams.document_hashes(answers) % n_buckets, None
 
         busy = small_frame(texts.sparkSession, self.lanes, "shard int, copies int")
         lane = F.explode(F.expr("sequence(0, coalesce(copies, 1) - 1)"))
         served = lookup(self.shards, busy, on="shard").withColumn("lane", lane).drop("copies")
-        parcels = served.unionByName(texts.mapInArrow(ask, _PARCEL)).repartition("shard", "lane")
+        requests = _parcels(texts, ask, ngrams.REQUESTS, to_shards, self.n_shards)
+        parcels = served.unionByName(requests).repartition("shard", "lane")
         in_order = parcels.sortWithinPartitions("shard", "lane", "kind", "width")
-        answers = in_order.mapInArrow(answer, _PARCEL).repartition("shard")
+        answers = _parcels(in_order, answer, ngrams.ANSWERS, to_documents, n_buckets)
+        answers = answers.repartition("shard")
         terms = from_arrow_schema(ngrams.TERMS)
         return answers.sortWithinPartitions("shard").mapInArrow(ngrams.collect_answers, terms)
 
@@ -211,7 +221,9 @@ def fit_katz(
     texts = spread(docs, "doc_id").select("text")
     with scratch_scope(spark) as scope:
         frequent, n_shards = _plan_layout(texts, frequent_words, shard_tokens)
-        counts = store(_ngram_counts(texts, _broadcast_lexicon(frequent, n_shards), order))
+        lexicon = _broadcast_lexicon(frequent, n_shards)
+        counts = store(_ngram_counts(texts, lexicon, order, n_shards))
+        lexicon.destroy()
         counts, words = scope.keep(counts), scope.keep(store(_word_counts(counts)))
         counted = frequent.drop("count").join(words.where("word_id >= 0"), "word_id", "left")
         frequent = scope.keep(store(counted.fillna(0, "count")))
@@ -233,7 +245,8 @@ def fit_katz(
             if weights is None:
                 sums = _with_rare_followers(store(sums), words, discounts[0])
             weights = store(_backoff_weights(sums, length, weights, denominator))
-            shards = shards.union(scope.keep(store(_weight_parcels(weights, lexicon))))
+            shards = shards.union(scope.keep(store(_weight_parcels(weights, lexicon, n_shards))))
+        lexicon.destroy()
         lanes = _busy_shards(summary, n_tokens / n_shards)
     n_words = sum(n_with_count.values())
     numbers = (n_tokens, n_words, discounts, denominator, unknown, n_shards, lanes)
@@ -297,13 +310,29 @@ def _discounted(count: str, discounts: Sequence[float]) -> Column:
     return F.col(count) * shares[F.least(count, F.lit(len(discounts) + 1)).cast("int") - 1]
 
 
-def _ngram_counts(texts: DataFrame, shared: Broadcast, order: int) -> DataFrame:
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _parcels(
+    rows: DataFrame, produce: Callable, kind: int, address: Callable, n_shards: int
+) -> DataFrame:
+    """The matrices that ``produce`` makes of batches of the rows, in parcels for single shards."""
+    route = ngrams.Route(kind, address, n_shards, _FAN_OUT)
+    parcels = rows.mapInArrow(lambda batches: route.send(produce(batches)), _PARCEL)
+    for stride in route.strides[1:]:
+        arrived = parcels.repartition("shard", "lane").sortWithinPartitions("shard", "lane")
+        parcels = arrived.mapInArrow(partial(route.relay, stride=stride), _PARCEL)
+    return parcels
+
+
+def _ngram_counts(texts: DataFrame, shared: Broadcast, order: int, n_shards: int) -> DataFrame:
+    def count(batches: Batches) -> Iterator[np.ndarray]:
         lexicon = ngrams.Lexicon(*shared.value)
         for block in text_blocks(batches, _BLOCK_BYTES):
             yield ngrams.count_block(block["text"], lexicon, order)
 
-    by_shard = texts.mapInArrow(count, _PARCEL).repartition("shard").sortWithinPartitions("shard")
+    def to_shards(counted: np.ndarray) -> tuple:
+        return ngrams.Lexicon(*shared.value).shards_of(counted[:-1]), None
+
+    parcels = _parcels(texts, count, ngrams.COUNTS, to_shards, n_shards)
+    by_shard = parcels.repartition("shard").sortWithinPartitions("shard")
     return by_shard.mapInArrow(ngrams.merge_counts, _PARCEL)
 
 
@@ -381,8 +410,8 @@ def _backoff_weights(
     return weighted.selectExpr(*context, "denominator", f"log10({backoff}) AS log_backoff")
 
 
-def _weight_parcels(weights: DataFrame, shared: Broadcast) -> DataFrame:
-    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return ngrams.weight_parcels(batches, ngrams.Lexicon(*shared.value))
+def _weight_parcels(weights: DataFrame, shared: Broadcast, n_shards: int) -> DataFrame:
+    def spell_out(batches: Batches) -> Iterator[np.ndarray]:
+        return ngrams.weight_columns(batches, ngrams.Lexicon(*shared.value))
 
-    return weights.mapInArrow(pack, _PARCEL)
+    return _parcels(weights, spell_out, ngrams.WEIGHTS, lambda each: (each[-1], None), n_shards)

@@ -1,19 +1,22 @@
 """Counting, weighting and looking up n-grams, a block of documents or a shard at a time.
 
 N-grams are columns of a matrix of word ids, oldest word first. They travel and are stored in
-*parcels*: compressed matrices that hold all that one task has for one shard.
+*parcels*: compressed matrices that hold what one task has for one shard, or for a range of shards.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby, repeat
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 
 from starweigh.llm.kernels.arrays import mix, offsets_of, run_starts, split_words
 
@@ -34,9 +37,10 @@ TERMS = pa.schema(
 )
 
 _HASH_SEED = 42
-# Parcels are merged or scored once they hold so many n-grams together.
-_NGRAMS_AT_A_TIME = 3 * 2**19
-_TERMS_AT_A_TIME = 2**19
+# Parcels are merged, scored or added up once they hold so many columns together.
+_NGRAMS_AT_A_TIME = 2**19
+_REQUESTS_AT_A_TIME = 2**16
+_TERMS_AT_A_TIME = 2**18
 # Stands in a parcel for a value that does not fit three bytes, and that follows in full.
 _ESCAPE = 2**24 - 1
 
@@ -83,13 +87,56 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int],
             yield (shard, lane), kind, _unpack(data.as_py(), width)
 
 
-def number_columns(matrix: np.ndarray) -> tuple[np.ndarray, int]:
-    """Give equal columns equal numbers, from 0 in order of appearance, and say how many differ.
+@dataclass(frozen=True)
+class Route:
+    """How columns reach their shards in parcels that stay large, however many shards there are.
+
+    No matrix is cut into more than ``fan_out`` parcels. If there are more shards, it goes to ranges
+    of them first. Each range is served by as many relays as it has shards, which gather what they
+    get and send it on to narrower ranges. Where a column goes never depends on when it arrives.
 
-    Like words, columns are told apart by a hash of 64 bits.
+    Attributes:
+        address: Gives the shard of each column of a matrix, and its lane or None.
     """
-    hashes = reduce(lambda so_far, row: mix(so_far).view(np.int64) ^ row, matrix)
-    coded = pa.array(hashes).dictionary_encode()
+
+    kind: int
+    address: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]]
+    n_shards: int
+    fan_out: int
+
+    @property
+    def strides(self) -> list[int]:
+        """How many shards a parcel is meant for, on each leg of the way."""
+        n_legs = next(legs for legs in range(1, 64) if self.fan_out**legs >= self.n_shards)
+        step = min(self.fan_out, math.ceil(self.n_shards ** (1 / n_legs)))
+        return [step**leg for leg in reversed(range(n_legs))]
+
+    def send(self, matrices: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """The parcels of the first leg."""
+        sender = TaskContext.get().partitionId()
+        return (self._cut(matrix, self.strides[0], sender) for matrix in matrices)
+
+    def relay(self, batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+        """The parcels of a further leg, from those of the last one sorted by shard and lane."""
+        for (_, sender), arrived in groupby(opened(batches), itemgetter(0)):
+            for matrix in _gathered((matrix for *_, matrix in arrived), _NGRAMS_AT_A_TIME):
+                yield self._cut(matrix, stride, sender)
+
+    def _cut(self, matrix: np.ndarray, stride: int, sender: int) -> pa.RecordBatch:
+        shards, lanes = self.address(matrix)
+        if stride > 1:
+            lanes = np.full_like(shards, sender % stride)
+        return parcels(matrix, self.kind, shards // stride, lanes)
+
+
+def _column_hashes(matrix: np.ndarray) -> np.ndarray:
+    """Like words, columns are told apart by a hash of 64 bits."""
+    return reduce(lambda so_far, row: mix(so_far).view(np.int64) ^ row, matrix)
+
+
+def number_columns(matrix: np.ndarray) -> tuple[np.ndarray, int]:
+    """Give equal columns equal numbers, from 0 in order of appearance, and say how many differ."""
+    coded = pa.array(_column_hashes(matrix)).dictionary_encode()
     return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
 
 
@@ -101,12 +148,18 @@ def sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return distinct, *(np.bincount(numbers, each, n_distinct) for each in values)
 
 
-def find_columns(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the wanted columns occur among the distinct ones of the table, and where."""
-    n_known = table.shape[1]
-    places = number_columns(np.hstack([table, wanted]))[0][n_known:]
-    found = places < n_known
-    return found, places[found]
+class IndexedTable:
+    """A matrix whose first rows are distinct keys, hashed once for any number of lookups."""
+
+    def __init__(self, matrix: np.ndarray, n_values: int) -> None:
+        self._index = pd.Index(_column_hashes(matrix[:-n_values]))
+        self._values = matrix[-n_values:].copy()
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted columns are keys, and the rows of values for those."""
+        places = self._index.get_indexer(_column_hashes(wanted))
+        found = places >= 0
+        return found, self._values[:, places[found]]
 
 
 def _merged(counted: Sequence[np.ndarray]) -> np.ndarray:
@@ -189,16 +242,33 @@ class Lexicon:
         """The shard of each n-gram."""
         return self.shard(ngrams[-2], _hashed(ngrams[-1]) % self.spans_of(ngrams[-2]))
 
+    def address_requests(
+        self, requests: np.ndarray, n_lanes: dict[int, int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each (id, tie, n-gram), and which copy of a busy shard is to answer."""
+        shards = self.shards_of(requests)
+        lanes = np.zeros_like(shards)
+        if n_lanes:
+            busy, counts = np.array(sorted(n_lanes.items())).T
+            which = np.flatnonzero(np.isin(shards, busy))
+            copies = counts[np.searchsorted(busy, shards[which])]
+            lanes[which] = document_hashes(requests[:2, which]) % copies
+        return shards, lanes
+
 
 def _hashed(ids: np.ndarray) -> np.ndarray:
     return (mix(ids) >> 2).astype(np.int64)
 
 
-def count_block(texts: pa.Array, lexicon: Lexicon, order: int) -> pa.RecordBatch:
-    """Parcels of the distinct n-grams of some texts, with their counts."""
+def document_hashes(matrix: np.ndarray) -> np.ndarray:
+    """A hash that is not negative, for columns that begin with (id, tie)."""
+    return _hashed(matrix[0] ^ matrix[1])
+
+
+def count_block(texts: pa.Array, lexicon: Lexicon, order: int) -> np.ndarray:
+    """The distinct n-grams of some texts, with their counts."""
     ngrams, _ = lexicon.ngrams(texts, order)
-    counted = _merged([np.vstack([ngrams, np.ones_like(ngrams[0])])])
-    return parcels(counted, COUNTS, lexicon.shards_of(counted[:-1]))
+    return _merged([np.vstack([ngrams, np.ones_like(ngrams[0])])])
 
 
 def merge_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,8 +321,8 @@ def context_sums(
     return pa.record_batch({**context, "word_id": word_id, **sums})
 
 
-def weight_parcels(weights: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    """Parcels of (context words, denominator, log_backoff), for every shard that needs each."""
+def weight_columns(weights: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[np.ndarray]:
+    """(context words, denominator, log_backoff, shard), for every shard that needs a weight."""
     matrices = (
         np.array([column.to_numpy().view(np.int64) for column in batch.columns])
         for batch in weights
@@ -261,30 +331,21 @@ def weight_parcels(weights: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Itera
         spans = lexicon.spans_of(matrix[-3])
         steps = np.arange(spans.sum()) - np.repeat(offsets_of(spans)[:-1], spans)
         matrix = np.repeat(matrix, spans, axis=1)
-        yield parcels(matrix, WEIGHTS, lexicon.shard(matrix[-3], steps))
+        yield np.vstack([matrix, lexicon.shard(matrix[-3], steps)])
 
 
-def request_block(
-    block: pa.RecordBatch, lexicon: Lexicon, order: int, n_lanes: dict[int, int]
-) -> pa.RecordBatch:
-    """Parcels of (id, tie, n-gram) for every token of some (id, tie, text)."""
+def request_block(block: pa.RecordBatch, lexicon: Lexicon, order: int) -> np.ndarray:
+    """(id, tie, n-gram) for every token of some (id, tie, text)."""
     ngrams, n_tokens = lexicon.ngrams(block["text"], order)
     keys = np.repeat([block["id"].to_numpy(), block["tie"].to_numpy()], n_tokens, axis=1)
-    shards = lexicon.shards_of(ngrams)
-    lanes = np.zeros_like(shards)
-    if n_lanes:
-        busy, counts = np.array(sorted(n_lanes.items())).T
-        which = np.flatnonzero(np.isin(shards, busy))
-        doc_hashes = _hashed(keys[0, which] ^ keys[1, which])
-        lanes[which] = doc_hashes % counts[np.searchsorted(busy, shards[which])]
-    return parcels(np.vstack([keys, ngrams]), REQUESTS, shards, lanes)
+    return np.vstack([keys, ngrams])
 
 
 @dataclass(frozen=True)
 class ShardModel:
-    """The part of a model that one shard holds: parcels by kind and width."""
+    """The part of a model that one shard holds: its counts and weights, by kind and order."""
 
-    tables: dict[tuple[int, int], np.ndarray]
+    tables: dict[tuple[int, int], IndexedTable]
     discounts: Sequence[Sequence[float]]
     log_unigrams: np.ndarray
     log_counts: np.ndarray
@@ -311,33 +372,27 @@ class ShardModel:
         if order == 1:
             pending = ngrams[0] < 0
             return np.where(pending, 0, self.log_unigrams[np.maximum(ngrams[0], 0)]), pending
-        nothing = np.empty((order + 1, 0), np.int64)
-        counts = self.tables.get((COUNTS, order + 1), nothing)
-        weights = self.tables.get((WEIGHTS, order + 1), nothing)
-        denominators, result = np.ones(n_tokens), np.zeros(n_tokens)
-        has_context, places = find_columns(weights[:-2], ngrams[:-1])
-        denominators[has_context] = weights[-2, places]
-        result[has_context] = weights[-1, places].view(np.float64)
-
-        seen, places = find_columns(counts[:-1], ngrams)
-        kept = discounted(counts[-1, places], self.discounts[order - 1])
-        result[seen] = np.log10(kept / denominators[seen])
+        denominators, result, seen = np.ones(n_tokens), np.zeros(n_tokens), np.zeros(n_tokens, bool)
+        if weights := self.tables.get((WEIGHTS, order)):
+            has_context, (totals, log_backoffs, _) = weights.find(ngrams[:-1])
+            denominators[has_context], result[has_context] = totals, log_backoffs.view(np.float64)
+        if counts := self.tables.get((COUNTS, order)):
+            seen, (times,) = counts.find(ngrams)
+            kept = discounted(times, self.discounts[order - 1])
+            result[seen] = np.log10(kept / denominators[seen])
         pending = np.zeros(n_tokens, bool)
         shorter, pending[~seen] = self.log_probabilities(ngrams[1:, ~seen])
         result[~seen] += shorter
         return result, pending
 
 
-def answer_requests(
-    batches: Iterable[pa.RecordBatch], blank: ShardModel, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
+def answer_requests(batches: Iterable[pa.RecordBatch], blank: ShardModel) -> Iterator[np.ndarray]:
     """Score the requests among parcels that are sorted by shard, lane, kind and width.
 
-    ``blank`` is the model without any tables. The answers are columns of ``TERMS``, which are added
-    up by document and sent on to buckets of documents.
+    ``blank`` is the model without any tables. The answers are columns of ``TERMS``, added up by
+    document.
     """
-    for terms in map(_added_up, _gathered(_answers(batches, blank), _TERMS_AT_A_TIME)):
-        yield parcels(terms, ANSWERS, _hashed(terms[0] ^ terms[1]) % n_buckets)
+    return map(_added_up, _gathered(_answers(batches, blank), _TERMS_AT_A_TIME))
 
 
 def collect_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -353,9 +408,10 @@ def _answers(batches: Iterable[pa.RecordBatch], blank: ShardModel) -> Iterator[n
         for (kind, width), alike in groupby(arrived, lambda parcel: (parcel[1], len(parcel[2]))):
             matrices = (matrix for *_, matrix in alike)
             if kind == REQUESTS:
-                yield from map(model.terms, _gathered(matrices, _NGRAMS_AT_A_TIME))
+                yield from map(model.terms, _gathered(matrices, _REQUESTS_AT_A_TIME))
             else:
-                model.tables[kind, width] = np.hstack(list(matrices))
+                n_values, order = (1, width - 1) if kind == COUNTS else (3, width - 2)
+                model.tables[kind, order] = IndexedTable(np.hstack(list(matrices)), n_values)
 
 
 def _added_up(terms: np.ndarray) -> np.ndarray:

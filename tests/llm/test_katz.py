@@ -7,11 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from starweigh.llm import jobs
+from starweigh.llm import jobs, katz
 from starweigh.llm.katz import KatzModel, fit_katz, good_turing_discounts
+from starweigh.llm.kernels.ngrams import Route
 from starweigh.storage.versions import VersionedFolder
 from tests.compare import assert_same_rows
 from tests.llm.samples import collect_checked, documents, odd_rows, with_clashing_columns
@@ -131,6 +133,21 @@ def test_a_word_pair_that_fills_the_corpus_is_served_by_several_tasks(any_spark)
     assert_same_rows(model.score(docs).select(*RESULT), expected)
 
 
+def test_relays_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(katz, "_FAN_OUT", 3)
+    rows = [(n, "ha " * 30 + chained_text(n)) for n in range(60)]
+    model = fit_katz(documents(spark, rows), shard_tokens=200, frequent_words=20)
+    assert model.n_shards > 9 and model.lanes
+    expected = PlainKatz([text for _, text in rows], 2).results(rows)
+    assert_same_rows(model.score(documents(spark, rows)).select(*RESULT), expected)
+
+
+@pytest.mark.parametrize("n_shards", [1, 1024, 1025, 1024**2, 20_000_000])
+def test_a_block_is_cut_into_few_parcels_however_many_shards_there_are(n_shards):
+    strides = np.array([n_shards, *Route(0, None, n_shards, 1024).strides])
+    assert strides[-1] == 1 and max(strides[:-1] / strides[1:]) <= 1024
+
+
 def test_a_saved_model_prefers_unseen_text_in_its_natural_order(spark, tmp_path):
     fitted = fit_katz(documents(spark, [(n, chained_text(n)) for n in range(400)]))
     model = KatzModel.load(fitted.save(VersionedFolder(spark, str(tmp_path))))

@@ -225,8 +225,9 @@ def cut_stretches(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    view = memoryview(data)
-    parts = [view[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    # Copied first: Arrow never lets go of a memory view, nor then of the batch behind it.
+    view, bounds = memoryview(data), zip(starts.tolist(), ends.tolist(), strict=True)
+    parts = [bytes(view[start:end]) for start, end in bounds]
     return pa.array(parts, pa.binary()).view(pa.string())
 
 

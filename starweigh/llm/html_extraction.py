@@ -5,6 +5,9 @@ Tokens that come from one part of a template occur equally often on every page o
 share an occurrence vector. The recurring classes of such tokens, if ordered and nested, are the
 template. What is left over are its slots, and the article is the slot that holds most text,
 together with the prose beside it under the same headline.
+
+A page that has one token of a class has them all. So no class is larger than a page, and a page is
+read with just the classes that occur on it, however many its host has.
 """
 
 from __future__ import annotations
@@ -14,49 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweigh.llm.frames import attach, spread, store, unused_name
+from starweigh.llm.kernels import slots
 from starweigh.llm.kernels import templates as kernel
+from starweigh.operators.joins import can_broadcast, lookup
 from starweigh.storage.scratch import scratch_scope
 
-MIN_PAGES = 2
-
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]+)"
+_LAYOUT = ("host", "layout")
+# Hashes are cut by so many bits, so that their sum over all pages of a host cannot overflow.
+_SPARE_BITS = 36
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """A stored table of (host, template), learned from all the (url, html) pages.
+    """A stored table of the equivalence classes of all the (url, html) pages, one in each row.
 
-    Each layout of a host is learned on its own. Every class with markup that occurs on at least
-    two pages is kept, however many other pages the host has. Occurrence vectors are compared by
-    sums of hashes, so the pages of a host never have to meet in one task.
+    Each layout of a host is learned on its own. Every class with markup that occurs on two
+    different pages is kept, however many other pages the host has. Occurrence vectors are compared
+    by sums of hashes, so the pages of a host never have to meet in one task.
     """
-
-    @F.arrow_udf("string")
-    def nest(hosts: pa.Array) -> pa.Array:
-        return pa.array([kernel.build_template(classes.as_py()) for classes in hosts], pa.string())
-
-    sources = pages.select(_host().alias("host"), F.col("html").cast("binary"))
-    sources = spread(sources.where("host IS NOT NULL AND length(html) > 0"), "html")
-    schema = ", ".join(f"{name} bigint" for name in kernel.TOKEN_COLUMNS)
-    sums = (F.sum(name).alias(name) for name in ("times", "vector", "position", "chars"))
-    only_in_copies = (F.min("content") == F.max("content")).alias("only_in_copies")
     with scratch_scope(pages.sparkSession) as scope:
-        occurrences = sources.mapInArrow(kernel.page_tokens, schema)
-        by_token = occurrences.groupBy("host", "layout", "token", "parent", "kind")
-        counted = by_token.agg(F.count("*").alias("pages"), only_in_copies, *sums)
-        # Copies of one page agree in all their wording, which tells nothing about the template.
-        copied_text = (F.col("kind") == kernel.TEXT) & F.col("only_in_copies")
-        recurring = counted.where((F.col("pages") >= MIN_PAGES) & ~copied_text)
-
-        member = F.struct("position", "token", "parent", "kind", "chars")
-        classes = recurring.groupBy("host", "layout", "pages", "times", "vector").agg(
-            F.sort_array(F.collect_list(member)).alias("tokens"), F.max("kind").alias("kind")
-        )
-        # Text that recurs without any markup of its own is a shared article, not a template.
-        marked_up = classes.where(F.col("kind") != kernel.TEXT)
-        listed = F.sort_array(F.collect_list(F.struct("layout", "pages", "times", "tokens")))
-        # Stored first, so that no Python worker is started for a partition without a host.
-        hosts = store(marked_up.groupBy("host").agg(listed.alias("classes")))
-        return scope.keep(store(hosts.select("host", nest("classes").alias("template"))))
+        return scope.keep(store(_classes(_outlines(pages))))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -64,26 +44,103 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Character references are decoded, and white space in a block becomes one space. Menus, headers,
     footers, sidebars, notices, adverts, forms and comments are left out, also where they vary from
-    page to page. ``templates`` default to those deduced from these pages.
-
-    Null or empty HTML gives an empty text. A page without a URL, or the only page of its host, has
-    no template, and all of it counts as slots. Repeated rows each get their text, and pages that
-    share an article keep it. Of two parts with equal weight neither is preferred: both are kept.
+    page to page. Wording inside the article counts as template only if every such article has it.
+    ``templates`` default to those deduced from these pages.
+
+    Null or empty HTML gives an empty text, and an empty table an empty table. HTML of any length
+    and depth is read whole. A page without a URL, or the only page of its host, has no template,
+    and all of it counts as slots. Repeated rows each get their text, and pages that share an
+    article keep it. Of two parts with equal weight neither is preferred: both are kept. Other
+    columns pass through, except one named ``text``.
     """
 
     @F.arrow_udf("string")
-    def main_text(sources: pa.Array, host_templates: pa.Array) -> pa.Array:
-        return kernel.main_texts(sources, host_templates)
+    def main_text(sources: pa.Array, page_templates: pa.Array) -> pa.Array:
+        return slots.main_texts(sources, page_templates)
 
     template = unused_name()
-    templates = deduce_templates(pages) if templates is None else templates
-    renamed = templates.withColumnRenamed("template", template)
-    salt = F.xxhash64("url", F.octet_length("html"))
-    joined = attach(spread(pages, "url"), renamed, {"host": _host()}, salt)
     text = main_text(F.col("html").cast("binary"), template)
-    return joined.withColumn("text", text).drop(template)
+    return with_template(pages, templates, template).withColumn("text", text).drop(template)
+
+
+def with_template(
+    pages: DataFrame, templates: DataFrame | None = None, name: str = "template"
+) -> DataFrame:
+    """Add to each page, as JSON, the nested classes that occur on it. It is null without any."""
+    skeleton = unused_name()
+    with scratch_scope(pages.sparkSession) as scope:
+        outlines = _outlines(pages)
+        classes = store(_classes(outlines)) if templates is None else templates
+        nested = scope.keep(store(_nested(outlines, classes).toDF(skeleton, name)))
+        by_page = outlines.select("page", F.col("skeleton").alias(skeleton)).distinct()
+        # Either way, the HTML is shuffled at most once.
+        is_shared = can_broadcast(nested)
+        by_page = scope.keep(store(by_page if is_shared else lookup(by_page, nested, on=skeleton)))
+    joined = attach(spread(pages, "url"), by_page, {"page": _page()}, salt=F.col("url"))
+    if is_shared:
+        joined = joined.drop(name).join(F.broadcast(nested), skeleton, "left")
+    return joined.drop(skeleton)
 
 
 def _host() -> Column:
     name = F.regexp_extract(F.lower("url"), _HOST, 1)
     return F.when(name != "", F.xxhash64(name))
+
+
+def _page() -> Column:
+    return F.xxhash64(_host(), "html")
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The stored tokens of each page that has a host."""
+    keys = (_host().alias("host"), _page().alias("page"))
+    sources = pages.select(*keys, F.col("html").cast("binary"))
+    sources = spread(sources.where("host IS NOT NULL AND length(html) > 0"), "page")
+    return store(sources.mapInArrow(kernel.outline_pages, kernel.OUTLINE_SCHEMA))
+
+
+def _classes(outlines: DataFrame) -> DataFrame:
+    """(host, layout, element, pages, times, tokens), where ``element`` stands for the class."""
+    occurrences = outlines.select(*_LAYOUT, "page", "content", F.inline("tokens"))
+    vector = F.shiftrightunsigned(F.xxhash64("page", "times"), _SPARE_BITS)
+    counted = occurrences.groupBy(*_LAYOUT, "token", "parent", "kind").agg(
+        F.count("*").alias("pages"),
+        F.sum(vector).alias("vector"),
+        *(F.sum(name).alias(name) for name in ("times", "position", "chars")),
+        # Copies of one page agree in everything, which tells nothing about the template.
+        (F.min("content") != F.max("content")).alias("recurs"),
+    )
+    member = F.struct("position", "token", "parent", "kind", "chars")
+    classes = counted.where("recurs").groupBy(*_LAYOUT, "pages", "times", "vector")
+    listed = classes.agg(
+        F.min(F.when(F.col("kind") != kernel.TEXT, F.col("token"))).alias("element"),
+        F.sort_array(F.collect_list(member)).alias("tokens"),
+    )
+    # Text that recurs without any markup of its own is a shared article, not a template.
+    return listed.where("element IS NOT NULL").drop("vector")
+
+
+def _nested(outlines: DataFrame, classes: DataFrame) -> DataFrame:
+    """(skeleton, template). A layout that has no classes borrows those of its host's commonest."""
+
+    @F.arrow_udf("string")
+    def nest(lists: pa.Array) -> pa.Array:
+        return pa.array([kernel.build_template(each.as_py()) for each in lists], pa.string())
+
+    elements = F.filter("tokens", lambda token: token["kind"] != kernel.TEXT)["token"]
+    skeletons = store(outlines.groupBy(*_LAYOUT, "skeleton").agg(F.min(elements).alias("elements")))
+    known = store(classes.groupBy(*_LAYOUT).agg(F.max("pages").alias("support")))
+    commonest = F.max(F.struct("support", "layout"))["layout"].alias("commonest")
+    placed = lookup(skeletons, known, on=_LAYOUT)
+    placed = lookup(placed, store(known.groupBy("host").agg(commonest)), on="host", like=skeletons)
+    wanted = placed.selectExpr(
+        "host",
+        "IF(support IS NULL, commonest, layout) AS layout",
+        "skeleton",
+        "explode(elements) AS element",
+    )
+    own = lookup(wanted, classes, on=[*_LAYOUT, "element"]).where("pages IS NOT NULL")
+    listed = F.sort_array(F.collect_list(F.struct("pages", "times", "tokens")))
+    # Stored first, so that no Python worker is started for a partition without rows.
+    lists = store(own.groupBy("skeleton").agg(listed.alias("classes")))
+    return lists.select("skeleton", nest("classes"))

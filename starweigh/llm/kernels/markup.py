@@ -2,27 +2,30 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import xxhash
 
 CONTAINER_TAGS = frozenset(
     "article center details div fieldset form main section table tbody td tr".split()
 )
-PROSE_TAGS = frozenset("blockquote h2 h3 h4 h5 h6 p pre".split())
+SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+PROSE_TAGS = SUBHEADING_TAGS | {"blockquote", "p", "pre"}
+ARTICLE_PART_TAGS = PROSE_TAGS | {"dl", "figure", "ol", "section", "table", "ul"}
+# What heads a section or a table may be called a header, and often has its wording as its id.
+HEADING_TAGS = SUBHEADING_TAGS | {"th", "thead"}
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav noscript template".split())
-_SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
-_CLOSED_BY_ANY_BLOCK = _SUBHEADING_TAGS | {"h1", "p"}
-# What heads a section or a table may be called a header, and often has its wording as its id.
-_HEADING_TAGS = _SUBHEADING_TAGS | {"th", "thead"}
+_CLOSED_BY_ANY_BLOCK = SUBHEADING_TAGS | {"h1", "p"}
 _OTHER_BLOCK_TAGS = frozenset(
-    "address caption dd dl dt figcaption figure h1 hgroup li ol summary tfoot th thead ul".split()
+    "address caption dd dt figcaption h1 hgroup li summary tfoot th thead".split()
 )
-_BLOCK_TAGS = CONTAINER_TAGS | PROSE_TAGS | _FURNITURE_TAGS | _OTHER_BLOCK_TAGS
+_BLOCK_TAGS = CONTAINER_TAGS | ARTICLE_PART_TAGS | _FURNITURE_TAGS | _OTHER_BLOCK_TAGS
 _WIDGET_TAGS = frozenset("audio button canvas iframe label object select svg video".split())
 _TEXTLESS_TAGS = frozenset("body embed head html img input link meta source wbr".split())
+_LANDMARK_TAGS = frozenset("article h1 main".split())
 # The open elements that a start tag ends when their own end tag was left out.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -33,16 +36,21 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # Words in a class, id or ARIA role by which sites name what surrounds an article.
-_FURNITURE_WORDS = frozenset(
+FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog footer header login masthead
     menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     reply search share sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+# Words that only give a part's shape or place. "ad-slot" names an advert, but "binary-search" may
+# just as well name a topic.
+_NEUTRAL_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons container content entry form inline
+    inner item left links list main page panel post posts reader right section site slot text thread
+    title top unit user wrap wrapper""".split()
+)
 # A name such as "has-sidebar" describes the layout, and is no sidebar itself.
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
-# As in a browser, elements nested deeper than this become siblings. No text is lost by that.
-_MAX_DEPTH = 256
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
@@ -51,36 +59,49 @@ _MARKUP = re.compile(
     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_HEADING_NAMES = re.compile(r"""(?<![\w-])id\s*=\s*("[^"]*"|'[^']*'|\S+)|header""")
-_HIDDEN = re.compile(r"\shidden(?![\w-])|display\s*:\s*none")
+_ATTRIBUTE = re.compile(r"""([^\s=/]+|/\Z)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 _LETTERS = re.compile("[a-z]+")
 _DIGITS = re.compile(r"\d+")
 
 
-@dataclass(slots=True, eq=False)
+@dataclass(slots=True, eq=False, repr=False)
 class Node:
     """A block element, or a block of text, whose tag is then empty.
 
-    ``token`` identifies it across pages: the path to an element, or the path and the wording of a
-    text. ``opened`` and ``closed`` give the order of the tags. ``chars`` counts the text in it
-    that is neither in a link nor in furniture. ``place`` numbers the containers without a name.
+    Attributes:
+        token: Identifies it across pages: the path to an element, or the path and wording of text.
+        opened: Its place in the order of the page.
+        furniture: The innermost menu, footer or the like that it is or lies in, if any.
+        chars: The length of the text in it that is neither in a link nor in furniture.
+        place: Numbers the containers without a name among their siblings.
     """
 
     tag: str
     token: int
     parent: "Node | None"
     opened: int
-    closed: int
-    is_furniture: bool = False
+    furniture: "Node | None" = None
+    is_header: bool = False
     text: str = ""
     chars: int = 0
     place: int = 0
     children: list["Node"] = field(default_factory=list)
 
 
+class _StartTag(NamedTuple):
+    """What the attributes say. A name may plainly mean furniture, or only sound like it."""
+
+    names: str = ""
+    means_furniture: bool = False
+    sounds_like_furniture: bool = False
+    is_hidden: bool = False
+    is_link: bool = False
+    closes_itself: bool = False
+
+
 def parse(source: str) -> list[Node]:
-    """The nodes of a page in document order, beginning with the root."""
+    """The nodes of a page in document order, beginning with the root. Any depth is followed."""
     reader, position = _Reader(), 0
     for match in _MARKUP.finditer(source):
         if match.start() > position:
@@ -95,62 +116,67 @@ def parse(source: str) -> list[Node]:
     return reader.finish()
 
 
-def _token(name: str, parent: Node) -> int:
-    return xxhash.xxh64_intdigest(name.encode(errors="replace"), parent.token) >> 1
-
-
-def _describe(block_tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's names without their serial numbers, and whether they mark it as furniture."""
+def _describe(tag: str, attributes: str) -> _StartTag:
     if not attributes:
-        return "", False
-    if block_tag in _HEADING_TAGS:
-        attributes = _HEADING_NAMES.sub("", attributes)
-    names = " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)).split()
-    named_so = any(
-        not _FURNITURE_WORDS.isdisjoint(words) and _LAYOUT_WORDS.isdisjoint(words)
-        for words in map(_LETTERS.findall, names)
-    )
-    # A short name such as "c1" is told from its neighbours only by its number.
+        return _StartTag()
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    own_id = "" if tag in HEADING_TAGS else values.get("id", "")
+    names = f"{values.get('class', '')} {own_id} {values.get('role', '')}".split()
+    means = sounds = False
+    for name in names:
+        words = set(_LETTERS.findall(name.replace("header", "") if tag in HEADING_TAGS else name))
+        if words & FURNITURE_WORDS and not words & _LAYOUT_WORDS:
+            sounds = True
+            means |= all(len(word) <= 2 for word in words - FURNITURE_WORDS - _NEUTRAL_WORDS)
+    # Serial numbers go, but a short name such as "c1" has nothing else to tell it from "c2".
     plain = sorted(name if len(name) <= 4 else _DIGITS.sub("", name) for name in names)
-    return " ".join(plain), named_so or bool(_HIDDEN.search(attributes))
+    is_hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
+    return _StartTag(" ".join(plain), means, sounds, is_hidden, "href" in values, "/" in values)
 
 
 class _Reader:
     """Builds the tree, closing elements much as a browser would."""
 
     def __init__(self) -> None:
-        self.top = Node("body", 0, None, 0, 0)
+        self.top = Node("body", 0, None, 0)
         self.nodes = [self.top]
-        self.clock, self.depth = 0, 0
         self.open_tags, self.unnamed = Counter(), Counter()
-        self.runs, self.link_chars = [], 0
-        self.in_link, self.after_break, self.muted_by = False, False, []
-        # A row that is named "header" heads the page, unless it turns out to hold column names.
-        self.header_row = None
+        self.runs, self.link_chars, self.has_unnamed_text = [], 0, False
+        self.in_link, self.after_break = False, False
+        # The open inline elements that show no text, and those that are named as furniture.
+        self.muted_by, self.named_by = [], []
+        # Furniture that may yet turn out to be around the article, and to be a part of it.
+        self.wrappers, self.doubtful = [], []
 
     def add_text(self, text: str) -> None:
         if not self.muted_by:
             self.runs.append(text := html.unescape(text))
-            self.after_break &= text.isspace()
+            if not text.isspace():
+                self.after_break = False
+                self.has_unnamed_text |= not self.named_by
             self.link_chars += len(text) + 1 if self.in_link else 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
-            self._open(tag, attributes)
+            self._open(tag, _describe(tag, attributes))
         elif tag == "hr" or (tag == "br" and self.after_break):
             self._end_block()
         elif tag == "br":
             self.runs.append(" ")
             self.after_break = True
-        elif tag not in _TEXTLESS_TAGS and not attributes.endswith(("\"/", " /")):
-            self.in_link |= tag == "a" and "href" in attributes
-            if tag in _WIDGET_TAGS or tag in self.muted_by[-1:] or self._mutes(attributes):
+        elif tag not in _TEXTLESS_TAGS and not (start := _describe(tag, attributes)).closes_itself:
+            self.in_link |= tag == "a" and start.is_link
+            if tag in _WIDGET_TAGS or tag in self.muted_by[-1:] or start.is_hidden:
                 self.muted_by.append(tag)
+            elif start.means_furniture or tag in self.named_by[-1:]:
+                self.named_by.append(tag)
 
     def end_tag(self, tag: str) -> None:
         self.in_link &= tag != "a"
         if tag in self.muted_by[-1:]:
             self.muted_by.pop()
+        elif tag in self.named_by[-1:]:
+            self.named_by.pop()
         elif self.open_tags[tag]:
             while self._close().tag != tag:
                 pass
@@ -160,76 +186,90 @@ class _Reader:
     def finish(self) -> list[Node]:
         while self.top:
             self._close()
-        self._spare_wrappers()
+        if self.wrappers or self.doubtful:
+            self._spare_the_article()
         for node in self.nodes[1:]:
-            node.is_furniture |= node.parent.is_furniture
+            node.furniture = node.furniture or node.parent.furniture
         for node in reversed(self.nodes[1:]):
-            node.chars *= not node.is_furniture
+            node.chars *= not node.furniture
             node.parent.chars += node.chars
         return self.nodes
 
-    def _mutes(self, attributes: str) -> bool:
-        """Whether an inline element is furniture. In a listing, "comment" is only a colour."""
-        if self.open_tags["pre"]:
-            return bool(_HIDDEN.search(attributes))
-        return _describe(self.top.tag, attributes)[1]
-
-    def _spare_wrappers(self) -> None:
-        """A container around the main element, or a headline and most text, is no furniture."""
-        wrappers = []
-        for mark in (node for node in self.nodes if node.tag in ("main", "h1")):
-            node = mark
-            while node and (not node.is_furniture or node.tag in CONTAINER_TAGS):
-                wrappers += [(node, mark.tag)] * node.is_furniture
-                node = node.parent
-        chars = Counter()
-        for node in reversed(self.nodes) if wrappers else ():
+    def _spare_the_article(self) -> None:
+        """Clear what is taken for furniture, but encloses the article or reads like part of it."""
+        chars, enclosed, in_the_open = Counter(), defaultdict(set), defaultdict(set)
+        for node in reversed(self.nodes):
             chars[node.parent] += chars[node] + node.chars
-        for node, around in wrappers:
-            node.is_furniture &= around != "main" and 2 * chars[node] <= chars[self.nodes[0]]
+            if node.tag in _LANDMARK_TAGS or node in enclosed:
+                own = _LANDMARK_TAGS & {node.tag}
+                if not node.furniture or node.tag in CONTAINER_TAGS:
+                    enclosed[node.parent] |= enclosed[node] | own
+                if not node.furniture:
+                    in_the_open[node.parent] |= in_the_open[node] | own
+        root = self.nodes[0]
+        # Beside a headline or an article in the open, the articles in furniture are comments.
+        telling = {"h1"} if in_the_open[root] - {"main"} else {"h1", "article"}
+        for node in self.wrappers:
+            holds_most = 2 * chars[node] > chars[root]
+            if "main" in enclosed[node] or (enclosed[node] & telling and holds_most):
+                node.furniture = None
 
-    def _open(self, tag: str, attributes: str) -> None:
+        inside = set()
+        for node in self.nodes if self.doubtful else ():
+            if node.tag in ("article", "main", "section") or node.parent in inside:
+                inside.add(node)
+        for node in self.doubtful:
+            parts = (child for child in node.children if child.tag in ARTICLE_PART_TAGS)
+            has_prose = any(map(chars.get, parts)) if node.tag == "div" else chars[node]
+            if has_prose and (node in inside or "h1" in enclosed[node.parent]):
+                node.furniture = None
+
+    def _open(self, tag: str, start: _StartTag) -> None:
         self._end_block()
         while self.top.tag in _CLOSED_BY_ANY_BLOCK or self.top.tag in _IMPLIED_ENDS.get(tag, ()):
             self._close()
-        if self.depth == _MAX_DEPTH:
-            self._close()
-        names, is_furniture = _describe(tag, attributes)
-        if tag == "th" and self.top is self.header_row:
-            self.top.is_furniture = False
-        place = 0
+        # A row that is named "header" heads the page, unless it turns out to hold column names.
+        if (self.top.tag, tag) == ("tr", "th") and self.top.is_header:
+            self.top.furniture = None
+        names, place = start.names, 0
         if not names and tag in CONTAINER_TAGS:
             # Containers without a name have only their place among their siblings as a role.
             self.unnamed[self.top, tag] += 1
             names = str(place := self.unnamed[self.top, tag])
-        self.top = self._add(tag, f"<{tag} {names}>")
-        self.top.place = place
-        self.top.is_furniture = is_furniture or tag in _FURNITURE_TAGS
-        if (tag, names) == ("tr", "header") and not _HIDDEN.search(attributes):
-            self.header_row = self.top
+        node = self.top = self._add(tag, f"<{tag} {names}>")
+        node.place = place
         self.open_tags[tag] += 1
-        self.depth += 1
+        if start.is_hidden:
+            node.furniture = node
+        elif tag in _FURNITURE_TAGS or start.means_furniture:
+            node.furniture, node.is_header = node, "header" in tag + names
+        elif start.sounds_like_furniture and tag not in PROSE_TAGS:
+            node.furniture, node.is_header = node, "header" in names
+            self.doubtful.append(node)
+        if node.furniture and tag in CONTAINER_TAGS and not start.is_hidden:
+            self.wrappers.append(node)
 
     def _close(self) -> Node:
         self._end_block()
-        self.in_link, self.muted_by = False, []
-        self.clock += 1
+        self.in_link, self.muted_by, self.named_by = False, [], []
         closed, self.top = self.top, self.top.parent
-        closed.closed = self.clock
         self.open_tags[closed.tag] -= 1
-        self.depth -= 1
         return closed
 
     def _end_block(self) -> None:
-        if self.runs:
-            if text := " ".join("".join(self.runs).split()):
-                block = self._add("", text)
-                block.text, block.chars = text, max(0, len(text) - self.link_chars)
-            self.runs, self.link_chars, self.after_break = [], 0, False
+        if not self.runs:
+            return
+        if text := " ".join("".join(self.runs).split()):
+            block = self._add("", text)
+            block.text, block.chars = text, max(0, len(text) - self.link_chars)
+            # An inline name never cuts words out of a sentence. It only marks a box of its own.
+            if not self.has_unnamed_text and self.top.tag in CONTAINER_TAGS:
+                block.furniture = block
+        self.runs, self.link_chars, self.has_unnamed_text, self.after_break = [], 0, False, False
 
     def _add(self, tag: str, name: str) -> Node:
-        self.clock += 1
-        node = Node(tag, _token(name, self.top), self.top, self.clock, self.clock)
+        token = xxhash.xxh64_intdigest(name.encode(errors="replace"), self.top.token) >> 1
+        node = Node(tag, token, self.top, len(self.nodes))
         self.top.children.append(node)
         self.nodes.append(node)
         return node

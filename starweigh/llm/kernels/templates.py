@@ -1,35 +1,30 @@
-"""The per-page and per-host steps of template deduction: count tokens, nest classes, extract."""
+"""The per-page steps of template deduction: listing tokens, and nesting classes into a template."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 
 from starweigh.llm.kernels.arrays import block_slices
-from starweigh.llm.kernels.markup import CONTAINER_TAGS, PROSE_TAGS, Node, parse
+from starweigh.llm.kernels.markup import Node, parse
 
-TOKEN_COLUMNS = tuple("host layout content token parent kind times vector position chars".split())
 TEXT, ELEMENT, ARTICLE = range(3)
 
+_TOKEN_FIELDS = ("token", "parent", "kind", "times", "position", "chars")
+_TOKENS = pa.list_(pa.struct(dict.fromkeys(_TOKEN_FIELDS, pa.int64())))
+OUTLINE_SCHEMA = (
+    "host bigint, page bigint, layout bigint, skeleton bigint, content bigint, "
+    f"tokens array<struct<{', '.join(f'{name}: bigint' for name in _TOKEN_FIELDS)}>>"
+)
+
 _BLOCK_BYTES = 2**21
-# Wording that stands among a slot's own paragraphs is template only if this many pages agree.
-_PAGES_FOR_FIXED_PARAGRAPH = 8
-# Wording in an article that fewer pages agree on is template if this share of such articles has it.
-_SHARE_FOR_FIXED_PART = 0.3
-# A part of the page counts so many times if it holds the headline or calls itself the article.
-_HEADLINE_WEIGHT = 4
-# Where paragraphs hold this share of an element's text, they are the article's own.
-_PROSE_SHARE = 0.2
-_ARTICLE_PART_TAGS = PROSE_TAGS | {"dl", "figure", "ol", "table", "ul"}
 
 
 class Role(NamedTuple):
-    """What a host's template knows about a token."""
+    """What a template knows about a token, and about the class (``group``) that it belongs to."""
 
     group: int
     index: int
@@ -37,194 +32,144 @@ class Role(NamedTuple):
     support: int
     is_fixed_text: bool
     slot_chars: float
+    repeats: bool = False
 
 
-def _read(source: pa.Scalar) -> list[Node]:
+def read_page(source: pa.Scalar) -> list[Node]:
+    """The nodes of binary HTML, which may be null or no valid UTF-8."""
     return parse((source.as_py() or b"").decode(errors="replace"))
 
 
-def page_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of ``TOKEN_COLUMNS`` for each distinct token of each (host, html).
+def path_to(node: Node) -> list[Node]:
+    """The way from the root down to a node."""
+    path = [node]
+    while node := node.parent:
+        path.append(node)
+    return path[::-1]
+
+
+def outline_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``OUTLINE_SCHEMA`` for each (host, page, html): its distinct tokens, and three digests.
 
-    ``vector`` hashes the page with the token's count in it. Summed over the pages of a host, it
-    is a signature of the token's occurrence vector. ``content`` hashes the page's text outside
-    links and furniture.
+    ``layout`` is where the page has its headline, ``skeleton`` the host and all its markup, and
+    ``content`` its text outside links and furniture.
     """
     for batch in batches:
-        for block in block_slices(batch["html"], _BLOCK_BYTES):
-            rows = []
-            for host, source in zip(batch["host"][block], batch["html"][block], strict=True):
-                page, by_token = xxhash.xxh64_intdigest(source.as_py() or b""), {}
-                nodes = _read(source)
-                for node in nodes:
-                    by_token.setdefault(node.token, []).append(node)
-                content = _digest([node.token for node in nodes if node.text and node.chars])
-                origin = (host.as_py(), _layout(nodes), content)
-                rows += (origin + _token_row(page, alike) for alike in by_token.values())
-            columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
-            yield pa.record_batch(columns, names=TOKEN_COLUMNS)
+        for rows in block_slices(batch["html"], _BLOCK_BYTES):
+            block = batch[rows]
+            outlines = map(_outline, block["host"].to_pylist(), map(read_page, block["html"]))
+            layout, skeleton, content, tokens = zip(*outlines, strict=True)
+            digests = {"layout": layout, "skeleton": skeleton, "content": content}
+            yield pa.record_batch(
+                {
+                    "host": block["host"],
+                    "page": block["page"],
+                    **{name: pa.array(values, pa.int64()) for name, values in digests.items()},
+                    "tokens": pa.array(tokens, _TOKENS),
+                }
+            )
+
+
+def _outline(host: int, nodes: list[Node]) -> tuple[int, int, int, list[tuple]]:
+    by_token = defaultdict(list)
+    for node in nodes:
+        by_token[node.token].append(node)
+    # Names are left out: they may change from page to page, and give different tokens anyway.
+    headline = next((node for node in nodes if node.tag == "h1" and not node.furniture), nodes[0])
+    layout = _digest([(node.tag, node.place) for node in path_to(headline)])
+    skeleton = _digest([host, layout, *sorted({node.token for node in nodes if node.tag})])
+    content = _digest([node.token for node in nodes if node.text and node.chars])
+    return layout, skeleton, content, list(map(_token_row, by_token.values()))
 
 
 def _digest(values: list) -> int:
     return xxhash.xxh64_intdigest(repr(values).encode()) >> 1
 
 
-def _layout(nodes: list[Node]) -> int:
-    """Where a page has its headline, which tells apart layouts whose parts have no names.
-
-    Names are left out: they may change from page to page, and give different tokens anyway.
-    """
-    headings = (node for node in nodes if node.tag == "h1" and not node.is_furniture)
-    return _digest([(node.tag, node.place) for node in _path_to(next(headings, nodes[0]))])
-
-
-def _token_row(page: int, nodes: list[Node]) -> tuple:
-    first, times = nodes[0], len(nodes)
+def _token_row(nodes: list[Node]) -> tuple:
+    first = nodes[0]
     kind = TEXT if first.text else ARTICLE if first.tag in ("article", "body") else ELEMENT
-    vector = xxhash.xxh64_intdigest(times.to_bytes(8), page) >> 36
     parent = first.parent.token if first.parent else None
-    chars = sum(node.chars for node in nodes)
-    return first.token, parent, kind, times, vector, first.opened, chars
+    return first.token, parent, kind, len(nodes), first.opened, sum(node.chars for node in nodes)
 
 
 def build_template(classes: list[dict]) -> str:
-    """The ``Role`` of each token in each of a host's layouts, as JSON."""
-    layouts = {}
-    for each in classes:
-        layouts.setdefault(each["layout"], []).append(each)
-    return json.dumps({layout: _roles(own) for layout, own in layouts.items()})
-
-
-def _roles(classes: list[dict]) -> dict[int, Role]:
-    """Nest a layout's equivalence classes, and measure the slots left between their tokens."""
-    tokens = {
-        token["token"]: {**token, **each, "group": group, "index": index}
-        for group, each in enumerate(classes)
-        for index, token in enumerate(each["tokens"])
-    }
-    enclosing = partial(_enclosing, tokens)
+    """Nest the classes that occur on a page, and measure the slots left between their tokens.
 
-    def slot_chars(fixed: Iterable[dict]) -> Counter:
-        chars = Counter({name: token["chars"] for name, token in tokens.items()})
-        for token in fixed:
-            chars.subtract(dict.fromkeys(enclosing(token), token["chars"]))
-        return chars
+    The result is the ``Role`` of each token, as JSON.
+    """
+    tokens = _parents_first(classes)
 
-    fixed = _fixed_texts(tokens)
+    def without(losses: Counter) -> Counter:
+        """The text of each token, less what those inside it lose."""
+        inside = Counter()
+        for name, token in reversed(tokens.items()):
+            inside[token["parent"]] += inside[name] + losses[name]
+        return Counter({name: token["chars"] - inside[name] for name, token in tokens.items()})
+
+    fixed = Counter({name: tokens[name]["chars"] for name in _fixed_texts(tokens)})
     # An article without any slot text is not template, but the same article on every page.
-    chars = slot_chars(fixed)
-    copied = {name for name in tokens if tokens[name]["kind"] == ARTICLE and not chars[name]}
-    fixed = {token["token"]: token for token in fixed if copied.isdisjoint(enclosing(token))}
-    chars = slot_chars(fixed.values())
+    chars, copied = without(fixed), set()
+    for name, token in tokens.items():
+        if token["parent"] in copied or (token["kind"] == ARTICLE and not chars[name]):
+            copied.add(name)
+            del fixed[name]
 
     # A class of several tokens that repeats within pages is a list of records, such as comments.
-    for each in sorted(classes, key=lambda each: -each["times"]):
-        if len(each["tokens"]) > 1 and each["times"] > each["pages"]:
-            record = each["tokens"][0]
-            surplus = chars[record["token"]] * (1 - each["pages"] / each["times"])
-            chars.subtract(dict.fromkeys(enclosing(record), surplus))
-
-    return {
-        name: Role(
-            token["group"],
-            token["index"],
-            len(token["tokens"]),
-            token["pages"],
-            name in fixed,
-            chars[name] / token["times"],
-        )
-        for name, token in tokens.items()
-    }
+    # It weighs as much as one of them.
+    chars, surplus = without(fixed), Counter()
+    for name, token in reversed(tokens.items()):
+        chars[name] -= surplus[name]
+        if token["index"] == 0 and token["size"] > 1:
+            surplus[name] += chars[name] * (1 - token["pages"] / token["times"])
+        surplus[token["parent"]] += surplus[name]
+
+    def role(name: int, token: dict) -> Role:
+        of_class = (token[key] for key in ("group", "index", "size", "pages"))
+        slot_chars = round(chars[name] / token["times"], 1)
+        return Role(*of_class, name in fixed, slot_chars, token["times"] > token["pages"])
+
+    return json.dumps({name: role(name, token) for name, token in tokens.items()})
 
 
-def _enclosing(tokens: dict[int, dict], token: dict) -> Iterator[int]:
-    while token["parent"] in tokens:
-        token = tokens[token["parent"]]
-        yield token["token"]
+def load_template(template: str) -> dict[int, Role]:
+    """The roles that ``build_template`` has written."""
+    return {int(token): Role(*role) for token, role in json.loads(template).items()}
 
 
-def _fixed_texts(tokens: dict[int, dict]) -> list[dict]:
+def _parents_first(classes: list[dict]) -> dict[int, dict]:
+    children = defaultdict(list)
+    for group, each in enumerate(classes):
+        shared = {"group": group, "size": len(each["tokens"]), **each}
+        for index, token in enumerate(each["tokens"]):
+            children[token["parent"]].append({**token, **shared, "index": index})
+    ordered = children[None]
+    for token in ordered:
+        ordered += children.pop(token["token"], ())
+    return {token["token"]: token for token in ordered}
+
+
+def _fixed_texts(tokens: dict[int, dict]) -> Iterator[int]:
     """The text tokens that belong to the template, and not to an article that several pages share.
 
-    Template wording has its element to itself, or is a small constant part of a slot. It is then
-    on every page that has an element around that slot, and so in the same class as that element.
+    Template wording has its element to itself, or is the smaller part of a slot. It is then on
+    every page that has the slot.
     """
-    texts = [token for token in tokens.values() if token["kind"] == TEXT]
-    varying = Counter({name: token["chars"] for name, token in tokens.items()})
-    constant = Counter()
-    for token in tokens.values():
+    varying, constant = Counter(), Counter()
+    for name, token in tokens.items():
+        varying[name] += token["chars"]
         varying[token["parent"]] -= token["chars"]
         constant[token["parent"]] += token["chars"] * (token["kind"] == TEXT)
+    texts = [token for token in tokens.values() if token["kind"] == TEXT]
     shared_articles = {
         token["group"]
         for token in texts
-        if varying[token["parent"]]
-        and all(tokens[name]["group"] != token["group"] for name in _enclosing(tokens, token))
+        if varying[token["parent"]] and token["pages"] < tokens[token["parent"]]["pages"]
     }
-
-    def is_fixed(token: dict) -> bool:
-        parent = token["parent"]
-        if token["group"] in shared_articles:
-            return False
-        well_supported = token["pages"] >= _PAGES_FOR_FIXED_PARAGRAPH
-        return not varying[parent] or (well_supported and constant[parent] < varying[parent])
-
-    return list(filter(is_fixed, texts))
-
-
-def main_texts(sources: pa.Array, templates: pa.Array) -> pa.Array:
-    """The main text of each page, given the template of its host, which may be null."""
-    coded = templates.fill_null("{}").dictionary_encode()
-    hosts = [_load(template) for template in coded.dictionary.to_pylist()]
-    pages = zip(sources, coded.indices.to_pylist(), strict=True)
-    texts = (_main_text(_read(source), hosts[index]) for source, index in pages)
-    return pa.array(texts, pa.string(), size=len(sources))
-
-
-def _load(template: str) -> dict[int, dict[int, Role]]:
-    return {
-        int(layout): {int(token): Role(*role) for token, role in roles.items()}
-        for layout, roles in json.loads(template).items()
-    }
-
-
-def _template_for(nodes: list[Node], layouts: dict[int, dict[int, Role]]) -> dict[int, Role]:
-    """That of the page's layout, or else of the layout that knows most of its tokens."""
-    return layouts.get(_layout(nodes)) or max(
-        layouts.values(), key=lambda roles: sum(node.token in roles for node in nodes), default={}
-    )
-
-
-def _main_text(nodes: list[Node], layouts: dict[int, dict[int, Role]]) -> str:
-    template = _template_for(nodes, layouts)
-    matched = {node: template[node.token] for node in nodes if node.token in template}
-    invalid = invalid_classes(matched.values())
-    roles = {node: role for node, role in matched.items() if role.group not in invalid}
-    fixed = {node for node, role in roles.items() if role.is_fixed_text}
-    slots = [node for node in nodes if node.text and node not in fixed]
-
-    headlines = [block for block in slots if _is_headline(block, roles)]
-    landmarks = [node for node in nodes if node.tag in ("article", "main") and node.chars]
-    main = _main_slot(nodes[0], roles, fixed, headlines + landmarks)
-    parts = [main, *_further_slots(main, fixed, headlines)]
-    article = set(parts)
-    for node in nodes:
-        if node.parent in article:
-            article.add(node)
-    # A quotation or a table head that a few of many articles share is still their own text.
-    n_articles = roles[main].support if main in roles else 0
-    least_support = min(_PAGES_FOR_FIXED_PARAGRAPH, _SHARE_FOR_FIXED_PART * n_articles)
-    blocks = [
-        block
-        for block in nodes
-        if block.text
-        and block in article
-        and (block not in fixed or roles[block].support < least_support)
-        and (_is_headline(block, roles) or not (block.is_furniture or _is_menu_item(block)))
-    ]
-    if blocks and not any(_is_headline(block, roles) for block in blocks):
-        blocks[:0] = [block for block in headlines if block.opened < main.opened][-1:]
-    return "\n\n".join(block.text for block in blocks)
+    for token in texts:
+        rest = varying[token["parent"]]
+        if token["group"] not in shared_articles and (not rest or constant[token["parent"]] < rest):
+            yield token["token"]
 
 
 def invalid_classes(page: Iterable[Role]) -> set[int]:
@@ -247,109 +192,3 @@ def invalid_classes(page: Iterable[Role]) -> set[int]:
         if role.index + 1 < role.group_size:
             unfinished.append(role)
     return invalid | {role.group for role in unfinished}
-
-
-def _main_slot(root: Node, roles: dict[Node, Role], fixed: set[Node], marks: list[Node]) -> Node:
-    """Walk down the template while one container holds most of the text that varies.
-
-    An element of the template weighs what its slots hold on the host's average page, so that a
-    short article is still found beside a long comment. Any other weighs what it holds here.
-    """
-    favoured = set()
-    for node in marks:
-        while node and node not in favoured:
-            favoured.add(node)
-            node = node.parent
-
-    def weight(node: Node) -> float:
-        if node.is_furniture or node in fixed:
-            return 0
-        chars = roles[node].slot_chars if node in roles else node.chars
-        return chars * _HEADLINE_WEIGHT if node in favoured and node.tag != "h1" else chars
-
-    node = root
-    while node.children and node.tag != "article":
-        weights = {child: weight(child) for child in node.children}
-        best = max(weights, key=weights.get)
-        twins = sum(child.token == best.token for child in node.children)
-        prose = sum(weights[child] for child in weights if child.tag in PROSE_TAGS or child.text)
-        is_container = best.tag in CONTAINER_TAGS and (
-            best.tag == "article" or len(best.children) > 1 or any(c.tag for c in best.children)
-        )
-        total = sum(weights.values())
-        if not is_container or twins > 1 or weights[best] <= total / 2:
-            break
-        if prose >= _PROSE_SHARE * total:
-            break
-        node = best
-    return node
-
-
-def _further_slots(main: Node, fixed: set[Node], headlines: list[Node]) -> Iterator[Node]:
-    """The rest of an article that has no element of its own, such as a lead or more sections.
-
-    That is the varying prose beside the way down to the main slot, once the way has left the
-    headline behind or entered a main element. Sections beside a section count anywhere.
-    """
-    if main.tag == "article":
-        return
-    headed = {node for block in headlines for node in _path_to(block)}
-    is_inside = False
-    for node, taken in pairwise(_path_to(main)):
-        is_inside |= node.tag == "main" or (node in headed and taken not in headed)
-        for sibling in node.children:
-            belongs = is_inside or sibling.tag == taken.tag == "section"
-            if belongs and sibling is not taken and _is_prose(sibling, taken, fixed):
-                yield sibling
-
-
-def _path_to(node: Node) -> list[Node]:
-    path = [node]
-    while node := node.parent:
-        path.append(node)
-    return path[::-1]
-
-
-def _is_prose(node: Node, body: Node, fixed: set[Node]) -> bool:
-    """Whether a node's varying text is set as an article's is, or just as in the body beside it.
-
-    Loose text in a box, as in an advert, is not. Nor are paragraphs in records, as in comments.
-    """
-    shapes = _shapes(node, fixed)
-    if node.text or node.tag == "section" or node.tag in _ARTICLE_PART_TAGS:
-        return bool(shapes)
-    if any(shape and (shape[0] in _ARTICLE_PART_TAGS or shape[0] == "section") for shape in shapes):
-        return True
-    return not shapes.isdisjoint(_shapes(body, fixed))
-
-
-def _shapes(node: Node, fixed: set[Node]) -> set[tuple[str, ...]]:
-    """The tags on the way from a node to each block of varying text in it."""
-    if node.text or not node.chars:
-        return {()} if node.chars and node not in fixed else set()
-    return {
-        (child.tag, *shape) if child.tag else shape
-        for child in node.children
-        for shape in _shapes(child, fixed)
-    }
-
-
-def _is_headline(block: Node, roles: dict[Node, Role]) -> bool:
-    """Whether a block is the text of an h1, outside furniture or in the article's own header.
-
-    A header is the article's if it lies in one, or if its h1 is a slot of the template.
-    """
-    heading = block.parent
-    if heading.tag != "h1" or not block.is_furniture:
-        return heading.tag == "h1"
-    header, section = heading.parent, heading.parent.parent
-    if section is None or section.is_furniture or header.tag not in ("header", "div"):
-        return False
-    return section.tag == "article" or heading in roles
-
-
-def _is_menu_item(block: Node) -> bool:
-    """Whether a block is all links, as is everything else in the element around its own."""
-    element = block.parent
-    around = element if element.tag in CONTAINER_TAGS else element.parent or element
-    return not around.chars

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,8 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starweigh.llm import jobs
-from starweigh.llm.html_extraction import deduce_templates, extract_main_text
-from starweigh.llm.kernels.templates import Role, invalid_classes, main_texts
+from starweigh.llm.html_extraction import deduce_templates, extract_main_text, with_template
+from starweigh.llm.kernels import markup
+from starweigh.llm.kernels.slots import main_texts
+from starweigh.llm.kernels.templates import Role, invalid_classes
 from tests.compare import assert_same_rows
 from tests.llm.samples import collect_checked, documents, prose, with_clashing_columns
 
@@ -88,6 +91,12 @@ def test_articles_of_every_layout_come_back_exactly(any_spark):
     assert_extracted(any_spark, [page(layout, n) for layout in LAYOUTS for n in range(2, 26)])
 
 
+def test_the_template_needs_no_list_of_names(spark, monkeypatch):
+    monkeypatch.setattr(markup, "FURNITURE_WORDS", frozenset())
+    assert alone(page("named", 3)[1]) != page("named", 3)[2]
+    assert_extracted(spark, [page(layout, n) for layout in LAYOUTS for n in range(2, 26)])
+
+
 def on_one_host(rows: list[tuple]) -> list[tuple]:
     return [(f"https://example.org/{at}", *row[1:]) for at, row in enumerate(rows)]
 
@@ -135,6 +144,73 @@ def test_an_article_that_many_pages_share_is_no_template(spark):
     assert_extracted(spark, most + every + [page("table", 4)] * 3 + [page("table", 5)])
 
 
+def story(host: str, number: int, markup_after: str = "", *kept: str) -> tuple[str, str, str]:
+    """A page whose article ends in some markup, of which the ``kept`` blocks belong to its text."""
+    blocks = [prose(3 * number + at, size) for at, size in enumerate([5, 50, 40])]
+    article = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*blocks) + markup_after
+    source = f"<div>Welcome</div><article>{article}</article><div>Goodbye</div>"
+    return f"https://{host}.example.org/{number}", source, "\n\n".join([*blocks, *kept])
+
+
+def test_wording_that_some_articles_share_stays_however_many_they_are(spark):
+    table = ("<table><tr><th>Name<td>Price</table>", "Name", "Price")
+    sharing = [(n_sharing, n) for n_sharing in (2, 7, 8, 100, 199) for n in range(200)]
+    assert_extracted(spark, [story(f"h{k}", n, *table * (n < k)) for k, n in sharing])
+
+
+def test_the_template_tells_sections_from_comments_inside_an_article(spark):
+    comments = [
+        '<div class="k"><div class="j">{}</div><p>{}</p></div>',
+        "<div><b>{}</b><p>{}</p></div>",
+    ]
+    sections = [
+        '<section id="binary-search"><h2>{}</h2><p>{}</p></section>',
+        '<div class="k"><h2>{}</h2><p>{}</p></div>',
+        "<ul><li>{}<p>{}</p></ul>",
+        '<div class="k"><p>{}</p><p>{}</p></div>',
+    ]
+    rows = []
+    for number in range(20):
+        records = [(prose(99 * number + at, 2), prose(-99 * number - at, 20)) for at in range(4)]
+        records = records[: number % 4]
+        for kind, form in enumerate(comments + sections):
+            listed = "".join(form.format(*record) for record in records)
+            kept = [block for record in records for block in record if form in sections]
+            rows.append(story(f"loose{kind}", number, listed, *kept))
+        nested = "".join(f"<div><p>{name}: {text}</p></div>" for name, text in records)
+        rows.append(story("boxed", number, f"<div><h3>Your say</h3>{nested}</div>"))
+    assert_extracted(spark, rows)
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    rows = [page("opaque", number) for number in range(2, 26)]
+    trees = [markup.parse(source) for _, source, _ in rows]
+    counts = [Counter(node.token for node in tree) for tree in trees]
+    elements = {node.token for tree in trees for node in tree if node.tag}
+    by_vector = defaultdict(set)
+    for token in set().union(*counts):
+        by_vector[tuple(count[token] for count in counts)].add(token)
+    expected = [
+        (sorted(tokens), sum(map(bool, vector)), sum(vector))
+        for vector, tokens in by_vector.items()
+        if sum(map(bool, vector)) > 1 and tokens & elements
+    ]
+    classes = deduce_templates(documents(spark, rows, PAGES))
+    found = classes.selectExpr("sort_array(tokens.token)", "pages", "times").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_a_page_gets_no_larger_template_as_its_host_grows(spark):
+    def largest_template(n_articles: int) -> int:
+        slugs = (prose(n, 4).replace(" ", "-") for n in range(n_articles))
+        ends = (f'<section id="{slug}"><p>{slug}</p></section>' for slug in slugs)
+        rows = [story("big", 2 * n + at, end) for n, end in enumerate(ends) for at in range(2)]
+        templates = with_template(documents(spark, rows, PAGES))
+        return templates.selectExpr("max(length(template))").first()[0]
+
+    assert largest_template(2500) < 1.1 * largest_template(25)
+
+
 def test_odd_pages(spark):
     long = prose(4, 80_000)
     rows = [
@@ -164,6 +240,12 @@ def test_odd_pages(spark):
         ('<form><div class="has-sidebar"><h1>T</h1><p>a<p>b</div></form>', "T\n\na\n\nb"),
         ('<div class="sidebar-left"><h1>T</h1><div><p>a</div><nav>x</nav></div>', "T\n\na"),
         ("<p>kept<style>never closed", "kept"),
+        ('<p>The <span class="share">quick</span> <a class="related" href="/">fox', "The quick fox"),
+        ("<p>before <svg/> after <a href=/x/>link</a>", "before after link"),
+        ('<p>An <abbr title="a hidden Markov model">HMM</abbr>', "An HMM"),
+        ("<form><nav>x</nav><article><h2>T</h2><p>a b</article></form>", "T\n\na b"),
+        ("<article><header><h1>T</h1>Today<p>Lead</header><p>a</article>", "T\n\nLead\n\na"),
+        ('<article></article><div id="comments"><article><p>Nice</article></div>', ""),
     ],
 )
 def test_markup_is_read_as_a_browser_would(source, expected):
@@ -178,6 +260,9 @@ def test_markup_is_read_as_a_browser_would(source, expected):
         ('<h2><span id="Social_life">Social life</span></h2><p>b', ["Social life", "b"]),
         ('<pre>x = 1 <span class="hljs-comment"># one</span></pre>', ["x = 1 # one"]),
         ('<table><tr class="header"><th>Year<tr><td>1999</table>', ["Year", "1999"]),
+        ('<section id="binary-search"><p>Halve it</section>', ["Halve it"]),
+        ('<table><tr><td class="market-share">12%</table>', ["12%"]),
+        ('<div class="partner-ad">Buy</div><div><span class="share">Share</span></div>', []),
         ('<h3 class="share-title">Share this</h3>', []),
         ("<h2>Two<span hidden>no</span></h2><h2 hidden>no</h2>", ["Two"]),
     ],
@@ -203,6 +288,14 @@ def test_an_article_in_several_slots_comes_back_whole(frame):
     assert alone(frame.format(**parts)).split("\n\n") == expected
 
 
+@pytest.mark.parametrize("depth", [10, 300, 20_000])
+def test_the_depth_of_a_page_does_not_matter(depth):
+    deep = "<div>" * depth
+    frame = f"{deep}<nav><p>Menu</nav><div><h1>T</h1><p>a</div><footer><p>End</footer>"
+    assert alone(frame) == "T\n\na"
+    assert alone(f"<main><div><p>a b<p>c d</div>{deep}e") == "a b\n\nc d"
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"' &;x", *"<p> </p> <td> </div> <h1> <!-- <a".split()])))
 def test_no_tag_soup_is_too_broken(parts):

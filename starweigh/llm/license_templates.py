@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 # Stands for a text that reserves all rights. Many licences begin that way and then grant some.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -167,6 +169,12 @@ _TITLES = {
 }
 
 
+def long_texts() -> dict[str, str]:
+    """The unchanged text of each long licence, as published by its steward."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=str)
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+
+
 def default_templates() -> list[tuple[str, str]]:
     """(licence, wording) for each full text, opening paragraph, title, notice and SPDX tag."""
     names = dict(_NAMES)
@@ -183,4 +191,5 @@ def default_templates() -> list[tuple[str, str]]:
     openings = [(license_id, text.split("\n\n")[0]) for license_id, text in FULL_TEXTS.items()]
     tagged = sorted({*names, *_TITLES, *FULL_TEXTS} - {RIGHTS_RESERVED})
     tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in tagged]
-    return list(dict.fromkeys([*FULL_TEXTS.items(), *openings, *_TITLES.items(), *notices, *tags]))
+    texts = [*FULL_TEXTS.items(), *long_texts().items()]
+    return list(dict.fromkeys([*texts, *openings, *_TITLES.items(), *notices, *tags]))

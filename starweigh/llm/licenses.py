@@ -4,13 +4,16 @@ A licence may be a whole file, a header or a single line. So the whole text, eac
 line and each run of paragraphs or words in legal wording is compared with the templates. Two sets
 reach a Dice coefficient of t only if neither is more than (2 - t) / t times the size of the other,
 which rules out most templates by size alone.
+
+Long licences contain much ordinary language. They have a vocabulary and runs of their own, so that
+it does not blur where a short notice ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweigh.llm.frames import KEY, Corpus, once, store
@@ -19,9 +22,23 @@ from starweigh.session import small_frame
 from starweigh.storage.scratch import scratch_scope
 
 THRESHOLD = 0.8
+# A template with more bigrams than this is long. Its versions differ in more than their number.
+LONG_BIGRAMS = 400
 
 # The year and holder of a copyright line, which differ from copy to copy.
 _COPYRIGHT = r"(?im)^[^\w\n©]*+(?:copyright|©|\(c\)) *+(?:©|\(c\)|\d).*?(?=\. |all rights|$)"
+# A clause that says under which licence a work does not stand.
+_DENIAL = (
+    r"(?i)(?:\bnot|n['’]t|\bnever|\bno\s++longer)\s++(?:licen[cs]ed|released|distributed)\s++under"
+    r"\b(?:(?!\bbut\b|\n\s*\n)[^.;:!?]|\.\d){0,100}+"
+)
+# Each part of an SPDX identifier but the last, and the mark behind it. Without these marks the
+# identifier is one word, and "MIT-0" does not contain "MIT".
+_IDENTIFIER_PART = (
+    r"(?i)((?:spdx-licen[cs]e-identifier:\s*+|\G(?!\A))[a-z0-9]++)[-.](?!only\b|or-later\b)(?=\w)"
+)
+# The two words by which a wording says which version of a licence it means.
+_VERSION = r"\d+\.\d+|version\s+\d+\b(?!\.\d)|identifier:\s*\w+"
 # Paragraphs end at a line without letters and digits, so a bare comment marker counts as blank.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 _WORD = r"[\p{L}\p{N}]+"
@@ -31,7 +48,7 @@ _LEGAL_SHARE = 0.5
 _NAME_BIGRAMS = 8
 # Runs of words are numbered from here, beyond the places of all other passages.
 _FIRST_WORD_RUN = 2**31
-_ENDS_IN_NUMBER = r"\p{N}[^\p{L}\p{N}]*$"
+_ANY_GAP = 2**31
 _ROUNDING = 1e-9
 
 
@@ -44,12 +61,16 @@ def scan_licenses(
     """Add ``license`` and ``dice`` for the best match, and ``licenses`` for all that were found.
 
     ``templates`` are (licence, wording) pairs, by default those of ``license_templates``. Case,
-    punctuation, line breaks, the spelling "licence" and copyright lines are ignored. A passage
-    counts for the template that it is closest to, if it reaches the threshold; a tie goes to the
-    licence that sorts first. "All rights reserved" is the best match only if there is no other.
-    A run of words is found wherever it stands, but must tell its licence from all the others.
+    punctuation, line breaks, the spelling "licence", copyright lines and clauses such as "not
+    licensed under ..." are ignored. A passage counts for the closest template whose version it
+    names, if it reaches the threshold; a tie goes to the licence that sorts first. "All rights
+    reserved" is the best match only if there is no other. A run of words is found wherever it
+    stands, but must tell its licence from all the others.
+
     Where nothing matches, as in a null or empty text, ``license`` and ``dice`` are null and the
     list is empty. Texts of any length are read whole, and repeated rows each get their result.
+    ``doc_id`` is an integer or null. An empty table gives an empty table. Other columns pass
+    through, and are replaced if they have the name of a result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"A Dice coefficient lies above 0 and at most at 1, not at {threshold}")
@@ -57,35 +78,55 @@ def scan_licenses(
     least_ratio = threshold / (2 - threshold) - _ROUNDING
     wordings = default_templates() if templates is None else templates
     with scratch_scope(spark) as scope:
-        rows = ((number, *template) for number, template in enumerate(wordings))
-        listed = small_frame(spark, rows, "template int, license string, passage string")
-        has_version = F.col("passage").rlike(_ENDS_IN_NUMBER)
-        paired = _with_pairs(listed.coalesce(1).withColumn("has_version", has_version))
-        version = F.expr("IF(has_version, try_element_at(pairs, -1), NULL) AS version")
-        sets = paired.select("template", "license", version, _distinct_pairs().alias("bigrams"))
-        known = store(sets.where("size(bigrams) > 0"))
-        passages = _with_familiar(_with_bigrams(_passages(corpus.texts())), known)
+        known = store(_template_sets(spark, wordings))
+        short = known.where("NOT is_long")
+        texts = _cleaned(corpus.texts(), "text")
+        passages = _with_familiar(_with_bigrams(_passages(texts)), short)
         least_familiar = F.size("bigrams") * min(least_ratio, _LEGAL_SHARE)
         legal = store(passages.where(F.size("familiar") >= F.greatest(least_familiar, F.lit(1))))
         candidates = legal.drop("is_paragraph").unionByName(_runs(legal))
-        matches = _compare(candidates, known, least_ratio).where(F.col("dice") >= threshold)
-        word_runs = _with_familiar(_word_runs(corpus.texts(), known), known)
+        matches = _compare(candidates, short, least_ratio).where(F.col("dice") >= threshold)
+        word_runs = _with_familiar(_word_runs(texts, known, least_ratio), short)
         embedded = _compare(word_runs, known, least_ratio).where(F.col("dice") >= threshold)
-        matches = matches.unionByName(_unambiguous(embedded, known))
+        matches = matches.unionByName(_unambiguous(embedded, short))
 
         marked = corpus.with_findings(scope.keep(store(_by_document(matches))))
     return marked.withColumn("licenses", F.coalesce("licenses", F.array()))
 
 
+def _template_sets(spark: SparkSession, wordings: Sequence[tuple[str, str]]) -> DataFrame:
+    """(template, license, bigrams, is_long, version), where ``version`` is a bigram or null."""
+    rows = ((number, *template) for number, template in enumerate(wordings))
+    listed = small_frame(spark, rows, "template int, license string, passage string").coalesce(1)
+    named = F.split(F.regexp_substr(F.lower("passage"), F.lit(_VERSION)), r"\W+")
+    sets = _with_bigrams(_cleaned(listed, "passage").withColumn("named", named))
+    return sets.where("size(bigrams) > 0").selectExpr(
+        "template",
+        "license",
+        "bigrams",
+        f"size(bigrams) > {LONG_BIGRAMS} AS is_long",
+        "IF(is_long OR named IS NULL, NULL, xxhash64(named[0], named[1])) AS version",
+    )
+
+
+def _cleaned(rows: DataFrame, name: str) -> DataFrame:
+    """Rid a column of copyright lines and denials, and make one word of each SPDX identifier."""
+    for pattern, replacement, cue in ((_DENIAL, "", "under"), (_IDENTIFIER_PART, "$1", "spdx-")):
+        is_cued = F.contains(name, F.lit(cue)) | F.contains(name, F.lit(cue.upper()))
+        replaced = F.when(is_cued, F.regexp_replace(name, pattern, replacement))
+        rows = rows.withColumn(name, replaced.otherwise(F.col(name)))
+    return rows.withColumn(name, once(F.regexp_replace(name, _COPYRIGHT, "")))
+
+
 def _passages(texts: DataFrame) -> DataFrame:
     """Each text's paragraphs in order, then the text and its lines where they differ from those."""
-    plain = texts.select(*KEY, once(F.regexp_replace("text", _COPYRIGHT, "")).alias("whole"))
-    parted = plain.withColumn("paragraphs", once(F.split("whole", _PARAGRAPH_BREAK)))
-    others = F.array_except(F.concat(F.array("whole"), F.split("whole", "\n")), "paragraphs")
+    parted = texts.withColumn("paragraphs", once(F.split("text", _PARAGRAPH_BREAK)))
+    others = F.array_except(F.concat(F.array("text"), F.split("text", "\n")), "paragraphs")
     each = F.posexplode(F.concat("paragraphs", others)).alias("place", "passage")
     counted = parted.withColumn("n_paragraphs", F.size("paragraphs"))
-    passages = counted.select(*KEY, "n_paragraphs", each)
-    return passages.selectExpr(*KEY, "place", "place < n_paragraphs AS is_paragraph", "passage")
+    return counted.select(*KEY, "n_paragraphs", each).selectExpr(
+        *KEY, "place", "place < n_paragraphs AS is_paragraph", "false AS is_long", "passage"
+    )
 
 
 def _with_pairs(rows: DataFrame) -> DataFrame:
@@ -96,13 +137,9 @@ def _with_pairs(rows: DataFrame) -> DataFrame:
     return worded.withColumn("pairs", once(pairs)).drop("passage", "words")
 
 
-def _distinct_pairs() -> Column:
-    return once(F.array_distinct("pairs"))
-
-
 def _with_bigrams(rows: DataFrame) -> DataFrame:
     """Replace ``passage`` by ``bigrams``, the distinct hashes of its pairs of normalised words."""
-    return _with_pairs(rows).withColumn("bigrams", _distinct_pairs()).drop("pairs")
+    return _with_pairs(rows).withColumn("bigrams", once(F.array_distinct("pairs"))).drop("pairs")
 
 
 def _vocabulary(templates: DataFrame) -> str:
@@ -112,9 +149,9 @@ def _vocabulary(templates: DataFrame) -> str:
 
 
 def _with_familiar(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add ``familiar``, those of a passage's bigrams that any template has."""
-    familiar = F.expr(f"filter(bigrams, bigram -> bigram IN ({_vocabulary(templates)}))")
-    return passages.withColumn("familiar", once(familiar))
+    """Add ``familiar``: the bigrams that any of the templates has, or all those of a long run."""
+    familiar = f"filter(bigrams, bigram -> bigram IN ({_vocabulary(templates)}))"
+    return passages.withColumn("familiar", once(F.expr(f"IF(is_long, bigrams, {familiar})")))
 
 
 def _runs(passages: DataFrame) -> DataFrame:
@@ -125,31 +162,42 @@ def _runs(passages: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
         for name in ("bigrams", "familiar")
     )
-    runs = legal.withColumn("run", run).groupBy(*KEY, "run")
+    runs = legal.withColumn("run", run).groupBy(*KEY, "is_long", "run")
     joined = runs.agg((-1 - F.min("place")).alias("place"), F.count("*").alias("length"), *merged)
     return joined.where("length > 1").drop("run", "length")
 
 
-def _word_runs(texts: DataFrame, templates: DataFrame) -> DataFrame:
-    """One passage for each maximal run of bigrams that templates have, within or across lines."""
+def _word_runs(texts: DataFrame, templates: DataFrame, least_ratio: float) -> DataFrame:
+    """One passage for each maximal run of bigrams that templates have, within or across lines.
+
+    Runs of the long templates' bigrams are marked ``is_long``. One of them bridges every gap.
+    """
 
-    def spans(gap: int) -> str:
-        firsts = f"filter(hits, (hit, i) -> coalesce(hit - get(hits, i - 1) > {gap + 1}, true))"
-        lasts = f"filter(hits, (hit, i) -> coalesce(get(hits, i + 1) - hit > {gap + 1}, true))"
+    def spans(hits: str, gap: int) -> str:
+        firsts = f"filter({hits}, (hit, i) -> coalesce(hit - get({hits}, i - 1) > {gap + 1}, true))"
+        lasts = f"filter({hits}, (hit, i) -> coalesce(get({hits}, i + 1) - hit > {gap + 1}, true))"
+        # A span is its start and length in one number: Spark unites numbers by hash, not structs.
         return f"zip_with({firsts}, {lasts}, (a, z) -> shiftleft(bigint(a + 1), 32) + z - a + 1)"
 
-    plain = texts.select(*KEY, F.regexp_replace("text", _COPYRIGHT, "").alias("passage"))
-    places = f"transform(pairs, (pair, i) -> IF(pair IN ({_vocabulary(templates)}), i, NULL))"
-    located = _with_pairs(plain).withColumn("hits", once(F.array_compact(F.expr(places))))
-    # A span is its start and length in one number: Spark unites numbers by hash, but not structs.
-    bigrams = f"array_distinct(slice(pairs, int(shiftright(span, 32)), int(span % {2**32})))"
-    runs = F.expr(f"transform(array_union({spans(0)}, {spans(_NAME_BIGRAMS)}), span -> {bigrams})")
-    numbered = located.select(*KEY, F.posexplode(runs).alias("place", "bigrams"))
-    return numbered.withColumn("place", F.col("place").cast("bigint") + _FIRST_WORD_RUN)
+    located, runs = _with_pairs(texts.withColumnRenamed("text", "passage")), []
+    length = f"int(span % {2**32})"
+    bigrams = f"array_distinct(slice(pairs, int(shiftright(span, 32)), {length}))"
+    for is_long, gaps in ((False, (0, _NAME_BIGRAMS)), (True, (_NAME_BIGRAMS, _ANY_GAP))):
+        own, hits = templates.where(F.col("is_long") == is_long), f"hits_{len(runs)}"
+        least_size = int((own.agg(F.min(F.size("bigrams"))).first()[0] or 0) * least_ratio)
+        places = f"transform(pairs, (pair, i) -> IF(pair IN ({_vocabulary(own)}), i, NULL))"
+        located = located.withColumn(hits, once(F.array_compact(F.expr(places))))
+        found = f"array_union({', '.join(spans(hits, gap) for gap in gaps)})"
+        long_enough = f"filter({found}, span -> {length} >= {least_size})"
+        hopeful = f"IF(size({hits}) < {least_size}, array(), {long_enough})"
+        run = f"struct({is_long} AS is_long, {bigrams} AS bigrams)"
+        runs.append(F.expr(f"transform({hopeful}, span -> {run})"))
+    numbered = located.select(*KEY, F.posexplode(F.concat(*runs)).alias("place", "run"))
+    return numbered.selectExpr(*KEY, f"place + {_FIRST_WORD_RUN} AS place", "run.*")
 
 
 def _unambiguous(matches: DataFrame, templates: DataFrame) -> DataFrame:
-    """The matches that share more with their licence than with any other, and have its version.
+    """The matches that share more with their licence than with any other, or that are long.
 
     A run of words ends where an unknown name begins. What is left, such as "released under the",
     is close to a template without naming its licence.
@@ -165,26 +213,29 @@ def _unambiguous(matches: DataFrame, templates: DataFrame) -> DataFrame:
         return F.struct(shared.alias("shared"), (name != F.col("license")).alias("is_other"))
 
     widest = F.array_max(F.zip_with(wordings, names, overlap))
-    versioned = matches.where("version IS NULL OR array_contains(familiar, version)")
-    return versioned.withColumn("widest", once(widest)).where("NOT widest.is_other").drop("widest")
+    compared = matches.withColumn("widest", once(widest))
+    return compared.where("is_long OR NOT widest.is_other").drop("widest")
 
 
 def _compare(passages: DataFrame, templates: DataFrame, least_ratio: float) -> DataFrame:
-    """Each passage with the ``license``, ``version`` and ``dice`` of templates that suit its size.
+    """Each passage with the ``license`` and ``dice`` of templates that suit its size and version.
 
     The templates came from memory and do not grow with the corpus, so they are broadcast.
     """
-    sized = passages.select(*KEY, "place", F.size("bigrams").alias("size"), "familiar")
+    sized = passages.select(*KEY, "place", "is_long", F.size("bigrams").alias("size"), "familiar")
     # The overlap with one template is no larger than that with all, and has the same lower bound.
     hopeful = sized.where(F.size("familiar") >= F.col("size") * least_ratio)
 
     own_size = F.size("bigrams")
     sizes = F.sequence(F.ceil(own_size * least_ratio), F.floor(own_size / least_ratio))
-    suited = templates.select("template", F.explode(sizes.cast("array<int>")).alias("size"))
-    pairs = hopeful.join(F.broadcast(suited), "size").join(F.broadcast(templates), "template")
+    each_size = F.explode(sizes.cast("array<int>")).alias("size")
+    suited = F.broadcast(templates.select("template", "is_long", each_size))
+    pairs = hopeful.join(suited, ["is_long", "size"])
+    pairs = pairs.join(F.broadcast(templates.drop("is_long")), "template")
+    versioned = pairs.where("version IS NULL OR array_contains(familiar, version)")
     shared = F.size(F.array_intersect("familiar", "bigrams"))
     dice = 2 * shared / (F.col("size") + own_size)
-    return pairs.select(*KEY, "place", "familiar", "license", "version", dice.alias("dice"))
+    return versioned.select(*KEY, "place", "is_long", "familiar", "license", dice.alias("dice"))
 
 
 def _by_document(matches: DataFrame) -> DataFrame:

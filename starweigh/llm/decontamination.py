@@ -24,7 +24,7 @@ SHINGLE_WORDS = 3
 # A word is a run of ASCII letters and digits, and of any characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The sieve has at most so many rows of 64 bits, however large the benchmark is.
-_SIEVE_ROWS = 2**22
+_SIEVE_ROWS = 2**20
 
 
 def find_contamination(
@@ -38,7 +38,9 @@ def find_contamination(
 
     Null and empty texts have no words, so such a document is clean and such an item matches
     nothing. Items that share an id are one item. An item without an id hits words, but is not
-    listed.
+    listed. Texts of any length are searched whole, and repeated rows each get their result.
+    ``doc_id`` is an integer or null. An empty table gives an empty table, and an empty benchmark
+    leaves all clean. Other columns pass through, and are replaced if named like a result.
     """
     corpus = Corpus(docs)
     with scratch_scope(docs.sparkSession) as scope:
@@ -75,12 +77,16 @@ def _words(text: str) -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """(phrase, item_id), where a phrase is the words of a window joined by spaces."""
+    """(phrase, item_ids, owners) for each distinct window, whose words are joined by spaces.
+
+    ``owners`` is a digest of the items, and stands for them however many they are.
+    """
     items = benchmark.select("item_id", once(_words("text")).alias("words"))
     phrases = f"""transform(sequence(1, greatest(size(words) - {window_words} + 1, 1)),
                             start -> array_join(slice(words, start, {window_words}), ' '))"""
     windows = items.where("size(words) > 0").selectExpr(f"explode({phrases}) AS phrase", "item_id")
-    return windows.distinct()
+    listed = windows.groupBy("phrase").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return listed.withColumn("owners", F.md5(F.to_json("item_ids")))
 
 
 def _word_runs() -> Column:
@@ -99,7 +105,7 @@ def _shingle(width: int) -> Column:
 
 def _shingle_sets(windows: DataFrame) -> DataFrame:
     """(phrase, size, offset, shingle). A window shorter than a shingle is one narrow shingle."""
-    phrases = windows.select("phrase").distinct().withColumn("words", F.split("phrase", " "))
+    phrases = windows.select("phrase").withColumn("words", F.split("phrase", " "))
     runs = phrases.select(
         "phrase", F.size("words").alias("size"), F.posexplode(_word_runs()).alias("offset", "run")
     )
@@ -149,11 +155,14 @@ def _verified(candidates: DataFrame, windows: DataFrame) -> DataFrame:
     worded = candidates.select(*KEY, "places", once(_words("text")).alias("words"))
     phrases = """transform(places, place -> struct(place.start AS start, place.size AS size,
                      array_join(slice(words, place.start + 1, place.size), ' ') AS phrase))"""
-    known = windows.withColumn("is_window", F.lit(True))
     stored = store(worded.selectExpr(*KEY, f"inline({phrases})"))
-    occurrences = lookup(stored, known, on="phrase").where("is_window")
+    known = store(windows.select("phrase", "owners"))
+    occurrences = lookup(stored, known, on="phrase").where("owners IS NOT NULL")
     covered = F.expr("flatten(collect_set(sequence(start, start + size - 1)))")
-    return occurrences.groupBy(*KEY).agg(
-        F.size(F.array_distinct(covered)).alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    hits = occurrences.groupBy(*KEY).agg(
+        F.size(F.array_distinct(covered)).alias("n_hit"), F.collect_set("owners").alias("owners")
     )
+    lists = store(windows.select("owners", "item_ids").distinct())
+    owned = lookup(store(hits.withColumn("owners", F.explode("owners"))), lists, on="owners")
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    return owned.groupBy(*KEY, "n_hit").agg(item_ids.alias("item_ids"))

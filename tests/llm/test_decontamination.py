@@ -108,6 +108,23 @@ def test_only_the_rarest_shingle_proposes_places_and_no_python_runs(spark, monke
     assert not re.search("Python|Pandas|Arrow", "".join([*plans, plan_of(clean)]))
 
 
+def test_verification_does_not_grow_with_the_items_that_share_a_window(spark, monkeypatch):
+    sizes, lookup = [], decontamination.lookup
+
+    def recording(rows, table, on):
+        joined = lookup(rows, table, on=on)
+        sizes.append(joined.count() if "id" in rows.columns else 0)
+        return joined
+
+    monkeypatch.setattr(decontamination, "lookup", recording)
+    prompt = prose(1, 10)
+    docs = documents(spark, [(number, f"{number} {prompt}") for number in range(200)])
+    items = documents(spark, [(number, f"{prompt} q{number}") for number in range(500)], ITEMS)
+    found = find_contamination(docs, items).select("n_hit", "item_ids").distinct()
+    assert_same_rows(found, [(10, list(range(500)))])
+    assert max(sizes) <= 200 * 8
+
+
 def test_the_job_matches_its_sql(spark, small_site):
     expected = corpus_sql(jobs_sql.CONTAMINATION_REPORT, small_site)
     assert any(expected["contaminated"].to_pylist())

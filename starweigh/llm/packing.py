@@ -11,14 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweigh.llm.frames import crowded_cells, spread, store, with_part
+from starweigh.llm.frames import crowded_cells, spread, store, unused_name, with_part
 from starweigh.llm.kernels.arrays import offsets_of
 from starweigh.llm.kernels.differencing import fill_windows
 from starweigh.llm.kernels.token_ids import ID_BYTES, Encoder
-from starweigh.storage.scratch import release
 
 CAPACITY = 4096
 END_ID = 2
@@ -66,25 +65,19 @@ def cut_and_pack(
     """``cut`` and ``pack`` the documents, cutting no finer than it takes to keep the padding low.
 
     Mixed lengths pack well whole. Many copies of a text of just over half a sequence do not: each
-    leaves a gap that nothing fills. The histogram of all lengths tells how fine to cut, and only
-    if that is finer than whole are the documents computed a second time. ``max_padding`` is what
-    is aimed at, not a guarantee. Without ``keep_ids``, pieces have only the checksum of their ids.
-    An empty table gives no pieces.
+    leaves a gap that nothing fills. The histogram of all lengths tells how fine to cut the stored
+    ids, so the documents are computed only once. ``max_padding`` is what is aimed at, not a
+    guarantee. Without ``keep_ids``, pieces have only the checksum of their ids. An empty table
+    gives no pieces, and columns other than ``doc_id`` and ``token_ids`` are left behind.
     """
-
-    def stored_pieces(step: int) -> DataFrame:
-        pieces = cut(tokenized, capacity, step)
-        return _stored(pieces if keep_ids else pieces.drop("token_ids"))
-
-    rows = stored_pieces(capacity)
+    row = unused_name()
+    pieces = store(cut(tokenized, capacity).withColumn(row, F.monotonically_increasing_id()))
     n_with_length = np.zeros(capacity + 1, np.int64)
-    for length, count in rows.groupBy("length").count().collect():
+    for length, count in pieces.groupBy("length").count().collect():
         n_with_length[length] = count
     step, group_size = choose_cut(n_with_length, max_padding)
-    if step < capacity:
-        release(rows)
-        rows = stored_pieces(step)
-    return _place(rows, capacity, group_size)
+    pieces = _cut_remainders(pieces, capacity, step)
+    return _place(pieces if keep_ids else pieces.drop("token_ids"), row, capacity, group_size)
 
 
 def choose_cut(n_with_length: np.ndarray, max_padding: float) -> tuple[int, int]:
@@ -118,24 +111,31 @@ def cut(tokenized: DataFrame, capacity: int = CAPACITY, step: int | None = None)
     A document is cut into full sequences and a remainder, which is cut every ``step`` tokens if
     that is given. Every row is cut on its own, so a repeated row is trained on twice.
     """
-    step = step or capacity
     n_tokens = (F.octet_length("token_ids") / ID_BYTES).cast("bigint")
-    sized = tokenized.select("doc_id", "token_ids", n_tokens.alias("doc_tokens"))
-    start, end = F.col("start"), F.col("doc_tokens")
-    remainder = end - end % capacity
-    starts = F.array_union(
-        F.sequence(F.lit(0), end, F.lit(capacity)), F.sequence(remainder, end, F.lit(step))
+    place = (F.lit(0).cast("bigint").alias("start"), n_tokens.alias("length"))
+    whole = tokenized.select("doc_id", *place, n_tokens.alias("doc_tokens"), "token_ids")
+    return _cut_remainders(_cut_every(whole, F.lit(capacity)), capacity, step or capacity)
+
+
+def _cut_remainders(pieces: DataFrame, capacity: int, step: int) -> DataFrame:
+    if step >= capacity:
+        return pieces
+    return _cut_every(pieces, F.when(F.col("length") == capacity, capacity).otherwise(step))
+
+
+def _cut_every(pieces: DataFrame, step: Column) -> DataFrame:
+    skipped, end = F.col("skipped"), F.col("length")
+    length = F.least(end - skipped, step)
+    first_byte, n_bytes = (skipped * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")
+    cuts = F.explode(F.array_remove(F.sequence(F.lit(0), end, step), end))
+    parts = pieces.withColumn("skipped", cuts).withColumns(
+        {
+            "start": F.col("start") + skipped,
+            "length": length,
+            "token_ids": F.substring("token_ids", first_byte, n_bytes),
+        }
     )
-    length = F.when(start < remainder, capacity).otherwise(F.least(end - start, F.lit(step)))
-    first_byte, n_bytes = (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")
-    pieces = sized.withColumn("start", F.explode(F.array_remove(starts, end))).select(
-        "doc_id",
-        "start",
-        length.alias("length"),
-        "doc_tokens",
-        F.substring("token_ids", first_byte, n_bytes).alias("token_ids"),
-    )
-    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    return parts.drop("skipped").withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = GROUP_SIZE) -> DataFrame:
@@ -146,21 +146,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = GROUP_SI
     not depend on how the input is partitioned, unless so many pieces are identical that their
     group has to be split. Pieces of equal length are taken in the order of their hashes.
     """
-    return _place(_stored(pieces), capacity, group_size)
-
-
-def _stored(pieces: DataFrame) -> DataFrame:
-    return store(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("piece"),
-            F.col("length").cast("bigint"),
-            F.xxhash64("doc_id", "start", "length").alias("hash"),
-            F.monotonically_increasing_id().alias("row"),
-        )
+    row = unused_name()
+    stored = store(pieces.withColumn(row, F.monotonically_increasing_id()))
+    return _place(stored.drop("sequence_id", "offset"), row, capacity, group_size)
+
+
+def _place(pieces: DataFrame, row: str, capacity: int, group_size: int) -> DataFrame:
+    """Pack pieces whose stored column ``row`` tells identical ones apart."""
+    rows = pieces.select(
+        F.expr(f"struct(* EXCEPT ({row}))").alias("piece"),
+        F.col("length").cast("bigint"),
+        F.xxhash64("doc_id", "start", "length").alias("hash"),
+        F.col(row).alias("row"),
     )
-
-
-def _place(rows: DataFrame, capacity: int, group_size: int) -> DataFrame:
     n_groups = max(1, math.ceil(rows.count() / group_size))
     rows = rows.withColumn("group", F.pmod("hash", F.lit(n_groups)))
     rows = with_part(rows, crowded_cells(rows, ["group"], 2 * group_size), "row")

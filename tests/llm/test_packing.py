@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starweigh.llm import jobs, packing
@@ -50,6 +51,17 @@ def test_differencing_gives_the_textbook_partitions():
     assert [total for total, _ in partition([8, 7, 6, 5, 4], 3)] == [11, 11, 8]
 
 
+@given(st.lists(st.integers(1, 10**6), min_size=1, max_size=40), st.integers(1, 7))
+def test_differencing_equals_the_plain_version_with_all_subsets_spelled_out(sizes, n_subsets):
+    partials = {item: [size] + [0] * (n_subsets - 1) for item, size in enumerate(sizes)}
+    while len(partials) > 1:
+        first, second, *_ = sorted(partials, key=lambda at: (partials[at][-1] - partials[at][0], at))
+        opposed = zip(partials[first], reversed(partials.pop(second)), strict=True)
+        partials[first] = sorted(map(sum, opposed), reverse=True)
+    (totals,) = partials.values()
+    assert [total for total, _ in partition(sizes, n_subsets)] == list(filter(None, totals))
+
+
 def test_the_window_count_rises_when_one_is_over_capacity():
     assert len(fill_windows([8, 7, 6, 5, 4], 16)) == 2
     assert len(fill_windows([8, 7, 6, 5, 4], 15)) == 3
@@ -123,6 +135,20 @@ def test_copies_of_over_half_a_sequence_are_cut_to_fill_the_gaps(spark, n_others
     assert rebuilt == dict(rows)
 
 
+def test_cutting_finer_computes_no_document_twice(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("binary")
+    def ids(doc_ids: pa.Array) -> pa.Array:
+        computed.add(len(doc_ids))
+        return pa.array([bytes(4 * 270)] * len(doc_ids))
+
+    tokenized = spark.range(300).select(F.col("id").alias("doc_id"), ids("id").alias("token_ids"))
+    pieces = packing.cut_and_pack(tokenized, 512, keep_ids=False).collect()
+    assert len(pieces) > 300 == computed.value
+    assert all(piece.ids_crc32 == zlib.crc32(bytes(4 * piece.length)) for piece in pieces)
+
+
 def test_mixed_lengths_stay_whole_and_short_ones_get_larger_groups():
     mixed = np.random.default_rng(0).lognormal(6.3, 1, 50_000).astype(int) % 4096 + 1
     assert packing.choose_cut(np.bincount(mixed, minlength=4097), 0.04) == (4096, 1000)

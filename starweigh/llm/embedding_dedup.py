@@ -3,15 +3,20 @@
 Plain cells would lose the links that cross a border. Two linked vectors on either side of one are
 at most a known distance apart, so one of them lies within half that distance of it. Every vector
 therefore also visits the cells whose border is that close, and no link is lost.
+
+In hundreds of dimensions most borders are that close, but hardly any link points straight across
+one. ``reach_for`` gives the far shorter distance that a wanted recall needs there.
+
+Where the sample allows too few cells, they become *regions* with a k-means of their own.
 """
 
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +30,9 @@ THRESHOLD = 0.98
 CELL_SIZE = 2048
 SAMPLE_VALUES = 2**23
 
-_SAMPLED_PER_CELL = (8, 64)
-_K_MEANS_STEPS = 10
-_CELL = ("label", "width", "cell")
+_SAMPLED_PER_CELL = 64
+_CELL = ("label", "width", "region", "cell")
+_AS_REGIONS = {"cell": "region", "home": "home_region", "visits": "visited_regions"}
 
 
 def near_duplicate_vectors(
@@ -45,11 +50,13 @@ def near_duplicate_vectors(
     has a null or non-finite component, links with nothing. Repeated rows link with each other.
 
     ``component_id`` is the smallest ``vec_id`` that links reach, and ``kept`` marks the rows with
-    that id. A group in which all ids are null has a null id, and is kept.
+    that id. A group in which all ids are null has a null id, and is kept. An empty table gives an
+    empty table. Other columns pass through, and are replaced if they have the name of a result.
 
     Args:
         cell_size: The number of distinct vectors that a cell, and a block of one, should hold.
-        sample_values: The centroids are fitted on at most so many numbers. All rows are assigned.
+        sample_values: The centroids are fitted on at most so many numbers, and those of a region
+            on about so many. All rows are assigned.
         reach: The share of the safe distance within which a vector visits other cells. At 1 the
             result is exact. Less is faster, above all in many dimensions, and may lose links.
     """
@@ -63,7 +70,15 @@ def near_duplicate_vectors(
 
         centroids = fit_centroids(nodes, cell_size, sample_values)
         margin = reach * math.sqrt(2 - 2 * threshold) / 2
-        links = store(_links(_assign(nodes, centroids, margin), threshold, cell_size))
+        placed = _assign(nodes, centroids, margin)
+        if 2 * len(centroids) * cell_size < nodes.count():
+            n_sampled = max(1, sample_values // centroids.shape[1])
+            placed = _subdivide(placed, cell_size, n_sampled, margin)
+        else:
+            placed = placed.selectExpr(
+                "*", "0 AS region", "0 AS home_region", "array_repeat(0, 0) AS visited_regions"
+            )
+        links = store(_links(placed, threshold, cell_size))
         degrees = store(links.groupBy("node").agg(F.sum("n_links").alias("n_links")))
         roots = find_roots(links.select("node", "root"))
 
@@ -87,23 +102,33 @@ def near_duplicate_vectors(
     return marked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def reach_for(recall: float, width: int) -> float:
+    """The ``reach`` that finds about this share, or more, of even the weakest links.
+
+    It assumes that the difference of two linked vectors has no preferred direction. Its part across
+    a border is then normal, with a spread of its length over the root of the ``width``.
+    """
+    if not 0 < recall <= 1:
+        raise ValueError(f"Recall lies above 0 and at most at 1, not at {recall}")
+    if recall == 1:
+        return 1.0
+    return min(1.0, NormalDist().inv_cdf((1 + recall) / 2) / math.sqrt(max(width, 1)))
+
+
 def fit_centroids(vectors: DataFrame, cell_size: int, sample_values: int) -> np.ndarray:
     """Spherical k-means on a bounded sample of a stored table of distinct, comparable vectors."""
     n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_vectors:
         return np.ones((1, 1))
-    fewest, most = _SAMPLED_PER_CELL
     n_cells = math.ceil(n_vectors / cell_size)
-    n_sampled = max(1, min(most * n_cells, sample_values // width))
-    draw = F.pmod(F.xxhash64("embedding"), F.lit(2**53)) / 2**53
-    drawn = vectors.select("embedding", draw.alias("draw"))
-    drawn = drawn.where(F.col("draw") * n_vectors < 2 * n_sampled + most)
-    sample = drawn.orderBy("draw").limit(n_sampled).toArrow()["embedding"].combine_chunks()
-    if not len(sample):
-        return np.ones((1, 1))
-    units = cosine.unit_rows(sample, pc.max(pc.list_value_length(sample)).as_py())
-    n_cells = max(1, min(n_cells, len(units) // fewest))
-    return cosine.spherical_k_means(units, n_cells, _K_MEANS_STEPS)
+    n_sampled = max(1, min(_SAMPLED_PER_CELL * n_cells, sample_values // width))
+    drawn = vectors.select("embedding", _draw("embedding").alias("draw"))
+    drawn = drawn.where(F.col("draw") * n_vectors < 2 * n_sampled + _SAMPLED_PER_CELL)
+    return cosine.fit_cells(drawn.orderBy("draw").limit(n_sampled).toArrow()["embedding"], n_cells)
+
+
+def _draw(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(2**53)) / 2**53
 
 
 def _is_comparable() -> Column:
@@ -121,8 +146,46 @@ def _assign(nodes: DataFrame, centroids: np.ndarray, margin: float) -> DataFrame
         return cosine.assign_cells(embeddings, centroids, margin)
 
     columns = ("node", "copies", "label", "embedding", F.size("embedding").alias("width"))
-    assigned = store(nodes.withColumn("cells", cells("embedding")).select(*columns, "cells.*"))
-    placed = assigned.withColumn("cell", F.explode(F.array_prepend("visits", F.col("home"))))
+    return _in_each_cell(nodes.withColumn("cells", cells("embedding")).select(*columns, "cells.*"))
+
+
+def _subdivide(placed: DataFrame, cell_size: int, n_sampled: int, margin: float) -> DataFrame:
+    """Make a region of each cell, and place its vectors and visitors in cells of its own.
+
+    A task fits one region's centroids, or assigns a part of its rows, so none holds a whole region.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        n_cells = math.ceil(sample["n_own"][0].as_py() / cell_size)
+        centroids = cosine.fit_cells(sample.sort_by("draw")["embedding"], n_cells)
+        listed = pa.array([list(centroids)], pa.list_(pa.list_(pa.float64())))
+        return sample.select(["region", "parts"])[:1].append_column("centroids", listed)
+
+    def assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not len(rows):
+            return pa.table({})
+        centroids = np.array(fitted["centroids"][0].as_py() if len(fitted) else [[1.0]])
+        cells = cosine.assign_cells(rows["embedding"].combine_chunks(), centroids, margin)
+        return rows.append_column("cells", cells)
+
+    members = placed.withColumnsRenamed(_AS_REGIONS)
+    sizes = members.groupBy("region").agg(
+        F.expr("count_if(region = home_region) AS n_own"),
+        F.ceil(F.count("*") / n_sampled).alias("parts"),
+    )
+    sized = lookup(members, store(sizes), on="region")
+    own = sized.where("region = home_region").withColumn("draw", _draw("label", "embedding"))
+    sample = own.where(F.col("draw") * F.col("n_own") < n_sampled).groupBy("region")
+    fitted = sample.applyInArrow(fit, "region int, parts bigint, centroids array<array<double>>")
+    copies = store(fitted).withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    parts = sized.select(*members.columns, F.expr("pmod(xxhash64(node), parts) AS part"))
+    schema = f"{parts.schema.toNullable().toDDL()}, cells struct<home: int, visits: array<int>>"
+    met = parts.groupBy("region", "part").cogroup(copies.groupBy("region", "part"))
+    return _in_each_cell(met.applyInArrow(assign, schema).select(*members.columns, "cells.*"))
+
+
+def _in_each_cell(assigned: DataFrame) -> DataFrame:
+    placed = store(assigned).withColumn("cell", F.expr("explode(array_prepend(visits, home))"))
     return placed.withColumn("visits", F.expr("IF(cell = home, visits, array())"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starweigh.llm import packing, spelling
 from starweigh.llm.decontamination import find_contamination
-from starweigh.llm.embedding_dedup import near_duplicate_vectors
+from starweigh.llm.embedding_dedup import near_duplicate_vectors, reach_for
 from starweigh.llm.html_extraction import extract_main_text
 from starweigh.llm.katz import fit_katz
 from starweigh.llm.licenses import scan_licenses
@@ -35,10 +35,15 @@ QUALITY_HOLD_OUT = (1, 3)
 LANGUAGE_MODEL_HOLD_OUT = (2, 7)
 
 
-def with_token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents with their ``token_ids``. The folder defaults to $TOKENIZER_DIR."""
+def tokenizer_definition(tokenizer_dir: str | None = None) -> str:
+    """The JSON of the jobs' tokenizer. The folder defaults to $TOKENIZER_DIR."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
-    return packing.tokenize(docs, path.read_text(encoding="utf-8"), by_word=True)
+    return path.read_text(encoding="utf-8")
+
+
+def with_token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents with their ``token_ids``."""
+    return packing.tokenize(docs, tokenizer_definition(tokenizer_dir), by_word=True)
 
 
 def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
@@ -88,9 +93,15 @@ def assign_shards(
     )
 
 
-def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of vectors with equal labels that cosines of 0.98 or more connect."""
-    groups = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+def group_similar_embeddings(spark: SparkSession, data_dir: str, recall: float = 1.0) -> DataFrame:
+    """The groups of vectors with equal labels that cosines of 0.98 or more connect.
+
+    A ``recall`` just below 1, such as 0.99, saves most of the work in hundreds of dimensions.
+    """
+    vectors, reach = read_table(spark, data_dir, "embeddings"), 1.0
+    if recall != 1:
+        reach = reach_for(recall, vectors.agg(F.mode(F.size("embedding"))).first()[0] or 1)
+    groups = near_duplicate_vectors(vectors, reach=reach)
     return groups.select("vec_id", "n_links", "component_id", "kept")
 
 

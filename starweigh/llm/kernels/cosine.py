@@ -1,6 +1,6 @@
 """Spherical k-means (Dhillon and Modha 2001), and cosine products of blocks of vectors."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from starweigh.tasks.union_find import roots_of
 # So many dot products are held at a time.
 _PRODUCTS = 2**19
 _ROUNDING = 1e-7
+_LEAST_SAMPLED_PER_CELL = 8
+_K_MEANS_STEPS = 10
 
 
 def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
@@ -47,6 +49,15 @@ def spherical_k_means(sample: np.ndarray, n_cells: int, n_steps: int) -> np.ndar
     return centroids
 
 
+def fit_cells(sample: pa.ChunkedArray, n_cells: int) -> np.ndarray:
+    """Centroids for so many cells, or for as many as a shuffled sample of vectors can support."""
+    if not len(sample):
+        return np.ones((1, 1))
+    units = unit_rows(sample.combine_chunks(), pc.max(pc.list_value_length(sample)).as_py())
+    n_cells = max(1, min(n_cells, len(units) // _LEAST_SAMPLED_PER_CELL))
+    return spherical_k_means(units, n_cells, _K_MEANS_STEPS)
+
+
 def assign_cells(vectors: pa.Array, centroids: np.ndarray, margin: float) -> pa.Array:
     """Each vector's ``home`` cell, and those it ``visits``: whose border is within the margin."""
     homes, visits, n_visits = [], [], []
@@ -66,31 +77,41 @@ def assign_cells(vectors: pa.Array, centroids: np.ndarray, margin: float) -> pa.
     return pa.StructArray.from_arrays(columns, ["home", "visits"])
 
 
+def _counts_here(rows: pa.Table, cell: str, home: str, visits: str) -> Callable:
+    """A test of whether this cell is the one that counts two rows' link, at one level of cells.
+
+    It must be the home of one. If each visits the other's home, the lower of the two cells counts.
+    """
+    here, homes, lists = rows[cell][0].as_py(), rows[home].to_numpy(), rows[visits].combine_chunks()
+    visitors = pc.list_parent_indices(lists).to_numpy().astype(np.int64)
+    visited = (visitors << 32) + lists.flatten().to_numpy()
+
+    def hosts(host: np.ndarray, guest: np.ndarray) -> np.ndarray:
+        met_before = (homes[guest] < here) & np.isin((host << 32) + homes[guest], visited)
+        return (homes[host] == here) & ~met_before
+
+    return lambda first, second: hosts(first, second) | hosts(second, first)
+
+
 def link_blocks(rows: pa.Table, threshold: float) -> pa.Table:
     """(node, n_links, root) for the vectors that have a link in one pair of blocks of a cell.
 
     Block ``low`` holds vectors whose home the cell is. Block ``high`` is the same block, another
     of that kind, or one of visitors. Links are counted, and only a forest of them is returned.
     """
-    cell, low, high, width = (rows[name][0].as_py() for name in ("cell", "low", "high", "width"))
-    nodes, copies, homes, blocks = (
-        rows[name].to_numpy() for name in ("node", "copies", "home", "block")
-    )
+    low, high, width = (rows[name][0].as_py() for name in ("low", "high", "width"))
+    nodes, copies, blocks = (rows[name].to_numpy() for name in ("node", "copies", "block"))
     units = unit_rows(rows["embedding"].combine_chunks(), width)
     hosts, guests = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    visits = rows["visits"].combine_chunks()
-    visitors = pc.list_parent_indices(visits).to_numpy().astype(np.int64)
-    visited = (visitors << 32) + visits.flatten().to_numpy()
+    in_this_region = _counts_here(rows, "region", "home_region", "visited_regions")
+    in_this_cell = _counts_here(rows, "cell", "home", "visits")
 
     n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for chunk, cosines in _products(units[hosts], units[guests]) if len(guests) else ():
         near_hosts, near_guests = np.nonzero(cosines >= threshold)
         host, guest = hosts[chunk][near_hosts], guests[near_guests]
-        if low == high:
-            counted = host < guest
-        else:
-            # Two vectors that visit each other meet twice. The cell with the lower number counts.
-            counted = (homes[guest] >= cell) | ~np.isin((host << 32) + homes[guest], visited)
+        counted = host < guest if low == high else in_this_cell(host, guest)
+        counted &= in_this_region(host, guest)
         host, guest = host[counted], guest[counted]
         np.add.at(n_links, host, copies[guest])
         np.add.at(n_links, guest, copies[host])

@@ -4,10 +4,12 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from starweigh.llm import jobs, jobs_sql
-from starweigh.llm.embedding_dedup import fit_centroids, near_duplicate_vectors
+from starweigh.llm import embedding_dedup, jobs, jobs_sql
+from starweigh.llm.embedding_dedup import fit_centroids, near_duplicate_vectors, reach_for
 from starweigh.llm.tables import SCHEMAS
 from tests.compare import assert_same_rows
 from tests.llm.samples import (
@@ -74,6 +76,45 @@ def test_a_shorter_reach_still_finds_most_links(spark, vectors):
     assert 0.9 < n_found / sum(n_links for _, n_links, *_ in all_pairs(vectors)) < 1
 
 
+def test_regions_with_cells_of_their_own_lose_no_link(spark, vectors, monkeypatch):
+    n_cells, links = [], embedding_dedup._links
+
+    def counting_cells(placed, *settings):
+        n_cells.append(placed.select("region", "cell").distinct().count())
+        return links(placed, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_links", counting_cells)
+    table = documents(spark, vectors, VECTORS)
+    found = near_duplicate_vectors(table, cell_size=20, sample_values=6 * 48)
+    assert_same_rows(found.select(*RESULT), all_pairs(vectors))
+    assert n_cells[0] > 3 * len(fit_centroids(table.where("vec_id < 750"), 20, 4 * 48))
+
+
+def test_in_many_dimensions_a_short_reach_keeps_the_visits_few(spark, tmp_path, monkeypatch):
+    n_placed, links, width = [], embedding_dedup._links, 384
+
+    def counting_rows(placed, *settings):
+        n_placed.append(placed.count())
+        return links(placed, *settings)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    monkeypatch.setattr(embedding_dedup, "_links", counting_rows)
+    rng = np.random.default_rng(2)
+    for n_pairs in (1000, 10_000):
+        first, aside = unit(rng.normal(size=(n_pairs, width))), rng.normal(size=(n_pairs, width))
+        aside = unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
+        both = np.vstack([first, 0.981 * first + math.sqrt(1 - 0.981**2) * aside])
+        columns = {"vec_id": range(len(both)), "embedding": list(both), "label": [0] * len(both)}
+        pq.write_table(pa.table(columns), path := f"{tmp_path}/{n_pairs}.parquet")
+        reach = reach_for(0.95, width)
+        found = near_duplicate_vectors(spark.read.parquet(path), cell_size=80, reach=reach)
+        assert found.where("n_links = 1").count() >= 0.95 * len(both)
+    few, many = n_placed[0] / 2000, n_placed[1] / 20_000
+    assert many < min(1.6 * few, 3)
+
+
 def test_centroids_have_unit_length_and_a_bounded_sample(spark, vectors):
     table = documents(spark, vectors[:750], VECTORS)
     centroids = fit_centroids(table, cell_size=10, sample_values=4 * 80)

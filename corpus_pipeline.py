@@ -2,10 +2,15 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder that also holds the
 labels and the benchmark. Its result is stored as Parquet and read back for the next one.
+
+In every stage, ``doc_id`` is an integer or null, a text of any length is read whole, and an empty
+table gives an empty table. The first four pass all other columns through, whatever their names.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,35 +20,48 @@ from starweigh.llm.tables import read_table
 from starweigh.plans.output import output_folder
 from starweigh.sources.folders import Listing, fingerprint
 from starweigh.storage.scratch import scratch_scope
-from starweigh.storage.versions import VersionedFolder
+from starweigh.storage.versions import Version, VersionedFolder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects. A null text counts as empty."""
+    """Drop the documents that the compression classifier rejects.
+
+    A null text counts as empty, a score of exactly one half passes, and copies share their fate.
+    """
     return jobs.quality_classifier(docs, sf_dir).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: that with the smallest id. Blank texts are one group."""
+    """Keep one row of each SimHash group: that with the smallest id.
+
+    Null and blank texts are one group, and of a repeated row one copy stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out each passage of 100 bytes or more that has occurred before, and recount the rest.
 
-    A document of which nothing is left is dropped. One that was null or empty before stays.
+    A document of which nothing is left is dropped. One that was null or empty before stays. The
+    copies of a repeated row are cut alike, and are no repeats of each other.
     """
     trimmed = substring_dedup.remove_repeats(docs)
     return trimmed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with the benchmark. Null texts stay."""
+    """Drop the documents that share ten words in a row with the benchmark.
+
+    Null and empty texts stay, and the copies of a repeated row share their fate.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place. A null text is one end token."""
+    """One row per piece, with its token ids and its place. No other column of a document is kept.
+
+    A null or empty text is one end token, and each copy of a repeated row is packed.
+    """
     return packing.cut_and_pack(jobs.with_token_ids(docs))
 
 
@@ -60,18 +78,33 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's documents, and return the packed pieces.
 
     Each stage commits its result to a subfolder of ``output``. A run over the same input files
-    that finds some there resumes at the first stage that is missing.
+    that finds some there resumes at the first stage that is missing. With another tokenizer, that
+    is the packing.
     """
+    return _run_stages(spark, sf_dir, output_folder(spark, output).path).read("rows")
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Run the stages, and commit the padded training sequences to ``sequences`` in ``output``."""
+    pieces = _run_stages(spark, sf_dir, output)
+    folder, rows = VersionedFolder(spark, f"{output}/sequences"), pieces.read("rows")
+    done = folder.find(pieces.label)
+    return (done or folder.commit({"rows": packing.sequences(rows)}, pieces.label)).read("rows")
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, root: str) -> Version:
     inputs = (f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark"))
-    label = fingerprint(Listing.of(spark, path) for path in inputs)
-    root, docs = output_folder(spark, output).path, read_table(spark, sf_dir, "documents")
+    corpus = fingerprint(Listing.of(spark, path) for path in inputs)
+    tokenizer = hashlib.sha256(jobs.tokenizer_definition().encode()).hexdigest()[:16]
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = VersionedFolder(spark, f"{root}/{name}")
+        label = f"{corpus}-{tokenizer}" if name == "packing" else corpus
         with scratch_scope(spark):
             done = folder.find(label) or folder.commit({"rows": stage(spark, docs, sf_dir)}, label)
         docs = done.read("rows")
-    return docs
+    return done
 
 
 if __name__ == "__main__":
-    cli.main(available={"run": run})
+    cli.main(available={"run": run, "write-sequences": write_sequences})

@@ -66,6 +66,9 @@ def near_duplicate_groups(
     all that links reach. Texts without words form a group like any other. ``component_id`` is the
     group's smallest ``doc_id``, or null if it has none. ``kept`` marks the document with that id;
     should several texts share the id, their hashes decide.
+
+    ``doc_id`` is an integer or null. A very long text is hashed whole, in memory that grows with
+    it. An empty table gives an empty table. Other columns pass through, unless named like a result.
     """
     corpus = Corpus(docs)
     with scratch_scope(docs.sparkSession) as scope:

@@ -49,6 +49,8 @@ def find_repeats(
 
     A null text stays null and loses nothing. Documents without an id come last, and texts that
     share an id come in the order of their hashes. A repeated row is not a repeat of itself.
+    ``doc_id`` is an integer or null. A very long text is searched whole, in memory that grows with
+    it. An empty table gives an empty table. Other columns pass through, unless named like a result.
     """
     finder = repeats.RepeatFinder(min_bytes, max(1, round(min_bytes * _ANCHOR_SHARE)))
     corpus = Corpus(docs)

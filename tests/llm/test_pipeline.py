@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from starweigh.llm import jobs
 from starweigh.llm.tables import SCHEMAS
 from starweigh.session import small_frame
 from starweigh.storage.versions import VersionedFolder
@@ -70,6 +71,16 @@ def test_a_second_run_reuses_the_committed_stages(spark, corpus, output, monkeyp
     assert_same_rows(corpus_pipeline.run(spark, corpus, output), packed)
 
 
+def test_another_tokenizer_restarts_only_the_packing(spark, corpus, output, monkeypatch):
+    changed = jobs.tokenizer_definition() + "\n"
+    monkeypatch.setattr(jobs, "tokenizer_definition", lambda *_: changed)
+    sequences = corpus_pipeline.write_sequences(spark, corpus, output)
+    latest = [VersionedFolder(spark, f"{output}/{name}").latest().number for name in NAMES]
+    assert latest == [1, 1, 1, 1, 2]
+    pieces = stage_result(spark, output, "packing")
+    assert_same_rows(sequences.groupBy().sum("n_tokens"), pieces.groupBy().sum("length").collect())
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, corpus, name, stage):
     rows = [(doc_id, text, None, None, None) for doc_id, text in odd_rows()]

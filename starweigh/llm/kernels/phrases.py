@@ -32,7 +32,7 @@ Batches = Iterable[pa.RecordBatch]
 _PLACE = "id bigint, tie bigint, anchor bigint, first_word int, start int"
 # ``times`` is 2 for a stretch that holds its anchor more than once, and so may repeat itself.
 OUTLINE_SCHEMA = f"{_PLACE}, size int, times int"
-STRETCH_SCHEMA = f"{_PLACE}, text string"
+STRETCH_SCHEMA = f"{_PLACE}, is_hot boolean, text string"
 PASSAGE_SCHEMA = "anchor bigint, text string"
 SPAN_SCHEMA = "id bigint, tie bigint, first_word int, end_word int, start int, end int"
 REMAINDER_SCHEMA = "n_words bigint, kept_text string"

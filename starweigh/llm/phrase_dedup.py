@@ -60,8 +60,8 @@ def find_recurring(
 
     corpus, windows = Corpus(docs), _windows(window_words)
     with scratch_scope(docs.sparkSession) as scope:
-        stretches, hot = _nominate(corpus.distinct_texts(), windows, hot_anchor)
-        passages = store(_confirm(stretches, hot, windows))
+        stretches = _nominate(corpus.distinct_texts(), windows, hot_anchor)
+        passages = store(_confirm(stretches, windows))
         found = _locate(stretches, passages, windows, hot_anchor, shard_words)
         spans = scope.keep(store(_merged(found)))
     remainder = remainders("text", "spans")
@@ -88,8 +88,8 @@ def recurring_passages(docs: DataFrame, *, window_words: int = WINDOW_WORDS) ->
     """A stored table of the ``text`` of passages that recur, and that cover all that does."""
     windows = _windows(window_words)
     with scratch_scope(docs.sparkSession) as scope:
-        stretches, hot = _nominate(Corpus(docs).distinct_texts(), windows, HOT_ANCHOR)
-        return scope.keep(store(_confirm(stretches, hot, windows).select("text")))
+        stretches = _nominate(Corpus(docs).distinct_texts(), windows, HOT_ANCHOR)
+        return scope.keep(store(_confirm(stretches, windows).select("text")))
 
 
 def _windows(window_words: int) -> phrases.Windows:
@@ -98,34 +98,31 @@ def _windows(window_words: int) -> phrases.Windows:
     return phrases.Windows(window_words, max(1, int(window_words * _ANCHOR_SHARE)))
 
 
-def _nominate(
-    texts: DataFrame, windows: phrases.Windows, hot_anchor: int
-) -> tuple[DataFrame, DataFrame]:
-    """Stored tables of the stretches that may hold a repeat, and of the hot anchors among them."""
+def _nominate(texts: DataFrame, windows: phrases.Windows, hot_anchor: int) -> DataFrame:
+    """A stored table of the stretches that may hold a repeat, as ``phrases.STRETCH_SCHEMA``."""
     outlines = store(texts.mapInArrow(windows.outline, phrases.OUTLINE_SCHEMA))
     times = outlines.groupBy("anchor").agg(F.sum("times").alias("total"))
     shared = store(times.where("total > 1"))
-    outline = F.struct("anchor", "first_word", "start", "size")
+    is_hot = (F.col("total") > hot_anchor).alias("is_hot")
+    outline = F.struct("anchor", "first_word", "start", is_hot, "size")
     in_order = F.sort_array(F.collect_list(F.struct("start", outline.alias("outline"))))
     nominated = lookup(outlines, shared, on="anchor").where("total IS NOT NULL")
     wanted = store(nominated.groupBy(*KEY).agg(in_order["outline"].alias("outlines")))
-    hot = store(shared.where(F.col("total") > hot_anchor).selectExpr("anchor", "true AS is_hot"))
     release(outlines, shared)
     stretches = texts.join(wanted, list(KEY))
-    return store(stretches.mapInArrow(phrases.cut_stretches, phrases.STRETCH_SCHEMA)), hot
+    return store(stretches.mapInArrow(phrases.cut_stretches, phrases.STRETCH_SCHEMA))
 
 
-def _confirm(stretches: DataFrame, hot: DataFrame, windows: phrases.Windows) -> DataFrame:
+def _confirm(stretches: DataFrame, windows: phrases.Windows) -> DataFrame:
     """(anchor, text, is_hot) for passages that recur. Those of a hot anchor are single windows.
 
     The stretches of a hot anchor never meet. Their copies are counted, and then their windows.
     """
-    marked = lookup(stretches.select("anchor", "text"), hot, on="anchor")
-    usual = marked.where("is_hot IS NULL").drop("is_hot")
+    usual = stretches.where("NOT is_hot").select("anchor", "text")
     by_anchor = usual.repartition("anchor").sortWithinPartitions("anchor")
     compared = by_anchor.mapInArrow(windows.confirm, phrases.PASSAGE_SCHEMA)
 
-    copies = marked.where("is_hot").groupBy("anchor", "text").count()
+    copies = stretches.where("is_hot").groupBy("anchor", "text").count()
     words = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ").alias("text")
     single = copies.mapInArrow(windows.one_by_one, copies.schema).groupBy("anchor", words)
     counted = single.agg(F.sum("count").alias("count")).where("count > 1").drop("count")
@@ -149,12 +146,17 @@ def _locate(
     per_anchor = passages.where("is_hot").groupBy("anchor").count()
     overfull = store(per_anchor.where(F.col("count") > hot_anchor))
 
+    def with_count(rows: DataFrame) -> DataFrame:
+        # Only a hot anchor can be overfull, so all other rows are spared the join.
+        hot = lookup(rows.where("is_hot"), overfull, on="anchor")
+        return rows.where("NOT is_hot").unionByName(hot, allowMissingColumns=True).drop("is_hot")
+
     def with_shard(rows: DataFrame) -> DataFrame:
         letters = F.when(F.isnotnull("count"), F.translate("text", " \t\n\v\f\r", ""))
         shard = F.pmod(F.xxhash64("anchor", letters), F.lit(n_shards))
         return rows.withColumn("shard", shard).drop("count")
 
-    asking = lookup(stretches, overfull, on="anchor")
+    asking = with_count(stretches)
     if not overfull.isEmpty():
         single = asking.where("count IS NOT NULL").mapInArrow(windows.one_by_one, asking.schema)
         asking = asking.where("count IS NULL").union(single)
@@ -162,7 +164,7 @@ def _locate(
     busy = crowded_cells(asking, ["shard"], 2 * hot_anchor)
     asking = with_part(asking, busy, "place").drop("place")
 
-    patterns = with_shard(lookup(passages.drop("is_hot"), overfull, on="anchor"))
+    patterns = with_shard(with_count(passages))
     every_part = F.explode(F.expr("sequence(0, coalesce(parts, 1) - 1)"))
     patterns = lookup(patterns, busy, on="shard").select("shard", "text", every_part.alias("part"))
     both = asking.drop("anchor").unionByName(patterns, allowMissingColumns=True)

@@ -44,7 +44,6 @@ SHARD_TOKENS = 2**20
 FREQUENT_WORDS = 2**19
 _LAYOUT_SAMPLE = 1 / 8
 
-_BLOCK_BYTES = 4 * 2**20
 # A task cuts a block into at most so many parcels. Further shards are reached through relays.
 _FAN_OUT = 1024
 _TABLES = ("words", "frequent", "shards")
@@ -134,6 +133,10 @@ class KatzModel:
         or blank text is that end alone. ``n_known`` counts the tokens seen in training. ``score``
         is the log10 probability of the whole text, and is always finite. ``base_score`` is the
         same under unigrams with add-one smoothing, as a yardstick.
+
+        ``doc_id`` is an integer or null, and repeated rows each get their score. A very long text
+        is scored whole, in memory that grows with it. An empty table gives an empty table. Other
+        columns pass through, and are replaced if they have the name of a result.
         """
         corpus = Corpus(docs)
         with scratch_scope(docs.sparkSession) as scope:
@@ -145,9 +148,7 @@ class KatzModel:
         unknown, denominator, n_buckets = self.unknown, self.denominator, shuffle_partitions(texts)
 
         def ask(batches: Batches) -> Iterator[np.ndarray]:
-            lexicon = ngrams.Lexicon(*shared.value)
-            for block in text_blocks(batches, _BLOCK_BYTES):
-                yield ngrams.request_block(block, lexicon, len(discounts))
+            return ngrams.request_texts(batches, ngrams.Lexicon(*shared.value), len(discounts))
 
         def to_shards(requests: np.ndarray) -> tuple:
             return ngrams.Lexicon(*shared.value).address_requests(requests, lanes)
@@ -257,7 +258,7 @@ def _plan_layout(texts: DataFrame, n_frequent: int, shard_tokens: int) -> tuple[
     """A stored table of the frequent words, still with sampled counts, and the number of shards."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in text_blocks(batches, ngrams.BLOCK_BYTES):
             words, _ = split_words(block["text"], lower=True)
             yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "count"])
 
@@ -324,9 +325,7 @@ def _parcels(
 
 def _ngram_counts(texts: DataFrame, shared: Broadcast, order: int, n_shards: int) -> DataFrame:
     def count(batches: Batches) -> Iterator[np.ndarray]:
-        lexicon = ngrams.Lexicon(*shared.value)
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            yield ngrams.count_block(block["text"], lexicon, order)
+        return ngrams.count_texts(batches, ngrams.Lexicon(*shared.value), order)
 
     def to_shards(counted: np.ndarray) -> tuple:
         return ngrams.Lexicon(*shared.value).shards_of(counted[:-1]), None

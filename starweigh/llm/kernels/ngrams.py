@@ -18,7 +18,7 @@ import xxhash
 import zstandard
 from pyspark import TaskContext
 
-from starweigh.llm.kernels.arrays import mix, offsets_of, run_starts, split_words
+from starweigh.llm.kernels.arrays import mix, offsets_of, run_starts, split_words, text_blocks
 
 # The token that ends a text, and that stands before its first word. No word has its hash.
 END_HASH, END_ID = 0, 0
@@ -36,6 +36,9 @@ TERMS = pa.schema(
     + [(name, pa.float64()) for name in ("log_counts", "amount")]
 )
 
+# Splitting text into words takes some fifty times its size, so only this much is split at once.
+BLOCK_BYTES = 2**20
+
 _HASH_SEED = 42
 # Parcels are merged, scored or added up once they hold so many columns together.
 _NGRAMS_AT_A_TIME = 2**19
@@ -114,7 +117,9 @@ class Route:
     def send(self, matrices: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """The parcels of the first leg."""
         sender = TaskContext.get().partitionId()
-        return (self._cut(matrix, self.strides[0], sender) for matrix in matrices)
+        yield from (self._cut(matrix, self.strides[0], sender) for matrix in matrices)
+        # A worker outlives its task, and would idle with all that Arrow has ever allocated.
+        pa.default_memory_pool().release_unused()
 
     def relay(self, batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
         """The parcels of a further leg, from those of the last one sorted by shard and lane."""
@@ -175,8 +180,8 @@ def _gathered(matrices: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]
         held.append(matrix)
         n_held += matrix.shape[1]
         if n_held >= size:
-            yield np.hstack(held)
-            held, n_held = [], 0
+            gathered, held, n_held = np.hstack(held), [], 0
+            yield gathered
     if held:
         yield np.hstack(held)
 
@@ -265,10 +270,14 @@ def document_hashes(matrix: np.ndarray) -> np.ndarray:
     return _hashed(matrix[0] ^ matrix[1])
 
 
-def count_block(texts: pa.Array, lexicon: Lexicon, order: int) -> np.ndarray:
-    """The distinct n-grams of some texts, with their counts."""
-    ngrams, _ = lexicon.ngrams(texts, order)
-    return _merged([np.vstack([ngrams, np.ones_like(ngrams[0])])])
+def count_texts(
+    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, order: int
+) -> Iterator[np.ndarray]:
+    """The distinct n-grams of one run of texts after the other, with their counts."""
+    blocks = (lexicon.ngrams(each["text"], order)[0] for each in text_blocks(batches, BLOCK_BYTES))
+    for ngrams in _gathered(blocks, _NGRAMS_AT_A_TIME):
+        distinct, counts = sum_by(ngrams, np.ones_like(ngrams[0]))
+        yield np.vstack([distinct, counts.astype(np.int64)])
 
 
 def merge_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -334,11 +343,17 @@ def weight_columns(weights: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Itera
         yield np.vstack([matrix, lexicon.shard(matrix[-3], steps)])
 
 
-def request_block(block: pa.RecordBatch, lexicon: Lexicon, order: int) -> np.ndarray:
-    """(id, tie, n-gram) for every token of some (id, tie, text)."""
-    ngrams, n_tokens = lexicon.ngrams(block["text"], order)
-    keys = np.repeat([block["id"].to_numpy(), block["tie"].to_numpy()], n_tokens, axis=1)
-    return np.vstack([keys, ngrams])
+def request_texts(
+    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, order: int
+) -> Iterator[np.ndarray]:
+    """Matrices of (id, tie, n-gram) for every token of each (id, tie, text)."""
+
+    def of_block(block: pa.RecordBatch) -> np.ndarray:
+        ngrams, n_tokens = lexicon.ngrams(block["text"], order)
+        keys = np.repeat([block["id"].to_numpy(), block["tie"].to_numpy()], n_tokens, axis=1)
+        return np.vstack([keys, ngrams])
+
+    return _gathered(map(of_block, text_blocks(batches, BLOCK_BYTES)), _NGRAMS_AT_A_TIME)
 
 
 @dataclass(frozen=True)

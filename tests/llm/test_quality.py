@@ -1,7 +1,10 @@
 """The compression classifier."""
 
+import math
+
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from starweigh.llm import jobs, quality
 from starweigh.llm.quality import fit_classifier
@@ -36,6 +39,22 @@ def test_unseen_texts_are_told_apart(spark, classifier):
     assert all(row.predicted == row.doc_id % 2 for row in scored)
 
 
+def test_scores_follow_from_the_compressed_sizes_of_each_text_on_its_own(labelled, classifier):
+    def size(parts: list[bytes], dictionary: bytes) -> int:
+        bare = {"level": 3, "write_content_size": False, "write_dict_id": False}
+        known = zstandard.ZstdCompressionDict(dictionary)
+        return sum(len(zstandard.ZstdCompressor(dict_data=known, **bare).compress(p)) for p in parts)
+
+    for text, score in classifier.score(labelled[0]).select("text", "score").collect():
+        data = (text or "").encode()
+        n = 1 + len(data) // 1024
+        parts = [data[len(data) * at // n : len(data) * (at + 1) // n] for at in range(n)]
+        good, bad, plain = (size(parts, each) for each in (classifier.good, classifier.bad, b""))
+        inputs = (1, (bad - good) / plain, math.log((len(data) + 9 * n) / plain))
+        logit = sum(weight * value for weight, value in zip(classifier.weights, inputs, strict=True))
+        assert score == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-9)
+
+
 def test_every_odd_row_gets_a_probability_that_depends_on_its_text_alone(labelled, classifier):
     rows = collect_checked(classifier.score(labelled[0]))
     assert len(rows) == 150 + len(odd_rows())

@@ -1,12 +1,13 @@
 """Virtual slots, and the versioned map that sends them to shards."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from starweigh.llm import jobs
 from starweigh.llm.sharding import SlotMap, balance, update_slot_map, write_shards
@@ -34,6 +35,27 @@ def test_odd_rows_get_gapless_positions_and_copies_spread_out(spark, maps):
     assert all(sorted(found) == list(range(len(found))) for found in positions.values())
 
 
+def test_slots_and_shards_equal_those_of_a_plain_loop(spark, maps):
+    rows = odd_rows() + [(number, prose(number, 900 + number)) for number in range(300)]
+    slots, sizes = [], Counter()
+    for doc_id, text in rows:
+        digest = 42
+        if doc_id is not None:
+            digest = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), digest)
+        if text is not None:
+            digest = xxhash.xxh64_intdigest(text.encode(), digest)
+        slots.append(digest % 64)
+        sizes[digest % 64] += len((text or "").encode()) + 16
+    loads, shards = [0] * 5, {}
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        shards[slot] = loads.index(min(loads))
+        loads[shards[slot]] += sizes[slot]
+    docs = documents(spark, rows)
+    routed = update_slot_map(docs, maps, 5, n_slots=64, tolerance=1).route(docs)
+    expected = [(row[0], slot, shards[slot]) for row, slot in zip(rows, slots, strict=True)]
+    assert_same_rows(routed.select("doc_id", "virtual_slot", "shard"), expected)
+
+
 def test_a_record_that_is_a_third_of_the_rows_is_dealt_over_the_slots(any_spark, maps):
     rows = [(number, prose(number, 9)) for number in range(3000)]
     rows += [(7, prose(7, 9))] * 3000 + [(None, None)] * 3000

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -70,7 +70,11 @@ def numbered(table: DataFrame, order: Sequence[str | Column], name: str) -> Data
 
 
 def attach(
-    rows: DataFrame, results: DataFrame, key: Mapping[str, Column], salt: Column
+    rows: DataFrame,
+    results: DataFrame,
+    key: Mapping[str, Column],
+    salt: Column,
+    join: Callable[..., DataFrame] = lookup,
 ) -> DataFrame:
     """Left-join a stored table of results to the caller's rows, replacing clashing columns.
 
@@ -82,7 +86,7 @@ def attach(
     wrapped = rows.drop(*values).select(
         *keys, F.xxhash64(salt).alias("salt"), F.struct("*").alias("row")
     )
-    return lookup(wrapped, results, on=list(key)).select("row.*", *values)
+    return join(wrapped, results, on=list(key)).select("row.*", *values)
 
 
 class Corpus:

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweigh.llm.frames import attach, numbered, once, spread, store, unused_name
-from starweigh.operators.joins import lookup
+from starweigh.operators.joins import broadcast_rows, lookup, shuffled_lookup
 from starweigh.session import small_frame
 from starweigh.storage.scratch import scratch_scope
 from starweigh.storage.versions import Version, VersionedFolder
@@ -31,6 +31,8 @@ FAN_OUT = 8
 
 # A digit of a path is one of 0-9 and A-Z.
 _MAX_FAN_OUT = 36
+# In memory, a digest takes the room of so many numbers.
+_DIGEST_WORDS = 10
 _SEGMENTS = "array<struct<before: array<string>, after: array<string>>>"
 _RECORDS = "digest string, children array<string>"
 
@@ -96,7 +98,7 @@ class Manifest:
             reached = scope.keep(store(self._descend(parents)))
         children, segments = unused_name(), unused_name()
         reached = reached.toDF("way", children, segments)
-        found = attach(requests, reached, {"way": above}, salt=F.struct("*"))
+        found = attach(requests, reached, {"way": above}, salt=F.struct("*"), join=self._lookup)
         downwards = F.array_append(F.col(segments), self._segment(F.col(children), step))
         proof = F.when(F.col("path") == "", F.array()).otherwise(F.reverse(downwards))
         return found.withColumn("proof", proof.cast(_SEGMENTS)).drop(children, segments)
@@ -119,8 +121,8 @@ class Manifest:
             claims = store(claims)
             same = store(self.leaves.groupBy(F.col("leaf").alias("claim")).agg(entry.alias("same")))
             first = store(self.leaves.groupBy("key").agg(entry.alias("first")))
-            held = lookup(claims, same, on="claim")
-            held = lookup(held, first, on="key", null_safe=True, like=claims)
+            held = self._lookup(claims, same, on=["claim"])
+            held = self._lookup(held, first, on=["key"], null_safe=True, like=claims)
             entries = held.withColumn("entry", F.coalesce("same", "first"))
             requests = scope.keep(store(entries.select("key", "claim", "copy", "entry.*")))
         folded_root = once(fold(F.col("claim"), F.col("proof")))
@@ -129,6 +131,17 @@ class Manifest:
         checked = folded.drop("claim", "copy").withColumn("verified", verified)
         return checked.withColumnRenamed("key", self.key)
 
+    @cached_property
+    def _fits_broadcast(self) -> bool:
+        """Proofs repeat their digests and so make tiny files. The leaves tell their real size."""
+        per_leaf = _DIGEST_WORDS * (self.depth + self.fan_out)
+        return self.leaves.count() <= broadcast_rows(self.leaves.sparkSession, per_leaf)
+
+    def _lookup(self, rows: DataFrame, table: DataFrame, on: list[str], **options) -> DataFrame:
+        if self._fits_broadcast:
+            return lookup(rows, table, on=on, **options)
+        return shuffled_lookup(rows, table, on, **options)
+
     def _descend(self, goals: DataFrame) -> DataFrame:
         """(way, children, segments) of the nodes whose way from the root is a ``goal``."""
         start = [("", self.root, [])] if self.depth else []
@@ -139,7 +152,7 @@ class Manifest:
             digits = F.collect_set(F.substring("goal", depth + 1, 1)).alias("digits")
             still_going = goals.where(F.length("goal") >= depth)
             steps = still_going.groupBy(F.substring("goal", 1, depth).alias("way")).agg(digits)
-            opened = store(lookup(frontier, self.records, on="digest").join(steps, "way"))
+            opened = store(self._open(frontier, depth).join(steps, "way"))
             reached.append(opened.where(F.array_contains("digits", "")))
 
             digit, children = F.col("digit"), F.col("children")
@@ -148,7 +161,14 @@ class Manifest:
                 F.get(children, self._index(digit)).alias("digest"),
                 F.array_append("segments", self._segment(children, digit)).alias("segments"),
             )
-        return reduce(DataFrame.union, reached).select("way", "children", "segments")
+        return reduce(DataFrame.unionByName, reached).select("way", "children", "segments")
+
+    def _open(self, frontier: DataFrame, depth: int) -> DataFrame:
+        """Add the ``children`` of nodes at one depth. Near the root they are few, and travel."""
+        per_node = _DIGEST_WORDS * (depth * self.fan_out + 1)
+        if self.fan_out**depth <= broadcast_rows(frontier.sparkSession, per_node):
+            return self.records.join(F.broadcast(frontier), "digest")
+        return self._lookup(frontier, self.records, on=["digest"])
 
     def _index(self, digit: Column) -> Column:
         return F.conv(digit, self.fan_out, 10).cast("int")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starweigh.llm import jobs
 from starweigh.llm.merkle import build_manifest
+from starweigh.storage.scratch import SMALL_TABLE_SETTING
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.plain import folded, leaf_of, merkle_tree
 from tests.llm.samples import collect_checked, documents, odd_rows, prose, with_clashing_columns
@@ -46,6 +47,12 @@ def test_lone_leaves_and_lone_groups(spark, sizes):
     assert_proven(spark, corpus(sizes), fan_out=3)
 
 
+def test_broadcast_and_shuffled_levels_make_one_proof(spark):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "4000")
+    assert_proven(session, [(number, None, "en", 1, "a") for number in range(20)])
+
+
 def test_equal_subtrees_are_stored_once(spark):
     manifest = assert_proven(spark, corpus({"en": 1}) * 256, fan_out=16)
     assert manifest.records.count() == 2

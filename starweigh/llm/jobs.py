@@ -188,6 +188,12 @@ def verify_documents(spark: SparkSession, data_dir: str, manifests: str) -> Data
     return checked.select("doc_id", "leaf", "folded_root", "verified")
 
 
+def report_changes(spark: SparkSession, data_dir: str, manifests: str) -> DataFrame:
+    """The documents that were added, removed or changed since the folder's newest manifest."""
+    earlier = Manifest.load(VersionedFolder(spark, manifests).latest())
+    return build_manifest(read_table(spark, data_dir, "documents")).changes_since(earlier)
+
+
 def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each long word of the documents, with the far commoner word that it is one edit from."""
     occurrences = spelling.letter_runs(read_table(spark, data_dir, "documents"))

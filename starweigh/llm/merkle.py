@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starweigh.llm.frames import attach, numbered, once, spread, store, unused_name
 from starweigh.operators.joins import broadcast_rows, lookup, shuffled_lookup
+from starweigh.operators.membership import anti_join
 from starweigh.session import small_frame
 from starweigh.storage.scratch import scratch_scope
 from starweigh.storage.versions import Version, VersionedFolder
@@ -131,6 +132,27 @@ class Manifest:
         checked = folded.drop("claim", "copy").withColumn("verified", verified)
         return checked.withColumnRenamed("key", self.key)
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """(key, change, n_added, n_removed) for each key whose rows are not as they were.
+
+        Unlike ``verify``, this also finds the rows that are gone. A key that both gained and lost
+        leaves is ``changed``, and any other ``added`` or ``removed``. Copies of a row are counted,
+        null is a key like any other, and either manifest may be empty. A group whose subroot is
+        the same in both is passed over.
+        """
+        if (tuple(self.fields), self.key) != (tuple(earlier.fields), earlier.key):
+            raise ValueError("Only manifests with the same fields and key can be compared")
+        new, old = (
+            anti_join(own.leaves, other.leaves, "subroot").withColumn("sign", F.lit(sign))
+            for own, other, sign in ((self, earlier, 1), (earlier, self, -1))
+        )
+        balance = new.unionByName(old).groupBy("key", "leaf").agg(F.sum("sign").alias("net"))
+        keys = balance.where("net != 0").groupBy("key").agg(
+            F.expr("sum(greatest(net, 0)) AS n_added"), F.expr("-sum(least(net, 0)) AS n_removed")
+        )
+        change = "IF(n_removed = 0, 'added', IF(n_added = 0, 'removed', 'changed')) AS change"
+        return keys.select(F.col("key").alias(self.key), F.expr(change), "n_added", "n_removed")
+
     @cached_property
     def _fits_broadcast(self) -> bool:
         """Proofs repeat their digests and so make tiny files. The leaves tell their real size."""

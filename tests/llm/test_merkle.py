@@ -1,5 +1,7 @@
 """The manifest and its proofs, against a tree of plain lists."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,24 @@ def test_changed_moved_and_unknown_rows_fail(spark):
     assert checked.where("verified").count() == len(rows) - 2
 
 
+def test_changes_name_the_added_removed_and_changed_rows(any_spark):
+    same = [*corpus({"de": 3}), (1000, "web", "en", 1, "stays")]
+    copy, gone, unnamed = ((key, None, "en", None, None) for key in (1001, 1002, None))
+    before = [*same, copy, copy, copy, gone, (1003, "a", "en", 1, "x"), (1004, "a", None, 1, "x")]
+    after = [*same, copy, unnamed, (1003, "a", "en", 1, "X"), (1004, "a", "fr", 1, "x")]
+    earlier, later = (build_manifest(documents(any_spark, r, SCHEMA)) for r in (before, after))
+    expected = [(None, "added", 1, 0), (1001, "removed", 0, 2), (1002, "removed", 0, 1)]
+    expected += [(1003, "changed", 1, 1), (1004, "changed", 1, 1)]
+    assert_same_rows(later.changes_since(earlier), expected)
+
+
+def test_changes_from_nothing_and_between_unlike_manifests(spark):
+    empty, one = (build_manifest(documents(spark, r, SCHEMA)) for r in ([], corpus({"en": 1})))
+    assert rows_of(one.changes_since(empty)) == [(-40, "added", 1, 0)]
+    with pytest.raises(ValueError, match="same fields"):
+        one.changes_since(replace(one, fields=("text",)))
+
+
 def test_an_empty_table_has_no_root_and_proves_nothing(spark):
     manifest = build_manifest(documents(spark, [], SCHEMA))
     assert manifest.root is None and manifest.prove(manifest.leaves).isEmpty()
@@ -84,3 +104,4 @@ def test_a_saved_manifest_verifies_its_corpus(spark, small_site, tmp_path):
     summary = checked.groupBy("folded_root", "verified").agg(F.count_distinct("doc_id"))
     n_docs = spark.read.parquet(f"{small_site}/documents.parquet").count()
     assert rows_of(summary) == [(root, True, n_docs)]
+    assert jobs.report_changes(spark, small_site, str(tmp_path)).isEmpty()

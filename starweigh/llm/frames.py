@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweigh.functions.columns import sql_array
@@ -20,16 +22,33 @@ _LAST_ID = 2**63 - 1
 _ROW_BITS = 33
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, how many stores are under way, and its setting from before the first of them.
+_storing: dict[SparkSession, tuple[int, str]] = {}
+_storing_lock = threading.Lock()
+
 
 def store(frame: DataFrame) -> DataFrame:
     """Materialize a frame, and free the shuffle files that led to it at once."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(frame.sparkSession):
         return materialize(frame)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so the last thread to leave is the one to put it back."""
+    with _storing_lock:
+        n_stores, before = _storing.get(spark) or (0, spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        _storing[spark] = n_stores + 1, before
+    try:
+        yield
     finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+        with _storing_lock:
+            n_stores, before = _storing.pop(spark)
+            if n_stores > 1:
+                _storing[spark] = n_stores - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

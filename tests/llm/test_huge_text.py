@@ -2,12 +2,21 @@
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+from tokenizers import Tokenizer
 
-from starweigh.llm import merkle, spelling
+from starweigh.llm import jobs, merkle, simhash, spelling
+from starweigh.llm.decontamination import find_contamination
+from starweigh.llm.html_extraction import extract_main_text
+from starweigh.llm.katz import fit_katz
+from starweigh.llm.licenses import scan_licenses
 from starweigh.llm.phrase_dedup import find_recurring
+from starweigh.llm.substring_dedup import find_repeats
+from starweigh.llm.tables import read_table
 
 N_NUMBERS = 2_500_000
 PASSAGE = " ".join(f"passage{number}" for number in range(40))
@@ -19,13 +28,17 @@ def text() -> str:
     return f"{PASSAGE} {numbers} {PASSAGE}"
 
 
-@pytest.fixture(scope="module")
-def docs(spark, text, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("huge") / "documents.parquet")
+def stored(spark, folder, text: str):
+    path = str(folder / "documents.parquet")
     pq.write_table(pa.table({"doc_id": [1], "lang": ["en"], "text": [text]}), path)
     return spark.read.parquet(path)
 
 
+@pytest.fixture(scope="module")
+def docs(spark, text, tmp_path_factory):
+    return stored(spark, tmp_path_factory.mktemp("huge"), text)
+
+
 def test_a_passage_at_both_ends_is_found(docs):
     found = find_recurring(docs).select("n_words", "n_removed").first()
     assert tuple(found) == (N_NUMBERS + 80, 80)
@@ -38,3 +51,60 @@ def test_the_leaf_covers_every_byte(docs, text):
 
 def test_words_at_both_ends_are_counted(docs):
     assert spelling.count_words(spelling.letter_runs(docs)).collect() == [("passage", 80)]
+
+
+def test_every_shingle_votes_on_the_fingerprint(docs, text):
+    words = text.encode().split()
+    shingles = map(b" ".join, zip(words, words[1:], words[2:]))
+    hashes = np.fromiter((xxhash.xxh64_intdigest(each, 42) for each in shingles), np.uint64)
+    bits = [2 * np.count_nonzero(hashes >> bit & 1) > len(hashes) for bit in range(64)]
+    found = docs.select(simhash.fingerprint("text")).first()[0]
+    assert [found >> bit & 1 for bit in range(64)] == bits
+
+
+def test_all_bytes_count_towards_a_shard(spark, text, tmp_path):
+    stored(spark, tmp_path, text)
+    assert jobs.assign_shards(spark, str(tmp_path)).first()["size"] == len(text) + 16
+
+
+def test_the_quality_score_is_a_probability(spark, docs, small_site):
+    classifier = jobs.quality_classifier(read_table(spark, small_site, "documents"), small_site)
+    assert 0 <= classifier.score(docs).select("score").first()[0] <= 1
+
+
+def test_every_token_is_packed(spark, text, tmp_path):
+    times = len(text) // len(PASSAGE)
+    stored(spark, tmp_path, f"{PASSAGE} " * times)
+    tokenizer = Tokenizer.from_str(jobs.tokenizer_definition())
+    n_tokens = times * len(tokenizer.encode(PASSAGE, add_special_tokens=False)) + 1
+    pieces = jobs.pack_documents(spark, str(tmp_path))
+    found = pieces.selectExpr("sum(length)", "max(start + length)", "max(offset + length) <= 4096")
+    assert tuple(found.first()) == (n_tokens, n_tokens, True)
+
+
+def test_an_article_is_extracted_whole(docs, text):
+    html = "concat('<nav>Home</nav><article><p>', text, '</p></article>') AS html"
+    pages = docs.selectExpr("doc_id AS page_id", "'https://example.org/a' AS url", html)
+    found = extract_main_text(pages).selectExpr("sha2(text, 256)").first()[0]
+    assert found == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_a_benchmark_item_at_both_ends_is_hit(spark, docs):
+    benchmark = spark.range(1).selectExpr("id AS item_id", f"'{PASSAGE}' AS text")
+    found = find_contamination(docs, benchmark).select("n_words", "n_hit").first()
+    assert tuple(found) == (N_NUMBERS + 80, 80)
+
+
+def test_the_last_bytes_repeat_the_first(docs, text):
+    (span,) = find_repeats(docs).select("spans").first()[0]
+    assert tuple(span) == (len(text) - len(PASSAGE), len(text))
+
+
+def test_every_word_is_learnt_and_scored(docs):
+    found = fit_katz(docs).score(docs).select("n_tokens", "n_known").first()
+    assert tuple(found) == (N_NUMBERS + 81, N_NUMBERS + 81)
+
+
+def test_a_notice_on_the_last_line_is_found(spark, text, tmp_path):
+    docs = stored(spark, tmp_path, f"{text}\nSPDX-License-Identifier: MIT")
+    assert scan_licenses(docs).select("license").first()[0] == "MIT"

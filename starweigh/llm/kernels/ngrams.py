@@ -7,7 +7,7 @@ N-grams are columns of a matrix of word ids, oldest word first. They travel and
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, repeat
 from operator import itemgetter
 
@@ -84,10 +84,14 @@ def parcels(
 
 def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], int, np.ndarray]]:
     """((shard, lane), kind, matrix) for each parcel."""
+    return ((place, kind, _unpack(data, width)) for place, kind, width, data in _sealed(batches))
+
+
+def _sealed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], int, int, bytes]]:
     for batch in batches:
         fields = (batch[name].to_pylist() for name in ("shard", "lane", "kind", "width"))
         for shard, lane, kind, width, data in zip(*fields, batch["data"], strict=True):
-            yield (shard, lane), kind, _unpack(data.as_py(), width)
+            yield (shard, lane), kind, width, data.as_py()
 
 
 @dataclass(frozen=True)
@@ -116,8 +120,8 @@ class Route:
 
     def send(self, matrices: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """The parcels of the first leg."""
-        sender = TaskContext.get().partitionId()
-        yield from (self._cut(matrix, self.strides[0], sender) for matrix in matrices)
+        cut = partial(self._cut, stride=self.strides[0], sender=TaskContext.get().partitionId())
+        yield from map(cut, matrices)
         # A worker outlives its task, and would idle with all that Arrow has ever allocated.
         pa.default_memory_pool().release_unused()
 
@@ -141,8 +145,8 @@ def _column_hashes(matrix: np.ndarray) -> np.ndarray:
 
 def number_columns(matrix: np.ndarray) -> tuple[np.ndarray, int]:
     """Give equal columns equal numbers, from 0 in order of appearance, and say how many differ."""
-    coded = pa.array(_column_hashes(matrix)).dictionary_encode()
-    return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+    numbers, distinct = pd.factorize(_column_hashes(matrix))
+    return numbers, len(distinct)
 
 
 def sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -167,23 +171,29 @@ class IndexedTable:
         return found, self._values[:, places[found]]
 
 
-def _merged(counted: Sequence[np.ndarray]) -> np.ndarray:
-    """Add up matrices whose last row is a count."""
-    matrix = np.hstack(counted)
-    distinct, counts = sum_by(matrix[:-1], matrix[-1])
+def _merged(counted: np.ndarray) -> np.ndarray:
+    """Add up the equal columns of a matrix whose last row is a count."""
+    distinct, counts = sum_by(counted[:-1], counted[-1])
     return np.vstack([distinct, counts.astype(np.int64)])
 
 
+def _drained(held: list[np.ndarray]) -> np.ndarray:
+    """The matrices side by side. The list is emptied, so that they are not in memory twice."""
+    matrix = held[0] if len(held) == 1 else np.hstack(held)
+    held.clear()
+    return matrix
+
+
 def _gathered(matrices: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     held, n_held = [], 0
     for matrix in matrices:
         held.append(matrix)
         n_held += matrix.shape[1]
         if n_held >= size:
-            gathered, held, n_held = np.hstack(held), [], 0
-            yield gathered
+            n_held = 0
+            yield _drained(held)
     if held:
-        yield np.hstack(held)
+        yield _drained(held)
 
 
 def discounted(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
@@ -274,10 +284,13 @@ def count_texts(
     batches: Iterable[pa.RecordBatch], lexicon: Lexicon, order: int
 ) -> Iterator[np.ndarray]:
     """The distinct n-grams of one run of texts after the other, with their counts."""
-    blocks = (lexicon.ngrams(each["text"], order)[0] for each in text_blocks(batches, BLOCK_BYTES))
-    for ngrams in _gathered(blocks, _NGRAMS_AT_A_TIME):
-        distinct, counts = sum_by(ngrams, np.ones_like(ngrams[0]))
-        yield np.vstack([distinct, counts.astype(np.int64)])
+
+    def once_each(block: pa.RecordBatch) -> np.ndarray:
+        ngrams, _ = lexicon.ngrams(block["text"], order)
+        return np.vstack([ngrams, np.ones_like(ngrams[0])])
+
+    blocks = map(once_each, text_blocks(batches, BLOCK_BYTES))
+    return map(_merged, _gathered(blocks, _NGRAMS_AT_A_TIME))
 
 
 def merge_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,14 +298,15 @@ def merge_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (shard, _), arrived in groupby(opened(batches), itemgetter(0)):
         held = []
         for matrix in _gathered((matrix for *_, matrix in arrived), _NGRAMS_AT_A_TIME):
-            held = [_merged([*held, matrix])]
-        (counted,) = held
+            held.append(matrix)
+            held.append(_merged(_drained(held)))
+        counted = _drained(held)
         counted = counted[:, np.argsort(counted[-3])]
         while True:
             yield parcels(counted, COUNTS, np.full(counted.shape[1], shard))
             if len(counted) == 3:
                 break
-            counted = _merged([counted[1:]])
+            counted = _merged(counted[1:])
 
 
 def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -418,15 +432,16 @@ def collect_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _answers(batches: Iterable[pa.RecordBatch], blank: ShardModel) -> Iterator[np.ndarray]:
-    for _, arrived in groupby(opened(batches), itemgetter(0)):
+    """A parcel is unpacked only in its turn, once the tables of the shard before it are gone."""
+    for _, arrived in groupby(_sealed(batches), itemgetter(0)):
         model = replace(blank, tables={})
-        for (kind, width), alike in groupby(arrived, lambda parcel: (parcel[1], len(parcel[2]))):
-            matrices = (matrix for *_, matrix in alike)
+        for (kind, width), alike in groupby(arrived, itemgetter(1, 2)):
+            matrices = (_unpack(data, width) for *_, width, data in alike)
             if kind == REQUESTS:
                 yield from map(model.terms, _gathered(matrices, _REQUESTS_AT_A_TIME))
             else:
                 n_values, order = (1, width - 1) if kind == COUNTS else (3, width - 2)
-                model.tables[kind, order] = IndexedTable(np.hstack(list(matrices)), n_values)
+                model.tables[kind, order] = IndexedTable(_drained(list(matrices)), n_values)
 
 
 def _added_up(terms: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starweigh.session import run_together
 from starweigh.storage import files
 from starweigh.storage.buckets import Bucketing
 
@@ -68,6 +69,11 @@ def materialize(frame: DataFrame, bucketing: Bucketing | None = None) -> DataFra
     return table
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` frames that do not depend on each other, at the same time."""
+    return run_together(frames[0].sparkSession, materialize, frames)
+
+
 def release(*frames: DataFrame) -> None:
     """Remove tables that ``materialize`` returned. Any other frame is left alone."""
     for frame in frames:

@@ -11,7 +11,7 @@ from starweigh.operators.identity import with_occurrences
 from starweigh.operators.joins import lookup
 from starweigh.operators.profile import rating_totals, roll_up
 from starweigh.operators.ranking import latest_per_key
-from starweigh.storage.scratch import materialize
+from starweigh.storage.scratch import materialize, materialize_all
 
 APPLICABLE_UPDATE = "movie_id IS NOT NULL AND changed_at IS NOT NULL"
 
@@ -27,13 +27,22 @@ def with_listings(ratings: DataFrame, raw_movies: DataFrame) -> DataFrame:
 
     Where a movie is listed several times, each row's id gets a suffix that stands for its listing.
     """
-    listings = with_occurrences(raw_movies.select("movie_id", "title", "genres"))
-    counted = listings.join(listings.groupBy("movie_id").count(), "movie_id")
+    joined = lookup(ratings, materialize(listing_suffixes(raw_movies)), on="movie_id")
+    return joined.withColumn("rating_id", F.concat_ws("#", "rating_id", "suffix")).drop("suffix")
+
+
+def listing_suffixes(raw_movies: DataFrame) -> DataFrame:
+    """(movie_id, title, genres, suffix). The suffix tells a movie's listings apart, if it has many.
+
+    They are only counted and never meet, so one movie may fill any share of the catalog.
+    """
+    listings = raw_movies.select("movie_id", "title", "genres")
+    repeated = listings.groupBy("movie_id").count().where("count > 1")
+    listings, repeated = materialize_all(with_occurrences(listings), repeated)
+    counted = lookup(listings, repeated, on="movie_id")
     content = F.md5(F.to_json(F.struct("title", "genres", "occurrence")))
     suffix = F.when(F.col("count") > 1, content).alias("suffix")
-    entries = materialize(counted.select("movie_id", "title", "genres", suffix))
-    joined = lookup(ratings, entries, on="movie_id")
-    return joined.withColumn("rating_id", F.concat_ws("#", "rating_id", "suffix")).drop("suffix")
+    return counted.select("movie_id", "title", "genres", suffix)
 
 
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweigh.operators import identity
+from starweigh.operators.catalog import listing_suffixes
 from starweigh.operators.identity import require_unique, with_content_ids, with_occurrences
 from starweigh.plans import ingestion, ingestion_sql
 from starweigh.session import small_frame
@@ -71,6 +72,15 @@ def test_the_copies_of_one_row_are_numbered_by_many_tasks(unaided, monkeypatch):
     assert numbered.distinct().count() == N_ROWS
 
 
+def test_a_movie_with_a_third_of_the_listings_is_spread_over_many_tasks(unaided):
+    columns = ("IF(id % 3 = 0, 0, id) AS movie_id", "string(id DIV 6) AS title", "'' AS genres")
+    listings = listing_suffixes(unaided.range(N_ROWS).selectExpr(*columns))
+    sizes = listings.groupBy(F.spark_partition_id()).agg(F.count("suffix").alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < 2 * N_ROWS / PARTITIONS
+    counts = listings.agg(F.count("*"), F.count("suffix"), F.count_distinct("suffix")).first()
+    assert tuple(counts) == (N_ROWS, N_ROWS // 3, N_ROWS // 3)
+
+
 def test_a_table_with_a_repeated_id_is_not_committed(spark, tmp_path, monkeypatch):
     def with_one_id(rows, name):
         return rows.withColumn(name, F.lit("x"))

@@ -4,9 +4,11 @@ import threading
 
 import pytest
 
-from starweigh.models import tuning
+from starweigh.models import neighbors, tuning
+from starweigh.session import small_frame
 from starweigh.sources.tables import Site
-from tests.shuffles import crowded_site, tight_session
+from tests.compare import assert_same_rows
+from tests.shuffles import crowded_site, shuffles_of, tight_session
 
 
 @pytest.fixture(scope="module")
@@ -18,3 +20,16 @@ def test_the_folds_of_a_large_log_are_swept_in_turn(site, monkeypatch):
     monkeypatch.setattr(tuning, "sweep", lambda *_: {1.0: threading.get_ident()})
     threads = tuning.cross_validate(site.ratings(), penalties=[1.0])[1.0]
     assert threads == [threading.get_ident()] * 5
+
+
+def test_corrections_shuffle_lists_and_no_row_per_step_along_them(site):
+    rated = [(1, 10, 1.0), (1, 11, -2.0), (1, 12, 4.0), (2, 10, 3.0)]
+    residuals = small_frame(site.spark, rated, "user_id bigint, movie_id bigint, residual double")
+    alike = [(7, 10, 0.5), (7, 11, 0.5), (7, 12, -1.0), (8, 13, 1.0)]
+    similar = small_frame(site.spark, alike, "movie_id bigint, other_id bigint, similarity double")
+    asked = [(1, 7), (1, 7), (2, 7), (2, 8), (2, 9), (3, 7), (None, 7), (1, None)]
+    wanted = small_frame(site.spark, asked, "user_id bigint, movie_id bigint")
+    found = neighbors.corrections(wanted, residuals, similar)
+    assert_same_rows(found, [(1, 7, -0.25), (2, 7, 1.0)])
+    of_pairs = [names for _, names in shuffles_of(found) if {"user_id", "movie_id"} <= names]
+    assert of_pairs == [set(residuals.columns)]

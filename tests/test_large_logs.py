@@ -2,11 +2,13 @@
 
 import threading
 
+import pyarrow as pa
 import pytest
 
 from starweigh.models import neighbors, tuning
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
+from starweigh.tasks import pair_sums
 from tests.compare import assert_same_rows
 from tests.shuffles import crowded_site, shuffles_of, tight_session
 
@@ -33,3 +35,16 @@ def test_corrections_shuffle_lists_and_no_row_per_step_along_them(site):
     assert_same_rows(found, [(1, 7, -0.25), (2, 7, 1.0)])
     of_pairs = [names for _, names in shuffles_of(found) if {"user_id", "movie_id"} <= names]
     assert of_pairs == [set(residuals.columns)]
+
+
+def test_a_rating_travels_once_per_group_of_movies_and_not_once_per_movie():
+    rated = [(user, movie, 1.0, movie % 3, 0) for user in range(5) for movie in range(90)]
+    names = ["user_id", "movie_id", "residual", "movie_group", "shard"]
+    batch = pa.record_batch(list(map(list, zip(*rated))), names=names)
+    parcels = pa.Table.from_batches(pair_sums.cut_into_parcels([batch]))
+    packed = parcels["own_residuals"].to_pylist() + parcels["other_residuals"].to_pylist()
+    assert sum(len(each) for each in packed if each) == 3 * len(rated) * 8
+    tiles = (pair_sums.sum_tile(parcels.slice(at, 1), 5, None) for at in range(len(parcels)))
+    sums = pa.Table.from_batches([strip for tile in tiles for strip in tile])
+    pairs = [(a, b) for a in range(90) for b in range(90) if a != b]
+    assert_same_rows(sums, [(*pair, 5, 5.0, 5.0, 5.0, True) for pair in pairs])

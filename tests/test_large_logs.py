@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 
 from starweigh.models import neighbors, tuning
+from starweigh.plans import study
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
+from starweigh.storage import scratch
 from starweigh.tasks import pair_sums
 from tests.compare import assert_same_rows
 from tests.shuffles import crowded_site, shuffles_of, tight_session
@@ -48,3 +50,16 @@ def test_a_rating_travels_once_per_group_of_movies_and_not_once_per_movie():
     sums = pa.Table.from_batches([strip for tile in tiles for strip in tile])
     pairs = [(a, b) for a in range(90) for b in range(90) if a != b]
     assert_same_rows(sums, [(*pair, 5, 5.0, 5.0, 5.0, True) for pair in pairs])
+
+
+def test_the_runs_and_stages_of_a_large_study_take_turns(spark, awkward_site, monkeypatch):
+    threads = []
+
+    def noted(*_):
+        threads.append(threading.get_ident())
+        return 1.0, 1.0, tuning.Score(1.0, 1)
+
+    monkeypatch.setattr(scratch, "is_small", lambda _: False)
+    monkeypatch.setattr(study, "in_sample_score", noted)
+    study.repeated_rating_study(spark, awkward_site, runs="grid=1")
+    assert threads == [threading.get_ident()]

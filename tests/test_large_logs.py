@@ -5,7 +5,7 @@ import threading
 import pyarrow as pa
 import pytest
 
-from starweigh.models import neighbors, tuning
+from starweigh.models import neighbors, recommend, tuning
 from starweigh.plans import study
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
@@ -63,3 +63,9 @@ def test_the_runs_and_stages_of_a_large_study_take_turns(spark, awkward_site, mo
     monkeypatch.setattr(study, "in_sample_score", noted)
     study.repeated_rating_study(spark, awkward_site, runs="grid=1")
     assert threads == [threading.get_ident()]
+
+
+def test_votes_for_neighbours_are_summed_and_ranked_without_being_shuffled(site):
+    nearest = site.movies().selectExpr("movie_id", "movie_id + 1 AS other_id", "0.5D AS similarity")
+    lists = recommend.recommend_by_neighbors(recommend.rated_pairs(site.ratings()), nearest)
+    assert [names for _, names in shuffles_of(lists)] == [{"user_id", "movie_id", "others"}]

@@ -5,14 +5,14 @@ import threading
 import pyarrow as pa
 import pytest
 
-from starweigh.models import neighbors, recommend, tuning
+from starweigh.models import audience, neighbors, recommend, tuning
 from starweigh.plans import study
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
 from starweigh.storage import scratch
 from starweigh.tasks import pair_sums
 from tests.compare import assert_same_rows
-from tests.shuffles import crowded_site, shuffles_of, tight_session
+from tests.shuffles import crowded_site, moved_columns, shuffles_of, tight_session
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +69,11 @@ def test_votes_for_neighbours_are_summed_and_ranked_without_being_shuffled(site)
     nearest = site.movies().selectExpr("movie_id", "movie_id + 1 AS other_id", "0.5D AS similarity")
     lists = recommend.recommend_by_neighbors(recommend.rated_pairs(site.ratings()), nearest)
     assert [names for _, names in shuffles_of(lists)] == [{"user_id", "movie_id", "others"}]
+
+
+def test_audiences_are_learned_from_one_shuffle_of_the_pairs(site):
+    pairs = recommend.rated_pairs(site.ratings())
+    with moved_columns() as moved:
+        audience.fit_audiences(pairs, rank=2, steps=1)
+    assert sum({"user_id", "movie_id"} <= names for names in moved) == 1
+    assert not any("other" in names for names in moved)

@@ -6,6 +6,8 @@ import pyarrow as pa
 import pytest
 
 from starweigh.models import audience, neighbors, recommend, tuning
+from starweigh.models.effects import fit_effects
+from starweigh.models.factors import FactorSettings, fit_residual_factors
 from starweigh.plans import study
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
@@ -77,3 +79,11 @@ def test_audiences_are_learned_from_one_shuffle_of_the_pairs(site):
         audience.fit_audiences(pairs, rank=2, steps=1)
     assert sum({"user_id", "movie_id"} <= names for names in moved) == 1
     assert not any("other" in names for names in moved)
+
+
+def test_taste_vectors_are_never_shuffled_with_the_ratings(site):
+    effects, settings = fit_effects(site.ratings(), site.genres()), FactorSettings(iterations=1)
+    with moved_columns() as moved:
+        fit_residual_factors(effects, site.ratings(), site.genres(), settings)
+    with_vectors = [names for names in moved if "vector" in names]
+    assert with_vectors and not any({"residual", "target"} & names for names in with_vectors)

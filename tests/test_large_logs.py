@@ -12,9 +12,11 @@ from starweigh.plans import study
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
 from starweigh.storage import scratch
+from starweigh.storage.scratch import materialize
 from starweigh.tasks import pair_sums
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shuffles import crowded_site, moved_columns, shuffles_of, tight_session
+from tests.test_jobs_against_sql import STATED_JOBS, statement_of
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +89,21 @@ def test_taste_vectors_are_never_shuffled_with_the_ratings(site):
         fit_residual_factors(effects, site.ratings(), site.genres(), settings)
     with_vectors = [names for names in moved if "vector" in names]
     assert with_vectors and not any({"residual", "target"} & names for names in with_vectors)
+
+
+def assert_ratings_move_narrow(moved: list[set[str]]) -> None:
+    of_ratings = [names for names in moved if {"rating", "remainder"} & names]
+    assert of_ratings and not any({"genres", "movie_values", "b_i"} & names for names in of_ratings)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "retrain-and-promote",
+    ],
+)
+def test_ratings_are_shuffled_without_what_can_be_broadcast(site, name):
+    with moved_columns() as moved:
+        result = materialize(STATED_JOBS[name](site.spark, site.folder))
+    assert_ratings_move_narrow(moved)
+    assert_matches_sql(result, statement_of(STATED_JOBS[name]), site.folder)

@@ -100,6 +100,7 @@ def assert_ratings_move_narrow(moved: list[set[str]]) -> None:
     "name",
     [
         "retrain-and-promote",
+        "rolling-backtest",
     ],
 )
 def test_ratings_are_shuffled_without_what_can_be_broadcast(site, name):

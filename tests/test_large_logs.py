@@ -108,3 +108,12 @@ def test_ratings_are_shuffled_without_what_can_be_broadcast(site, name):
         result = materialize(STATED_JOBS[name](site.spark, site.folder))
     assert_ratings_move_narrow(moved)
     assert_matches_sql(result, statement_of(STATED_JOBS[name]), site.folder)
+
+
+def test_a_sweep_never_moves_the_effects_of_its_users(site, monkeypatch):
+    monkeypatch.setattr(tuning, "CANDIDATES_AT_A_TIME", 2)
+    with moved_columns() as moved:
+        errors = tuning.sweep(site.ratings(), site.probe(), site.genres(), [1.0, 2.0, 5.0])
+    assert moved and not any("user_values" in names for names in moved)
+    alone = tuning.score(fit_effects(site.ratings(), site.genres()), site.probe(), site.genres())
+    assert errors[5.0] == pytest.approx(alone.rmse, abs=1e-12)

@@ -7,7 +7,8 @@ import pytest
 
 from starweigh.models import audience, neighbors, recommend, tuning
 from starweigh.models.effects import fit_effects
-from starweigh.models.factors import FactorSettings, fit_residual_factors
+from starweigh.models.factors import FactorSettings, fit_factors, fit_residual_factors
+from starweigh.operators import blocks
 from starweigh.plans import study
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
@@ -117,3 +118,15 @@ def test_a_sweep_never_moves_the_effects_of_its_users(site, monkeypatch):
     assert moved and not any("user_values" in names for names in moved)
     alone = tuning.score(fit_effects(site.ratings(), site.genres()), site.probe(), site.genres())
     assert errors[5.0] == pytest.approx(alone.rmse, abs=1e-12)
+
+
+def test_taste_vectors_do_not_depend_on_the_number_of_blocks(site, monkeypatch):
+    pairs = materialize(site.probe().groupBy("user_id", "movie_id").max("rating"))
+
+    def learned():
+        model = fit_factors(pairs, "`max(rating)`", FactorSettings(rank=2, iterations=1))
+        return model.tables()["movie_factors"].selectExpr("movie_id", "posexplode(vector)")
+
+    usual = learned()
+    monkeypatch.setattr(blocks, "PAIRS_PER_BLOCK", 25)
+    assert_same_rows(learned(), usual)

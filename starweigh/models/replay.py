@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starweigh.functions.columns import sql_double
 from starweigh.models.effects import DEFAULT_PENALTY
-from starweigh.operators.joins import lookup
+from starweigh.operators.joins import lookup, slices_per_key, tasks_for
 from starweigh.storage.scratch import materialize
 
 # Time is cut into spans of 2^16 seconds, of which the 32-bit range of ``ts`` holds as many.
@@ -41,6 +41,29 @@ def totals_before(
     return materialize(opened.select(*keys, "ts", *totals).where("ts IS NOT NULL"))
 
 
+def with_totals_before(
+    rows: DataFrame, key: str, value: str, names: tuple[str, str], like: DataFrame
+) -> DataFrame:
+    """Add the count and the sum of ``totals_before`` to every row. ``value`` is SQL.
+
+    The rows of an ordinary key pass through a window, which takes one shuffle. Only those of hot
+    keys are summed per second and joined back. ``like`` is as for ``lookup``.
+    """
+    slices = slices_per_key(like, key)
+    if slices and rows is not like:
+        rows = materialize(rows)
+    is_hot = F.expr(f"{slices or 1} > 1")
+    past = Window.partitionBy(key).orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    totals = (F.count("*").over(past), F.coalesce(F.sum(F.expr(value)).over(past), F.lit(0)))
+    ordinary = rows.where(~is_hot).repartition(tasks_for(like, key), key)
+    ordinary = ordinary.withColumns(dict(zip(names, totals, strict=True)))
+    if not slices:
+        return ordinary
+    hot = rows.where(is_hot)
+    by_second = totals_before(hot.withColumn("_value", F.expr(value)), [key], "_value", names)
+    return ordinary.unionByName(lookup(hot, by_second, on=[key, "ts"]))
+
+
 def replay_effects(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Add ``mu``, ``n_movie``, ``n_user``, ``b_i``, ``b_u`` and ``prediction`` from a row's past.
 
@@ -49,20 +72,21 @@ def replay_effects(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Data
     prediction, and leave no residual.
     """
     shrinkage = sql_double(penalty)
-    overall = totals_before(ratings, [], "rating", ("n_all", "all_total"))
-    by_movie = totals_before(ratings, ["movie_id"], "rating", ("n_movie", "movie_total"))
-    known = lookup(lookup(ratings, overall, on="ts"), by_movie, on=["movie_id", "ts"], like=ratings)
-    with_movie = materialize(
-        known.selectExpr(
-            *ratings.columns,
-            "try_divide(all_total, n_all) AS mu",
-            "n_movie",
-            f"coalesce(try_divide(movie_total - n_movie * mu, n_movie + {shrinkage}), 0D) AS b_i",
-            "coalesce(rating - mu - b_i, 0D) AS residual",
-        )
+    source = ratings.withColumn("_span", F.shiftright("ts", _SPAN_BITS))
+    spans = source.select(F.col("_span").alias("ts"), "rating")
+    starts = totals_before(spans, [], "rating", ("n_start", "start_total"))
+    known = with_totals_before(source, "movie_id", "rating", ("n_movie", "movie_total"), source)
+    known = with_totals_before(known, "_span", "rating", ("n_span", "span_total"), source)
+    known = lookup(known, starts.withColumnRenamed("ts", "_span"), on="_span", like=source)
+    with_movie = known.selectExpr(
+        *ratings.columns,
+        "try_divide(start_total + span_total, n_start + n_span) AS mu",
+        "n_movie",
+        f"coalesce(try_divide(movie_total - n_movie * mu, n_movie + {shrinkage}), 0D) AS b_i",
     )
-    by_user = totals_before(with_movie, ["user_id"], "residual", ("n_user", "user_total"))
-    return lookup(with_movie, by_user, on=["user_id", "ts"]).selectExpr(
+    residual = "coalesce(rating - mu - b_i, 0D)"
+    by_user = with_totals_before(with_movie, "user_id", residual, ("n_user", "user_total"), source)
+    return by_user.selectExpr(
         *ratings.columns,
         *("mu", "n_movie", "n_user", "b_i"),
         f"coalesce(try_divide(user_total, n_user + {shrinkage}), 0D) AS b_u",

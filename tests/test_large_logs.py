@@ -9,7 +9,7 @@ from starweigh.models import audience, neighbors, recommend, tuning
 from starweigh.models.effects import fit_effects
 from starweigh.models.factors import FactorSettings, fit_factors, fit_residual_factors
 from starweigh.operators import blocks
-from starweigh.plans import study
+from starweigh.plans import evaluation, study
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
 from starweigh.storage import scratch
@@ -130,3 +130,9 @@ def test_taste_vectors_do_not_depend_on_the_number_of_blocks(site, monkeypatch):
     usual = learned()
     monkeypatch.setattr(blocks, "PAIRS_PER_BLOCK", 25)
     assert_same_rows(learned(), usual)
+
+
+def test_a_replay_joins_back_no_totals_of_ordinary_users(site):
+    replayed = evaluation.point_in_time_effects(site.spark, site.folder)
+    assert not any("user_total" in names for _, names in shuffles_of(replayed))
+    assert_matches_sql(replayed, statement_of(evaluation.point_in_time_effects), site.folder)

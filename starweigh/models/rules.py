@@ -8,13 +8,14 @@ rarest to the commonest, which keeps a hit that everybody likes from ever being
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweigh.models.diagnostics import LIKED_RATING
-from starweigh.operators.joins import lookup
+from starweigh.operators.joins import ROWS_PER_TASK, lookup, slices_per_key, tasks_for
 from starweigh.session import small_frame
 from starweigh.storage.scratch import materialize, release
 
@@ -48,11 +49,12 @@ def frequent_sets(likes: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
     baskets = lists.selectExpr("CAST(array() AS array<bigint>) AS liked", "more", "1L AS weight")
 
     levels = [movies.selectExpr("array(movie_id) AS liked", "n_users", "bits")]
-    while not (stored := _merged(baskets)).isEmpty():
+    while n_steps := _count_steps(stored := _merged(baskets)):
         branches = stored.selectExpr("*", "posexplode(slice(more, 1, size(more) - 1))").selectExpr(
             "array_append(liked, col) AS liked", "slice(more, pos + 2, size(more)) AS more", "weight"
         )
-        grown = materialize(_extensions(branches, levels[-1], movies, min_users))
+        counted = _supports(branches, n_steps)
+        grown = materialize(_extensions(counted, levels[-1], movies, min_users))
         levels.append(grown.selectExpr("array_append(liked, movie_id) AS liked", "n_users", "bits"))
         choices = grown.groupBy("liked").agg(F.collect_list("movie_id").alias("choices"))
         narrowed = lookup(branches, materialize(choices.where("size(choices) > 1")), on="liked")
@@ -96,10 +98,35 @@ def _merged(baskets: DataFrame) -> DataFrame:
     return materialize(merged.repartition(n_tasks, "liked", "more"))
 
 
-def _extensions(branches: DataFrame, sets: DataFrame, movies: DataFrame, min_users: int) -> DataFrame:
+def _count_steps(baskets: DataFrame) -> int:
+    """In how many ways two more movies can be taken from the baskets."""
+    ways = "bigint(size(more)) * (size(more) - 1) div 2"
+    return baskets.selectExpr(f"coalesce(sum({ways}), 0)").first()[0]
+
+
+def _supports(branches: DataFrame, n_steps: int) -> DataFrame:
+    """(liked, movie_id, n_users) for every set and further movie that some branch has.
+
+    Most of these occur once, so summing them where they lie saves little. Many branches are
+    therefore brought together by set while they are still lists. Only a hot set's stay apart.
+    """
+
+    def summed(some: DataFrame) -> DataFrame:
+        steps = some.withColumn("movie_id", F.explode("more")).groupBy("liked", "movie_id")
+        return steps.agg(F.sum("weight").alias("n_users"))
+
+    if n_steps <= ROWS_PER_TASK:
+        return summed(branches)
+    is_hot = F.expr(f"{slices_per_key(branches, 'liked') or 1} > 1")
+    n_tasks = max(tasks_for(branches, "liked"), math.ceil(n_steps / ROWS_PER_TASK))
+    together = branches.where(~is_hot).repartition(n_tasks, "liked")
+    return summed(together).union(summed(branches.where(is_hot)))
+
+
+def _extensions(
+    counted: DataFrame, sets: DataFrame, movies: DataFrame, min_users: int
+) -> DataFrame:
     """(liked, movie_id, n_users, bits) wherever one more movie leaves a set frequent."""
-    steps = branches.withColumn("movie_id", F.explode("more")).groupBy("liked", "movie_id")
-    counted = steps.agg(F.sum("weight").alias("n_users"))
     n_aside = movies.selectExpr("coalesce(max(bit_count(bits)), 0)").first()[0]
     hopeful = counted.where(F.col("n_users") >= min_users - n_aside)
     if not n_aside:

@@ -5,7 +5,7 @@ import threading
 import pyarrow as pa
 import pytest
 
-from starweigh.models import audience, neighbors, recommend, tuning
+from starweigh.models import audience, neighbors, recommend, rules, tuning
 from starweigh.models.effects import fit_effects
 from starweigh.models.factors import FactorSettings, fit_factors, fit_residual_factors
 from starweigh.operators import blocks
@@ -137,3 +137,13 @@ def test_a_replay_joins_back_no_totals_of_ordinary_users(site):
     replayed = evaluation.point_in_time_effects(site.spark, site.folder)
     assert not any("user_total" in names for _, names in shuffles_of(replayed))
     assert_matches_sql(replayed, statement_of(evaluation.point_in_time_effects), site.folder)
+
+
+def test_many_baskets_are_shuffled_as_lists_and_give_the_same_sets(site, monkeypatch):
+    likes = rules.liked_movies(site.ratings())
+    usual = rules.frequent_sets(likes, 6)
+    monkeypatch.setattr(rules, "ROWS_PER_TASK", 1000)
+    with moved_columns() as moved:
+        found = rules.frequent_sets(likes, 6)
+    assert {"liked", "more", "weight"} in moved and not found.where("size(liked) > 1").isEmpty()
+    assert_same_rows(found, usual)

@@ -64,7 +64,8 @@ def fit_jointly(
     rows = training_columns(ratings, (MOVIE, USER, DAY))
     n_ratings, mu = rows.selectExpr("count(*)", "avg(rating)").first()
     # Many users are shuffled into buckets once, and not for two lookups in every iteration.
-    by_user = Colocated.of(rows, USER.key) if outgrows_broadcast(rows, USER.key) else None
+    in_buckets = outgrows_broadcast(rows, USER.key)
+    by_user = Colocated.of(rows, USER.key, needs_ids=False) if in_buckets else None
     blocks: dict[Term, DataFrame] = {}
     totals_by = partial(_totals, rows, by_user, mu, blocks)
     earlier_tables, tables_in_use = [], []
@@ -83,14 +84,16 @@ def fit_jointly(
             continue
         tables = {**blocks, MOVIE: movies.drop("b_g"), GENRES: genres}
         model = EffectsModel(mu, n_ratings, penalty, {term: tables[term] for term in TERMS})
-        gap = remaining_gap(model, rows, catalog)
+        gap = remaining_gap(model, by_user or rows, catalog)
         _log.info("Joint fit: the gap after %d iterations is %.6f", iteration, gap)
         if gap <= tolerance:
             return JointFit(model, iteration, gap)
     raise RuntimeError(f"The joint fit did not settle within {max_iterations} iterations")
 
 
-def remaining_gap(model: EffectsModel, ratings: DataFrame, catalog: DataFrame | None) -> float:
+def remaining_gap(
+    model: EffectsModel, ratings: DataFrame | Colocated, catalog: DataFrame | None
+) -> float:
     """The furthest that any one effect would move if it alone were refitted: 0 at the optimum."""
     groups = ", ".join(
         f"{index}, string({term.key}), {term.effect}" for index, term in enumerate(model.terms)
@@ -115,7 +118,7 @@ def _totals(
     """Per group of the term: its rows, and what the mean and the other blocks leave of them."""
     others = {t: table.select(t.key, t.effect) for t, table in blocks.items() if t != term}
     left_over = " - ".join(["rating", sql_double(mu), *(other.effect for other in others)])
-    joined = rows
+    joined = by_user.rows.drop(SLICE) if by_user and term == USER else rows
     if by_user and USER in others:
         joined = by_user.lookup(others.pop(USER)).rows.drop(SLICE)
     for other, table in others.items():

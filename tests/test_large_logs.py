@@ -5,7 +5,7 @@ import threading
 import pyarrow as pa
 import pytest
 
-from starweigh.models import audience, neighbors, recommend, rules, tuning
+from starweigh.models import audience, joint, neighbors, recommend, rules, tuning
 from starweigh.models.effects import fit_effects
 from starweigh.models.factors import FactorSettings, fit_factors, fit_residual_factors
 from starweigh.operators import blocks
@@ -147,3 +147,10 @@ def test_many_baskets_are_shuffled_as_lists_and_give_the_same_sets(site, monkeyp
         found = rules.frequent_sets(likes, 6)
     assert {"liked", "more", "weight"} in moved and not found.where("size(liked) > 1").isEmpty()
     assert_same_rows(found, usual)
+
+
+def test_a_joint_fit_sums_by_user_in_its_buckets(site):
+    with moved_columns() as moved:
+        fit = joint.fit_jointly(site.ratings(), site.genres(), tolerance=0.5)
+    assert moved and not any({"user_id", "sum"} <= names for names in moved)
+    assert fit.gap == pytest.approx(joint.remaining_gap(fit.model, site.ratings(), site.genres()))

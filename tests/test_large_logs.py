@@ -103,6 +103,7 @@ def assert_ratings_move_narrow(moved: list[set[str]]) -> None:
         "retrain-and-promote",
         "rolling-backtest",
         "time-grain-comparison",
+        "incremental-model-refresh",
     ],
 )
 def test_ratings_are_shuffled_without_what_can_be_broadcast(site, name):

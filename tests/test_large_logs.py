@@ -155,3 +155,9 @@ def test_a_joint_fit_sums_by_user_in_its_buckets(site):
         fit = joint.fit_jointly(site.ratings(), site.genres(), tolerance=0.5)
     assert moved and not any({"user_id", "sum"} <= names for names in moved)
     assert fit.gap == pytest.approx(joint.remaining_gap(fit.model, site.ratings(), site.genres()))
+
+
+def test_scoring_a_sweep_moves_the_scored_rows_to_the_users(site):
+    ((_, fits),) = tuning.fits_in_chunks(site.ratings(), site.genres(), [3.24, 3.25])
+    moved = [names for _, names in shuffles_of(fits.with_tables(site.ratings()))]
+    assert len(moved) == 1 and "rating_id" in moved[0] and "movie_values" not in moved[0]

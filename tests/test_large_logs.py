@@ -104,6 +104,7 @@ def assert_ratings_move_narrow(moved: list[set[str]]) -> None:
         "rolling-backtest",
         "time-grain-comparison",
         "incremental-model-refresh",
+        "erase-inactive-users",
     ],
 )
 def test_ratings_are_shuffled_without_what_can_be_broadcast(site, name):

@@ -105,6 +105,7 @@ def assert_ratings_move_narrow(moved: list[set[str]]) -> None:
         "time-grain-comparison",
         "incremental-model-refresh",
         "erase-inactive-users",
+        "effect-ablation",
     ],
 )
 def test_ratings_are_shuffled_without_what_can_be_broadcast(site, name):

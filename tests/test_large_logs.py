@@ -106,6 +106,7 @@ def assert_ratings_move_narrow(moved: list[set[str]]) -> None:
         "incremental-model-refresh",
         "erase-inactive-users",
         "effect-ablation",
+        "error-by-support",
     ],
 )
 def test_ratings_are_shuffled_without_what_can_be_broadcast(site, name):

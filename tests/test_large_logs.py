@@ -107,6 +107,7 @@ def assert_ratings_move_narrow(moved: list[set[str]]) -> None:
         "erase-inactive-users",
         "effect-ablation",
         "error-by-support",
+        "estimated-penalties",
     ],
 )
 def test_ratings_are_shuffled_without_what_can_be_broadcast(site, name):

@@ -14,7 +14,7 @@ from starweigh.functions.catalog import genre_labels
 from starweigh.functions.statistics import shrunken_mean
 from starweigh.models.effects import EffectsModel
 from starweigh.operators.genres import with_primary_genre
-from starweigh.operators.joins import lookup, narrow
+from starweigh.operators.joins import cluster, lookup, narrow
 from starweigh.operators.ranking import number_rows
 from starweigh.storage.scratch import materialize
 
@@ -24,7 +24,7 @@ SEGMENTS = 8
 def genre_affinities(model: EffectsModel, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per user and genre label: the ratings, their mean, and their shrunken mean residual."""
     return (
-        model.residuals(ratings, catalog)
+        cluster(model.residuals(ratings, catalog), "user_id", like=ratings)
         .withColumn("genre", F.explode(genre_labels("genres")))
         .groupBy("user_id", "genre")
         .agg(

@@ -8,15 +8,15 @@ import pytest
 from starweigh.models import audience, joint, neighbors, recommend, rules, tuning
 from starweigh.models.effects import fit_effects
 from starweigh.models.factors import FactorSettings, fit_factors, fit_residual_factors
-from starweigh.operators import blocks
-from starweigh.plans import evaluation, study
+from starweigh.operators import blocks, joins
+from starweigh.plans import evaluation, recommendation, study
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
 from starweigh.storage import scratch
 from starweigh.storage.scratch import materialize
 from starweigh.tasks import pair_sums
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.shuffles import crowded_site, moved_columns, shuffles_of, tight_session
+from tests.shuffles import N_RATINGS, crowded_site, moved_columns, shuffles_of, tight_session
 from tests.test_jobs_against_sql import STATED_JOBS, statement_of
 
 
@@ -165,3 +165,10 @@ def test_scoring_a_sweep_moves_the_scored_rows_to_the_users(site):
     ((_, fits),) = tuning.fits_in_chunks(site.ratings(), site.genres(), [3.24, 3.25])
     moved = [names for _, names in shuffles_of(fits.with_tables(site.ratings()))]
     assert len(moved) == 1 and "rating_id" in moved[0] and "movie_values" not in moved[0]
+
+
+def test_affinities_take_more_tasks_for_more_ratings(site, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", N_RATINGS // 10)
+    found = recommendation.user_genre_affinity(site.spark, site.folder)
+    assert min(n_tasks for n_tasks, _ in shuffles_of(found)) >= 8
+    assert_matches_sql(found, statement_of(recommendation.user_genre_affinity), site.folder)

@@ -9,7 +9,7 @@ from starweigh.models import audience, joint, neighbors, recommend, rules, tunin
 from starweigh.models.effects import fit_effects
 from starweigh.models.factors import FactorSettings, fit_factors, fit_residual_factors
 from starweigh.operators import blocks, joins
-from starweigh.plans import evaluation, recommendation, study
+from starweigh.plans import evaluation, genres, recommendation, study
 from starweigh.session import small_frame
 from starweigh.sources.tables import Site
 from starweigh.storage import scratch
@@ -172,3 +172,11 @@ def test_affinities_take_more_tasks_for_more_ratings(site, monkeypatch):
     found = recommendation.user_genre_affinity(site.spark, site.folder)
     assert min(n_tasks for n_tasks, _ in shuffles_of(found)) >= 8
     assert_matches_sql(found, statement_of(recommendation.user_genre_affinity), site.folder)
+
+
+def test_the_cube_counts_users_in_tasks_of_bounded_size(site, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", N_RATINGS // 2)
+    cube = genres.genre_year_cube(site.spark, site.folder)
+    (n_tasks,) = (n_tasks for n_tasks, names in shuffles_of(cube) if "user_id" in names)
+    assert n_tasks >= 8
+    assert_matches_sql(cube, statement_of(genres.genre_year_cube), site.folder)

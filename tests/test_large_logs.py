@@ -180,3 +180,9 @@ def test_the_cube_counts_users_in_tasks_of_bounded_size(site, monkeypatch):
     (n_tasks,) = (n_tasks for n_tasks, names in shuffles_of(cube) if "user_id" in names)
     assert n_tasks >= 8
     assert_matches_sql(cube, statement_of(genres.genre_year_cube), site.folder)
+
+
+def test_ranges_are_calibrated_on_ratings_that_move_narrow(site):
+    with moved_columns() as moved:
+        evaluation.prediction_intervals(site.spark, site.folder)
+    assert_ratings_move_narrow(moved)

@@ -108,6 +108,7 @@ def assert_ratings_move_narrow(moved: list[set[str]]) -> None:
         "effect-ablation",
         "error-by-support",
         "estimated-penalties",
+        "residuals-by-stage",
     ],
 )
 def test_ratings_are_shuffled_without_what_can_be_broadcast(site, name):

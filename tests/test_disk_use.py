@@ -1,13 +1,18 @@
 """How often, and how wide, the jobs put the ratings of a large log on disk."""
 
+import numpy as np
 import pytest
 
 from starweigh.models import neighbors
-from starweigh.plans import recommendation
+from starweigh.models.candidates import Candidate, CandidateFits
+from starweigh.operators.joins import SplitLookup
+from starweigh.plans import evaluation, recommendation
 from starweigh.sources.tables import Site
+from starweigh.storage.buckets import Bucketing
 from starweigh.storage.scratch import materialize
-from tests.compare import assert_matches_sql
-from tests.shuffles import crowded_site, moved_columns, tight_session
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.shuffles import N_RATINGS, crowded_site, moved_columns, shuffles_of, tight_session
+from tests.sites import DAY, NEW_YEAR_2021, write_site
 from tests.test_jobs_against_sql import statement_of
 
 
@@ -16,6 +21,33 @@ def site(spark, tmp_path_factory) -> Site:
     return Site(tight_session(spark), crowded_site(tmp_path_factory.mktemp("crowded")))
 
 
+@pytest.fixture(scope="module")
+def long_tail(spark, tmp_path_factory) -> Site:
+    """Random ratings of too many movies to broadcast, of which 50 get four ratings in five."""
+    drawn = np.random.default_rng(0).integers(0, [3000, 3000, 10, 25], (N_RATINGS, 4)).tolist()
+    rows = [
+        (n, user, movie % 50 if n % 5 else movie, (stars + 1) / 2, NEW_YEAR_2021 + 9 * day * DAY)
+        for n, (user, movie, stars, day) in enumerate(drawn)
+    ]
+    probe = [(n, user + 9, movie + 9, *rest) for n, user, movie, *rest in rows[::3]]
+    movies = [(n, None, f"Genre {n % 3}" if n % 7 else None) for n in range(5, 2900)]
+    tables = {"ratings": rows, "probe_ratings": probe, "movies": movies}
+    return Site(tight_session(spark), write_site(tmp_path_factory.mktemp("long_tail"), **tables))
+
+
+@pytest.fixture
+def buckets(monkeypatch) -> list:
+    """The tables that are written in buckets during the test."""
+    tables, write = [], Bucketing.write
+
+    def noted(*args):
+        tables.append(write(*args))
+        return tables[-1]
+
+    monkeypatch.setattr(Bucketing, "write", noted)
+    return tables
+
+
 def moved_by(job, site: Site) -> list[set[str]]:
     """The columns of the job's shuffles. Its result is held to its SQL, if it has any."""
     with moved_columns() as moved:
@@ -31,3 +63,26 @@ def test_groups_of_movies_are_stored_once_and_not_copied_to_their_tiles(site, mo
     moved = moved_by(recommendation.similar_movies, site)
     assert not any({"own_residuals", "own", "other", "entries"} & names for names in moved)
     assert sum("movie_group" in names for names in moved) == 1
+
+
+def test_only_the_ratings_of_rare_movies_carry_their_movies_columns(long_tail, buckets):
+    halves = [Candidate((5.0,) * 4, f"ts < {NEW_YEAR_2021 + days * DAY}") for days in (90, 180)]
+    CandidateFits(long_tail.ratings(), halves, long_tail.genres(), condition_columns=["ts"])
+    (stored,) = buckets
+    assert stored.count() == N_RATINGS
+    assert 0 < stored.where("movie_values IS NOT NULL").count() < N_RATINGS / 5
+
+
+@pytest.mark.parametrize("job", [evaluation.rolling_backtest, evaluation.rmse_by_stage])
+def test_results_hold_where_only_the_common_movies_can_be_broadcast(long_tail, job):
+    assert moved_by(job, long_tail)
+
+
+def test_a_split_lookup_is_a_left_join_with_null_repeated_and_missing_keys(site):
+    keys = "nullif(IF(id % 2 = 0, id % 20, id), 4) AS key"
+    rows = materialize(site.spark.range(N_RATINGS).selectExpr("id", keys))
+    listed = site.spark.range(4000).selectExpr("nullif(id % 3000, 6) AS key", "nullif(id, 8) AS a")
+    split = SplitLookup(rows, materialize(listed), on="key")
+    joined = split.after(materialize(split.before(rows)))
+    assert not shuffles_of(joined)
+    assert_same_rows(joined.select("key", "id", "a"), rows.join(listed, "key", "left"))

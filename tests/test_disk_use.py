@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from starweigh.models import neighbors
+from starweigh.models import neighbors, tuning
 from starweigh.models.candidates import Candidate, CandidateFits
+from starweigh.models.effects import fit_effects
 from starweigh.operators.joins import SplitLookup
 from starweigh.plans import evaluation, recommendation
 from starweigh.sources.tables import Site
@@ -86,3 +87,18 @@ def test_a_split_lookup_is_a_left_join_with_null_repeated_and_missing_keys(site)
     joined = split.after(materialize(split.before(rows)))
     assert not shuffles_of(joined)
     assert_same_rows(joined.select("key", "id", "a"), rows.join(listed, "key", "left"))
+
+
+def of_cells(moved: list[set[str]]) -> int:
+    """How many of the shuffles bring together the ratings of a genre string on a day."""
+    return sum(names - {"count", "sum"} == {"genres", "rated_day"} for names in moved)
+
+
+def test_the_chunks_of_a_long_sweep_count_genres_by_day_once(site, monkeypatch):
+    monkeypatch.setattr(tuning, "CANDIDATES_AT_A_TIME", 21)
+    with moved_columns() as moved:
+        errors = tuning.sweep(site.ratings(), site.probe(), site.genres())
+    assert of_cells(moved) == 1
+    model = fit_effects(site.ratings(), site.genres(), penalty=9.0)
+    alone = tuning.score(model, site.probe(), site.genres())
+    assert errors[9.0] == pytest.approx(alone.rmse, abs=1e-12)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweigh.models.blend import BlendedModel, fit_blend
 from starweigh.models.cold_start import fit_cold_start
-from starweigh.models.effects import MOVIE, USER, EffectsModel, fit_effects
+from starweigh.models.effects import MOVIE, USER, EffectsModel, fit_with_rows
 from starweigh.models.factors import FactorModel, fit_residual_factors
 from starweigh.models.joint import fit_jointly
 from starweigh.models.tastes import segment_users
@@ -29,8 +29,8 @@ def latent_factor_predictions(
 ) -> DataFrame:
     """Probe ratings predicted by movie and user effects, without and with the taste vectors."""
     site = Site(spark, data_dir)
-    effects, probe = fit_effects(site.ratings(), terms=(MOVIE, USER)), site.probe()
-    factors = fit_residual_factors(effects, site.ratings())
+    effects, ratings = fit_with_rows(site.ratings(), terms=(MOVIE, USER))
+    factors, probe = fit_residual_factors(effects, ratings), site.probe()
     saved = factors.save_with(effects, output_folder(spark, output))
     return FactorModel.load(saved).with_taste(effects.predict(probe), like=probe).selectExpr(
         "probe_id", "rating", "prediction AS baseline", "prediction + taste AS prediction"

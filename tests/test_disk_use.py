@@ -1,16 +1,18 @@
 """How often, and how wide, the jobs put the ratings of a large log on disk."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starweigh.models import neighbors, tuning
 from starweigh.models.candidates import Candidate, CandidateFits
 from starweigh.models.effects import fit_effects
 from starweigh.operators.joins import SplitLookup
-from starweigh.plans import evaluation, recommendation
+from starweigh.plans import evaluation, learning, recommendation
 from starweigh.sources.tables import Site
 from starweigh.storage.buckets import Bucketing
 from starweigh.storage.scratch import materialize
+from starweigh.tasks.vector_sums import sum_products
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shuffles import N_RATINGS, crowded_site, moved_columns, shuffles_of, tight_session
 from tests.sites import DAY, NEW_YEAR_2021, write_site
@@ -102,3 +104,22 @@ def test_the_chunks_of_a_long_sweep_count_genres_by_day_once(site, monkeypatch):
     model = fit_effects(site.ratings(), site.genres(), penalty=9.0)
     alone = tuning.score(model, site.probe(), site.genres())
     assert errors[9.0] == pytest.approx(alone.rmse, abs=1e-12)
+
+
+def of_ratings(moved: list[set[str]]) -> int:
+    """How many of the shuffles move the log's ratings, or a row for each of their pairs."""
+    return sum({"user_id", "movie_id"} <= names and "probe_id" not in names for names in moved)
+
+
+def test_taste_vectors_take_one_shuffle_into_buckets_and_one_into_blocks(site):
+    assert of_ratings(moved_by(learning.latent_factor_predictions, site)) == 2
+
+
+def test_a_movie_with_few_pairs_in_a_block_sends_their_factors_and_no_sums():
+    pairs = pa.table({"key": [7, 7, 8], "other": [1, 2, 2], "target": [1.0, 2.0, 5.0]})
+    vectors = pa.table({"owner": [1, 2], "vector": [[1.0, 2.0], [3.0, 4.0]]})
+    products = [(0, 0), (0, 1), (1, 1), (0, "target"), (1, "target")]
+    assert sum_products(pairs, vectors, products, unsummed=1).to_pylist() == [
+        {"key": 7, "n_rows": 2, "sums": [10.0, 14.0, 20.0, 7.0, 10.0]},
+        {"key": 8, "n_rows": 1, "sums": [3.0, 4.0, 5.0]},
+    ]

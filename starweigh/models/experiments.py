@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweigh.functions.catalog import release_year
-from starweigh.functions.dates import nearest_day, period_start
-from starweigh.functions.statistics import root_mean_square, shrunken_mean
+from starweigh.functions.dates import SECONDS_PER_DAY, nearest_day, period_start
+from starweigh.functions.statistics import root_mean_square
 from starweigh.models.candidates import LEFT_OUT, SAMPLES_AT_A_TIME, Candidate, CandidateFits
 from starweigh.models.effects import (
     DEFAULT_PENALTY,
@@ -20,6 +20,7 @@ from starweigh.models.effects import (
     TERMS,
     USER,
     fit_effects,
+    fit_with_rows,
 )
 from starweigh.models.tuning import best_setting, shared_penalty
 from starweigh.operators.joins import lookup
@@ -134,21 +135,26 @@ def compare_time_grains(
 ) -> DataFrame:
     """The test error with the last effect taken by day, week, month or year.
 
-    The first three effects do not depend on the choice, so they are fitted once.
+    The first three effects do not depend on the choice, so they are fitted once. Every period
+    starts at midnight or at noon, so their residuals are summed once too, by half day.
     """
-    timeless = fit_effects(train, catalog, terms=(MOVIE, USER, GENRES), penalty=penalty)
+    half_day = SECONDS_PER_DAY // 2
+    coarse = train.withColumn("ts", F.floor(F.col("ts") / half_day) * half_day)
+    timeless, rated = fit_with_rows(
+        coarse, catalog, terms=(MOVIE, USER, GENRES), penalty=penalty, keep=["ts"]
+    )
     grains = {"day": nearest_day("ts")}
     grains |= {name: period_start("ts", name) for name in CALENDAR_GRAINS}
     periods = [column for name, start in grains.items() for column in (F.lit(name), start)]
+    stacked = F.stack(F.lit(len(grains)), *periods).alias("grain", "period")
 
-    def by_period(rows: DataFrame) -> DataFrame:
-        stacked = F.stack(F.lit(len(grains)), *periods).alias("grain", "period")
-        return timeless.residuals(rows, catalog).select("residual", stacked)
-
-    effect = shrunken_mean("residual", penalty).alias("effect")
-    effects = materialize(by_period(train).groupBy("grain", "period").agg(effect))
+    sums = (F.count("residual").alias("n_ratings"), F.sum("residual").alias("total"))
+    half_days = timeless.residuals(rated, catalog).groupBy("ts").agg(*sums)
+    effect = (F.sum("total") / (F.sum("n_ratings") + penalty)).alias("effect")
+    effects = materialize(half_days.select("*", stacked).groupBy("grain", "period").agg(effect))
+    tested = timeless.residuals(test, catalog).select("residual", stacked)
     errors = (
-        lookup(by_period(test), effects, on=["grain", "period"])
+        lookup(tested, effects, on=["grain", "period"])
         .groupBy("grain")
         .agg(
             F.count_if(F.isnull("effect")).alias("n_unseen"),

@@ -123,3 +123,9 @@ def test_a_movie_with_few_pairs_in_a_block_sends_their_factors_and_no_sums():
         {"key": 7, "n_rows": 2, "sums": [10.0, 14.0, 20.0, 7.0, 10.0]},
         {"key": 8, "n_rows": 1, "sums": [3.0, 4.0, 5.0]},
     ]
+
+
+def test_time_grains_are_compared_on_one_shuffle_of_the_ratings(site):
+    moved = moved_by(evaluation.time_grain_comparison, site)
+    of_log, of_probe = (names for names in moved if {"user_id", "movie_id"} <= names)
+    assert "remainder" in of_log and "rating" in of_probe

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from starweigh.functions.columns import sql_double
 from starweigh.functions.dates import nearest_day
 from starweigh.operators.colocation import Colocated, outgrows_broadcast
-from starweigh.operators.joins import ROW_IDS, SLICE, SplitLookup, can_broadcast, lookup, narrow
+from starweigh.operators.joins import (
+    ROW_IDS,
+    SLICE,
+    SplitLookup,
+    broadcast_rows,
+    can_broadcast,
+    lookup,
+    narrow,
+)
 from starweigh.session import small_frame
 from starweigh.storage.scratch import is_small, materialize
 from starweigh.storage.versions import Version, VersionedFolder
@@ -171,7 +179,7 @@ def fit_effects(
     """Fit the terms in order, with partially aggregated passes over the ratings.
 
     Movies and users take a pass each. In a large table the terms after them share one. If users
-    are too many to broadcast, one shuffle into buckets serves both their sums and their lookup.
+    are too many to broadcast, one shuffle into buckets serves their sums and all later passes.
 
     Args:
         ratings: Complete rating rows.
@@ -210,6 +218,9 @@ def fit_with_rows(
     weight = "1"
     joined_back = terms[:-1] if keep is None else terms
     in_buckets = USER in joined_back and outgrows_broadcast(source, USER.key)
+    if in_buckets and broadcast_rows(ratings.sparkSession):
+        # Buckets are read again without a shuffle, and hold too few rows of a cell to merge them.
+        coarse = ()
     by_user = None
     if in_buckets and terms[0] == USER:
         by_user = Colocated.of(rows, USER.key, needs_ids=False)

@@ -8,7 +8,7 @@ from starweigh.models import neighbors, tuning
 from starweigh.models.candidates import Candidate, CandidateFits
 from starweigh.models.effects import fit_effects
 from starweigh.operators.joins import SplitLookup
-from starweigh.plans import evaluation, learning, recommendation
+from starweigh.plans import evaluation, learning, maintenance, recommendation
 from starweigh.sources.tables import Site
 from starweigh.storage.buckets import Bucketing
 from starweigh.storage.scratch import materialize
@@ -129,3 +129,7 @@ def test_time_grains_are_compared_on_one_shuffle_of_the_ratings(site):
     moved = moved_by(evaluation.time_grain_comparison, site)
     of_log, of_probe = (names for names in moved if {"user_id", "movie_id"} <= names)
     assert "remainder" in of_log and "rating" in of_probe
+
+
+def test_a_refresh_sums_genres_and_days_in_the_buckets_of_its_fits(site):
+    assert of_cells(moved_by(maintenance.incremental_model_refresh, site)) == 0

@@ -133,3 +133,12 @@ def test_time_grains_are_compared_on_one_shuffle_of_the_ratings(site):
 
 def test_a_refresh_sums_genres_and_days_in_the_buckets_of_its_fits(site):
     assert of_cells(moved_by(maintenance.incremental_model_refresh, site)) == 0
+
+
+def test_the_sweeps_of_a_refinement_share_their_buckets(site, buckets):
+    errors = tuning.refine(site.ratings(), site.probe(), site.genres())
+    assert len(buckets) == 1
+    penalty = max(errors.keys() - set(tuning.PENALTY_GRID))
+    model = fit_effects(site.ratings(), site.genres(), penalty=penalty)
+    alone = tuning.score(model, site.probe(), site.genres())
+    assert errors[penalty] == pytest.approx(alone.rmse, abs=1e-12)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# For tables of many ids, which Spark's default codec leaves far larger.
+COMPACT_CODEC = "zstd"
+
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)

@@ -106,7 +106,8 @@ class Draft:
     def write(self, table: str, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Write one table and return it as read back."""
         path = self._new_table(table)
-        frame.write.parquet(path, partitionBy=list(partition_by) or None)
+        writer = frame.write.option("compression", files.COMPACT_CODEC)
+        writer.parquet(path, partitionBy=list(partition_by) or None)
         self.schemas[table] = frame.schema.jsonValue()
         return self.spark.read.schema(frame.schema).parquet(path)
 

@@ -7,11 +7,13 @@ import pytest
 from starweigh.models import neighbors, tuning
 from starweigh.models.candidates import Candidate, CandidateFits
 from starweigh.models.effects import fit_effects
+from starweigh.models.erasure import UserDataStore
 from starweigh.operators.joins import SplitLookup
 from starweigh.plans import evaluation, learning, maintenance, recommendation
 from starweigh.sources.tables import Site
 from starweigh.storage.buckets import Bucketing
-from starweigh.storage.scratch import materialize
+from starweigh.storage.scratch import materialize, size_in_bytes
+from starweigh.storage.versions import VersionedFolder
 from starweigh.tasks.vector_sums import sum_products
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shuffles import N_RATINGS, crowded_site, moved_columns, shuffles_of, tight_session
@@ -142,3 +144,12 @@ def test_the_sweeps_of_a_refinement_share_their_buckets(site, buckets):
     model = fit_effects(site.ratings(), site.genres(), penalty=penalty)
     alone = tuning.score(model, site.probe(), site.genres())
     assert errors[penalty] == pytest.approx(alone.rmse, abs=1e-12)
+
+
+def test_the_logs_that_an_erasure_rewrites_are_stored_compactly(site, tmp_path):
+    store = UserDataStore(VersionedFolder(site.spark, str(tmp_path)), site.genres())
+    store.load({"ratings": site.read("ratings")})
+    store.erase_inactive(NEW_YEAR_2021 + 100 * DAY)
+    remaining = store.logs()["ratings"]
+    assert 0 < remaining.count() < N_RATINGS
+    assert size_in_bytes(remaining) < 0.8 * size_in_bytes(materialize(remaining))

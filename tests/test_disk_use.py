@@ -153,3 +153,7 @@ def test_the_logs_that_an_erasure_rewrites_are_stored_compactly(site, tmp_path):
     remaining = store.logs()["ratings"]
     assert 0 < remaining.count() < N_RATINGS
     assert size_in_bytes(remaining) < 0.8 * size_in_bytes(materialize(remaining))
+
+
+def test_the_few_variants_of_an_ablation_shuffle_no_cells(site):
+    assert of_cells(moved_by(evaluation.effect_ablation, site)) == 0

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starweigh.storage.files import COMPACT_CODEC
+
 
 @dataclass(frozen=True)
 class Bucketing:
@@ -31,7 +33,8 @@ class Bucketing:
 
     def write(self, frame: DataFrame, path: str) -> DataFrame:
         """Shuffle the rows into a new folder, and return them as read back."""
-        writer = frame.repartition(self.n_buckets, *self.keys).write
+        dealt = frame.repartition(self.n_buckets, *self.keys)
+        writer = dealt.write.option("compression", COMPACT_CODEC)
         with _catalog_entry(frame.sparkSession) as name:
             writer.bucketBy(self.n_buckets, *self.keys).saveAsTable(name, "parquet", path=path)
             return frame.sparkSession.table(name)

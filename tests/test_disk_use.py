@@ -157,3 +157,9 @@ def test_the_logs_that_an_erasure_rewrites_are_stored_compactly(site, tmp_path):
 
 def test_the_few_variants_of_an_ablation_shuffle_no_cells(site):
     assert of_cells(moved_by(evaluation.effect_ablation, site)) == 0
+
+
+def test_errors_by_support_come_from_compact_buckets(long_tail, buckets):
+    assert of_cells(moved_by(evaluation.error_by_support, long_tail)) == 0
+    (stored,) = buckets
+    assert size_in_bytes(stored) < 0.9 * size_in_bytes(materialize(stored))

@@ -7,7 +7,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 
 from starweigh.models import diagnostics, experiments, tuning
-from starweigh.models.effects import fit_effects
+from starweigh.models.effects import fit_effects, fit_with_rows
 from starweigh.models.intervals import RangedModel, fit_ranges
 from starweigh.models.replay import replay_effects
 from starweigh.operators.joins import kept_at_hand, lookup
@@ -140,8 +140,8 @@ def effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimated_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """A penalty for each effect from the log's variances, without a sweep or a hold-out."""
     site = Site(spark, data_dir)
-    model = fit_effects(site.ratings(), site.genres())
-    return diagnostics.variance_components(model, site.ratings(), site.genres())
+    model, ratings = fit_with_rows(site.ratings(), site.genres())
+    return diagnostics.variance_components(model, ratings, site.genres())
 
 
 def point_in_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:

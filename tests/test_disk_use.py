@@ -6,7 +6,7 @@ import pytest
 
 from starweigh.models import neighbors, tuning
 from starweigh.models.candidates import Candidate, CandidateFits
-from starweigh.models.effects import fit_effects
+from starweigh.models.effects import EffectsModel, fit_effects
 from starweigh.models.erasure import UserDataStore
 from starweigh.operators.joins import SplitLookup
 from starweigh.plans import evaluation, learning, maintenance, recommendation
@@ -163,3 +163,16 @@ def test_errors_by_support_come_from_compact_buckets(long_tail, buckets):
     assert of_cells(moved_by(evaluation.error_by_support, long_tail)) == 0
     (stored,) = buckets
     assert size_in_bytes(stored) < 0.9 * size_in_bytes(materialize(stored))
+
+
+def test_variances_are_summed_in_the_buckets_of_the_fit(long_tail, monkeypatch):
+    explained, with_effects = [], EffectsModel.with_effects
+
+    def noted(*args):
+        explained.append(with_effects(*args))
+        return explained[-1]
+
+    monkeypatch.setattr(EffectsModel, "with_effects", noted)
+    moved_by(evaluation.estimated_penalties, long_tail)
+    (rows,) = explained
+    assert of_ratings([names for _, names in shuffles_of(rows)]) == 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starweigh.functions.columns import sql_double
 from starweigh.functions.least_squares import normal_equations
 from starweigh.functions.ratings import HIGHEST_RATING, LOWEST_RATING
-from starweigh.models.effects import MOVIE, USER, EffectsModel
+from starweigh.models.effects import MOVIE, USER, EffectsModel, Rows
 from starweigh.storage.scratch import materialize
 from starweigh.storage.versions import Version, VersionedFolder
 from starweigh.tasks.linear_algebra import symmetric
@@ -56,7 +56,7 @@ class RangedModel:
 
 
 def fit_ranges(
-    model: EffectsModel, ratings: DataFrame, catalog: DataFrame | None, coverage: float = COVERAGE
+    model: EffectsModel, ratings: Rows, catalog: DataFrame | None, coverage: float = COVERAGE
 ) -> RangedModel:
     """Calibrate ranges on the ratings that the model was fitted on, without fitting it again.
 
@@ -67,7 +67,8 @@ def fit_ranges(
     others = {term.support: F.col(term.support) - 1 for term in model.terms}
     undone = (f"(1 + 1 / greatest({name} + {sql_double(model.penalty)}, 1))" for name in others)
     residuals = model.residuals(ratings, catalog).withColumns(others)
-    errors = materialize(residuals.selectExpr(*others, f"residual * {' * '.join(undone)} AS error"))
+    error = f"residual * {' * '.join(undone)} AS error"
+    errors = materialize(residuals.selectExpr(*(term.support for term in _DOUBTED), error))
 
     n_rows, gram, moment = errors.agg(*normal_equations(_parts(), "pow(error, 2)")).first()
     if not n_rows:

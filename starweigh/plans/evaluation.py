@@ -155,7 +155,7 @@ def prediction_intervals(
 ) -> DataFrame:
     """Save the model with ranges that hold nine ratings in ten, and give the probe its ranges."""
     site = Site(spark, data_dir)
-    fitted = fit_ranges(fit_effects(site.ratings(), site.genres()), site.ratings(), site.genres())
+    fitted = fit_ranges(*fit_with_rows(site.ratings(), site.genres()), site.genres())
     model = RangedModel.load(fitted.save(output_folder(spark, output)))
     predicted = model.predict(site.probe(), site.genres())
     return predicted.select("probe_id", "rating", "prediction", "rating_low", "rating_high")

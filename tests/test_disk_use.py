@@ -176,3 +176,7 @@ def test_variances_are_summed_in_the_buckets_of_the_fit(long_tail, monkeypatch):
     moved_by(evaluation.estimated_penalties, long_tail)
     (rows,) = explained
     assert of_ratings([names for _, names in shuffles_of(rows)]) == 0
+
+
+def test_ranges_are_calibrated_in_the_buckets_of_the_fit(site):
+    assert of_ratings(moved_by(evaluation.prediction_intervals, site)) == 1

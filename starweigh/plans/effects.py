@@ -16,6 +16,7 @@ from starweigh.models.effects import (
     EffectsModel,
     Term,
     fit_effects,
+    fit_with_rows,
 )
 from starweigh.operators.colocation import Colocated
 from starweigh.operators.profile import unusual_for_key
@@ -75,10 +76,10 @@ def regularized_effects(
 def residuals_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every training rating after the mean, and after each unshrunk effect."""
     site = Site(spark, data_dir)
-    model = fit_effects(site.ratings(), site.genres(), penalty=0.0)
+    model, ratings = fit_with_rows(site.ratings(), site.genres(), penalty=0.0, keep=["rating_id"])
     names = ["centered", *(f"after_{term.name}" for term in model.terms)]
     stages = ((F.col("rating") - model.prediction(n)).alias(name) for n, name in enumerate(names))
-    return model.with_effects(site.ratings(), site.genres()).select("rating_id", *stages)
+    return model.with_effects(ratings, site.genres()).select("rating_id", *stages)
 
 
 def bucket_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> Version:

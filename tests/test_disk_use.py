@@ -9,7 +9,7 @@ from starweigh.models.candidates import Candidate, CandidateFits
 from starweigh.models.effects import EffectsModel, fit_effects
 from starweigh.models.erasure import UserDataStore
 from starweigh.operators.joins import SplitLookup
-from starweigh.plans import evaluation, learning, maintenance, recommendation
+from starweigh.plans import effects, evaluation, learning, maintenance, recommendation
 from starweigh.sources.tables import Site
 from starweigh.storage.buckets import Bucketing
 from starweigh.storage.scratch import materialize, size_in_bytes
@@ -180,3 +180,7 @@ def test_variances_are_summed_in_the_buckets_of_the_fit(long_tail, monkeypatch):
 
 def test_ranges_are_calibrated_in_the_buckets_of_the_fit(site):
     assert of_ratings(moved_by(evaluation.prediction_intervals, site)) == 1
+
+
+def test_residuals_by_stage_are_taken_in_the_buckets_of_the_fit(site):
+    assert of_ratings(moved_by(effects.residuals_by_stage, site)) == 1
